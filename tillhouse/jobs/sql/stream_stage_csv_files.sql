@@ -1,0 +1 @@
+SELECT * EXCLUDE (raw_row_id) FROM staged_records

@@ -1,0 +1,158 @@
+"""What the load rules lose, merge or misreport, and what is wrong with deliveries and prices."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.measures import total
+from tillhouse.functions.text import blank_to_null, natural_key, pass_fail
+from tillhouse.model import CSV_FIELDS, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, fields_of
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sequences import lower_medians, missing_runs
+from tillhouse.plans import dimensions, sales, star
+from tillhouse.plans.records import with_values
+from tillhouse.schema import Tables
+from tillhouse.sources.scratch import materialize
+
+
+def reconcile(raw: DataFrame) -> DataFrame:
+    """Per file, the records and valid totals that came in against those that become sales."""
+    came_in = with_values(raw, ["sale_total_price"])
+    sold = sales.sales(raw, sales.defined_products(raw), "sale_total_price")
+    return (
+        came_in.selectExpr("source_file", "sale_total_price", "false AS sold")
+        .union(sold.selectExpr("source_file", "sale_total_price", "true"))
+        .groupBy("source_file")
+        .agg(
+            F.expr("count_if(NOT sold) AS raw_rows"),
+            F.expr("count_if(sold) AS fact_rows"),
+            total("IF(sold, NULL, sale_total_price)").alias("raw_amount"),
+            total("IF(sold, sale_total_price, NULL)").alias("fact_amount"),
+        )
+        .select("*", pass_fail(F.expr("raw_rows = fact_rows")))
+    )
+
+
+def natural_key_collisions(raw: DataFrame) -> DataFrame:
+    """The store and supplier keys under which different details are merged into one member.
+
+    The key joins the details with an unescaped ``|``, so ``A|B`` and ``C`` hash like ``A`` and ``B|C``.
+    """
+
+    def variants(entity: str) -> DataFrame:
+        fields = fields_of(entity)
+        return (
+            raw.groupBy(*(F.expr(f"coalesce({field}, '') AS {field}") for field in fields))
+            .agg(F.expr("count(*) AS records"), F.expr("min(raw_row_id) AS raw_row_id"))
+            .select(F.lit(entity).alias("entity"), natural_key(fields).alias("natural_key"), "records", "raw_row_id")
+        )
+
+    return (
+        union_all(map(variants, ("store", "supplier")))
+        .groupBy("entity", "natural_key")
+        .agg(
+            F.expr("count(*) AS variants"),
+            F.expr("sum(records) AS record_count"),
+            F.expr("min(raw_row_id) AS first_raw_row_id"),
+        )
+        .where("variants > 1")
+    )
+
+
+def customer_conflicts(raw: DataFrame) -> DataFrame:
+    """Per customer and field in which their records disagree: the value kept, and how much is thrown away."""
+    fields = fields_of("customer")
+    values = ", ".join(f"nullif({field}, '')" for field in fields)
+    key = ("source_file", "source_customer_id")
+    return (
+        dimensions.candidates(raw, DIM_CUSTOMER)
+        .selectExpr(
+            "source_file", "sale_customer_id AS source_customer_id", "raw_row_id", f"posexplode(array({values})) AS (field, value)"
+        )
+        .groupBy(*key, "field", "value")
+        .agg(F.expr("count(*) AS records"), F.expr("min(raw_row_id) AS first_seen"))
+        .groupBy(*key, "field")
+        .agg(
+            F.expr("min_by(value, first_seen) AS kept_value"),
+            F.expr("count(*) AS distinct_values"),
+            F.expr("sum(records) - min_by(records, first_seen) AS differing_records"),
+        )
+        .where("distinct_values > 1")
+        .selectExpr(*key, f"array{fields}[field] AS column_name", "kept_value", "distinct_values", "differing_records")
+    )
+
+
+def category_reassignment(raw: DataFrame) -> DataFrame:
+    """The sales that are reported under their product's categories although their own record names others."""
+    categories = ["product_category", "pet_category"]
+    own = {f"own_{name}": blank_to_null(name) for name in categories}
+    products = dimensions.first_records(raw, DIM_PRODUCT, *categories)
+    records = raw.withColumns(own).drop(*categories)
+    return (
+        sales.sales(records, products, *own, *categories, "sale_total_price")
+        .where(" OR ".join(f"own_{name} IS DISTINCT FROM {name}" for name in categories))
+        .groupBy(*own, *categories)
+        .agg(F.expr("count(*) AS sales_count"), total("sale_total_price").alias("total_sales_amount"))
+    )
+
+
+def sale_id_gaps(raw: DataFrame) -> DataFrame:
+    """The runs of sale ids that are missing from each file, whose ids should count up from 1."""
+    gaps = missing_runs(with_values(raw, ["id"]), "source_file", "id")
+    return gaps.selectExpr("*", "bigint(gap_end) - gap_start + 1 AS missing_ids")
+
+
+def duplicate_deliveries(raw: DataFrame) -> DataFrame:
+    """The files that hold the same records, equally often and in any order, as a file imported before them.
+
+    A file's fingerprint is its record count and the sums of four 60-bit pieces of its records' SHA-256. Sums
+    need neither a sort nor the file in one place, and with 240 bits different files do not meet by chance.
+    """
+    pieces = {f"piece_{index}": f"conv(substring(digest, {15 * index + 1}, 15), 16, 10)" for index in range(4)}
+    fingerprint = ("record_count", *pieces)
+    files = materialize(
+        raw.selectExpr("source_file", "imported_at", f"sha2(to_json(array({', '.join(CSV_FIELDS)})), 256) AS digest")
+        .groupBy("source_file")
+        .agg(
+            F.expr("min(imported_at) AS imported_at"),
+            F.expr("count(*) AS record_count"),
+            *(F.expr(f"sum(CAST(bigint({piece}) AS decimal(28,0))) AS {name}") for name, piece in pieces.items()),
+        )
+    )
+    originals = (
+        files.groupBy(*fingerprint)
+        .agg(F.expr("min(struct(imported_at, source_file)).source_file AS original_file"), F.expr("count(*) AS files"))
+        .where("files > 1")
+    )
+    copies = lookup(files, originals, fingerprint).where("source_file <> original_file")
+    return copies.select("source_file", "original_file", "record_count")
+
+
+def price_audit(warehouse: Tables) -> DataFrame:
+    """Per file, the totals that are not quantity times price and the sales made off the product's price."""
+    facts = warehouse[FACT_SALES].selectExpr(
+        "source_file", "product_key", "unit_price", "sale_total_amount - sale_quantity * unit_price AS difference"
+    )
+    return (
+        lookup(facts, warehouse[DIM_PRODUCT].select("product_key", "price"), "product_key", "left")
+        .groupBy("source_file")
+        .agg(
+            F.expr("count(*) AS sales_count"),
+            F.expr("count_if(difference <> 0) AS total_mismatches"),
+            total("difference", "decimal(38,2)").alias("net_difference"),
+            F.expr("count_if(unit_price <> price) AS off_list_sales"),
+        )
+    )
+
+
+def amount_outliers(warehouse: Tables, factor: int = 20) -> DataFrame:
+    """The sales whose total is over ``factor`` times the median of the positive totals for that product name."""
+    positive = star.distinct_sales(warehouse, "product_key", "sale_total_amount").where("sale_total_amount > 0")
+    named = materialize(lookup(positive, star.named_products(warehouse), "product_key").drop("product_key"))
+    # Totals have twelve digits, so there are at most a million blocks of at most a million totals each.
+    medians = materialize(lower_medians(named, "product_name", "sale_total_amount", block_width=10_000))
+    return (
+        lookup(named, medians, "product_name")
+        .where(f"sale_total_amount > {factor} * median")
+        .selectExpr("sale_key", "product_name", "sale_total_amount", "median AS median_amount")
+    )

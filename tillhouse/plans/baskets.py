@@ -1,0 +1,21 @@
+"""What is bought together. A basket is what one customer buys in one store on one day."""
+
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.text import any_null
+from tillhouse.model import FACT_SALES
+from tillhouse.operators.cooccurrence import recurring_pairs
+from tillhouse.operators.joins import lookup
+from tillhouse.plans import star
+from tillhouse.schema import Tables
+
+_VISIT = ("customer_key", "store_key", "date_key")
+
+
+def bought_together(warehouse: Tables) -> DataFrame:
+    """The pairs of product names that share at least two baskets, with the number of those and their lift."""
+    facts = warehouse[FACT_SALES].where(~any_null(*_VISIT))
+    contents = lookup(facts, star.named_products(warehouse), "product_key").selectExpr(
+        f"struct({', '.join(_VISIT)}) AS basket", "product_name AS item"
+    )
+    return recurring_pairs(contents).withColumnsRenamed({"item_a": "product_a", "item_b": "product_b"})

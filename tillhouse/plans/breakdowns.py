@@ -1,0 +1,87 @@
+"""Sales by supplier, customer segment and country. Every stored fact counts, and null measures add 0."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.measures import measure_totals, sales_measures, total
+from tillhouse.functions.text import blank_to_null
+from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER, FACT_SALES
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup, lookup_all
+from tillhouse.plans import star
+from tillhouse.schema import Table, Tables
+from tillhouse.sources.scratch import materialize
+
+
+def supplier_scorecard(warehouse: Tables) -> DataFrame:
+    """Every supplier's products, their mean rating and revenue, and the sales made after a product expired."""
+    products = warehouse[DIM_PRODUCT]
+    links = {"date_key": star.dates(warehouse), "product_key": products.select("product_key", "supplier_key", "expiry_date")}
+    sold = lookup_all(warehouse[FACT_SALES].select(*links, "sale_total_amount"), links, "left")
+    events = [
+        products.selectExpr("supplier_key", "false AS is_sale", "IF(rating BETWEEN 0 AND 5, rating, NULL) AS rating"),
+        sold.selectExpr("supplier_key", "true AS is_sale", "sale_total_amount", "full_date > expiry_date AS expired"),
+    ]
+    scores = (
+        union_all(events, pad=True)
+        .groupBy("supplier_key")
+        .agg(
+            F.expr("count_if(NOT is_sale) AS product_count"),
+            F.expr("try_divide(double(sum(rating)), count(rating)) AS mean_rating"),
+            F.expr("count_if(is_sale) AS sales_count"),
+            total("sale_total_amount").alias("total_sales_amount"),
+            F.expr("count_if(expired) AS expired_sales"),
+        )
+    )
+    suppliers = warehouse[DIM_SUPPLIER].select("supplier_key", "supplier_name")
+    return suppliers.join(scores, "supplier_key", "left").fillna(
+        0, ["product_count", "sales_count", "total_sales_amount", "expired_sales"]
+    )
+
+
+def customer_segment_cube(warehouse: Tables) -> DataFrame:
+    """Customers, sales and revenue for every combination of country, pet type and age decade.
+
+    ``rolled_up`` adds 4, 2 and 1 for each of those three that a row sums over. A customer is in exactly one of
+    the finest segments, so exact distinct counts add up and only those segments need to be cubed.
+    """
+    segment = {
+        "country": blank_to_null("country"),
+        "pet_type": blank_to_null("pet_type"),
+        "age_decade": F.expr("IF(age >= 0, age - age % 10, NULL)"),
+    }
+    per_customer = warehouse[FACT_SALES].groupBy("customer_key").agg(*sales_measures())
+    measures = measure_totals("sales_count", "total_sales_amount")
+    return (
+        per_customer.join(warehouse[DIM_CUSTOMER].withColumns(segment), "customer_key")
+        .groupBy(*segment)
+        .agg(F.expr("count(*) AS customers"), *measures)
+        .cube(*segment)
+        .agg(F.expr("int(grouping_id()) AS rolled_up"), F.expr("sum(customers) AS customer_count"), *measures)
+        .selectExpr("rolled_up", "* EXCEPT (rolled_up)")
+    )
+
+
+def cross_border_flows(warehouse: Tables) -> DataFrame:
+    """Sales and their weight by supplier, store and customer country; null where a country is not known."""
+
+    def countries(table: Table, name: str) -> DataFrame:
+        return warehouse[table].select(table.primary_key, blank_to_null("country").alias(name))
+
+    products = warehouse[DIM_PRODUCT].select("product_key", "supplier_key", "weight")
+    origins = lookup(products, countries(DIM_SUPPLIER, "supplier_country"), "supplier_key", "left")
+    links = {
+        "product_key": materialize(origins.drop("supplier_key")),
+        "store_key": countries(DIM_STORE, "store_country"),
+        "customer_key": countries(DIM_CUSTOMER, "customer_country"),
+    }
+    return (
+        lookup_all(warehouse[FACT_SALES].select(*links, "sale_quantity", "sale_total_amount"), links, "left")
+        .groupBy("supplier_country", "store_country", "customer_country")
+        .agg(
+            F.expr("count(*) AS sales_count"),
+            total("sale_quantity", "bigint").alias("units_sold"),
+            total("sale_total_amount").alias("total_sales_amount"),
+            total("sale_quantity * weight", "decimal(38,2)").alias("total_weight"),
+        )
+    )

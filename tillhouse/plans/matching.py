@@ -1,0 +1,65 @@
+"""Finding the dimension members that stand for one real customer, store or supplier."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.measures import measure_totals, sales_measures
+from tillhouse.functions.text import any_null, folded
+from tillhouse.operators.components import linked_groups
+from tillhouse.operators.joins import lookup, tiled_join
+from tillhouse.operators.similarity import similar_texts
+from tillhouse.sources.scratch import materialize
+
+
+def customer_identities(customers: DataFrame) -> DataFrame:
+    """Each customer's master, the lowest key among those chained to it by e-mail or by name and postal code."""
+    address = ("first_name", "last_name", "postal_code")
+    tokens = {"email": F.col("email"), "address": F.when(~any_null(*address), F.to_json(F.array(*address)))}
+    grouped = linked_groups(customers.withColumns({name: folded(name) for name in ("email", *address)}), "customer_key", tokens)
+    groups = materialize(
+        grouped.groupBy("group").agg(F.expr("min(customer_key) AS master_customer_key"), F.expr("count(*) AS group_size"))
+    )
+    return lookup(grouped, groups, "group").drop("group")
+
+
+def conformed_stores(stores: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row per real store, that is per group chained by phone digits or e-mail, with its sales.
+
+    The group takes the name of its member with the most facts, or of the lowest such member.
+    """
+    tokens = {"phone": F.expr("nullif(regexp_replace(phone, '[^0-9]', ''), '')"), "email": folded("email")}
+    busiest = "struct(-coalesce(sales_count, 0), store_key)"
+    return (
+        linked_groups(stores, "store_key", tokens)
+        .join(stores.select("store_key", "store_name"), "store_key")
+        .join(facts.groupBy("store_key").agg(*sales_measures()), "store_key", "left")
+        .groupBy("group")
+        .agg(
+            F.expr("min(store_key) AS master_store_key"),
+            F.expr(f"min_by(store_name, {busiest}) AS store_name"),
+            F.expr("count(*) AS member_count"),
+            *measure_totals("sales_count", "total_sales_amount"),
+        )
+        .drop("group")
+    )
+
+
+def similar_suppliers(suppliers: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Every pair of suppliers in one city whose folded names are at most ``max_edits`` edits apart.
+
+    Only distinct names are compared; the suppliers that bear them are attached to the matches afterwards.
+    """
+    parts = ("country", "city", "supplier_name")
+    named = (
+        suppliers.withColumns({name: folded(name) for name in parts})
+        .where(~any_null(*parts))
+        .selectExpr("supplier_key", "struct(country, city) AS group", "supplier_name AS text")
+    )
+    shared = named.groupBy("group", "text").count().where("count > 1").selectExpr("group", "text", "text", "0")
+    pairs = similar_texts(named, max_edits).union(shared)
+    for side in "ab":
+        bearers = named.selectExpr("group", f"text AS text_{side}", f"supplier_key AS {side}")
+        pairs = tiled_join(materialize(pairs), bearers, ["group", f"text_{side}"])
+    return pairs.where("edit_distance > 0 OR a < b").selectExpr(
+        "least(a, b) AS supplier_key_a", "greatest(a, b) AS supplier_key_b", "edit_distance"
+    )

@@ -1,0 +1,122 @@
+"""Getting to know the raw table before loading it: its values, dependencies, sizes, hot keys and a sample."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.model import CSV_FIELDS, NATURAL_KEYS
+from tillhouse.operators.frames import literal_rows, tabulate, union_all
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import with_group_totals
+from tillhouse.plans import dimensions
+from tillhouse.plans.quality import MEMBER_NAMES
+from tillhouse.plans.records import LINEAGE, with_values
+from tillhouse.sources.scratch import pin
+
+DETERMINANTS = ("sale_customer_id", "sale_seller_id", "sale_product_id")
+# 2^15 HyperLogLog registers give a standard error of about 0.6%.
+SKETCH_BITS = 15
+_SKETCH_MERGE_TASKS = 256
+
+
+def column_profile(raw: DataFrame) -> DataFrame:
+    """Per CSV field: its nulls and empty strings, and the number, length and commonest of its other values."""
+    counts = (
+        raw.selectExpr(f"posexplode(array({', '.join(CSV_FIELDS)})) AS (field, value)").groupBy("field", "value").count()
+    )
+    every_field = literal_rows(raw.sparkSession, ((index, None, 0) for index in range(len(CSV_FIELDS))), counts.schema)
+    filled = "FILTER (WHERE value <> '')"
+    return (
+        counts.union(every_field)
+        .groupBy("field")
+        .agg(
+            F.expr("sum(IF(value IS NULL, count, 0)) AS null_values"),
+            F.expr("sum(IF(value = '', count, 0)) AS empty_values"),
+            F.expr(f"count(*) {filled} AS distinct_values"),
+            F.expr(f"max(length(value)) {filled} AS max_length"),
+            F.expr(f"min(struct(-count AS rarity, value)) {filled} AS top"),
+        )
+        .selectExpr(
+            f"array{CSV_FIELDS}[field] AS column_name",
+            "* EXCEPT (field, top)",
+            "top.value AS top_value",
+            "coalesce(-top.rarity, 0) AS top_count",
+        )
+    )
+
+
+def dependency_profile(raw: DataFrame) -> DataFrame:
+    """How far each file-local id determines each other field.
+
+    A member is tested if it fills the field at least twice, and conflicts if those texts are not all equal.
+    """
+    per_member = (
+        with_values(raw.selectExpr("*", *(f"nullif({name}, '') AS {name}_text" for name in CSV_FIELDS)), DETERMINANTS)
+        .selectExpr("*", f"posexplode(array({', '.join(DETERMINANTS)})) AS (kind, member)")
+        .where("member IS NOT NULL")
+        .groupBy("member", "kind", "source_file")
+        .agg(
+            *(
+                F.expr(f"IF(count({name}_text) > 1, min({name}_text) <> max({name}_text), NULL) AS {name}")
+                for name in CSV_FIELDS
+            )
+        )
+    )
+    untested = literal_rows(raw.sparkSession, ([kind] for kind in range(len(DETERMINANTS))), "kind int")
+    lines = (
+        {"column_name": f"'{name}'", "tested_members": f"count({name})", "conflicting_members": f"count_if({name})"}
+        for name in CSV_FIELDS
+    )
+    return (
+        tabulate(union_all([per_member, untested], pad=True), lines, by=["kind"])
+        .selectExpr(
+            f"array{DETERMINANTS}[kind] AS determinant",
+            "* EXCEPT (kind)",
+            "try_divide(tested_members - conflicting_members, tested_members) AS consistency",
+        )
+        .where("determinant <> column_name")
+    )
+
+
+def estimated_dimension_sizes(raw: DataFrame) -> DataFrame:
+    """The size that each dimension will have, from HyperLogLog sketches; no business key is shuffled."""
+    keys = union_all(
+        dimensions.candidates(raw, table).selectExpr(f"{index} AS dimension", f"xxhash64({', '.join(table.source_key)}) AS member")
+        for index, table in enumerate(MEMBER_NAMES)
+    )
+    # Sketches are merged in two steps, so that no task has to read one from every input partition.
+    merged = keys.groupBy("dimension", F.expr(f"spark_partition_id() % {_SKETCH_MERGE_TASKS}")).agg(
+        F.expr(f"hll_sketch_agg(member, {SKETCH_BITS}) AS sketch")
+    )
+    estimate = "coalesce(hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE dimension = {})), 0)"
+    lines = ({"object_name": f"'{name}'", "estimated_count": estimate.format(index)} for index, name in enumerate(MEMBER_NAMES.values()))
+    return tabulate(merged, lines)
+
+
+def heavy_hitters(raw: DataFrame, percent: int = 1) -> DataFrame:
+    """The stores, suppliers and files that hold at least ``percent`` of the records, with exact counts."""
+    keys = "'store', store_natural_key, 'supplier', supplier_natural_key, 'file', source_file"
+    return (
+        with_values(raw, NATURAL_KEYS)
+        .selectExpr(f"stack(3, {keys}) AS (entity, key_value)")
+        .groupBy("entity", "key_value")
+        .agg(F.expr("count(*) AS estimated_records"))
+        .where(f"estimated_records * 100 >= {percent * raw.count()}")
+    )
+
+
+def sample_per_file(raw: DataFrame, one_in: int = 50) -> DataFrame:
+    """From each file, one record in ``one_in``, rounded up: those whose lineage has the lowest MD5.
+
+    The sample is repeatable and does not depend on other files. ``sample_weight`` is the number of records that
+    a sampled one stands for.
+    """
+    hashed = raw.selectExpr(*LINEAGE, "md5(concat(source_file, '|', source_row_number)) AS draw")
+    # Twice the wanted share of the hash range nearly always holds the sample, and then only that is sorted.
+    # A file for which it falls short is sorted whole.
+    is_low = f"draw < '{min(2 * 16**8 // one_in, 16**8 - 1):08x}'"
+    files = hashed.groupBy("source_file").agg(
+        F.expr("count(*) AS records"), F.expr(f"(count(*) + {one_in - 1}) div {one_in} AS wanted"), F.expr(f"count_if({is_low}) AS low")
+    )
+    contenders = pin(lookup(hashed, files, "source_file").where(f"{is_low} OR low < wanted"))
+    ranked = with_group_totals(contenders, F.lit(1), "source_file", F.expr("left(draw, 5)"), ["draw", "raw_row_id"])
+    return ranked.where("running_total <= wanted").selectExpr(*LINEAGE, "records / wanted AS sample_weight")

@@ -1,0 +1,73 @@
+"""The leading products and sellers. Every stored fact counts, repeats included, and null measures add 0."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.measures import AMOUNT, MEASURE_TYPES, measure_totals, sales_measures, total
+from tillhouse.functions.text import folded, non_blank
+from tillhouse.model import DIM_PET_CATEGORY, DIM_PRODUCT_CATEGORY, DIM_SELLER, DIM_STORE, FACT_SALES
+from tillhouse.operators.joins import lookup_all
+from tillhouse.operators.ordering import SortedRows
+from tillhouse.plans import star
+from tillhouse.schema import Tables
+
+
+def top_products(warehouse: Tables, count: int = 5) -> DataFrame:
+    """The product names with the highest revenue, across files, in each pair of product and pet category.
+
+    Filtering straight on the rank lets each task keep only its own leaders before the window's shuffle.
+    """
+    categories = {table.primary_key: star.category_names(warehouse, table) for table in (DIM_PRODUCT_CATEGORY, DIM_PET_CATEGORY)}
+    per_product = warehouse[FACT_SALES].groupBy("product_key").agg(*sales_measures())
+    named = lookup_all(per_product.join(star.named_products(warehouse, *categories), "product_key"), categories)
+    ranking = "PARTITION BY product_category, pet_category ORDER BY total_sales_amount DESC, product_name"
+    return (
+        named.groupBy("product_category", "pet_category", "product_name")
+        .agg(*measure_totals())
+        .selectExpr("product_category", "pet_category", f"row_number() OVER ({ranking}) AS revenue_rank", "product_name", *MEASURE_TYPES)
+        .where(f"revenue_rank <= {count}")
+    )
+
+
+def top_sellers(warehouse: Tables, ranks: int = 3) -> DataFrame:
+    """Each store country's leading sellers, known across files by e-mail, with their share of its revenue."""
+    stores = warehouse[DIM_STORE].where(non_blank("country")).selectExpr("store_key", "country AS store_country")
+    sellers = warehouse[DIM_SELLER].where("trim(email) <> ''").select("seller_key", folded("email").alias("seller_email"))
+    per_pair = warehouse[FACT_SALES].groupBy("store_key", "seller_key").agg(*sales_measures())
+    totals = (
+        lookup_all(per_pair, {"store_key": stores, "seller_key": sellers})
+        .groupBy("store_country", "seller_email")
+        .agg(*measure_totals("sales_count", "total_sales_amount"))
+    )
+    rank = "rank() OVER (PARTITION BY store_country ORDER BY total_sales_amount DESC) AS revenue_rank"
+    leaders = totals.selectExpr("*", rank).where(f"revenue_rank <= {ranks}")
+    # Summed apart from the window, which may then drop all but the leaders before it shuffles.
+    countries = totals.groupBy("store_country").agg(F.expr("sum(total_sales_amount) AS country_amount"))
+    return leaders.join(countries, "store_country").selectExpr(
+        "store_country",
+        "seller_email",
+        "revenue_rank",
+        "sales_count",
+        "total_sales_amount",
+        "try_divide(double(total_sales_amount), double(country_amount)) AS revenue_share",
+    )
+
+
+def abc_classes(facts: DataFrame) -> DataFrame:
+    """All products that earned anything, ranked: A until 80% of revenue is reached, B until 95%, then C."""
+    earning = (
+        facts.where("product_key IS NOT NULL")
+        .groupBy("product_key")
+        .agg(F.expr("sum(sale_total_amount) AS total_sales_amount"))
+        .where("total_sales_amount > 0")
+    )
+    ranked = SortedRows(earning, [F.desc("total_sales_amount"), "product_key"])
+    cumulative, overall = ranked.running_total(F.col("total_sales_amount"))
+    figures = {"revenue_rank": ranked.position(), "cumulative_amount": cumulative.cast(AMOUNT), "overall": overall}
+    before = "(cumulative_amount - total_sales_amount) * 100"
+    return ranked.rows.withColumns(figures).selectExpr(
+        *earning.columns,
+        "revenue_rank",
+        "cumulative_amount",
+        f"CASE WHEN {before} < overall * 80 THEN 'A' WHEN {before} < overall * 95 THEN 'B' ELSE 'C' END AS abc_class",
+    )

@@ -1,0 +1,61 @@
+"""Distinct counts and percentiles from small, mergeable summaries instead of shuffled or sorted facts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import calendar_parts
+from tillhouse.model import FACT_SALES, MONEY
+from tillhouse.plans import star
+from tillhouse.plans.profiles import SKETCH_BITS
+from tillhouse.schema import Tables
+
+BUYER_SKETCHES = "mart_buyers_by_month"
+# A percentile's rank is off by at most one part in this many.
+PERCENTILE_ACCURACY = 10_000
+
+
+def monthly_buyer_sketches(warehouse: Tables) -> DataFrame:
+    """Per month, the number of facts that have a buyer and a HyperLogLog sketch of those buyers."""
+    facts = warehouse[FACT_SALES].select("customer_key", "date_key")
+    return (
+        star.with_buyer_and_date(facts, warehouse)
+        .groupBy(*calendar_parts("full_date", "year", "month"))
+        .agg(F.expr("count(*) AS sales_count"), F.expr(f"hll_sketch_agg(buyer, {SKETCH_BITS}) AS buyers"))
+    )
+
+
+def buyers_per_period(sketches: DataFrame) -> DataFrame:
+    """Sales and estimated distinct buyers per month, per year and for 'all', from the monthly sketches alone."""
+    periods = "explode(array(printf('%04d-%02d', year, month), printf('%04d', year), 'all')) AS period"
+    return (
+        sketches.selectExpr("*", periods)
+        .groupBy("period")
+        .agg(
+            F.expr("sum(sales_count) AS sales_count"),
+            F.expr("hll_sketch_estimate(hll_union_agg(buyers)) AS estimated_buyers"),
+        )
+    )
+
+
+def amount_percentiles(warehouse: Tables, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+    """Per product category and percent, a sale total that lies at about that percentile."""
+    facts = warehouse[FACT_SALES].where("sale_total_amount IS NOT NULL")
+    fractions = ", ".join(str(percent / 100) for percent in percents)
+    # The summary holds doubles, which carry whole cents exactly.
+    return (
+        star.with_product_category(facts.selectExpr("product_key", "bigint(sale_total_amount * 100) AS cents"), warehouse)
+        .groupBy("product_category")
+        .agg(
+            F.expr("count(*) AS sales_count"),
+            F.expr(f"percentile_approx(cents, array({fractions}), {PERCENTILE_ACCURACY}) AS found"),
+        )
+        .selectExpr("*", "posexplode(found) AS (place, cents)")
+        .selectExpr(
+            "product_category",
+            f"array({', '.join(map(str, percents))})[place] AS pct",
+            "sales_count",
+            f"CAST(cents * 0.01 AS {MONEY}) AS amount",
+        )
+    )

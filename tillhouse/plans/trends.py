@@ -1,0 +1,91 @@
+"""Sales over time. Every stored fact counts, repeats included, and null measures add 0.
+
+Windows run only over rows that have been summed per day or month, so the calendar bounds their size.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import month_index, month_start, year_and_month
+from tillhouse.functions.measures import AMOUNT, measure_totals, sales_measures, total
+from tillhouse.model import DIM_DATE, FACT_SALES
+from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.plans import star
+from tillhouse.schema import Tables
+
+_GRAINS = ("year", "quarter", "month", "day")
+
+
+def calendar_rollup(warehouse: Tables) -> DataFrame:
+    """The measures per day, month, quarter and year as the date dimension stores them, and one grand total."""
+    days = warehouse[FACT_SALES].groupBy("date_key").agg(*sales_measures()).join(warehouse[DIM_DATE], "date_key")
+    grain = f"array{(*reversed(_GRAINS), 'total')}[bit_count(grouping_id())] AS grain"
+    levels = days.rollup(*_GRAINS).agg(F.expr(grain), *measure_totals())
+    # A rollup of nothing has no rows, but the report always has its total.
+    always = literal_rows(days.sparkSession, [["total"]], "grain string")
+    return union_all([levels, always], pad=True).groupBy("grain", *_GRAINS).agg(*measure_totals())
+
+
+def category_month_growth(warehouse: Tables) -> DataFrame:
+    """Each product category's monthly revenue beside that of a month and a year before, and the year to date."""
+    facts = warehouse[FACT_SALES].select("date_key", "product_key", "sale_total_amount")
+    monthly = (
+        star.with_product_category(star.with_date(facts, warehouse), warehouse)
+        .groupBy("product_category", month_index("full_date").alias("month_index"))
+        .agg(total("sale_total_amount").alias("total_sales_amount"))
+        .select("*", *year_and_month("month_index"))
+    )
+
+    def months_back(count: int) -> str:
+        frame = f"ORDER BY month_index RANGE BETWEEN {count} PRECEDING AND {count} PRECEDING"
+        return f"max(total_sales_amount) OVER (PARTITION BY product_category {frame})"
+
+    year_to_date = "sum(total_sales_amount) OVER (PARTITION BY product_category, year ORDER BY month)"
+    return monthly.selectExpr(
+        "product_category",
+        "year",
+        "month",
+        "total_sales_amount",
+        f"{months_back(1)} AS previous_month_amount",
+        f"{months_back(12)} AS previous_year_amount",
+        f"try_divide(double(total_sales_amount), double({months_back(12)})) AS year_ratio",
+        f"CAST({year_to_date} AS {AMOUNT}) AS year_to_date_amount",
+    )
+
+
+def store_trailing_revenue(warehouse: Tables, days: int = 28) -> DataFrame:
+    """Each store's revenue per trading day and over the last ``days`` days, and the pause before that day."""
+    facts = warehouse[FACT_SALES].where("store_key IS NOT NULL").select("store_key", "date_key", "sale_total_amount")
+    by_day = "PARTITION BY store_key ORDER BY day"
+    return (
+        star.with_date(facts, warehouse)
+        .groupBy("store_key", "full_date")
+        .agg(F.expr("count(*) AS sales_count"), total("sale_total_amount").alias("total_sales_amount"))
+        .selectExpr("*", "unix_date(full_date) AS day")
+        .selectExpr(
+            "* EXCEPT (day)",
+            f"CAST(sum(total_sales_amount) OVER ({by_day} RANGE {days - 1} PRECEDING) AS {AMOUNT}) AS trailing_amount",
+            f"day - lag(day) OVER ({by_day}) AS days_since_previous",
+        )
+    )
+
+
+def cohort_retention(warehouse: Tables) -> DataFrame:
+    """Per month of first purchase, how many of its buyers buy again in each later month."""
+    visits = star.with_buyer_and_date(warehouse[FACT_SALES].select("customer_key", "date_key").distinct(), warehouse)
+    return (
+        visits.groupBy("buyer")
+        .agg(F.collect_set(month_index("full_date")).alias("months"))
+        .selectExpr("array_min(months) AS cohort", "months")
+        .selectExpr("cohort", "explode(months) AS month")
+        .groupBy("cohort", F.expr("month - cohort AS months_since"))
+        .agg(F.expr("count(*) AS active_buyers"))
+        .selectExpr("*", "max(active_buyers) OVER (PARTITION BY cohort) AS cohort_size")
+        .select(
+            month_start("cohort").alias("cohort_month"),
+            "months_since",
+            "active_buyers",
+            "cohort_size",
+            F.expr("active_buyers / cohort_size AS retention"),
+        )
+    )
