@@ -31,13 +31,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path, sql: str, ordered_by: int = 0) -> None:
+def assert_matches_sql(dtypes: list, got: list, data_dir: Path, sql: str, ordered_by: int = 0) -> None:
     """Names, types and rows must agree, and so must the order of the first ``ordered_by`` columns."""
     expected = connect(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(name, name) for name in (str(kind).lower() for kind in expected.types)]
-    assert result.dtypes == list(zip(expected.columns, types, strict=True))
+    assert dtypes == list(zip(expected.columns, types, strict=True))
 
-    got, wanted = result.collect(), expected.fetchall()
+    wanted = expected.fetchall()
     assert len(got) == len(wanted)
     assert [row[:ordered_by] for row in got] == [row[:ordered_by] for row in wanted]
     for got_row, wanted_row in zip(in_order(got), in_order(wanted), strict=True):

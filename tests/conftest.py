@@ -3,7 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.made_up import write_odd_data_folder
+from tests.sessions import plans_of_large_tables
 from tillhouse.session import build_session
+from tillhouse.sources.store import TableStore
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +18,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries finish sooner without the optimising compiler and per-session class loaders.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -29,25 +37,18 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture
-def settings(spark):
-    """A function that changes session settings until the end of the test."""
-    before = {}
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> Path:
+    return write_odd_data_folder(tmp_path_factory.mktemp("odd"))
 
-    def change(values: dict) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
 
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture
+def as_if_large(spark):
+    with plans_of_large_tables(spark):
+        yield
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Make small tables take the paths of large ones: no broadcasts, and several partitions after a shuffle."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+def store(spark, tmp_path) -> TableStore:
+    """An empty table store."""
+    return TableStore(spark, str(tmp_path / "a store"))

@@ -38,7 +38,7 @@ def _conversion(column: str, data_type: str) -> tuple[str, str]:
 def parse(column: str, data_type: str, bounds: Bounds | None = None) -> Column:
     """The text as ``data_type``; null if it is blank, unreadable, too large or outside ``bounds``.
 
-    Decimals round half away from zero before the bounds apply. Dates are month/day/year.
+    Decimals are rounded half away from zero before the bounds apply. Dates are month/day/year.
     """
 
     def reading(pattern: str, value: str) -> str:

@@ -3,3 +3,20 @@
 Every job is a function of ``(spark, data_dir)`` that gives a DataFrame. Jobs that write tables also take an
 ``output_dir``, the root of a table store; without one they write to a new folder under ``spark.checkpoint.dir``.
 """
+
+from tillhouse.jobs import analytics, audits, ingest, learning, loads, maintenance, marts, quality, streams, validation
+from tillhouse.jobs.registry import JOBS
+
+__all__ = [
+    "JOBS",
+    "analytics",
+    "audits",
+    "ingest",
+    "learning",
+    "loads",
+    "maintenance",
+    "marts",
+    "quality",
+    "streams",
+    "validation",
+]

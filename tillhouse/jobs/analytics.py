@@ -3,66 +3,79 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.folders import output_store
+from tillhouse.jobs.registry import job
 from tillhouse.model import DIM_CUSTOMER, DIM_STORE, DIM_SUPPLIER, FACT_SALES
 from tillhouse.plans import baskets, breakdowns, matching, rankings, sketches, trends
 from tillhouse.sources.tables import prior_warehouse
 
 
+@job
 def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by day, with month, quarter, year and grand totals in the same report."""
     return trends.calendar_rollup(prior_warehouse(spark, data_dir))
 
 
+@job
 def category_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per product category against the month and the year before, with the year to date."""
     return trends.category_month_growth(prior_warehouse(spark, data_dir))
 
 
+@job
 def store_trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's daily and trailing 28-day revenue, and the pause since its last trading day."""
     return trends.store_trailing_revenue(prior_warehouse(spark, data_dir))
 
 
+@job
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers return in each month after their first purchase, followed across files by e-mail."""
     return trends.cohort_retention(prior_warehouse(spark, data_dir))
 
 
+@job
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products in each pair of product and pet category."""
     return rankings.top_products(prior_warehouse(spark, data_dir))
 
 
+@job
 def top_sellers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three leading sellers in each store country, ties included, with their share of its revenue."""
     return rankings.top_sellers(prior_warehouse(spark, data_dir))
 
 
+@job
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products by revenue, split into those that earn the first 80%, the next 15% and the rest."""
     return rankings.abc_classes(prior_warehouse(spark, data_dir)[FACT_SALES])
 
 
+@job
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's range, ratings, revenue and sales of expired goods."""
     return breakdowns.supplier_scorecard(prior_warehouse(spark, data_dir))
 
 
+@job
 def customer_segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and distinct customers for every combination of customer country, pet type and age decade."""
     return breakdowns.customer_segment_cube(prior_warehouse(spark, data_dir))
 
 
+@job
 def cross_border_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow of goods from supplier country through store country to customer country."""
     return breakdowns.cross_border_flows(prior_warehouse(spark, data_dir))
 
 
+@job
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that customers buy on the same visit, with their support and lift."""
     return baskets.bought_together(prior_warehouse(spark, data_dir))
 
 
+@job
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each month's buyers, and estimate months, years and all time from the stored sketches."""
     store = output_store(spark, output_dir)
@@ -70,22 +83,26 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str |
     return sketches.buyers_per_period(store.read(sketches.BUYER_SKETCHES))
 
 
+@job
 def approx_sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and upper percentiles of the sale totals in each product category."""
     return sketches.amount_percentiles(prior_warehouse(spark, data_dir))
 
 
+@job
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the file-scoped customer rows that are one person or household."""
     return matching.customer_identities(prior_warehouse(spark, data_dir)[DIM_CUSTOMER])
 
 
+@job
 def conform_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reunite stores that the hash key split when a detail changed, and report each real store's revenue."""
     warehouse = prior_warehouse(spark, data_dir)
     return matching.conformed_stores(warehouse[DIM_STORE], warehouse[FACT_SALES])
 
 
+@job
 def similar_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers in one city whose names differ only by a typing error, as candidates for merging."""
     return matching.similar_suppliers(prior_warehouse(spark, data_dir)[DIM_SUPPLIER])

@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.folders import landing_folder_lines, output_store
+from tillhouse.jobs.registry import job
 from tillhouse.model import RAW_SALES
 from tillhouse.plans import staging
 from tillhouse.sources.tables import raw_sales
 
 
+@job
 def stage_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the landing folder into one raw text table with lineage, quarantining malformed files whole."""
     raw = staging.stage(output_store(spark, output_dir), landing_folder_lines(spark, data_dir))
     return raw.drop("imported_at")
 
 
+@job
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which delivered files will load, which are ignored, and at which record the malformed ones break."""
     return staging.audit_landing(landing_folder_lines(spark, data_dir))
 
 
+@job
 def restage_redelivered_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add new files to a stored copy of the raw table, and replace the records of files delivered again."""
     store = output_store(spark, output_dir)

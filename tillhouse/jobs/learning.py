@@ -2,30 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.registry import job
 from tillhouse.learning import categories, elasticity, forecast, offers, segments
 from tillhouse.sources.tables import prior_warehouse, raw_sales
 
 
+@job
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a category for records that have none, and so may lose their sale, and for held-out records."""
     return categories.propose_categories(raw_sales(spark, data_dir))
 
 
+@job
 def cluster_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group buyers into five segments by how recently, how often and how much they buy."""
     return segments.segment_buyers(segments.buyer_traits(prior_warehouse(spark, data_dir)))
 
 
+@job
 def forecast_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each product category's number of sales in the last three months from the months before."""
     return forecast.backtest(forecast.monthly_sales(prior_warehouse(spark, data_dir)))
 
 
+@job
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn, per product category, how the quantity bought responds to a price off the product's own."""
     return elasticity.price_elasticity(prior_warehouse(spark, data_dir))
 
 
+@job
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new products to offer each buyer, learned from all but the last 90 days."""
     return offers.offers(offers.before_last_days(offers.purchases(prior_warehouse(spark, data_dir)), 90))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import model
 from tillhouse.functions.measures import MEASURE_TYPES, sales_measures
 from tillhouse.jobs.folders import landing_folder_lines, output_root, output_store
+from tillhouse.jobs.registry import job
 from tillhouse.model import FACT_SALES
 from tillhouse.operators.frames import row_counts, union_all
-from tillhouse.plans import gate, marts, refresh, sales
+from tillhouse.plans import gate, marts, quality, refresh, sales
 from tillhouse.plans.records import LINEAGE
 from tillhouse.plans.refresh import Load
 from tillhouse.schema import Table
@@ -16,16 +17,15 @@ from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import prior_warehouse, raw_sales
 
 
+@job
 def csv_to_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From a folder of CSV files to a raw table, a checked warehouse and both marts; gives the marts' rows."""
-    load = Load(output_store(spark, output_dir))
-    raw = refresh.write_raw(load, landing_folder_lines(spark, data_dir))
-    refresh.refresh_warehouse(load, raw, verify=True)
-    marts.publish_views(load.store)
+    refresh.load_landing_folder(Load(output_store(spark, output_dir)), landing_folder_lines(spark, data_dir))
     both = union_all((spark.sql(f"SELECT '{name}' AS mart, * FROM mart.{name}") for name in marts.MARTS), pad=True)
     return both.select("mart", "year", "month", "product_category", "pet_category", *MEASURE_TYPES)
 
 
+@job
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the nine warehouse tables and the mart views from the raw table; gives each table's size."""
     load = Load(output_store(spark, output_dir))
@@ -34,13 +34,15 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, output_dir: str |
     return row_counts({table.name: rows for table, rows in warehouse.items()}, "table_name", "row_count")
 
 
+@job
 def load_and_verify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the warehouse and write all verification reports on it; gives the fourteen quality checks."""
     load = Load(output_store(spark, output_dir))
     refresh.refresh_warehouse(load, raw_sales(spark, data_dir), verify=True)
-    return load.store.read("report_quality")
+    return load.store.read(quality.QUALITY_REPORT)
 
 
+@job
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: stop a rebuild between dimensions and facts, restart it, and show what readers saw."""
     root, raw = output_root(spark, output_dir), raw_sales(spark, data_dir)
@@ -60,6 +62,7 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: st
     return stopped.union(seen_by_readers("resumed"))
 
 
+@job
 def strict_load_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all or nothing: count per table the records that block a strict load, and load only if there are none."""
     load, raw = Load(output_store(spark, output_dir)), raw_sales(spark, data_dir)
@@ -73,51 +76,61 @@ def _load_dimension(spark: SparkSession, data_dir: str, output_dir: str | None,
     return refresh.refresh_dimension(Load(output_store(spark, output_dir)), raw_sales(spark, data_dir), table)
 
 
+@job
 def load_dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the date dimension from the sale dates seen; gaps are not filled."""
     return _load_dimension(spark, data_dir, output_dir, model.DIM_DATE)
 
 
+@job
 def load_dim_product_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the product category dimension, with keys in name order."""
     return _load_dimension(spark, data_dir, output_dir, model.DIM_PRODUCT_CATEGORY)
 
 
+@job
 def load_dim_pet_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the pet category dimension, with keys in name order."""
     return _load_dimension(spark, data_dir, output_dir, model.DIM_PET_CATEGORY)
 
 
+@job
 def load_dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the customer dimension from file-local ids; each customer's first record wins."""
     return _load_dimension(spark, data_dir, output_dir, model.DIM_CUSTOMER)
 
 
+@job
 def load_dim_seller(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the seller dimension from file-local ids; each seller's first record wins."""
     return _load_dimension(spark, data_dir, output_dir, model.DIM_SELLER)
 
 
+@job
 def load_dim_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the store dimension, which is shared across files and keyed by a hash of each store's details."""
     return _load_dimension(spark, data_dir, output_dir, model.DIM_STORE)
 
 
+@job
 def load_dim_supplier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the supplier dimension, which is shared across files and keyed by a hash of each one's details."""
     return _load_dimension(spark, data_dir, output_dir, model.DIM_SUPPLIER)
 
 
+@job
 def load_dim_product(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the product dimension, together with the categories and suppliers that it points at."""
     return _load_dimension(spark, data_dir, output_dir, model.DIM_PRODUCT)
 
 
+@job
 def load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build and validate the fact table, together with the dimensions that it points at."""
     return refresh.refresh_warehouse(Load(output_store(spark, output_dir)), raw_sales(spark, data_dir))[FACT_SALES]
 
 
+@job
 def rejected_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine, with the reason, every record that yields no sale, so that none is lost silently."""
     store, raw = output_store(spark, output_dir), raw_sales(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.registry import job
 from tillhouse.plans import marts
 from tillhouse.sources.tables import prior_warehouse
 
@@ -11,21 +12,25 @@ def _as_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+@job
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units and revenue per calendar month, also published as the view ``sales_by_month``."""
     return _as_view(marts.sales_by_month(prior_warehouse(spark, data_dir)), "sales_by_month")
 
 
+@job
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units and revenue per pair of categories, also published as the view ``sales_by_category``."""
     return _as_view(marts.sales_by_category(prior_warehouse(spark, data_dir)), "sales_by_category")
 
 
+@job
 def categories_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole category mart, ranked from highest revenue to lowest."""
     return marts.categories_by_revenue(marts.sales_by_category(prior_warehouse(spark, data_dir)))
 
 
+@job
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pairs of categories with the highest revenue."""
     return marts.top_categories(marts.sales_by_category(prior_warehouse(spark, data_dir)))

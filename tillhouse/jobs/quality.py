@@ -2,26 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.registry import job
 from tillhouse.model import FACT_SALES
 from tillhouse.plans import quality
 from tillhouse.sources.tables import prior_warehouse, raw_sales
 
 
+@job
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the raw table and the fact table."""
     return quality.table_row_counts(raw_sales(spark, data_dir), prior_warehouse(spark, data_dir)[FACT_SALES])
 
 
+@job
 def rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each source file contributed to the raw table."""
     return quality.rows_per_file(raw_sales(spark, data_dir))
 
 
+@job
 def dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of members in each dimension but the dates."""
     return quality.dimension_sizes(prior_warehouse(spark, data_dir))
 
 
+@job
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fourteen checks, each as PASS or FAIL with its count."""
     return quality.quality_report(raw_sales(spark, data_dir), prior_warehouse(spark, data_dir))
@@ -31,71 +36,85 @@ def _check(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return quality.quality_report(raw_sales(spark, data_dir), prior_warehouse(spark, data_dir), [name])
 
 
+@job
 def raw_to_fact_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that there are as many facts as raw records."""
     return _check(spark, data_dir, "raw_to_fact_row_count")
 
 
+@job
 def fact_required_links_are_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no fact has a null among its five dimension keys."""
     return _check(spark, data_dir, "fact_required_links_are_not_null")
 
 
+@job
 def fact_business_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no two facts share a file and sale id."""
     return _check(spark, data_dir, "fact_business_key_duplicates")
 
 
+@job
 def fact_orphan_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every fact finds its date."""
     return _check(spark, data_dir, "fact_orphan_date_keys")
 
 
+@job
 def fact_orphan_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every fact finds its customer."""
     return _check(spark, data_dir, "fact_orphan_customer_keys")
 
 
+@job
 def fact_orphan_seller_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every fact finds its seller."""
     return _check(spark, data_dir, "fact_orphan_seller_keys")
 
 
+@job
 def fact_orphan_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every fact finds its product."""
     return _check(spark, data_dir, "fact_orphan_product_keys")
 
 
+@job
 def fact_orphan_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every fact finds its store."""
     return _check(spark, data_dir, "fact_orphan_store_keys")
 
 
+@job
 def dim_customer_business_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no two customers share a file and id."""
     return _check(spark, data_dir, "dim_customer_business_key_duplicates")
 
 
+@job
 def dim_seller_business_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no two sellers share a file and id."""
     return _check(spark, data_dir, "dim_seller_business_key_duplicates")
 
 
+@job
 def dim_product_business_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no two products share a file and id."""
     return _check(spark, data_dir, "dim_product_business_key_duplicates")
 
 
+@job
 def dim_store_business_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no two stores share a natural key."""
     return _check(spark, data_dir, "dim_store_business_key_duplicates")
 
 
+@job
 def dim_supplier_business_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no two suppliers share a natural key."""
     return _check(spark, data_dir, "dim_supplier_business_key_duplicates")
 
 
+@job
 def dim_category_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no name is repeated within either category table."""
     return _check(spark, data_dir, "dim_category_duplicates")

@@ -1,17 +1,22 @@
-"""Finding jobs by name."""
+"""The list of jobs."""
 
-import inspect
 from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs import analytics, audits, ingest, learning, loads, maintenance, marts, quality, streams, validation
+from tillhouse.session import tune
 
-_MODULES = (loads, ingest, marts, quality, validation, audits, maintenance, analytics, streams, learning)
+Job = Callable[..., DataFrame]
+JOBS: dict[str, Job] = {}
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def job(function: Job) -> Job:
+    """List a function in ``JOBS``, and have it :func:`~tillhouse.session.tune` the session that it is given."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        return function(tune(spark), *args, **kwargs)
+
+    JOBS[function.__name__] = run
+    return run

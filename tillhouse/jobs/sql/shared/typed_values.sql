@@ -24,9 +24,9 @@ SELECT
     CASE
         WHEN kind = 'integer' THEN IF(regexp_full_match(bare, '[+-]?[0-9]+'), try_cast(bare AS INTEGER), NULL)
         WHEN NOT regexp_full_match(bare, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN NULL
-        WHEN kind = 'money' THEN try_cast(bare AS DECIMAL(12, 2))
-        WHEN kind = 'weight' THEN try_cast(bare AS DECIMAL(10, 2))
-        WHEN kind = 'rating' THEN try_cast(bare AS DECIMAL(3, 1))
+        WHEN kind = 'money' THEN try_cast(try_cast(bare AS DECIMAL(18, 2)) AS DECIMAL(12, 2))
+        WHEN kind = 'weight' THEN try_cast(try_cast(bare AS DECIMAL(18, 2)) AS DECIMAL(10, 2))
+        WHEN kind = 'rating' THEN try_cast(try_cast(bare AS DECIMAL(18, 1)) AS DECIMAL(3, 1))
     END AS number,
     CASE
         WHEN kind = 'date' AND regexp_full_match(bare, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND bare NOT LIKE '%0000'

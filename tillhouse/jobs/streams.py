@@ -6,20 +6,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.folders import output_root
+from tillhouse.jobs.registry import job
 from tillhouse.model import FACT_SALES, RAW_SALES
+from tillhouse.operators.frames import literal_rows
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import landing_lines, prior_warehouse, raw_sales
 from tillhouse.streaming import loads, reports
 from tillhouse.streaming.replay import replay_files, replay_table
 
 
+@job
 def stream_stage_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch a landing folder and append each arriving CSV file to the raw table exactly once."""
     root = output_root(spark, output_dir)
     replay_files(landing_lines(spark, data_dir), lambda lines: loads.stage_files(lines, root))
-    return TableStore(spark, root).read(RAW_SALES.name).drop("raw_row_id", "imported_at")
+    store = TableStore(spark, root)
+    raw = store.read(RAW_SALES.name) if RAW_SALES.name in store else literal_rows(spark, [], RAW_SALES.ddl)
+    return raw.drop("raw_row_id", "imported_at")
 
 
+@job
 def stream_load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sales table current from raw records, holding back sales whose product is not defined yet."""
     root = output_root(spark, output_dir)
@@ -27,6 +33,7 @@ def stream_load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str |
     return loads.SALES.read(TableStore(spark, root)).drop("raw_row_id")
 
 
+@job
 def stream_dim_supplier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the supplier dimension from raw records, with keys that never change once given."""
     root = output_root(spark, output_dir)
@@ -34,6 +41,7 @@ def stream_dim_supplier(spark: SparkSession, data_dir: str, output_dir: str | No
     return loads.SUPPLIERS.read(TableStore(spark, root))
 
 
+@job
 def stream_sales_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the category mart live from facts that may be delivered more than once."""
     root, warehouse = output_root(spark, output_dir), prior_warehouse(spark, data_dir)
@@ -41,6 +49,7 @@ def stream_sales_by_category(spark: SparkSession, data_dir: str, output_dir: str
     return TableStore(spark, root).read(reports.CATEGORY_MART)
 
 
+@job
 def stream_store_weekly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep weekly takings per store current from raw records, showing how much arrived late."""
     root = output_root(spark, output_dir)
@@ -48,6 +57,7 @@ def stream_store_weekly_sales(spark: SparkSession, data_dir: str, output_dir: st
     return reports.WEEKLY_SALES.read(TableStore(spark, root))
 
 
+@job
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the quality of incoming raw records, per day of import."""
     root = output_root(spark, output_dir)

@@ -41,9 +41,9 @@ def predict_categories(labelled: DataFrame, records: DataFrame) -> DataFrame:
     hashed_words = max(_MIN_WORDS, min(_MAX_WORDS, MODEL_WEIGHTS // category_count))
     training = _with_words(lookup(examples, labels, "product_category"), hashed_words)
     model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(training)
-    scored = model.transform(_with_words(records, hashed_words)).select(*records.columns, F.expr("bigint(prediction) AS label"))
+    scored = model.transform(_with_words(records, hashed_words)).withColumn("label", F.expr("bigint(prediction)"))
     names = labels.selectExpr("label", "product_category AS predicted_category")
-    return lookup(scored, names, "label", "left").drop("label")
+    return lookup(scored, names, "label", "left").select(*records.columns, "predicted_category")
 
 
 def propose_categories(raw: DataFrame) -> DataFrame:
@@ -54,5 +54,5 @@ def propose_categories(raw: DataFrame) -> DataFrame:
     subset = """CASE WHEN product_category IS NULL OR product_category = '' THEN 'unlabelled'
         WHEN md5(coalesce(product_name, '')) < '4' THEN 'held_out' END AS subset"""
     records = raw.selectExpr("raw_row_id", "product_category", *TEXT_FIELDS, subset)
-    predicted = predict_categories(records.where("subset IS NULL"), records.where("subset IS NOT NULL").drop("product_category"))
+    predicted = predict_categories(records.where("subset IS NULL"), records.where("subset IS NOT NULL"))
     return predicted.select("raw_row_id", "subset", "predicted_category")

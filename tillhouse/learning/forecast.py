@@ -69,5 +69,6 @@ def backtest(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     return (
         forecast(monthly.where(f"month_index <= {last_month}"), first_month, last_month, horizon)
         .join(monthly, ["product_category", "month_index"], "left")
-        .select("product_category", *year_and_month("month_index"), F.expr("coalesce(sales, 0) AS actual_sales"), "forecast_sales")
+        .withColumn("actual_sales", F.expr("coalesce(sales, 0)"))
+        .select("product_category", *year_and_month("month_index"), "actual_sales", "forecast_sales")
     )

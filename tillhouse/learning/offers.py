@@ -22,7 +22,7 @@ _RUN = 10_000
 
 
 def purchases(warehouse: Tables) -> DataFrame:
-    """``buyer``, ``product_name``, ``pet_category_key`` and ``full_date`` of each fact that leads to all but the pet."""
+    """The facts that lead to a ``buyer``, a ``product_name`` and a ``full_date``, with ``pet_category_key``."""
     facts = warehouse[FACT_SALES].select("customer_key", "product_key", "date_key")
     links = {
         "date_key": star.dates(warehouse),
@@ -54,9 +54,11 @@ def _buyers(owned: DataFrame) -> DataFrame:
 
 def _product_lists(owned: DataFrame, buyers: DataFrame) -> DataFrame:
     """Every audience's products, and everyone's, best first, at consecutive values of ``position``."""
-    counts = materialize(lookup(owned, buyers, "buyer").groupBy("audience", "product_name").agg(F.expr("count(*) AS fans")))
+    by_audience = lookup(owned, buyers, "buyer").groupBy("audience", "product_name")
+    counts = materialize(by_audience.agg(F.expr("count(*) AS fans")))
     overall = counts.groupBy("product_name").agg(F.expr("sum(fans) AS buyers"))
-    lists = lookup(counts, overall, "product_name").unionByName(overall.selectExpr("*", f"{_EVERYONE} AS audience", "0L AS fans"))
+    everyones = overall.selectExpr("*", f"{_EVERYONE} AS audience", "0L AS fans")
+    lists = lookup(counts, overall, "product_name").unionByName(everyones)
     return materialize(with_position(lists, "position", ["audience", F.desc("fans"), F.desc("buyers"), "product_name"]))
 
 

@@ -34,7 +34,11 @@ def segment_buyers(traits: DataFrame, segments: int = 5, seed: int = 7) -> DataF
     """Add ``segment``, from 1, by clustering the standardised logarithms of the three traits."""
     logs = [f"log1p({trait})" for trait in TRAITS]
     moments = traits.selectExpr(*(f"struct(avg({log}), stddev_pop({log}))" for log in logs)).collect()[0]
-    axes = [f"({log} - {mean!r}D) / {spread!r}D" for log, (mean, spread) in zip(logs, moments, strict=True) if (spread or 0) > _LEAST_SPREAD]
+    axes = [
+        f"({log} - {mean!r}D) / {spread!r}D"
+        for log, (mean, spread) in zip(logs, moments, strict=True)
+        if (spread or 0) > _LEAST_SPREAD
+    ]
     if not axes:
         return traits.selectExpr("*", "1 AS segment")
     points = traits.withColumn("features", array_to_vector(F.array(*map(F.expr, axes))))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, lookup_all
+from tillhouse.operators.joins import lookup_all
 from tillhouse.sources.scratch import materialize
 
 
@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         choices = edges.selectExpr(
             "explode(array(a, b)) AS node", f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b) AS choice"
         )
-        passes.append(materialize(choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64(choice, {seed})) AS label"))))
+        lowest = F.expr(f"min_by(choice, xxhash64(choice, {seed})) AS label")
+        passes.append(materialize(choices.groupBy("node").agg(lowest)))
         edges = _simple_graph(_relabelled(edges, passes[-1], "a", "b"))
 
     labels = passes.pop() if passes else edges.toDF("node", "label")
@@ -55,8 +56,7 @@ def linked_groups(rows: DataFrame, key: str, tokens: Mapping[str, Column]) -> Da
         for name in tokens
     }
     listed = ", ".join(f"{name}_leader" for name in tokens)
-    led = materialize(
-        lookup_all(tagged, leaders, "left").selectExpr(key, f"least({key}, {listed}) AS group", f"array({listed}) AS leaders")
-    )
+    columns = key, f"least({key}, {listed}) AS group", f"array({listed}) AS leaders"
+    led = materialize(lookup_all(tagged, leaders, "left").selectExpr(*columns))
     components = connected_components(led.selectExpr("group AS a", "explode(leaders) AS b"))
     return _relabelled(led.select(key, "group"), components, "group")

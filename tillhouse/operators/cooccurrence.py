@@ -37,7 +37,8 @@ def recurring_pairs(contents: DataFrame) -> DataFrame:
         .where("item_a < item_b")
         .groupBy("item_a", "item_b", "baskets_a", "baskets_b", "largest_a", "largest_b")
         .count()
-        .selectExpr("*", "least(largest_a, largest_b).basket AS basket", "IF(largest_a < largest_b, item_b, item_a) AS item")
+        .withColumn("basket", F.expr("least(largest_a, largest_b).basket"))
+        .withColumn("item", F.expr("IF(largest_a < largest_b, item_b, item_a)"))
     )
     counted = lookup(pairs, contents.selectExpr("*", "1 AS unlisted"), ("basket", "item"), "left")
     return (

@@ -39,8 +39,11 @@ class SortedRows:
 
     def position(self) -> Column:
         """Each row's place in the order, from 1."""
+        in_range = F.expr("_row + 1")
+        if self.rows.rdd.getNumPartitions() <= 1:
+            return in_range
         earlier, _ = self._range_totals(F.lit(1))
-        return earlier + F.expr("_row + 1")
+        return earlier + in_range
 
     def running_total(self, value: Column) -> tuple[Column, Column]:
         """The sum of ``value`` up to and including each row, and its sum over all rows."""

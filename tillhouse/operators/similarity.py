@@ -26,7 +26,8 @@ def _cut(entries: DataFrame, max_edits: int) -> DataFrame:
     text: those whose segments were all taken from their own places.
     """
     parts = max_edits + 1
-    places = ", ".join(f"({part} AS part, {shift} AS shift)" for part in range(parts) for shift in range(-part, part + 1))
+    shifts = ((part, shift) for part in range(parts) for shift in range(-part, part + 1))
+    places = ", ".join(f"({part} AS part, {shift} AS shift)" for part, shift in shifts)
     return (
         entries.selectExpr("*", f"inline(array({places}))")
         .where(f"abs(length(rest) - span - shift) <= {max_edits} - part")

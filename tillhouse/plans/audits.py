@@ -10,7 +10,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sequences import lower_medians, missing_runs
 from tillhouse.plans import dimensions, sales, star
-from tillhouse.plans.records import with_values
+from tillhouse.plans.records import with_valid_values, with_values
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import materialize
 
@@ -63,12 +63,11 @@ def customer_conflicts(raw: DataFrame) -> DataFrame:
     """Per customer and field in which their records disagree: the value kept, and how much is thrown away."""
     fields = fields_of("customer")
     values = ", ".join(f"nullif({field}, '')" for field in fields)
-    key = ("source_file", "source_customer_id")
+    key = DIM_CUSTOMER.business_key
     return (
         dimensions.candidates(raw, DIM_CUSTOMER)
-        .selectExpr(
-            "source_file", "sale_customer_id AS source_customer_id", "raw_row_id", f"posexplode(array({values})) AS (field, value)"
-        )
+        .withColumnRenamed("sale_customer_id", "source_customer_id")
+        .selectExpr(*key, "raw_row_id", f"posexplode(array({values})) AS (field, value)")
         .groupBy(*key, "field", "value")
         .agg(F.expr("count(*) AS records"), F.expr("min(raw_row_id) AS first_seen"))
         .groupBy(*key, "field")
@@ -98,25 +97,25 @@ def category_reassignment(raw: DataFrame) -> DataFrame:
 
 def sale_id_gaps(raw: DataFrame) -> DataFrame:
     """The runs of sale ids that are missing from each file, whose ids should count up from 1."""
-    gaps = missing_runs(with_values(raw, ["id"]), "source_file", "id")
+    gaps = missing_runs(with_valid_values(raw, ["id"]), "source_file", "id")
     return gaps.selectExpr("*", "bigint(gap_end) - gap_start + 1 AS missing_ids")
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
     """The files that hold the same records, equally often and in any order, as a file imported before them.
 
-    A file's fingerprint is its record count and the sums of four 60-bit pieces of its records' SHA-256. Sums
-    need neither a sort nor the file in one place, and with 240 bits different files do not meet by chance.
+    A file's fingerprint is its record count and the sums of two differently seeded 64-bit hashes of its records.
+    Sums need neither a sort nor the file in one place, and with 128 bits different files do not meet by chance.
     """
-    pieces = {f"piece_{index}": f"conv(substring(digest, {15 * index + 1}, 15), 16, 10)" for index in range(4)}
-    fingerprint = ("record_count", *pieces)
+    # The hash passes over nulls, so it is told separately where they are.
+    record = ", ".join(f"{name}, isnull({name})" for name in CSV_FIELDS)
+    sums = {f"hash_sum_{seed}": f"sum(CAST(xxhash64({seed}, {record}) AS decimal(28,0)))" for seed in (1, 2)}
+    fingerprint = ("record_count", *sums)
     files = materialize(
-        raw.selectExpr("source_file", "imported_at", f"sha2(to_json(array({', '.join(CSV_FIELDS)})), 256) AS digest")
-        .groupBy("source_file")
-        .agg(
+        raw.groupBy("source_file").agg(
             F.expr("min(imported_at) AS imported_at"),
             F.expr("count(*) AS record_count"),
-            *(F.expr(f"sum(CAST(bigint({piece}) AS decimal(28,0))) AS {name}") for name, piece in pieces.items()),
+            *(F.expr(f"{sql} AS {name}") for name, sql in sums.items()),
         )
     )
     originals = (

@@ -16,7 +16,10 @@ from tillhouse.sources.scratch import materialize
 def supplier_scorecard(warehouse: Tables) -> DataFrame:
     """Every supplier's products, their mean rating and revenue, and the sales made after a product expired."""
     products = warehouse[DIM_PRODUCT]
-    links = {"date_key": star.dates(warehouse), "product_key": products.select("product_key", "supplier_key", "expiry_date")}
+    links = {
+        "date_key": star.dates(warehouse),
+        "product_key": products.select("product_key", "supplier_key", "expiry_date"),
+    }
     sold = lookup_all(warehouse[FACT_SALES].select(*links, "sale_total_amount"), links, "left")
     events = [
         products.selectExpr("supplier_key", "false AS is_sale", "IF(rating BETWEEN 0 AND 5, rating, NULL) AS rating"),

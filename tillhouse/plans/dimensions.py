@@ -7,25 +7,23 @@ with the lowest ``raw_row_id``, supplies every attribute.
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import calendar_parts, date_key
-from tillhouse.functions.text import any_null, non_blank
+from tillhouse.functions.text import non_blank
 from tillhouse.model import DIM_DATE, DIM_PET_CATEGORY, DIM_PRODUCT, DIM_PRODUCT_CATEGORY, TYPED_FIELDS
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import lookup_all
 from tillhouse.operators.ordering import with_position
-from tillhouse.plans.records import has_both_categories, with_values
+from tillhouse.plans.records import has_both_categories, with_valid_values, with_values
 from tillhouse.schema import Table, Tables
 
 
 def candidates(raw: DataFrame, table: Table) -> DataFrame:
     """The records that can define a member, with the values of its business key read and the rest as text."""
-    records = with_values(raw, table.source_key)
     if table is DIM_PRODUCT:
-        records = records.where(has_both_categories())
+        raw = raw.where(has_both_categories())
     if table in (DIM_PRODUCT_CATEGORY, DIM_PET_CATEGORY):
-        records = records.where(non_blank(*table.source_key))
-    if typed := [source for source in table.source_key if source in TYPED_FIELDS]:
-        records = records.where(~any_null(*typed))
-    return records
+        raw = raw.where(non_blank(*table.source_key))
+    typed = [source for source in table.source_key if source in TYPED_FIELDS]
+    return with_valid_values(raw, typed) if typed else with_values(raw, table.source_key)
 
 
 def first_records(raw: DataFrame, table: Table, *sources: str) -> DataFrame:

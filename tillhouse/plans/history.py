@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.text import folded, non_blank
 from tillhouse.operators.dedupe import first_per_key
-from tillhouse.plans.records import with_values
+from tillhouse.plans.records import with_valid_values
 
 ADDRESS_HISTORY = "customer_address_history"
 
@@ -14,11 +14,11 @@ def address_history(raw: DataFrame) -> DataFrame:
 
     Only a buyer's first record of each day counts, so the windows hold at most one row per calendar day.
     """
+    addressed = raw.where("trim(customer_email) <> ''").where(non_blank("customer_country", "customer_postal_code"))
     sightings = (
-        with_values(raw.where(non_blank("customer_country", "customer_postal_code")), ["sale_date"])
-        .withColumn("buyer", folded("customer_email"))
-        .where("buyer IS NOT NULL AND sale_date IS NOT NULL")
-        .selectExpr("buyer", "sale_date", "raw_row_id", "customer_country AS country", "customer_postal_code AS postal_code")
+        with_valid_values(addressed, ["sale_date"])
+        .withColumnsRenamed({"customer_country": "country", "customer_postal_code": "postal_code"})
+        .select(folded("customer_email").alias("buyer"), "sale_date", "raw_row_id", "country", "postal_code")
     )
     by_date = "OVER (PARTITION BY buyer ORDER BY sale_date)"
     return (

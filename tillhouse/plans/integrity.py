@@ -26,7 +26,8 @@ def orphan_facts(warehouse: Tables) -> DataFrame:
     return (
         lookup(values, unknown.selectExpr("*", "true AS is_unknown"), ("link", "key_value"), "left")
         .where("key_value IS NULL OR is_unknown")
-        .select("sale_key", keys.column_name(), "key_value", F.expr("IF(is_unknown, 'unknown_key', 'null_key') AS problem"))
+        .withColumn("problem", F.expr("IF(is_unknown, 'unknown_key', 'null_key')"))
+        .select("sale_key", keys.column_name(), "key_value", "problem")
         .distinct()
     )
 
@@ -40,8 +41,12 @@ def duplicate_sales(facts: DataFrame) -> DataFrame:
         for column in FACT_SALES.columns[1:]
         if column not in key
     )
+    # Packed in a struct, a key matches itself even if part of it is null.
+    keyed = facts.selectExpr("*", f"struct({', '.join(key)}) AS packed")
+    repeated = facts.groupBy(*key).count().where("count > 1").selectExpr(f"struct({', '.join(key)}) AS packed")
     return (
-        facts.groupBy(*FACT_SALES.columns)
+        lookup(keyed, materialize(repeated), "packed", "semi")
+        .groupBy(*FACT_SALES.columns)
         .count()
         .groupBy(*key)
         .agg(
@@ -50,7 +55,6 @@ def duplicate_sales(facts: DataFrame) -> DataFrame:
             F.expr("min(sale_key) AS first_sale_key"),
             F.expr(f"{' OR '.join(varies)} AS conflicting"),
         )
-        .where("row_count > 1")
     )
 
 
@@ -74,13 +78,14 @@ def _repaired(rows: DataFrame, table: Table, duplicates: DataFrame) -> DataFrame
     """The table without its own duplicates, and pointing at the survivors among its parents."""
 
     def moves(dimension: Table) -> DataFrame:
-        key = dimension.primary_key
-        return duplicates.where(f"table_name = '{dimension.name}'").selectExpr(f"old_key AS {key}", f"new_key AS new_{key}")
+        key, removed = dimension.primary_key, duplicates.where(f"table_name = '{dimension.name}'")
+        return removed.selectExpr(f"old_key AS {key}", f"new_key AS new_{key}")
 
     kept = rows.join(moves(table), table.primary_key, "anti") if table in DIMENSIONS else rows
     links = {link.column: moves(link.parent) for link in table.links}
     columns = (
-        f"CAST(coalesce(new_{name}, {name}) AS {kind}) AS {name}" if name in links else name for name, kind in rows.dtypes
+        f"CAST(coalesce(new_{name}, {name}) AS {kind}) AS {name}" if name in links else name
+        for name, kind in rows.dtypes
     )
     return lookup_all(kept, links, "left").selectExpr(*columns)
 

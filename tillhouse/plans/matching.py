@@ -15,11 +15,12 @@ def customer_identities(customers: DataFrame) -> DataFrame:
     """Each customer's master, the lowest key among those chained to it by e-mail or by name and postal code."""
     address = ("first_name", "last_name", "postal_code")
     tokens = {"email": F.col("email"), "address": F.when(~any_null(*address), F.to_json(F.array(*address)))}
-    grouped = linked_groups(customers.withColumns({name: folded(name) for name in ("email", *address)}), "customer_key", tokens)
-    groups = materialize(
-        grouped.groupBy("group").agg(F.expr("min(customer_key) AS master_customer_key"), F.expr("count(*) AS group_size"))
+    comparable = customers.withColumns({name: folded(name) for name in ("email", *address)})
+    grouped = linked_groups(comparable, "customer_key", tokens)
+    groups = grouped.groupBy("group").agg(
+        F.expr("min(customer_key) AS master_customer_key"), F.expr("count(*) AS group_size")
     )
-    return lookup(grouped, groups, "group").drop("group")
+    return lookup(grouped, materialize(groups), "group").drop("group")
 
 
 def conformed_stores(stores: DataFrame, facts: DataFrame) -> DataFrame:

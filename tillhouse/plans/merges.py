@@ -107,7 +107,8 @@ def adopt_warehouse(store: TableStore, warehouse: Tables) -> None:
     copies = warehouse[FACT_SALES].groupBy(*FACT_SALES.columns).count()
 
     def write_facts() -> dict:
-        kept = store.write(FACT_SALES.name, first_per_key(warehouse[FACT_SALES].where(~any_null(*key)), key, "sale_key"))
+        identified = warehouse[FACT_SALES].where(~any_null(*key))
+        kept = store.write(FACT_SALES.name, first_per_key(identified, key, "sale_key"))
         dropped = (
             copies.join(store.open(kept).selectExpr("sale_key", "1 AS kept"), "sale_key", "left")
             .selectExpr(*FACT_SALES.columns, "count - coalesce(kept, 0) AS dropped_rows")

@@ -20,9 +20,8 @@ _SKETCH_MERGE_TASKS = 256
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per CSV field: its nulls and empty strings, and the number, length and commonest of its other values."""
-    counts = (
-        raw.selectExpr(f"posexplode(array({', '.join(CSV_FIELDS)})) AS (field, value)").groupBy("field", "value").count()
-    )
+    values = raw.selectExpr(f"posexplode(array({', '.join(CSV_FIELDS)})) AS (field, value)")
+    counts = values.groupBy("field", "value").count()
     every_field = literal_rows(raw.sparkSession, ((index, None, 0) for index in range(len(CSV_FIELDS))), counts.schema)
     filled = "FILTER (WHERE value <> '')"
     return (
@@ -48,18 +47,19 @@ def dependency_profile(raw: DataFrame) -> DataFrame:
     """How far each file-local id determines each other field.
 
     A member is tested if it fills the field at least twice, and conflicts if those texts are not all equal.
+    Whole texts are compared by their 64-bit hashes, which can be aggregated without sorting the records.
     """
+    hashes = (f"IF({name} <> '', xxhash64({name}), NULL) AS {name}_hash" for name in CSV_FIELDS)
+    conflicts = (
+        F.expr(f"IF(count({name}_hash) > 1, min({name}_hash) <> max({name}_hash), NULL) AS {name}")
+        for name in CSV_FIELDS
+    )
     per_member = (
-        with_values(raw.selectExpr("*", *(f"nullif({name}, '') AS {name}_text" for name in CSV_FIELDS)), DETERMINANTS)
+        with_values(raw.selectExpr("*", *hashes), DETERMINANTS)
         .selectExpr("*", f"posexplode(array({', '.join(DETERMINANTS)})) AS (kind, member)")
         .where("member IS NOT NULL")
         .groupBy("member", "kind", "source_file")
-        .agg(
-            *(
-                F.expr(f"IF(count({name}_text) > 1, min({name}_text) <> max({name}_text), NULL) AS {name}")
-                for name in CSV_FIELDS
-            )
-        )
+        .agg(*conflicts)
     )
     untested = literal_rows(raw.sparkSession, ([kind] for kind in range(len(DETERMINANTS))), "kind int")
     lines = (
@@ -80,7 +80,9 @@ def dependency_profile(raw: DataFrame) -> DataFrame:
 def estimated_dimension_sizes(raw: DataFrame) -> DataFrame:
     """The size that each dimension will have, from HyperLogLog sketches; no business key is shuffled."""
     keys = union_all(
-        dimensions.candidates(raw, table).selectExpr(f"{index} AS dimension", f"xxhash64({', '.join(table.source_key)}) AS member")
+        dimensions.candidates(raw, table).selectExpr(
+            f"{index} AS dimension", f"xxhash64({', '.join(table.source_key)}) AS member"
+        )
         for index, table in enumerate(MEMBER_NAMES)
     )
     # Sketches are merged in two steps, so that no task has to read one from every input partition.
@@ -88,7 +90,10 @@ def estimated_dimension_sizes(raw: DataFrame) -> DataFrame:
         F.expr(f"hll_sketch_agg(member, {SKETCH_BITS}) AS sketch")
     )
     estimate = "coalesce(hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE dimension = {})), 0)"
-    lines = ({"object_name": f"'{name}'", "estimated_count": estimate.format(index)} for index, name in enumerate(MEMBER_NAMES.values()))
+    lines = (
+        {"object_name": f"'{name}'", "estimated_count": estimate.format(index)}
+        for index, name in enumerate(MEMBER_NAMES.values())
+    )
     return tabulate(merged, lines)
 
 
@@ -115,7 +120,9 @@ def sample_per_file(raw: DataFrame, one_in: int = 50) -> DataFrame:
     # A file for which it falls short is sorted whole.
     is_low = f"draw < '{min(2 * 16**8 // one_in, 16**8 - 1):08x}'"
     files = hashed.groupBy("source_file").agg(
-        F.expr("count(*) AS records"), F.expr(f"(count(*) + {one_in - 1}) div {one_in} AS wanted"), F.expr(f"count_if({is_low}) AS low")
+        F.expr("count(*) AS records"),
+        F.expr(f"(count(*) + {one_in - 1}) div {one_in} AS wanted"),
+        F.expr(f"count_if({is_low}) AS low"),
     )
     contenders = pin(lookup(hashed, files, "source_file").where(f"{is_low} OR low < wanted"))
     ranked = with_group_totals(contenders, F.lit(1), "source_file", F.expr("left(draw, 5)"), ["draw", "raw_row_id"])

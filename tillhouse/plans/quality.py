@@ -13,6 +13,8 @@ from tillhouse.operators.frames import row_counts, union_all
 from tillhouse.plans import marts
 from tillhouse.schema import Tables
 
+QUALITY_REPORT = "report_quality"
+
 _ROW_COUNT_CHECK = "raw_to_fact_row_count"
 _NULL_LINK_CHECK = "fact_required_links_are_not_null"
 _ORPHAN_CHECKS = {link: f"fact_orphan_{link.column}s" for link in FACT_SALES.links}
@@ -113,6 +115,6 @@ def verification_reports(raw: DataFrame, warehouse: Tables) -> dict[str, DataFra
     return {
         "report_row_counts": table_row_counts(raw, warehouse[FACT_SALES]),
         "report_rows_per_file": rows_per_file(raw),
-        "report_quality": quality_report(raw, warehouse),
+        QUALITY_REPORT: quality_report(raw, warehouse),
         "report_top_categories": marts.top_categories(marts.sales_by_category(warehouse)),
     }

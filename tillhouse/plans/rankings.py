@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import AMOUNT, MEASURE_TYPES, measure_totals, sales_measures, total
+from tillhouse.functions.measures import AMOUNT, MEASURE_TYPES, measure_totals, sales_measures
 from tillhouse.functions.text import folded, non_blank
 from tillhouse.model import DIM_PET_CATEGORY, DIM_PRODUCT_CATEGORY, DIM_SELLER, DIM_STORE, FACT_SALES
 from tillhouse.operators.joins import lookup_all
 from tillhouse.operators.ordering import SortedRows
 from tillhouse.plans import star
 from tillhouse.schema import Tables
+from tillhouse.sources.scratch import pin
 
 
 def top_products(warehouse: Tables, count: int = 5) -> DataFrame:
@@ -17,14 +18,17 @@ def top_products(warehouse: Tables, count: int = 5) -> DataFrame:
 
     Filtering straight on the rank lets each task keep only its own leaders before the window's shuffle.
     """
-    categories = {table.primary_key: star.category_names(warehouse, table) for table in (DIM_PRODUCT_CATEGORY, DIM_PET_CATEGORY)}
+    categories = {
+        table.primary_key: star.category_names(warehouse, table) for table in (DIM_PRODUCT_CATEGORY, DIM_PET_CATEGORY)
+    }
     per_product = warehouse[FACT_SALES].groupBy("product_key").agg(*sales_measures())
     named = lookup_all(per_product.join(star.named_products(warehouse, *categories), "product_key"), categories)
     ranking = "PARTITION BY product_category, pet_category ORDER BY total_sales_amount DESC, product_name"
     return (
         named.groupBy("product_category", "pet_category", "product_name")
         .agg(*measure_totals())
-        .selectExpr("product_category", "pet_category", f"row_number() OVER ({ranking}) AS revenue_rank", "product_name", *MEASURE_TYPES)
+        .withColumn("revenue_rank", F.expr(f"row_number() OVER ({ranking})"))
+        .select("product_category", "pet_category", "revenue_rank", "product_name", *MEASURE_TYPES)
         .where(f"revenue_rank <= {count}")
     )
 
@@ -32,9 +36,10 @@ def top_products(warehouse: Tables, count: int = 5) -> DataFrame:
 def top_sellers(warehouse: Tables, ranks: int = 3) -> DataFrame:
     """Each store country's leading sellers, known across files by e-mail, with their share of its revenue."""
     stores = warehouse[DIM_STORE].where(non_blank("country")).selectExpr("store_key", "country AS store_country")
-    sellers = warehouse[DIM_SELLER].where("trim(email) <> ''").select("seller_key", folded("email").alias("seller_email"))
+    reachable = warehouse[DIM_SELLER].where("trim(email) <> ''")
+    sellers = reachable.select("seller_key", folded("email").alias("seller_email"))
     per_pair = warehouse[FACT_SALES].groupBy("store_key", "seller_key").agg(*sales_measures())
-    totals = (
+    totals = pin(
         lookup_all(per_pair, {"store_key": stores, "seller_key": sellers})
         .groupBy("store_country", "seller_email")
         .agg(*measure_totals("sales_count", "total_sales_amount"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import parse
-from tillhouse.functions.text import natural_key, non_blank
+from tillhouse.functions.text import any_null, natural_key, non_blank
 from tillhouse.model import NATURAL_KEYS, TYPED_FIELDS
 from tillhouse.operators.frames import tabulate
 
@@ -23,17 +23,31 @@ def has_both_categories() -> Column:
     return non_blank("product_category", "pet_category")
 
 
-def with_values(raw: DataFrame, sources: Iterable[str]) -> DataFrame:
-    """Replace each typed field among ``sources`` by its value, and add each natural key among them."""
+def _values(sources: Iterable[str]) -> dict[str, Column]:
+    """The expression for each of the raw values that is not plain text."""
     values = {}
     for source in sources:
         if field := TYPED_FIELDS.get(source):
             values[source] = parse(source, field.type, field.bounds)
         elif source in NATURAL_KEYS:
             values[source] = natural_key(NATURAL_KEYS[source])
+    return values
+
+
+def with_values(raw: DataFrame, sources: Iterable[str]) -> DataFrame:
+    """Replace each typed field among ``sources`` by its value, and add each natural key among them."""
+    values = _values(sources)
     return raw.withColumns(values) if values else raw
 
 
+def with_valid_values(raw: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Just the records in which all the given typed fields are valid, with those replaced by their values."""
+    values = _values(fields)
+    # Spark would push the filter below a projection and parse each field twice. It cannot pass a generator.
+    generated = F.stack(F.lit(1), *values.values()).alias(*values)
+    return raw.select(F.expr(f"* EXCEPT ({', '.join(values)})"), generated).where(~any_null(*values))
+
+
 def with_states(raw: DataFrame, names: Iterable[str] = TYPED_FIELDS) -> DataFrame:
     """Add ``<field>_state``, one of ``STATES``, and ``<field>_value`` for each typed field; its text stays."""
     fields = [TYPED_FIELDS[name] for name in names]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.model import DIM_PRODUCT, FACT_SALES, RAW_SALES, TYPED_FIELDS, WAREHOUSE_TABLES
 from tillhouse.operators.constraints import enforce
-from tillhouse.plans import dimensions, gate, quality, records, sales
+from tillhouse.plans import dimensions, gate, marts, quality, records, sales
 from tillhouse.plans.staging import MALFORMED_FILES, Delivery
 from tillhouse.schema import Table, Tables
 from tillhouse.session import run_together
@@ -23,6 +23,10 @@ BLOCKING_RECORDS = "quarantine_blocking_records"
 INVALID_VALUES = "report_invalid_values"
 
 
+class LoadRefused(Exception):
+    """A strict load met a malformed file or a blocking record, and published nothing."""
+
+
 class Load:
     """Tables that are written one by one and published together.
 
@@ -135,3 +139,18 @@ def refresh_warehouse(load: Load, raw: DataFrame, *, verify: bool = False) -> Ta
     run_together(spark, partial(enforce, warehouse), *([write_reports] if verify else []))
     load.publish()
     return warehouse
+
+
+def load_landing_folder(load: Load, lines: DataFrame, *, strict: bool = False) -> None:
+    """Everything from the lines of a landing folder to the raw table, the warehouse, its reports and its views.
+
+    What cannot be loaded is quarantined or, if the load is ``strict``, raises :class:`LoadRefused`.
+    """
+    raw = write_raw(load, lines)
+    if strict:
+        write_blocking_records(load, raw)
+        for name in (MALFORMED_FILES, BLOCKING_RECORDS):
+            if not load.read(name).isEmpty():
+                raise LoadRefused(f"nothing was published; see {load.store.root}/{load.written[name].paths[0]}")
+    refresh_warehouse(load, raw, verify=True)
+    marts.publish_views(load.store)

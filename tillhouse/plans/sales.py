@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.text import any_null
 from tillhouse.model import DIM_DATE, DIM_PRODUCT, FACT_SALES
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.dimensions import as_columns, first_records, with_parent_keys
-from tillhouse.plans.records import any_in_state, with_states, with_values
+from tillhouse.plans.records import any_in_state, with_states, with_valid_values, with_values
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import materialize
 
@@ -23,8 +22,7 @@ SALE_VALUES = ("sale_date", "sale_quantity", "sale_total_price")
 
 def complete_records(raw: DataFrame) -> DataFrame:
     """The complete records, with the values that a sale needs read and the store's natural key added."""
-    required = (*SALE_IDS, *SALE_VALUES)
-    return with_values(raw, (*required, "product_price", "store_natural_key")).where(~any_null(*required))
+    return with_values(with_valid_values(raw, (*SALE_IDS, *SALE_VALUES)), ("product_price", "store_natural_key"))
 
 
 def defined_products(raw: DataFrame) -> DataFrame:

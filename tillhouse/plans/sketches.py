@@ -44,8 +44,9 @@ def amount_percentiles(warehouse: Tables, percents: Sequence[int] = (25, 50, 75,
     facts = warehouse[FACT_SALES].where("sale_total_amount IS NOT NULL")
     fractions = ", ".join(str(percent / 100) for percent in percents)
     # The summary holds doubles, which carry whole cents exactly.
+    in_cents = facts.selectExpr("product_key", "bigint(sale_total_amount * 100) AS cents")
     return (
-        star.with_product_category(facts.selectExpr("product_key", "bigint(sale_total_amount * 100) AS cents"), warehouse)
+        star.with_product_category(in_cents, warehouse)
         .groupBy("product_category")
         .agg(
             F.expr("count(*) AS sales_count"),

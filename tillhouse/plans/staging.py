@@ -12,7 +12,6 @@ from tillhouse.sources.store import TableStore
 
 MALFORMED_FILES = "quarantine_files"
 
-_IS_SALES_FILE = r"file_name RLIKE r'(?i)^[^/]*\.csv\z'"
 # A quoted empty number means no number. The sale's id, dates and text keep their empty strings.
 _NULL_IF_EMPTY = [name for name, field in TYPED_FIELDS.items() if field.type != "date" and name != "id"]
 
@@ -24,7 +23,7 @@ class Delivery:
     """
 
     def __init__(self, lines: DataFrame) -> None:
-        self.files = CsvFiles(lines.where(_IS_SALES_FILE), CSV_FIELDS)
+        self.files = CsvFiles(lines.where("is_csv"), CSV_FIELDS)
 
     def raw_rows(self, after: int = 0) -> DataFrame:
         """Rows for the raw table, with ids from ``after + 1`` by file name and record, and one import time."""
@@ -48,7 +47,7 @@ def audit_landing(lines: DataFrame) -> DataFrame:
     judged = sales_files.selectExpr(
         "file_name", "IF(first_bad_record IS NULL, 'loaded', 'malformed') AS status", *sales_files.columns[1:]
     )
-    others = lines.where(f"NOT {_IS_SALES_FILE}").groupBy("file_name")
+    others = lines.where("NOT is_csv").groupBy("file_name")
     return union_all([judged, others.agg(F.expr("'skipped' AS status"), F.expr("count(*) AS line_count"))], pad=True)
 
 

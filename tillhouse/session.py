@@ -10,24 +10,37 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Tuning only: no result depends on any of these.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings. The first group can be given only when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression multiplies the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates several hundred classes, and a stream needs the same ones for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Above 2,000 shuffle partitions Spark averages block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+QUERY_SETTINGS = {
+    # The JVM never compiles a longer method. Code generated for fifty columns is longer, and runs at half speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
+    """A session with the settings above and ``settings``. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tillhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give the session each of ``QUERY_SETTINGS`` that its owner has not set."""
+    for key, value in QUERY_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

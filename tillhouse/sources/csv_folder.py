@@ -25,8 +25,12 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-# Spark reads both kinds of empty field as null unless null is given some other spelling.
-_CSV_OPTIONS = {"escape": '"', "nullValue": "\0￿\0"}
+_QUOTE = '"'
+# A quoted field in its proper place: from the start of a line or a comma, to a comma or the end of the line.
+_QUOTED_FIELD = r'"(?<![^,]")(?>[^"]*)(?:""(?>[^"]*))*+"(?=,|\r?\z)'
+# Left alone, the parser reads both kinds of empty field as null and takes NUL for an escape. Both roles are given
+# to a Unicode noncharacter, which text does not contain.
+_CSV_OPTIONS = {"escape": _QUOTE, "nullValue": "\uffff", "charToEscapeQuoteEscaping": "\uffff"}
 # No longer string can exist in Spark, so a quote that stays open over this distance counts as never closed.
 _MAX_RECORD_BYTES = 2**31
 
@@ -38,6 +42,9 @@ _BLOCK = ["file_name", "block"]
 def read_lines(spark: SparkSession, folder: str, *, escaped_names: bool = False) -> DataFrame:
     """Every line under a folder: ``file_name`` (its path in the folder), ``split_start`` and ``line_text``.
 
+    ``is_csv`` is true for the files at the top level whose names end in ``.csv``, in any case. A filter on it
+    keeps the other files from being opened.
+
     Spark passes over names that start with ``_`` or ``.``. Set ``escaped_names`` for a folder written by
     :func:`tillhouse.sources.line_archive.restore_files`, which spells such names so that they are read.
     """
@@ -50,31 +57,51 @@ def watch_lines(spark: SparkSession, folder: str, *, escaped_names: bool = False
     return _located(reader.text(folder), folder, escaped_names)
 
 
+def hidden_csv_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of a CSV file at the top of the folder that Spark would pass over for its name, if there is one."""
+    return Location(spark, f"{folder}/[_.]*.[cC][sS][vV]").last_match()
+
+
 def _located(text: DataFrame, folder: str, escaped_names: bool) -> DataFrame:
     depth = urlsplit(Location(text.sparkSession, folder).uri()).path.count("/")
-    name = f"regexp_extract(_metadata.file_path, '^[^/]*+(?://[^/]*+)?(?:/[^/]++){{{depth}}}/(?s)(.*)')"
+    within_folder = f"regexp_extract(_metadata.file_path, '(?s)^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)')"
+    decoded = "path"
     for _ in range(2 if escaped_names else 1):
-        name = f"url_decode(replace({name}, '+', '%2B'))"
-    return text.selectExpr(
-        f"{name} AS file_name", "_metadata.file_block_start AS split_start", "value AS line_text"
+        decoded = f"url_decode(replace({decoded}, '+', '%2B'))"
+    dot = r"(?:\.|^%252E)" if escaped_names else r"\."
+    lines = text.selectExpr(f"{within_folder} AS path", "_metadata.file_block_start", "value")
+    return lines.selectExpr(
+        f"IF(contains(path, '%'), {decoded}, path) AS file_name",
+        rf"path RLIKE r'(?i)^[^/]*{dot}csv\z' AS is_csv",
+        "file_block_start AS split_start",
+        "value AS line_text",
     )
 
 
-def _separators(starts_inside: bool) -> str:
-    """SQL for the commas outside quotes in a line that starts as given; null if a quote is misplaced."""
-    field = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
-    opening = '"' if starts_inside else ""
-    closed = f"""concat('{opening}', line_text, IF(flips <> {starts_inside}, '"', ''))"""
-    unquoted = f"""regexp_replace({closed}, '"[^"]*+"', '')"""
-    return rf"CASE WHEN {closed} RLIKE r'^{field}(?:,{field})*+\r?\z' THEN size(split({unquoted}, ',')) - 1 END"
+def _scanned(lines: DataFrame) -> DataFrame:
+    """The lines with their order in a split, and ``flips``: whether they have an odd number of quotes.
 
+    It is not known yet whether a line starts outside or inside quotes, so its separators are counted for both
+    cases. The count is null if, in that case, a quote is misplaced.
+    """
 
-def _scanned(lines: DataFrame) -> DataFrame:
-    """The lines, with their order within a split and all that is needed to judge them from either start."""
-    quotes = """octet_length(line_text) - octet_length(replace(line_text, '"'))"""
-    return lines.selectExpr("*", "monotonically_increasing_id() AS line_id", f"({quotes}) % 2 = 1 AS flips").selectExpr(
-        "*", f"{_separators(False)} AS separators_if_outside", f"{_separators(True)} AS separators_if_inside"
+    def occurrences(text: str, character: str) -> str:
+        return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"
+
+    stripped, counts = [], []
+    for start, opening, unclosed in (("outside", "", "flips"), ("inside", _QUOTE, "NOT flips")):
+        completed = f"concat('{opening}', line_text, IF({unclosed}, '{_QUOTE}', ''))"
+        stripped.append(f"regexp_replace({completed}, r'{_QUOTED_FIELD}', '') AS {start}")
+        counts.append(f"IF(contains({start}, '{_QUOTE}'), NULL, {occurrences(start, ',')}) AS separators_if_{start}")
+
+    numbered = lines.selectExpr(
+        "file_name",
+        "split_start",
+        "monotonically_increasing_id() AS line_id",
+        "line_text",
+        f"{occurrences('line_text', _QUOTE)} % 2 = 1 AS flips",
     )
+    return numbered.selectExpr("*", *stripped).selectExpr(*numbered.columns, *counts)
 
 
 def _with_blocks(lines: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import utc_date, week_start
 from tillhouse.functions.measures import combined_measures, total
-from tillhouse.functions.text import any_null, pass_fail
+from tillhouse.functions.text import pass_fail
 from tillhouse.model import DIM_PET_CATEGORY, DIM_PRODUCT, DIM_PRODUCT_CATEGORY, FACT_SALES, TYPED_FIELDS
 from tillhouse.plans import marts
-from tillhouse.plans.records import any_in_state, with_states, with_values
+from tillhouse.plans.records import any_in_state, with_states, with_valid_values, with_values
 from tillhouse.plans.sales import SALE_IDS, SALE_VALUES
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import materialize
@@ -53,8 +53,7 @@ def category_mart(facts: DataFrame, dimensions: Tables, root: str) -> DataStream
 def weekly_sales(raw: DataFrame, root: str, late_after_days: int = 30) -> DataStreamWriter:
     """Keep ``WEEKLY_SALES`` current: takings per store and week of sale, and how much of that came in late."""
     totals = (
-        with_values(raw, ["sale_date", "sale_total_price", "store_natural_key"])
-        .where(~any_null("sale_date", "sale_total_price"))
+        with_values(with_valid_values(raw, ["sale_date", "sale_total_price"]), ["store_natural_key"])
         .withColumn("is_late", F.datediff(utc_date("imported_at"), "sale_date") > late_after_days)
         .groupBy("store_natural_key", week_start("sale_date").alias("week_start"))
         .agg(
@@ -64,7 +63,11 @@ def weekly_sales(raw: DataFrame, root: str, late_after_days: int = 30) -> DataSt
             total("IF(is_late, sale_total_price, NULL)").alias("late_amount"),
         )
     )
-    return into_store(totals, root, "weekly_sales", lambda store, batch: {WEEKLY_SALES.name: WEEKLY_SALES.upsert(store, batch)})
+
+    def write_batch(store: TableStore, batch: DataFrame) -> dict[str, TableFiles]:
+        return {WEEKLY_SALES.name: WEEKLY_SALES.upsert(store, batch)}
+
+    return into_store(totals, root, "weekly_sales", write_batch)
 
 
 def quality_monitor(raw: DataFrame, root: str) -> DataStreamWriter:
@@ -85,8 +88,9 @@ def quality_monitor(raw: DataFrame, root: str) -> DataStreamWriter:
     def write_batch(store: TableStore, batch: DataFrame) -> dict[str, TableFiles]:
         changed = materialize(batch, store.spark)
         files = QUALITY_BY_FILE.upsert(store, changed)
+        on_changed_days = store.open(files).join(changed.select("import_date").distinct(), "import_date", "semi")
         days = (
-            QUALITY_BY_FILE.current(store.open(files).join(changed.select("import_date").distinct(), "import_date", "semi"))
+            QUALITY_BY_FILE.current(on_changed_days)
             .groupBy("import_date")
             .agg(
                 F.expr("sum(record_count) AS record_count"),
