@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from tests.sessions import changed_settings
-from tillhouse.operators import similarity
-from tillhouse.operators.components import connected_components
+from tillhouse.operators import components, similarity
 from tillhouse.operators.cooccurrence import recurring_pairs
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.frames import literal_rows
@@ -57,8 +56,7 @@ def test_numbering_spreads_a_hot_leading_column(spark):
 def test_running_totals_stay_exact_across_ranges(spark, as_if_large):
     amounts = [Decimal("12345678901234567.89") + number for number in range(30)]
     ordered = SortedRows(literal_rows(spark, zip(amounts), "amount decimal(22,2)"), ["amount"])
-    totals = ordered.rows.select(*ordered.running_total(F.col("amount")))
-    assert rows_of(totals) == [(so_far, sum(amounts)) for so_far in accumulate(amounts)]
+    assert rows_of(ordered.rows.select(ordered.running_total(F.col("amount")))) == list(zip(accumulate(amounts)))
 
 
 def test_group_totals_carry_over_blocks(spark):
@@ -97,11 +95,15 @@ def test_a_tiled_join_spreads_the_matches_of_one_key(spark):
         assert largest_share(tiled_join(side, side.withColumnRenamed("id", "other"), ["key"])) < 0.2
 
 
-def test_components_of_a_long_chain_a_star_and_stray_edges(spark):
+@pytest.mark.parametrize("edges_at_once", [3, 10_000])
+def test_components_of_a_long_chain_a_star_and_stray_edges(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(components, "BATCHES_AT_ONCE", 1)
     chain, star = range(-150, 150), range(1000, 1500)
     edges = [*pairwise(chain), *((1250, leaf) for leaf in star), (5000, 5001), (5001, 5000), (6000, None)]
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once}):
+        labels = components.connected_components(literal_rows(spark, edges, "a bigint, b bigint"))
     groups = defaultdict(set)
-    for node, label in connected_components(literal_rows(spark, edges, "a bigint, b bigint")).collect():
+    for node, label in labels.collect():
         groups[label].add(node)
     assert sorted(groups.values(), key=min) == [set(chain), set(star), {5000, 5001}]
 

@@ -33,7 +33,8 @@ def test_of_two_writers_the_second_to_publish_is_refused(spark, store):
     store.replace({"a": spark.range(1)})
     with pytest.raises(FileExistsError):
         rival.replace({"a": spark.range(5)})
-    assert ids(TableStore(spark, store.root).read("a")) == [0]
+    rival.refresh()
+    assert ids(rival.read("a")) == [0]
 
 
 def test_an_unpublished_table_cannot_be_read(spark, store):

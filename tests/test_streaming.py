@@ -15,7 +15,7 @@ from tillhouse.model import FACT_SALES, RAW_SALES
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import prior_warehouse
 from tillhouse.streaming import loads, reports
-from tillhouse.streaming.replay import catch_up
+from tillhouse.streaming.replay import WAVES, catch_up
 
 
 class Feed:
@@ -96,6 +96,20 @@ def test_a_stream_whose_checkpoint_is_behind_its_tables_stops(spark, tmp_path):
         feed.deliver(raw_table(spark, record()))
 
 
+def test_a_backfill_on_top_of_stored_tables_is_refused(spark, store, odd_data):
+    store.replace({"earlier": spark.range(1)})
+    with pytest.raises(FileExistsError):
+        streams.stream_store_weekly_sales(spark, str(odd_data), store.root)
+
+
+def test_streamed_files_get_unused_row_ids_and_an_import_time_per_batch(spark, odd_data, tmp_path):
+    streams.stream_stage_csv_files(spark, str(odd_data), str(tmp_path))
+    raw = TableStore(spark, str(tmp_path)).read(RAW_SALES.name)
+    row_ids, times = zip(*rows_of(raw, "raw_row_id", "imported_at"), strict=True)
+    assert row_ids == tuple(range(1, len(row_ids) + 1))
+    assert list(times) == sorted(times) and len(set(times)) == WAVES
+
+
 def test_upserts_are_folded_together_without_changing_the_rows(spark, store):
     table = replace(reports.QUALITY_BY_DAY, key=["id"], max_folders=2)
     for count in (1, 2, 3, 4):

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs import JOBS
 from tillhouse.model import RAW_SALES
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.operators.frames import highest
 from tillhouse.plans import marts, merges, quality, refresh, staging
 from tillhouse.session import build_session
 from tillhouse.sources.csv_folder import hidden_csv_file, read_lines, watch_lines
@@ -47,7 +46,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a landing folder's new and corrected files to a loaded warehouse, keeping its keys."""
     store = TableStore(spark, args.warehouse)
-    staged_before = highest(store.read(RAW_SALES.name), "raw_row_id")
+    staged_before = store.highest_key(RAW_SALES.name)
     staging.restage(store, _landing_lines(spark, args.landing))
     delivered = store.read(RAW_SALES.name).where(f"raw_row_id > {staged_before}")
     _show(merges.merge_sales(store, delivered).groupBy("action").count().orderBy("action"), args)

@@ -1,7 +1,4 @@
-"""Backfills: each job streams a table of the data folder in waves, restarting between them, and gives the result.
-
-``output_dir`` should be new: a backfill is one pass over the table from its start.
-"""
+"""Backfills: each job streams a table of the data folder in waves, restarting between them, and gives the result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +12,18 @@ from tillhouse.streaming import loads, reports
 from tillhouse.streaming.replay import replay_files, replay_table
 
 
+def _unused_root(spark: SparkSession, output_dir: str | None) -> str:
+    """A backfill starts from the first row, so on top of an earlier one it would count everything twice."""
+    root = output_root(spark, output_dir)
+    if TableStore(spark, root).tables:
+        raise FileExistsError(f"a backfill needs an empty store, but {root} has tables")
+    return root
+
+
 @job
 def stream_stage_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch a landing folder and append each arriving CSV file to the raw table exactly once."""
-    root = output_root(spark, output_dir)
+    root = _unused_root(spark, output_dir)
     replay_files(landing_lines(spark, data_dir), lambda lines: loads.stage_files(lines, root))
     store = TableStore(spark, root)
     raw = store.read(RAW_SALES.name) if RAW_SALES.name in store else literal_rows(spark, [], RAW_SALES.ddl)
@@ -28,7 +33,7 @@ def stream_stage_csv_files(spark: SparkSession, data_dir: str, output_dir: str |
 @job
 def stream_load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sales table current from raw records, holding back sales whose product is not defined yet."""
-    root = output_root(spark, output_dir)
+    root = _unused_root(spark, output_dir)
     replay_table(raw_sales(spark, data_dir), lambda raw: loads.load_sales(raw, root))
     return loads.SALES.read(TableStore(spark, root)).drop("raw_row_id")
 
@@ -36,7 +41,7 @@ def stream_load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str |
 @job
 def stream_dim_supplier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the supplier dimension from raw records, with keys that never change once given."""
-    root = output_root(spark, output_dir)
+    root = _unused_root(spark, output_dir)
     replay_table(raw_sales(spark, data_dir), lambda raw: loads.load_suppliers(raw, root))
     return loads.SUPPLIERS.read(TableStore(spark, root))
 
@@ -44,7 +49,7 @@ def stream_dim_supplier(spark: SparkSession, data_dir: str, output_dir: str | No
 @job
 def stream_sales_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the category mart live from facts that may be delivered more than once."""
-    root, warehouse = output_root(spark, output_dir), prior_warehouse(spark, data_dir)
+    root, warehouse = _unused_root(spark, output_dir), prior_warehouse(spark, data_dir)
     replay_table(warehouse[FACT_SALES], lambda facts: reports.category_mart(facts, warehouse, root))
     return TableStore(spark, root).read(reports.CATEGORY_MART)
 
@@ -52,7 +57,7 @@ def stream_sales_by_category(spark: SparkSession, data_dir: str, output_dir: str
 @job
 def stream_store_weekly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep weekly takings per store current from raw records, showing how much arrived late."""
-    root = output_root(spark, output_dir)
+    root = _unused_root(spark, output_dir)
     replay_table(raw_sales(spark, data_dir), lambda raw: reports.weekly_sales(raw, root))
     return reports.WEEKLY_SALES.read(TableStore(spark, root))
 
@@ -60,6 +65,6 @@ def stream_store_weekly_sales(spark: SparkSession, data_dir: str, output_dir: st
 @job
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the quality of incoming raw records, per day of import."""
-    root = output_root(spark, output_dir)
+    root = _unused_root(spark, output_dir)
     replay_table(raw_sales(spark, data_dir), lambda raw: reports.quality_monitor(raw, root))
     return reports.QUALITY_BY_DAY.read(TableStore(spark, root))

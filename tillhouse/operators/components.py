@@ -1,13 +1,19 @@
 """Grouping rows that are linked through chains of any length."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup_all
 from tillhouse.sources.scratch import materialize
 
+# A task looks at this many Arrow batches of edges at a time, which is a million edges by default.
+BATCHES_AT_ONCE = 100
+
 
 def _relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """Replace the node in each column by its label, if it has one."""
@@ -20,22 +26,42 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
+def _choices(edges: DataFrame, seed: int) -> DataFrame:
+    """Rows of ``node``, ``choice`` and ``rank``: the lowest-ranked node that it reaches within one lot of edges."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while lot := list(islice(batches, BATCHES_AT_ONCE)):
+            a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(lot).columns)
+            nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+            ranks = np.concatenate([rank_a, rank_b])[first_seen]
+            by_rank = np.argsort(ranks)
+            nodes, ranks, ends = nodes[by_rank], ranks[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+
+            # Each root hooks onto the lowest root beside it, and then every node jumps to its new root.
+            root = np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "choice": nodes[root], "rank": ranks[root]})
+
+    ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
+    return ranked.mapInArrow(choose, "node bigint, choice bigint, rank bigint")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for each node that an edge ``(a, b)`` joins to another; a label names a component.
+    """``node`` and ``label`` for each 64-bit node that an edge ``(a, b)`` joins to another, one label per component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). In each pass every node merges into the neighbour, or itself, whose hash is lowest. The graph shrinks
-    by a constant factor per pass, even if it is one long chain, and no pass gathers a node's neighbours.
+    2020). In each pass nodes are ranked by a fresh hash, and each merges into the lowest node that some task
+    sees it connected to: at the least, the lowest of its neighbours. So the graph shrinks by a constant factor
+    per pass even if it is one long chain, and no pass gathers a node's neighbours in one place.
     """
     passes: list[DataFrame] = []
     edges = _simple_graph(edges)
     while not edges.isEmpty():
-        seed = len(passes)
-        choices = edges.selectExpr(
-            "explode(array(a, b)) AS node", f"IF(xxhash64(a, {seed}) <= xxhash64(b, {seed}), a, b) AS choice"
-        )
-        lowest = F.expr(f"min_by(choice, xxhash64(choice, {seed})) AS label")
-        passes.append(materialize(choices.groupBy("node").agg(lowest)))
+        choices = _choices(edges, seed=len(passes))
+        passes.append(materialize(choices.groupBy("node").agg(F.expr("min_by(choice, rank) AS label"))))
         edges = _simple_graph(_relabelled(edges, passes[-1], "a", "b"))
 
     labels = passes.pop() if passes else edges.toDF("node", "label")

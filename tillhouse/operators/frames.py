@@ -42,6 +42,6 @@ def tabulate(rows: DataFrame, lines: Iterable[Mapping[str, str]], by: Sequence[s
     return packed.selectExpr(*by, "inline_outer(_lines)")
 
 
-def highest(rows: DataFrame, column: str) -> int:
-    """The greatest value of a key column, or 0 if there is none."""
-    return rows.selectExpr(f"coalesce(max({column}), 0)").collect()[0][0]
+def highest_key(rows: DataFrame) -> int:
+    """The greatest value of the first column, or 0 if there is none."""
+    return rows.selectExpr(f"coalesce(max({rows.columns[0]}), 0)").collect()[0][0]

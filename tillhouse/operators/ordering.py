@@ -39,26 +39,23 @@ class SortedRows:
 
     def position(self) -> Column:
         """Each row's place in the order, from 1."""
-        in_range = F.expr("_row + 1")
-        if self.rows.rdd.getNumPartitions() <= 1:
-            return in_range
-        earlier, _ = self._range_totals(F.lit(1))
-        return earlier + in_range
+        return self._in_earlier_ranges(F.lit(1)) + F.expr("_row + 1")
 
-    def running_total(self, value: Column) -> tuple[Column, Column]:
-        """The sum of ``value`` up to and including each row, and its sum over all rows."""
-        earlier, overall = self._range_totals(value)
+    def running_total(self, value: Column) -> Column:
+        """The sum of ``value`` up to and including each row."""
         so_far = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-        return earlier + F.sum(value).over(so_far), overall
+        return self._in_earlier_ranges(value) + F.sum(value).over(so_far)
 
-    def _range_totals(self, value: Column) -> tuple[Column, Column]:
-        """The sum over the ranges before a row's own, and over all ranges. Collects one number per range."""
+    def _in_earlier_ranges(self, value: Column) -> Column:
+        """The sum of ``value`` over the ranges before a row's own. Collects one number per range."""
+        if self.rows.rdd.getNumPartitions() <= 1:
+            return F.lit(0)
         per_range = self.rows.groupBy("_range").agg(F.sum(value))
         totals = dict(per_range.collect())
-        in_order = (totals.get(index) or 0 for index in range(max(totals, default=0) + 1))
+        in_order = (totals.get(index) or 0 for index in range(max(totals, default=0)))
+        # One JSON literal, which Spark folds into an array, is far cheaper to build than thousands of literals.
         sums = json.dumps(list(accumulate(in_order, initial=0)), default=str)
-        offsets = F.from_json(F.lit(sums), ArrayType(per_range.schema[1].dataType))
-        return F.get(offsets, "_range"), F.element_at(offsets, -1)
+        return F.get(F.from_json(F.lit(sums), ArrayType(per_range.schema[1].dataType)), "_range")
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], after: int = 0) -> DataFrame:

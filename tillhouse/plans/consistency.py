@@ -1,0 +1,94 @@
+"""Faults in a stored warehouse that no constraint catches, and what a delivery would change in it."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import calendar_parts, date_key
+from tillhouse.functions.measures import total
+from tillhouse.functions.text import any_null, natural_key, pass_fail
+from tillhouse.model import DIM_DATE, DIM_STORE, DIM_SUPPLIER, FACT_SALES
+from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
+from tillhouse.plans import sales
+from tillhouse.schema import Link, Table, Tables
+
+
+def misdescribed_dates(dates: DataFrame) -> DataFrame:
+    """Each key or calendar part of the date dimension that is not what its ``full_date`` implies.
+
+    The monthly mart groups by the stored parts, so a wrong month moves revenue even though it is in range.
+    """
+    dated = dates.where("full_date IS NOT NULL")
+    parts = DIM_DATE.columns[2:]
+    implied = F.struct(date_key("full_date").alias("date_key"), *calendar_parts("full_date", *parts))
+    compared = [f"'{name}', bigint({name}), bigint(implied.{name})" for name in ("date_key", *parts)]
+    stacked = f"stack({len(compared)}, {', '.join(compared)}) AS (column_name, stored_value, implied_value)"
+    return (
+        dated.withColumn("implied", implied)
+        .selectExpr("date_key", "full_date", stacked)
+        .where("stored_value IS DISTINCT FROM implied_value")
+    )
+
+
+def stale_natural_keys(warehouse: Tables) -> DataFrame:
+    """The stores and suppliers whose stored natural key is not the hash of their stored details.
+
+    A merge would not recognise such a member from those details, and would add it again.
+    """
+
+    def keys(table: Table) -> DataFrame:
+        return warehouse[table].select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.primary_key).alias("member_key"),
+            F.col(table.business_key[0]).alias("stored_key"),
+            natural_key(table.columns[2:]).alias("implied_key"),
+        )
+
+    return union_all(map(keys, (DIM_STORE, DIM_SUPPLIER))).where("stored_key IS DISTINCT FROM implied_key")
+
+
+def cross_file_links(warehouse: Tables) -> DataFrame:
+    """Per link to a file-scoped dimension, the facts whose file is, and is not, that of the member they find.
+
+    Ids restart in every file, so a fact of the second kind has a valid key but probably the wrong member.
+    """
+
+    def counts(link: Link) -> DataFrame:
+        usage = warehouse[FACT_SALES].groupBy("source_file", link.column).count()
+        members = warehouse[link.parent].selectExpr(link.column, "source_file AS member_file")
+        return lookup(usage, members, link.column).agg(
+            F.lit(link.column).alias("column_name"),
+            total("IF(source_file = member_file, count, 0)", "bigint").alias("same_file_sales"),
+            total("IF(source_file <> member_file, count, 0)", "bigint").alias("other_file_sales"),
+        )
+
+    scoped = (link for link in FACT_SALES.links if "source_file" in link.parent.business_key)
+    return union_all(map(counts, scoped)).select("*", pass_fail(F.expr("other_file_sales = 0")))
+
+
+def delivery_changes(raw: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per delivered file with sales on either side, how its sales differ from the facts stored under its name.
+
+    A sale has changed if its date or a measure has. It is missing if only the stored side has it; a merge
+    would keep such a fact. Of stored facts that share a business key, the lowest ``sale_key`` is compared.
+    """
+    key = FACT_SALES.business_key
+    sold = sales.sales(raw, sales.defined_products(raw), *sales.SALE_VALUES, "product_price")
+    renamed = {source: name for name, source in FACT_SALES.sources.items()}
+    incoming = sold.withColumn("date_key", date_key("sale_date")).withColumnsRenamed(renamed)
+    redelivered = lookup(facts.where(~any_null(*key)), raw.select("source_file").distinct(), "source_file", "semi")
+
+    compared = "struct(bigint(date_key) AS date_key, sale_quantity, unit_price, sale_total_amount AS amount)"
+    stored = first_per_key(redelivered.selectExpr(*key, "sale_key", f"{compared} AS old"), key, "sale_key")
+    return (
+        stored.join(incoming.selectExpr(*key, f"{compared} AS new"), list(key), "full")
+        .groupBy("source_file")
+        .agg(
+            F.expr("count_if(old IS NULL) AS new_sales"),
+            F.expr("count_if(old <> new) AS changed_sales"),
+            F.expr("count_if(old = new) AS unchanged_sales"),
+            F.expr("count_if(new IS NULL) AS missing_sales"),
+            total("coalesce(new.amount, 0) - coalesce(old.amount, 0)").alias("amount_difference"),
+        )
+    )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import any_null
 from tillhouse.model import DIMENSIONS, FACT_SALES
 from tillhouse.operators.dedupe import first_per_key
-from tillhouse.operators.frames import highest
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import dimensions, sales
 from tillhouse.plans.refresh import REJECTED_RECORDS, Load
@@ -39,7 +38,7 @@ def add_members(load: Load, raw: DataFrame, table: Table) -> DataFrame:
 
     matches = lookup(stored.select(*identity), incoming.select(*key), key, "semi")
     known = matches.groupBy(*key).agg(F.min(primary_key).alias("_lowest")).withColumn(primary_key, F.col("_lowest"))
-    unseen = dimensions.numbered(incoming.join(known, list(key), "anti"), table, highest(stored, primary_key))
+    unseen = dimensions.numbered(incoming.join(known, list(key), "anti"), table, store.highest_key(table.name))
     added = store.write(table.name, unseen.to(stored.schema))
     load.written[table.name] = store.extended(table.name, added)
     inserted = store.open(added).selectExpr(*identity, "'inserted' AS action")
@@ -92,7 +91,7 @@ def upsert_dimension(store: TableStore, raw: DataFrame, table: Table) -> DataFra
     """Correct known members in place and add new ones; give the rows as kept, updated or inserted."""
     load = Load(store)
     incoming = materialize(dimensions.members(raw, table, add_parent_members(load, raw, table)))
-    actions = upsert(load, table, incoming, highest(store.read(table.name), table.primary_key))
+    actions = upsert(load, table, incoming, store.highest_key(table.name))
     load.publish()
     return with_actions(store, table, actions.where("action <> 'unchanged'"))
 
@@ -133,7 +132,7 @@ def merge_sales(store: TableStore, raw: DataFrame) -> DataFrame:
 
     def merge_facts() -> DataFrame:
         # Keys of dropped facts are not given out again.
-        used = max(highest(store.read(name), "sale_key") for name in (FACT_SALES.name, DROPPED_FACTS) if name in store)
+        used = max(store.highest_key(FACT_SALES.name), store.highest_key(DROPPED_FACTS))
         return upsert(load, FACT_SALES, incoming, used)
 
     def quarantine() -> None:

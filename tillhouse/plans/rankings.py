@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import AMOUNT, MEASURE_TYPES, measure_totals, sales_measures
+from tillhouse.functions.measures import AMOUNT, MEASURE_TYPES, measure_totals, sales_measures, total
 from tillhouse.functions.text import folded, non_blank
 from tillhouse.model import DIM_PET_CATEGORY, DIM_PRODUCT_CATEGORY, DIM_SELLER, DIM_STORE, FACT_SALES
 from tillhouse.operators.joins import lookup_all
@@ -67,12 +67,15 @@ def abc_classes(facts: DataFrame) -> DataFrame:
         .where("total_sales_amount > 0")
     )
     ranked = SortedRows(earning, [F.desc("total_sales_amount"), "product_key"])
-    cumulative, overall = ranked.running_total(F.col("total_sales_amount"))
-    figures = {"revenue_rank": ranked.position(), "cumulative_amount": cumulative.cast(AMOUNT), "overall": overall}
-    before = "(cumulative_amount - total_sales_amount) * 100"
-    return ranked.rows.withColumns(figures).selectExpr(
+    overall = ranked.rows.agg(total("total_sales_amount")).collect()[0][0]
+    cumulative = ranked.running_total(F.col("total_sales_amount")).cast(AMOUNT)
+
+    def starts_within(percent: int) -> str:
+        return f"(cumulative_amount - total_sales_amount) * 100 < {overall}BD * {percent}"
+
+    return ranked.rows.withColumns({"revenue_rank": ranked.position(), "cumulative_amount": cumulative}).selectExpr(
         *earning.columns,
         "revenue_rank",
         "cumulative_amount",
-        f"CASE WHEN {before} < overall * 80 THEN 'A' WHEN {before} < overall * 95 THEN 'B' ELSE 'C' END AS abc_class",
+        f"CASE WHEN {starts_within(80)} THEN 'A' WHEN {starts_within(95)} THEN 'B' ELSE 'C' END AS abc_class",
     )

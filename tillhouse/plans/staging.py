@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import blank_to_null
 from tillhouse.model import CSV_FIELDS, RAW_SALES, TYPED_FIELDS
-from tillhouse.operators.frames import highest, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.session import run_together
 from tillhouse.sources.csv_folder import CsvFiles
 from tillhouse.sources.store import TableStore
@@ -73,7 +73,7 @@ def restage(store: TableStore, lines: DataFrame) -> DataFrame:
     examined = delivery.files.summary().select("file_name")
     raw, malformed = run_together(
         store.spark,
-        lambda: store.swap_rows(RAW_SALES.name, incoming, delivery.raw_rows(highest(before, "raw_row_id"))),
+        lambda: store.swap_rows(RAW_SALES.name, incoming, delivery.raw_rows(store.highest_key(RAW_SALES.name))),
         lambda: store.swap_rows(MALFORMED_FILES, examined, delivery.files.malformed_lines()),
     )
     store.publish({RAW_SALES.name: raw, MALFORMED_FILES: malformed})

@@ -20,6 +20,11 @@ STARTUP_SETTINGS = {
     # Above 2,000 shuffle partitions Spark averages block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams remember every key they have seen, which is more than an executor's heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 QUERY_SETTINGS = {
     # The JVM never compiles a longer method. Code generated for fifty columns is longer, and runs at half speed.

@@ -26,6 +26,7 @@ from tillhouse.sources.scratch import materialize
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _QUOTE = '"'
+_BYTE_ORDER_MARK = "\ufeff"
 # A quoted field in its proper place: from the start of a line or a comma, to a comma or the end of the line.
 _QUOTED_FIELD = r'"(?<![^,]")(?>[^"]*)(?:""(?>[^"]*))*+"(?=,|\r?\z)'
 # Left alone, the parser reads both kinds of empty field as null and takes NUL for an escape. Both roles are given
@@ -189,8 +190,8 @@ class CsvFiles:
         ``record_no`` counts from 1 in each ``file_name``, and ``position`` across all files in name order.
         """
         blocks = SortedRows(self._blocks.where("first_bad_record IS NULL"), _BLOCK)
-        through, _ = blocks.running_total(F.col("records"))
-        offsets = blocks.rows.select(*_BLOCK, "records_before", (through - F.col("records")).alias("all_before"))
+        all_before = blocks.running_total(F.col("records")) - F.col("records")
+        offsets = blocks.rows.select(*_BLOCK, "records_before", all_before.alias("all_before"))
 
         pieces = "sort_array(collect_list(struct(split_start, line_id, line_text))).line_text"
         texts = (
@@ -200,9 +201,10 @@ class CsvFiles:
             .selectExpr("*", "record - int(block = 0) AS after_header")
             .where("after_header > 0")
         )
-        # An empty field in front keeps the parser from taking a record's first character for a byte order mark.
-        text = F.expr(r"concat(',', IF(endswith(text, '\r'), left(text, length(text) - 1), text))")
-        schema = ", ".join(f"{field} string" for field in ("_lead", *self._fields))
+        # The parser drops one byte order mark from the start of its input, so a record's own is doubled.
+        spare_mark = f"IF(startswith(text, '{_BYTE_ORDER_MARK}'), '{_BYTE_ORDER_MARK}', '')"
+        text = F.expr(rf"concat({spare_mark}, IF(endswith(text, '\r'), left(text, length(text) - 1), text))")
+        schema = ", ".join(f"{field} string" for field in self._fields)
         return texts.withColumn("parsed", F.from_csv(text, schema, _CSV_OPTIONS)).selectExpr(
             "all_before + after_header AS position",
             "file_name",

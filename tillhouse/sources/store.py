@@ -19,37 +19,47 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.operators.frames import highest_key
 from tillhouse.operators.joins import lookup
 from tillhouse.session import run_together
 from tillhouse.sources.files import Location
 
 
 class TableFiles(NamedTuple):
-    """One version of a table: its schema as DDL, and its folders or files relative to the root."""
+    """One version of a table: its schema as DDL, and its folders or files relative to the root.
+
+    ``highest_key`` is the greatest value of the first column, where the writer has noted it.
+    """
 
     schema: str
     paths: Sequence[str]
+    highest_key: int | None = None
 
 
 class TableStore:
     """The tables under ``root``, as of the latest release or of the one numbered ``release``.
 
-    An instance keeps seeing that release until it publishes the next. Publishing fails with
+    An instance keeps seeing that release until it is refreshed or publishes the next. Publishing fails with
     ``FileExistsError`` if another writer has done so in the meantime.
     """
 
     def __init__(self, spark: SparkSession, root: str, release: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        if release is None:
-            path = Location(spark, f"{self.root}/_releases/*.json").last_match()
-        else:
-            path = self._release_path(release)
-        content = Location(spark, path).read_json() if path else {"release": 0, "tables": {}, "progress": {}}
-        self.release: int = content["release"]
-        self.tables = {name: TableFiles(**files) for name, files in content["tables"].items()}
-        self.progress: dict[str, int] = content["progress"]
+        self.release = 0
+        self.tables: dict[str, TableFiles] = {}
+        self.progress: dict[str, int] = {}
+        if release is not None:
+            self._move_to(self._release_file(release))
+        elif latest := Location(spark, f"{self.root}/_releases/*.json").last_match():
+            self._move_to(Location(spark, latest))
+
+    def refresh(self) -> None:
+        """Move on to any releases that others have published since."""
+        while (newer := self._release_file(self.release + 1)).exists():
+            self._move_to(newer)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -60,6 +70,13 @@ class TableStore:
             raise KeyError(f"no table {name} is published in {self.root}")
         return self.open(self.tables[name])
 
+    def highest_key(self, name: str) -> int:
+        """The greatest published value of a table's first column, or 0 if there is none."""
+        if name not in self:
+            return 0
+        noted = self.tables[name].highest_key
+        return highest_key(self.read(name)) if noted is None else noted
+
     def open(self, files: TableFiles) -> DataFrame:
         """The rows of one version of a table, published or not."""
         return self.spark.read.schema(files.schema).parquet(*(f"{self.root}/{path}" for path in files.paths))
@@ -106,9 +123,7 @@ class TableStore:
         progress = {**self.progress, **(progress or {})}
         listed = {name: files._asdict() for name, files in tables.items()}
         release = self.release + 1
-        Location(self.spark, self._release_path(release)).create_json(
-            {"release": release, "tables": listed, "progress": progress}
-        )
+        self._release_file(release).create_json({"release": release, "tables": listed, "progress": progress})
         self.release, self.tables, self.progress = release, tables, progress
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:
@@ -121,7 +136,12 @@ class TableStore:
         self.publish(self.write_all(tables))
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.to(self.read(name).schema) if name in self else rows
+        return rows.to(StructType.fromDDL(self.tables[name].schema)) if name in self else rows
 
-    def _release_path(self, release: int) -> str:
-        return f"{self.root}/_releases/{release:012d}.json"
+    def _release_file(self, release: int) -> Location:
+        return Location(self.spark, f"{self.root}/_releases/{release:012d}.json")
+
+    def _move_to(self, release_file: Location) -> None:
+        content = release_file.read_json()
+        self.release, self.progress = content["release"], content["progress"]
+        self.tables = {name: TableFiles(**files) for name, files in content["tables"].items()}

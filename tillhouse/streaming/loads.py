@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import date_key
-from tillhouse.model import DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, RAW_SALES
-from tillhouse.operators.frames import highest
+from tillhouse.model import DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, RAW_SALES, fields_of
+from tillhouse.operators.frames import highest_key
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import dimensions, sales
 from tillhouse.plans.records import with_values
@@ -28,12 +28,17 @@ SUPPLIERS = UpsertTable("live_dim_supplier", DIM_SUPPLIER.business_key, preceden
 def stage_files(lines: DataFrame, root: str) -> DataStreamWriter:
     """Append each well-formed sales file of a watched folder to the raw table, and quarantine malformed ones."""
 
+    def append_records(store: TableStore, delivery: Delivery) -> TableFiles:
+        """The highest id is noted with the new version, so that the next batch need not scan the table for it."""
+        after = store.highest_key(RAW_SALES.name)
+        added = store.write(RAW_SALES.name, delivery.raw_rows(after))
+        return store.extended(RAW_SALES.name, added)._replace(highest_key=max(after, highest_key(store.open(added))))
+
     def write_batch(store: TableStore, batch: DataFrame) -> dict[str, TableFiles]:
         delivery = Delivery(batch)
-        after = highest(store.read(RAW_SALES.name), "raw_row_id") if RAW_SALES.name in store else 0
         raw, malformed = run_together(
             store.spark,
-            lambda: store.append(RAW_SALES.name, delivery.raw_rows(after)),
+            lambda: append_records(store, delivery),
             lambda: store.append(MALFORMED_FILES, delivery.files.malformed_lines()),
         )
         return {RAW_SALES.name: raw, MALFORMED_FILES: malformed}
@@ -82,7 +87,10 @@ def load_sales(raw: DataFrame, root: str) -> DataStreamWriter:
         )
         return {SALES.name: ready, WAITING_SALES: waiting, DEFINED_PRODUCTS: products}
 
-    return into_store(raw, root, "load_sales", write_batch)
+    # A batch has all the columns of its stream, so those that are not needed are dropped beforehand.
+    fields = (*sales.SALE_IDS, *sales.SALE_VALUES, "product_price", "product_category", "pet_category")
+    needed = raw.select("raw_row_id", "source_file", *fields, *fields_of("store"))
+    return into_store(needed, root, "load_sales", write_batch)
 
 
 def load_suppliers(raw: DataFrame, root: str) -> DataStreamWriter:
@@ -107,7 +115,7 @@ def load_suppliers(raw: DataFrame, root: str) -> DataStreamWriter:
         stored = store.read(SUPPLIERS.name).select(DIM_SUPPLIER.primary_key, natural_key)
         keys = stored.join(changed, natural_key, "semi").distinct()
         unseen = changed.join(keys, natural_key, "anti")
-        added = dimensions.numbered(unseen, DIM_SUPPLIER, highest(stored, DIM_SUPPLIER.primary_key))
+        added = dimensions.numbered(unseen, DIM_SUPPLIER, store.highest_key(SUPPLIERS.name))
         return {SUPPLIERS.name: SUPPLIERS.upsert(store, added.unionByName(changed.join(keys, natural_key)))}
 
     return into_store(members, root, "load_suppliers", write_batch)

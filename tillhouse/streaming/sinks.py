@@ -22,10 +22,10 @@ def into_store(stream: DataFrame, root: str, job: str, write_batch: BatchWriter)
     Spark offers the batch again after the restart, and it is recognised and not applied twice. The stream's
     checkpoint lies in the store, at ``_streams/<job>``, since neither is of use without the other.
     """
-    last_batch = f"{job}.batch"
+    store, last_batch = TableStore(stream.sparkSession, root), f"{job}.batch"
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(stream.sparkSession, root)
+        store.refresh()
         published = store.progress.get(last_batch, -1)
         if batch_id < published:
             raise RuntimeError(f"the checkpoint of {job} is at batch {batch_id}, but its tables are at {published}")
