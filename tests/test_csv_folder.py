@@ -8,7 +8,7 @@ from tests.comparing import in_order, rows_of
 from tests.made_up import archived, csv_line, write_files
 from tests.sessions import changed_settings
 from tillhouse.operators.frames import literal_rows
-from tillhouse.sources import csv_folder, line_archive
+from tillhouse.sources import csv_folder, line_archive, scratch
 from tillhouse.sources.csv_folder import CsvFiles, read_lines
 from tillhouse.sources.tables import LINES_DDL
 
@@ -92,8 +92,8 @@ def test_a_quote_that_never_closes_is_found_without_gathering_the_file(spark, tm
 
 def test_byte_order_mark_long_fields_and_a_missing_last_newline(spark, tmp_path):
     long = 'a "quoted", word ' * 20_000
-    folder = write_files(tmp_path, {"f.csv": '\ufeff"quoted","header"\n' + csv_line(["1", long, "3"])})
-    assert rows_of(CsvFiles(read_lines(spark, folder), FIELDS).records(), *FIELDS) == [("1", long, "3")]
+    folder = write_files(tmp_path, {"f.csv": '\ufeff"quoted","header"\n' + csv_line(["\ufeff1", long, "3"])})
+    assert rows_of(CsvFiles(read_lines(spark, folder), FIELDS).records(), *FIELDS) == [("\ufeff1", long, "3")]
 
 
 def test_names_are_exact_and_only_top_level_csv_files_count(spark, tmp_path):
@@ -104,23 +104,37 @@ def test_names_are_exact_and_only_top_level_csv_files_count(spark, tmp_path):
     assert found == {**dict.fromkeys(wanted, True), **dict.fromkeys(others, False)}
 
 
-@pytest.mark.parametrize("streams", [False, True])
-def test_an_archive_is_restored_byte_for_byte_and_a_rerun_changes_nothing(spark, tmp_path, monkeypatch, streams):
-    monkeypatch.setattr(line_archive, "LINES_PER_BLOCK", 50)
+def test_other_files_are_not_opened(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "header\n", "broken.gz": "this is not gzip"})
+    assert rows_of(read_lines(spark, folder).where("is_csv"), "line_text") == [("header",)]
+
+
+def shuffled_archive(spark, names) -> tuple:
+    """Random files under the given names, and their archive with rows out of order and gaps in the line numbers."""
     chance = random.Random(5)
-    contents = {name: as_file(chance, random_records(chance, 80)) for name in ("a b.csv", "old/é.csv")}
+    contents = {name: as_file(chance, random_records(chance, 80)) for name in names}
     lines = [(row["file_name"], 3 * row["line_no"] - 100, row["line_text"]) for row in archived(contents)]
-    archive = literal_rows(spark, chance.sample(lines, len(lines)), LINES_DDL)
-    write_files(tmp_path, {"a b.csv": "left by an attempt that failed\n" * 1000})
+    return contents, literal_rows(spark, chance.sample(lines, len(lines)), LINES_DDL)
+
 
+def test_an_archive_is_restored_byte_for_byte_over_a_failed_attempt(spark, tmp_path, monkeypatch, as_if_large):
+    monkeypatch.setattr(line_archive, "LINES_PER_BLOCK", 50)
+    contents, archive = shuffled_archive(spark, ("a b.csv", "old/é.csv"))
+    write_files(tmp_path, {"a b.csv": "left by an attempt that failed\n" * 1000})
     with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        if streams:
-            line_archive.write_as_streams(archive, tmp_path.as_uri())
-        else:
-            line_archive.restore_files(archive, str(tmp_path))
+        line_archive.restore_files(archive, str(tmp_path))
     assert {name: (tmp_path / name).read_bytes().decode() for name in contents} == contents
 
 
+def test_an_archive_is_restored_on_a_file_system_that_only_hadoop_knows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: "viewfs://archive/disk")
+    contents, archive = shuffled_archive(spark, ("a=[b] +.csv", "old/é.csv"))
+    with changed_settings(spark, {"fs.viewfs.mounttable.archive.link./disk": tmp_path.as_uri()}):
+        line_archive.restore_files(archive, "viewfs://archive/disk/landing")
+        names = set(rows_of(read_lines(spark, "viewfs://archive/disk/landing"), "file_name"))
+    assert {name: (tmp_path / "landing" / name).read_bytes().decode() for (name,) in names} == contents
+
+
 def test_restored_names_stay_inside_the_folder_and_read_back_exactly(spark, tmp_path):
     names = ["../out.csv", "/root.csv", "_a.csv", ".b/.c", "d:e.csv", "f.gz", "g//h", "%41.csv", "i.csv._COPYING_"]
     folder = str(tmp_path / "landing")

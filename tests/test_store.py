@@ -54,6 +54,19 @@ def test_swapping_rows_rewrites_only_the_files_that_hold_them(spark, store):
     assert ids(spark.sql(f"SELECT * FROM {relation(store, 'a')}")) == expected
 
 
+def test_a_folder_is_unused_only_when_no_kept_release_needs_any_of_its_files(spark, store):
+    store.replace({"a": spark.range(1)})
+    (superseded,) = store.tables["a"].paths
+    store.replace({"a": spark.range(0, 40, 1, 4)})
+    store.publish({"a": store.swap_rows("a", spark.range(1), spark.range(1))})
+    Path(store.root, "a", "notes").mkdir()
+
+    assert store.unused_folders(keep_releases=3) == []
+    assert store.unused_folders(keep_releases=1) == [f"file:{store.root}/{superseded}"]
+    with pytest.raises(ValueError):
+        store.unused_folders(keep_releases=0)
+
+
 def test_appended_rows_take_the_stored_types(spark, store):
     store.replace({"a": spark.range(1)})
     store.publish({"a": store.append("a", spark.range(1, 2).selectExpr("int(id) AS id"))})

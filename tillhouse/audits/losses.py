@@ -1,18 +1,14 @@
-"""What the load rules lose, merge or misreport, and what is wrong with deliveries and prices."""
+"""What the load rules drop, merge or report under another name."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
 from tillhouse.functions.text import blank_to_null, natural_key, pass_fail
-from tillhouse.model import CSV_FIELDS, DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, fields_of
+from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT, fields_of
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.sequences import lower_medians, missing_runs
-from tillhouse.plans import dimensions, sales, star
-from tillhouse.plans.records import with_valid_values, with_values
-from tillhouse.schema import Tables
-from tillhouse.sources.scratch import materialize
+from tillhouse.plans import dimensions, sales
+from tillhouse.plans.records import with_values
 
 
 def reconcile(raw: DataFrame) -> DataFrame:
@@ -93,65 +89,3 @@ def category_reassignment(raw: DataFrame) -> DataFrame:
         .groupBy(*own, *categories)
         .agg(F.expr("count(*) AS sales_count"), total("sale_total_price").alias("total_sales_amount"))
     )
-
-
-def sale_id_gaps(raw: DataFrame) -> DataFrame:
-    """The runs of sale ids that are missing from each file, whose ids should count up from 1."""
-    gaps = missing_runs(with_valid_values(raw, ["id"]), "source_file", "id")
-    return gaps.selectExpr("*", "bigint(gap_end) - gap_start + 1 AS missing_ids")
-
-
-def duplicate_deliveries(raw: DataFrame) -> DataFrame:
-    """The files that hold the same records, equally often and in any order, as a file imported before them.
-
-    A file's fingerprint is its record count and the sums of two differently seeded 64-bit hashes of its records.
-    Sums need neither a sort nor the file in one place, and with 128 bits different files do not meet by chance.
-    """
-    # The hash passes over nulls, so it is told separately where they are.
-    record = ", ".join(f"{name}, isnull({name})" for name in CSV_FIELDS)
-    sums = {f"hash_sum_{seed}": f"sum(CAST(xxhash64({seed}, {record}) AS decimal(28,0)))" for seed in (1, 2)}
-    fingerprint = ("record_count", *sums)
-    files = materialize(
-        raw.groupBy("source_file").agg(
-            F.expr("min(imported_at) AS imported_at"),
-            F.expr("count(*) AS record_count"),
-            *(F.expr(f"{sql} AS {name}") for name, sql in sums.items()),
-        )
-    )
-    originals = (
-        files.groupBy(*fingerprint)
-        .agg(F.expr("min(struct(imported_at, source_file)).source_file AS original_file"), F.expr("count(*) AS files"))
-        .where("files > 1")
-    )
-    copies = lookup(files, originals, fingerprint).where("source_file <> original_file")
-    return copies.select("source_file", "original_file", "record_count")
-
-
-def price_audit(warehouse: Tables) -> DataFrame:
-    """Per file, the totals that are not quantity times price and the sales made off the product's price."""
-    facts = warehouse[FACT_SALES].selectExpr(
-        "source_file", "product_key", "unit_price", "sale_total_amount - sale_quantity * unit_price AS difference"
-    )
-    return (
-        lookup(facts, warehouse[DIM_PRODUCT].select("product_key", "price"), "product_key", "left")
-        .groupBy("source_file")
-        .agg(
-            F.expr("count(*) AS sales_count"),
-            F.expr("count_if(difference <> 0) AS total_mismatches"),
-            total("difference", "decimal(38,2)").alias("net_difference"),
-            F.expr("count_if(unit_price <> price) AS off_list_sales"),
-        )
-    )
-
-
-def amount_outliers(warehouse: Tables, factor: int = 20) -> DataFrame:
-    """The sales whose total is over ``factor`` times the median of the positive totals for that product name."""
-    positive = star.distinct_sales(warehouse, "product_key", "sale_total_amount").where("sale_total_amount > 0")
-    named = materialize(lookup(positive, star.named_products(warehouse), "product_key").drop("product_key"))
-    # Totals have twelve digits, so there are at most a million blocks of at most a million totals each.
-    medians = materialize(lower_medians(named, "product_name", "sale_total_amount", block_width=10_000))
-    return (
-        lookup(named, medians, "product_name")
-        .where(f"sale_total_amount > {factor} * median")
-        .selectExpr("sale_key", "product_name", "sale_total_amount", "median AS median_amount")
-    )

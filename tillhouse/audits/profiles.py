@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import distinct_sketch
 from tillhouse.model import CSV_FIELDS, NATURAL_KEYS
 from tillhouse.operators.frames import literal_rows, tabulate, union_all
 from tillhouse.operators.joins import lookup
@@ -13,8 +14,6 @@ from tillhouse.plans.records import LINEAGE, with_values
 from tillhouse.sources.scratch import pin
 
 DETERMINANTS = ("sale_customer_id", "sale_seller_id", "sale_product_id")
-# 2^15 HyperLogLog registers give a standard error of about 0.6%.
-SKETCH_BITS = 15
 _SKETCH_MERGE_TASKS = 256
 
 
@@ -87,7 +86,7 @@ def estimated_dimension_sizes(raw: DataFrame) -> DataFrame:
     )
     # Sketches are merged in two steps, so that no task has to read one from every input partition.
     merged = keys.groupBy("dimension", F.expr(f"spark_partition_id() % {_SKETCH_MERGE_TASKS}")).agg(
-        F.expr(f"hll_sketch_agg(member, {SKETCH_BITS}) AS sketch")
+        distinct_sketch("member").alias("sketch")
     )
     estimate = "coalesce(hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE dimension = {})), 0)"
     lines = (

@@ -77,6 +77,12 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(spark.sql(args.query), args)
 
 
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that recent releases do not need. Run it while no load is in progress or waiting to resume."""
+    for folder in TableStore(spark, args.warehouse).unused_folders(args.keep):
+        print(folder)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs on a data folder."""
     options = {"output_dir": args.output} if args.output else {}
@@ -107,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", default="1 minute", help="how often to look for new files")
     command(verify, "warehouse")
     command(sql, "warehouse", "query").add_argument("--release", type=int, help="query an earlier release")
+    command(unused, "warehouse").add_argument("--keep", type=int, default=3, help="how many releases to keep")
     command(run, "job", "data_dir").add_argument("--output", help="where a job that writes tables puts them")
     commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(action=None)
     return parser

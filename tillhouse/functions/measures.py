@@ -1,4 +1,4 @@
-"""The three sales measures that marts and reports share: sales, units and revenue."""
+"""Aggregates that marts and reports share, above all the three sales measures: sales, units and revenue."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +29,8 @@ def total(value: str, data_type: str = AMOUNT) -> Column:
 def measure_totals(*names: str) -> list[Column]:
     """The :func:`total` of each named measure, or of all three."""
     return [total(name, MEASURE_TYPES[name]).alias(name) for name in names or MEASURE_TYPES]
+
+
+def distinct_sketch(column: str) -> Column:
+    """A HyperLogLog sketch of the column's values. Its 2^15 registers give a standard error of about 0.6%."""
+    return F.hll_sketch_agg(column, 15)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs.folders import output_store
 from tillhouse.jobs.registry import job
 from tillhouse.model import DIM_CUSTOMER, DIM_STORE, DIM_SUPPLIER, FACT_SALES
-from tillhouse.plans import baskets, breakdowns, matching, rankings, sketches, trends
+from tillhouse.reports import baskets, breakdowns, matching, rankings, sketches, trends
 from tillhouse.sources.tables import prior_warehouse
 
 

@@ -2,57 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.audits import deliveries, losses, prices, profiles
 from tillhouse.jobs.registry import job
-from tillhouse.plans import audits, profiles
 from tillhouse.sources.tables import prior_warehouse, raw_sales
 
 
 @job
 def raw_to_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per file, how many records and how much revenue are lost on the way to the fact table."""
-    return audits.reconcile(raw_sales(spark, data_dir))
+    return losses.reconcile(raw_sales(spark, data_dir))
 
 
 @job
 def natural_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find different stores or suppliers that the unescaped hash key merges into one member."""
-    return audits.natural_key_collisions(raw_sales(spark, data_dir))
+    return losses.natural_key_collisions(raw_sales(spark, data_dir))
 
 
 @job
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which customer details are thrown away because the first record wins."""
-    return audits.customer_conflicts(raw_sales(spark, data_dir))
+    return losses.customer_conflicts(raw_sales(spark, data_dir))
 
 
 @job
 def category_reassignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the revenue that the category mart reports under other categories than the records named."""
-    return audits.category_reassignment(raw_sales(spark, data_dir))
+    return losses.category_reassignment(raw_sales(spark, data_dir))
 
 
 @job
 def sale_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find records that are missing from a delivery, from the gaps in each file's sale ids."""
-    return audits.sale_id_gaps(raw_sales(spark, data_dir))
+    return deliveries.sale_id_gaps(raw_sales(spark, data_dir))
 
 
 @job
 def duplicate_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files delivered again under another name, whose sales would be counted twice."""
-    return audits.duplicate_deliveries(raw_sales(spark, data_dir))
+    return deliveries.duplicate_deliveries(raw_sales(spark, data_dir))
 
 
 @job
 def sale_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per file, totals that are not quantity times price and sales made off the product's price."""
-    return audits.price_audit(prior_warehouse(spark, data_dir))
+    return prices.price_audit(prior_warehouse(spark, data_dir))
 
 
 @job
 def sale_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag totals far above the usual one for the product, such as cents entered as whole units."""
-    return audits.amount_outliers(prior_warehouse(spark, data_dir))
+    return prices.amount_outliers(prior_warehouse(spark, data_dir))
 
 
 @job

@@ -1,12 +1,14 @@
 """What jobs return, stated as plain DuckDB SQL over the tables of a data folder.
 
-The statements in ``sql/`` are written to be obviously right rather than fast, and the tests compare each
+The statements in ``sql/<module>/`` are written to be obviously right rather than fast, and the tests compare each
 job with its own. They build on the common table expressions in ``sql/shared/``.
 """
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
+from tillhouse.jobs.registry import JOBS
 from tillhouse.plans.quality import CHECKS
 
 _FOLDER = files(__package__) / "sql"
@@ -20,16 +22,21 @@ _SHARED = (
 _STAGED_AS_RAW = "raw_sales AS (SELECT *, NULL AS imported_at FROM staged_records)"
 
 
+def _file(job: str) -> Traversable:
+    module = JOBS[job].__module__.rpartition(".")[2]
+    return _FOLDER / module / f"{job}.sql"
+
+
 def has_plain_sql(job: str) -> bool:
     """False for the jobs whose result is estimated, learned or otherwise open, and so cannot be stated."""
-    return job in CHECKS or (_FOLDER / f"{job}.sql").is_file()
+    return job in CHECKS or _file(job).is_file()
 
 
 def plain_sql(job: str) -> str:
     """One self-contained statement for the result of the named job."""
     if job in CHECKS:
         return f"SELECT * FROM (\n{plain_sql('quality_report')}\n) WHERE check_name = '{job}'"
-    return with_shared_tables((_FOLDER / f"{job}.sql").read_text(encoding="utf-8"))
+    return with_shared_tables(_file(job).read_text(encoding="utf-8"))
 
 
 def with_shared_tables(query: str) -> str:

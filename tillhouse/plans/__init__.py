@@ -1 +1 @@
-"""The sales warehouse: how it is loaded, checked, maintained and reported on."""
+"""The sales warehouse: how it is staged, loaded, checked and kept current, and its marts."""

@@ -11,7 +11,16 @@ from tillhouse.functions.text import pass_fail
 from tillhouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_SELLER, FACT_SALES, TYPED_FIELDS
 from tillhouse.operators.frames import tabulate, union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.records import LINEAGE, any_in_state, has_both_categories, with_states
+from tillhouse.plans.records import (
+    LINEAGE,
+    has_both_categories,
+    inspected,
+    is_blank,
+    is_invalid,
+    is_out_of_range,
+    is_unreadable,
+    valid_value,
+)
 from tillhouse.plans.sales import SALE_IDS, SALE_VALUES
 from tillhouse.schema import Table
 from tillhouse.sources.scratch import materialize
@@ -21,27 +30,25 @@ GATED_DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_SELLER, DIM_PRODUCT)
 
 def _screened(raw: DataFrame) -> DataFrame:
     """Each record's lineage and ids and, per table, its worst fault; null where the table ignores the record."""
-    faults = {}
+
+    def fault(table: Table, ignored: str, fatal: str, fatal_if_first: str = "false") -> str:
+        return f"""CASE WHEN {ignored} THEN NULL WHEN {fatal} THEN 'fatal'
+            WHEN {fatal_if_first} THEN 'fatal_if_first' ELSE 'none' END AS {table.name}"""
+
+    parties, needed = SALE_IDS[1:], ("id", *SALE_VALUES)
+    faults = [
+        fault(
+            FACT_SALES,
+            ignored=f"{is_blank(*SALE_IDS)} OR {is_invalid(*parties)}",
+            fatal=f"{is_blank(*needed)} OR {is_invalid(*needed, 'product_price')}",
+        )
+    ]
     for table in GATED_DIMENSIONS:
         typed = [source for source in table.sources.values() if source in TYPED_FIELDS]
-        ignored = any_in_state(table.source_key[-1:], "blank")
-        if table is DIM_PRODUCT:
-            ignored |= ~has_both_categories()
-        faults[table.name] = (
-            F.when(ignored, None)
-            .when(any_in_state(typed, "unreadable"), "fatal")
-            .when(any_in_state(typed, "out_of_range"), "fatal_if_first")
-            .otherwise("none")
-        )
-    needed = ("id", *SALE_VALUES)
-    faults[FACT_SALES.name] = (
-        F.when(any_in_state(["id"], "blank") | any_in_state(SALE_IDS[1:], "blank", "unreadable"), None)
-        .when(any_in_state(needed, "blank"), "fatal")
-        .when(any_in_state((*needed, "product_price"), "unreadable", "out_of_range"), "fatal")
-        .otherwise("none")
-    )
-    ids = (f"{name}_value AS {name}" for name in SALE_IDS)
-    return with_states(raw).withColumns(faults).selectExpr(*LINEAGE, *ids, *faults)
+        ignored = is_blank(table.source_key[-1]) + (" OR NOT categorised" if table is DIM_PRODUCT else "")
+        faults.append(fault(table, ignored, is_unreadable(*typed), is_out_of_range(*typed)))
+    ids = (f"{valid_value(name)} AS {name}" for name in SALE_IDS)
+    return inspected(raw.withColumn("categorised", has_both_categories())).selectExpr(*LINEAGE, *ids, *faults)
 
 
 def _blocking_dimension(screened: DataFrame, table: Table) -> DataFrame:

@@ -7,7 +7,6 @@ table is only scanned for matches: new rows are appended, and just the files wit
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.text import any_null
 from tillhouse.model import DIMENSIONS, FACT_SALES
@@ -37,7 +36,7 @@ def add_members(load: Load, raw: DataFrame, table: Table) -> DataFrame:
     identity = list(dict.fromkeys((primary_key, *key)))
 
     matches = lookup(stored.select(*identity), incoming.select(*key), key, "semi")
-    known = matches.groupBy(*key).agg(F.min(primary_key).alias("_lowest")).withColumn(primary_key, F.col("_lowest"))
+    known = matches if primary_key in key else first_per_key(matches, key, primary_key)
     unseen = dimensions.numbered(incoming.join(known, list(key), "anti"), table, store.highest_key(table.name))
     added = store.write(table.name, unseen.to(stored.schema))
     load.written[table.name] = store.extended(table.name, added)

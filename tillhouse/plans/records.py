@@ -4,7 +4,7 @@ A typed field is *blank*, *unreadable* (not in its format), *out of range* or *v
 out-of-range values are *invalid*. Only a valid field has a value.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from tillhouse.model import NATURAL_KEYS, TYPED_FIELDS
 from tillhouse.operators.frames import tabulate
 
 LINEAGE = ("raw_row_id", "source_file", "source_row_number")
-STATES = ("blank", "unreadable", "out_of_range", "valid")
 
 
 def has_both_categories() -> Column:
@@ -48,50 +47,61 @@ def with_valid_values(raw: DataFrame, fields: Iterable[str]) -> DataFrame:
     return raw.select(F.expr(f"* EXCEPT ({', '.join(values)})"), generated).where(~any_null(*values))
 
 
-def with_states(raw: DataFrame, names: Iterable[str] = TYPED_FIELDS) -> DataFrame:
-    """Add ``<field>_state``, one of ``STATES``, and ``<field>_value`` for each typed field; its text stays."""
-    fields = [TYPED_FIELDS[name] for name in names]
-    added = []
-    for field in fields:
-        name, read = field.name, f"{field.name}_read"
-        in_range = field.bounds.condition(read) if field.bounds else "true"
-        added += [
-            f"""CASE WHEN {name} IS NULL OR {name} = '' THEN 'blank' WHEN {read} IS NULL THEN 'unreadable'
-                WHEN {in_range} THEN 'valid' ELSE 'out_of_range' END AS {name}_state""",
-            f"IF({in_range}, {read}, NULL) AS {name}_value",
-        ]
-    readings = {f"{field.name}_read": parse(field.name, field.type) for field in fields}
-    return raw.withColumns(readings).selectExpr("*", *added).drop(*readings)
+def inspected(raw: DataFrame, fields: Iterable[str] = TYPED_FIELDS) -> DataFrame:
+    """Beside each typed field's text, add what it reads as regardless of its range.
 
+    The five functions below give SQL over the result. Their conditions are never null, and hold if they hold
+    for any of the fields.
+    """
+    return raw.withColumns({f"{name}_read": parse(name, TYPED_FIELDS[name].type) for name in fields})
 
-def any_in_state(names: Iterable[str], *states: str) -> Column:
-    """On the result of :func:`with_states`: true if one of the fields is in one of the states."""
-    wanted = ", ".join(map(repr, states))
-    return F.expr(" OR ".join(f"{name}_state IN ({wanted})" for name in names))
 
+def _any(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions) or 'false'})"
 
-def _invalid_names(names: Iterable[str]) -> str:
-    listed = (f"IF({name}_state IN ('unreadable', 'out_of_range'), '{name}', NULL)" for name in names)
+
+def is_blank(*fields: str) -> str:
+    return _any(f"({name} <> '') IS NOT TRUE" for name in fields)
+
+
+def is_unreadable(*fields: str) -> str:
+    return _any(f"{name}_read IS NULL AND NOT {is_blank(name)}" for name in fields)
+
+
+def is_out_of_range(*fields: str) -> str:
+    bounded = ((name, TYPED_FIELDS[name].bounds) for name in fields)
+    return _any(bounds.condition(f"{name}_read") + " IS FALSE" for name, bounds in bounded if bounds)
+
+
+def is_invalid(*fields: str) -> str:
+    return _any([is_unreadable(*fields), is_out_of_range(*fields)])
+
+
+def valid_value(field: str) -> str:
+    return f"IF({is_out_of_range(field)}, NULL, {field}_read)"
+
+
+def _invalid_names(fields: Iterable[str]) -> str:
+    listed = (f"IF({is_invalid(name)}, '{name}', NULL)" for name in fields)
     return f"concat_ws(',', {', '.join(listed)})"
 
 
 def typed_records(raw: DataFrame) -> DataFrame:
     """Each record's fifteen values, and the names of its invalid fields joined by commas."""
-    values = (f"{name}_value AS {name}" for name in TYPED_FIELDS)
-    return with_states(raw).selectExpr("raw_row_id", *values, f"{_invalid_names(TYPED_FIELDS)} AS invalid_fields")
+    values = (f"{valid_value(name)} AS {name}" for name in TYPED_FIELDS)
+    return inspected(raw).selectExpr("raw_row_id", *values, f"{_invalid_names(TYPED_FIELDS)} AS invalid_fields")
 
 
-def invalid_values(raw: DataFrame, names: Iterable[str] = TYPED_FIELDS) -> DataFrame:
+def invalid_values(raw: DataFrame, fields: Collection[str] = TYPED_FIELDS) -> DataFrame:
     """One row per invalid value in the given fields: its lineage, column, text and ``problem``."""
-    names = list(names)
-
-    def of_column(suffix: str) -> str:
-        return "CASE column_name " + " ".join(f"WHEN '{name}' THEN {name}{suffix}" for name in names) + " END"
-
+    details = " ".join(
+        f"WHEN '{name}' THEN ({name} AS raw_value, IF({name}_read IS NULL, 'unreadable', 'out_of_range') AS problem)"
+        for name in fields
+    )
     return (
-        with_states(raw, names)
-        .selectExpr("*", f"explode(split(nullif({_invalid_names(names)}, ''), ',')) AS column_name")
-        .selectExpr(*LINEAGE, "column_name", f"{of_column('')} AS raw_value", f"{of_column('_state')} AS problem")
+        inspected(raw, fields)
+        .selectExpr("*", f"explode(split(nullif({_invalid_names(fields)}, ''), ',')) AS column_name")
+        .selectExpr(*LINEAGE, "column_name", f"inline(array(CASE column_name {details} END))")
     )
 
 
@@ -100,9 +110,12 @@ def cast_summary(raw: DataFrame) -> DataFrame:
     lines = (
         {
             "column_name": f"'{name}'",
-            **{f"{state}_values": f"count_if({name}_state = '{state}')" for state in STATES},
-            "first_invalid_row_id": f"min(IF({name}_state IN ('blank', 'valid'), NULL, raw_row_id))",
+            "blank_values": f"count_if({is_blank(name)})",
+            "unreadable_values": f"count_if({is_unreadable(name)})",
+            "out_of_range_values": f"count_if({is_out_of_range(name)})",
+            "valid_values": f"count({valid_value(name)})",
+            "first_invalid_row_id": f"min(IF({is_invalid(name)}, raw_row_id, NULL))",
         }
         for name in TYPED_FIELDS
     )
-    return tabulate(with_states(raw), lines)
+    return tabulate(inspected(raw), lines)

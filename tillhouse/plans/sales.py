@@ -5,14 +5,13 @@ addition, some record of its file defines its product. Per file and id, the firs
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
 from tillhouse.model import DIM_DATE, DIM_PRODUCT, FACT_SALES
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.dimensions import as_columns, first_records, with_parent_keys
-from tillhouse.plans.records import any_in_state, with_states, with_valid_values, with_values
+from tillhouse.plans.records import inspected, is_blank, is_invalid, with_valid_values, with_values
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import materialize
 
@@ -52,15 +51,14 @@ def rejected_records(raw: DataFrame, products: DataFrame, sold: DataFrame) -> Da
     """Every record whose ``raw_row_id`` is not in ``sold``, whole, with the first ``reason`` that applies."""
     # The ids are singled out first, so that the wide records are shuffled only if there are very many rejects.
     unsold = materialize(raw.select("raw_row_id").join(sold, "raw_row_id", "anti"))
-    rejected = with_states(materialize(raw.join(unsold, "raw_row_id", "semi")), (*SALE_IDS, *SALE_VALUES))
-    defined = products.selectExpr("source_file", "sale_product_id AS sale_product_id_value", "true AS defined")
-    reason = (
-        F.when(any_in_state(SALE_IDS, "blank"), "blank_id")
-        .when(any_in_state(SALE_IDS, "unreadable", "out_of_range"), "invalid_id")
-        .when(F.isnull("defined"), "no_product")
-        .when(any_in_state(SALE_VALUES, "blank"), "blank_value")
-        .when(any_in_state(SALE_VALUES, "unreadable", "out_of_range"), "invalid_value")
-        .otherwise("repeated_id")
-    )
-    judged = lookup(rejected, defined, ("source_file", "sale_product_id_value"), "left").withColumn("reason", reason)
-    return judged.selectExpr(*raw.columns, "reason")
+    rejected = inspected(materialize(raw.join(unsold, "raw_row_id", "semi")), (*SALE_IDS, *SALE_VALUES))
+    defined = products.selectExpr("source_file", "sale_product_id AS sale_product_id_read", "true AS defined")
+    reason = f"""CASE
+        WHEN {is_blank(*SALE_IDS)} THEN 'blank_id'
+        WHEN {is_invalid(*SALE_IDS)} THEN 'invalid_id'
+        WHEN defined IS NULL THEN 'no_product'
+        WHEN {is_blank(*SALE_VALUES)} THEN 'blank_value'
+        WHEN {is_invalid(*SALE_VALUES)} THEN 'invalid_value'
+        ELSE 'repeated_id' END"""
+    with_products = lookup(rejected, defined, ("source_file", "sale_product_id_read"), "left")
+    return with_products.selectExpr(*raw.columns, f"{reason} AS reason")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts
+from tillhouse.functions.measures import distinct_sketch
 from tillhouse.model import FACT_SALES, MONEY
 from tillhouse.plans import star
-from tillhouse.plans.profiles import SKETCH_BITS
 from tillhouse.schema import Tables
 
 BUYER_SKETCHES = "mart_buyers_by_month"
@@ -22,7 +22,7 @@ def monthly_buyer_sketches(warehouse: Tables) -> DataFrame:
     return (
         star.with_buyer_and_date(facts, warehouse)
         .groupBy(*calendar_parts("full_date", "year", "month"))
-        .agg(F.expr("count(*) AS sales_count"), F.expr(f"hll_sketch_agg(buyer, {SKETCH_BITS}) AS buyers"))
+        .agg(F.expr("count(*) AS sales_count"), distinct_sketch("buyer").alias("buyers"))
     )
 
 

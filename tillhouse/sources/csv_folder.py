@@ -32,7 +32,7 @@ _QUOTED_FIELD = r'"(?<![^,]")(?>[^"]*)(?:""(?>[^"]*))*+"(?=,|\r?\z)'
 # Left alone, the parser reads both kinds of empty field as null and takes NUL for an escape. Both roles are given
 # to a Unicode noncharacter, which text does not contain.
 _CSV_OPTIONS = {"escape": _QUOTE, "nullValue": "\uffff", "charToEscapeQuoteEscaping": "\uffff"}
-# No longer string can exist in Spark, so a quote that stays open over this distance counts as never closed.
+# Spark cannot hold a longer string, so a quote that stays open over this distance counts as never closed.
 _MAX_RECORD_BYTES = 2**31
 
 _EARLIER_IN_FILE = "(PARTITION BY file_name ORDER BY {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -64,6 +64,7 @@ def hidden_csv_file(spark: SparkSession, folder: str) -> str | None:
 
 
 def _located(text: DataFrame, folder: str, escaped_names: bool) -> DataFrame:
+    """Spark gives each file's path as a URI, so a name is decoded once, or twice if it is escaped on disk too."""
     depth = urlsplit(Location(text.sparkSession, folder).uri()).path.count("/")
     within_folder = f"regexp_extract(_metadata.file_path, '(?s)^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)')"
     decoded = "path"
@@ -122,9 +123,8 @@ def _with_blocks(lines: DataFrame) -> DataFrame:
 
 def _with_records(lines: DataFrame) -> DataFrame:
     """Add ``inside``, true if the line starts within quotes, and ``record``, counted from 1 in each block."""
-    return lines.selectExpr("*", f"(count_if(flips) OVER {_SO_FAR_IN_BLOCK} % 2 = 1) <> flips AS inside").selectExpr(
-        "*", f"count_if(NOT inside) OVER {_SO_FAR_IN_BLOCK} AS record"
-    )
+    placed = lines.selectExpr("*", f"(count_if(flips) OVER {_SO_FAR_IN_BLOCK} % 2 = 1) <> flips AS inside")
+    return placed.selectExpr("*", f"count_if(NOT inside) OVER {_SO_FAR_IN_BLOCK} AS record")
 
 
 def _block_summaries(lines: DataFrame, field_count: int) -> DataFrame:
@@ -201,9 +201,10 @@ class CsvFiles:
             .selectExpr("*", "record - int(block = 0) AS after_header")
             .where("after_header > 0")
         )
-        # The parser drops one byte order mark from the start of its input, so a record's own is doubled.
-        spare_mark = f"IF(startswith(text, '{_BYTE_ORDER_MARK}'), '{_BYTE_ORDER_MARK}', '')"
-        text = F.expr(rf"concat({spare_mark}, IF(endswith(text, '\r'), left(text, length(text) - 1), text))")
+        texts = texts.withColumn("text", F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+        # The parser may drop a byte order mark that starts a record. Inside quotes it is safe.
+        quoted = f"""regexp_replace(text, '^[^,]+', '"$0"')"""
+        text = F.expr(f"IF(startswith(text, '{_BYTE_ORDER_MARK}'), {quoted}, text)")
         schema = ", ".join(f"{field} string" for field in self._fields)
         return texts.withColumn("parsed", F.from_csv(text, schema, _CSV_OPTIONS)).selectExpr(
             "all_before + after_header AS position",

@@ -1,6 +1,7 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -14,7 +15,7 @@ class Location:
         self._spark = spark
         self._text = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
         """The absolute, percent-encoded form of the path, with its scheme."""
@@ -23,8 +24,12 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def matches(self) -> Iterator[str]:
+        """Read the path as a glob and give its matches in name order."""
+        return (status.getPath().toString() for status in self._system.globStatus(self._path) or ())
+
     def last_match(self) -> str | None:
-        """Read the path as a glob and give its last match in name order, if there is one."""
+        """The last of :meth:`matches`, if there is one."""
         matches = self._system.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 

@@ -5,21 +5,22 @@ form, and malformed files are quarantined in it, so that they can be restored, m
 """
 
 import os
+import posixpath
 import re
 from collections.abc import Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import partial
+from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import with_group_totals
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import scratch_folder
 
 LINES_PER_BLOCK = 65_536
 
@@ -28,77 +29,62 @@ LINES_PER_BLOCK = 65_536
 _RESERVED = re.compile(
     r"[%:\x00-\x1f]|(?<![^/])[_./]|/\Z|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)(?![^/]))"
 )
+# Unlike a named function, this is sent to executors by value, so they need not have the package installed.
+_name_on_disk = partial(_RESERVED.sub, lambda match: f"%{ord(match[0]):02X}")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write each file of the archive under ``folder``: its lines in order, each ended by LF, in UTF-8.
-
-    On a mounted file system many tasks write parts of one file at once. HDFS and object stores take one
-    writer per file, so there a task streams each file. Either way a retried task writes the same bytes again.
-    """
+    """Write each file of the archive under ``folder``: its lines in order, each ended by LF, in UTF-8."""
     location = Location(lines.sparkSession, folder)
     location.make_folder()
     uri = urlsplit(location.uri())
     if uri.scheme == "file":
-        write_in_parts(lines, unquote(uri.path))
+        _write_in_parts(lines, unquote(uri.path))
     else:
-        write_as_streams(lines, uri.geturl())
+        _write_and_move(lines, folder)
 
 
-def write_in_parts(lines: DataFrame, folder: str) -> None:
-    """Write blocks of lines at their byte offsets, in a folder that every executor has mounted."""
-    size = F.expr("octet_length(line_text) + 1")
-    block = F.expr(f"line_no div {LINES_PER_BLOCK}")
-    placed = with_group_totals(lines, size, "file_name", block, ["line_no"]).select(
-        "file_name", "line_text", block.alias("block"), (F.col("running_total") - size).alias("offset"), "group_total"
-    )
-    runs = _run_reader("file_name", "block")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, first, content in runs(batches):
-            path = os.path.join(folder, name)
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-                file.truncate(first["group_total"])
-                file.seek(first["offset"])
-                file.write(content)
-        yield from ()
-
-    placed.mapInArrow(write, "file_name string").collect()
+def _write_in_parts(lines: DataFrame, folder: str) -> None:
+    """On a file system that every executor has mounted, many tasks write parts of one file at once.
 
-
-def write_as_streams(lines: DataFrame, folder_uri: str) -> None:
-    """Write each file from start to end, one batch of lines at a time, on any file system that Arrow knows."""
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    runs = _run_reader("file_name")
+    Each part goes to its own byte offset, so a task that is retried writes the same bytes to the same place.
+    """
+    size = F.expr("octet_length(line_text) + 1")
+    totals = with_group_totals(lines, size, "file_name", F.expr(f"line_no div {LINES_PER_BLOCK}"), ["line_no"])
+    placed = totals.withColumnsRenamed({"running_total": "end", "group_total": "file_size"})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = fs.FileSystem.from_uri(folder_uri)
-        for name, parts in groupby(runs(batches), key=itemgetter(0)):
-            system.create_dir(os.path.dirname(f"{folder}/{name}"))
-            with system.open_output_stream(f"{folder}/{name}", compression=None) as file:
-                for _, _, content in parts:
-                    file.write(content)
+        for batch in filter(len, batches):
+            same_file = pc.equal(batch["file_name"][1:], batch["file_name"][:-1])
+            adjoining = pc.and_(same_file, pc.equal(batch["start"][1:], batch["end"][:-1]))
+            breaks = np.flatnonzero(pc.invert(adjoining)) + 1
+            for first, after in pairwise([0, *breaks, len(batch)]):
+                part = batch.slice(first, 1).to_pylist()[0]
+                texts = batch["line_text"][first:after].cast(pa.large_binary()).to_pylist()
+                path = os.path.join(folder, _name_on_disk(part["file_name"]))
+                os.makedirs(os.path.dirname(path), exist_ok=True)
+                with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+                    file.truncate(part["file_size"])
+                    file.seek(part["start"])
+                    file.write(b"\n".join([*texts, b""]))
         yield from ()
 
-    ordered.mapInArrow(write, "file_name string").collect()
+    placed.withColumn("start", F.col("end") - size).mapInArrow(write, "file_name string").collect()
 
 
-def _run_reader(*keys: str):
-    """A function that cuts batches into runs of lines with equal ``keys``.
+def _write_and_move(lines: DataFrame, folder: str) -> None:
+    """HDFS and object stores take one writer per file, so a task streams each, and it is then moved into place.
 
-    It yields each run's name on disk, first row and bytes. Being a closure, it is sent to executors by value,
-    so they need not have this package installed.
+    The folder must be on the same file system as the shared folder.
     """
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict, bytes]]:
-        for batch in filter(len, batches):
-            changes = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(False) for key in keys]
-            starts = np.flatnonzero(np.logical_or.reduce(changes)) + 1
-            for start, end in pairwise([0, *starts, len(batch)]):
-                first = batch.slice(start, 1).to_pylist()[0]
-                name = _RESERVED.sub(lambda match: f"%{ord(match[0]):02X}", first["file_name"])
-                texts = batch["line_text"][start:end].cast(pa.large_binary()).to_pylist()
-                yield name, first, b"\n".join([*texts, b""])
-
-    return runs
+    spark = lines.sparkSession
+    staging = scratch_folder(spark, "restore")
+    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    writer = in_order.select("file_name", "line_text").write.mode("append").partitionBy("file_name")
+    writer.option("maxRecordsPerFile", 0).text(staging, compression="none")
+
+    for part in Location(spark, f"{staging}/file_name=*/part-*").matches():
+        name = unquote(posixpath.basename(posixpath.dirname(part)).partition("=")[2])
+        target = f"{folder}/{_name_on_disk(name)}"
+        Location(spark, posixpath.dirname(target)).make_folder()
+        Location(spark, part).move_to(target)

@@ -135,6 +135,19 @@ class TableStore:
         """Write several tables and publish them together, in place of their earlier contents."""
         self.publish(self.write_all(tables))
 
+    def unused_folders(self, keep_releases: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep_releases`` releases needs.
+
+        The folders of a load that is running, or that is to be resumed, are among them.
+        """
+        if keep_releases < 1:
+            raise ValueError("at least the present release must be kept")
+        kept = range(max(self.release - keep_releases, 0) + 1, self.release + 1)
+        versions = (files for number in kept for files in TableStore(self.spark, self.root, number).tables.values())
+        needed = {tuple(path.split("/")[:2]) for files in versions for path in files.paths}
+        written = Location(self.spark, f"{self.root}/[!_]*/{'[0-9a-f]' * 32}").matches()
+        return [folder for folder in written if tuple(folder.split("/")[-2:]) not in needed]
+
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.tables[name].schema)) if name in self else rows
 

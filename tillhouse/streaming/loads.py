@@ -21,7 +21,7 @@ from tillhouse.streaming.sinks import UpsertTable, into_store
 
 SALES = UpsertTable("live_sales", FACT_SALES.business_key, precedence="raw_row_id")
 WAITING_SALES = "live_sales_waiting"
-DEFINED_PRODUCTS = "live_products"
+PRODUCTS = UpsertTable("live_products", DIM_PRODUCT.business_key, precedence="raw_row_id")
 SUPPLIERS = UpsertTable("live_dim_supplier", DIM_SUPPLIER.business_key, precedence="-record_count")
 
 
@@ -73,19 +73,20 @@ def load_sales(raw: DataFrame, root: str) -> DataStreamWriter:
         arrived = _sale_rows(batch)
         if WAITING_SALES in store:
             arrived = arrived.unionByName(store.read(WAITING_SALES))
+        definitions = dimensions.candidates(batch, DIM_PRODUCT).groupBy(*DIM_PRODUCT.source_key).min("raw_row_id")
         candidates, products = run_together(
             store.spark,
             lambda: materialize(arrived, store.spark),
-            lambda: store.append(DEFINED_PRODUCTS, sales.defined_products(batch).toDF(*key)),
+            lambda: PRODUCTS.upsert(store, definitions.toDF(*key, "raw_row_id")),
         )
         # The stored products are only scanned, for those that this batch asks about.
-        defined = lookup(store.open(products), candidates.select(*key).distinct(), key, "semi").distinct()
+        defined = lookup(store.open(products).select(*key), candidates.select(*key).distinct(), key, "semi").distinct()
         ready, waiting = run_together(
             store.spark,
             lambda: SALES.upsert(store, lookup(candidates, defined, key, "semi").select(*arrived.columns)),
             lambda: store.write(WAITING_SALES, lookup(candidates, defined, key, "anti")),
         )
-        return {SALES.name: ready, WAITING_SALES: waiting, DEFINED_PRODUCTS: products}
+        return {SALES.name: ready, WAITING_SALES: waiting, PRODUCTS.name: products}
 
     # A batch has all the columns of its stream, so those that are not needed are dropped beforehand.
     fields = (*sales.SALE_IDS, *sales.SALE_VALUES, "product_price", "product_category", "pet_category")

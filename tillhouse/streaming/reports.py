@@ -12,7 +12,7 @@ from tillhouse.functions.measures import combined_measures, total
 from tillhouse.functions.text import pass_fail
 from tillhouse.model import DIM_PET_CATEGORY, DIM_PRODUCT, DIM_PRODUCT_CATEGORY, FACT_SALES, TYPED_FIELDS
 from tillhouse.plans import marts
-from tillhouse.plans.records import any_in_state, with_states, with_valid_values, with_values
+from tillhouse.plans.records import inspected, is_blank, is_invalid, with_valid_values, with_values
 from tillhouse.plans.sales import SALE_IDS, SALE_VALUES
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import materialize
@@ -76,12 +76,12 @@ def quality_monitor(raw: DataFrame, root: str) -> DataStreamWriter:
     The stream counts per day and file, which makes the number of files exact and shows which file is at fault.
     """
     per_file = (
-        with_states(raw)
+        inspected(raw)
         .groupBy(utc_date("imported_at").alias("import_date"), "source_file")
         .agg(
             F.expr("count(*) AS record_count"),
-            F.count_if(any_in_state(TYPED_FIELDS, "unreadable", "out_of_range")).alias("invalid_records"),
-            F.count_if(any_in_state((*SALE_IDS, *SALE_VALUES), "blank")).alias("incomplete_records"),
+            F.expr(f"count_if({is_invalid(*TYPED_FIELDS)}) AS invalid_records"),
+            F.expr(f"count_if({is_blank(*SALE_IDS, *SALE_VALUES)}) AS incomplete_records"),
         )
     )
 
