@@ -36,13 +36,13 @@ def test_the_month_mart_reads_five_columns_and_sums_before_it_joins(spark, data,
 
 
 def test_blank_categories_are_filtered_in_the_scan(spark, data, explain):
-    plan = explain(dimensions.members(raw_sales(spark, data), DIM_PRODUCT_CATEGORY))
+    plan = explain(dimensions.member_records(raw_sales(spark, data), DIM_PRODUCT_CATEGORY))
     assert columns_read(plan) == {"product_category"}
     assert "Not(EqualTo(product_category,))" in plan
 
 
 def test_first_records_are_chosen_before_the_only_shuffle(spark, data, explain):
-    plan = explain(dimensions.members(raw_sales(spark, data), DIM_STORE))
+    plan = explain(dimensions.member_records(raw_sales(spark, data), DIM_STORE))
     assert len(columns_read(plan)) == 8
     assert plan.count(") Exchange") == 1
     assert plan.index("partial_min_by") < plan.index(") Exchange")

@@ -32,7 +32,7 @@ def recurring_pairs(contents: DataFrame) -> DataFrame:
         return listed.selectExpr("basket", *(f"{column} AS {column}_{name}" for column in items.columns))
 
     # If either item's largest basket holds both, it is the smaller of their two largest baskets.
-    pairs = (
+    pairs = materialize(
         tiled_join(side("a"), side("b"), ["basket"])
         .where("item_a < item_b")
         .groupBy("item_a", "item_b", "baskets_a", "baskets_b", "largest_a", "largest_b")

@@ -32,12 +32,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "inner") -> Da
     return lookup_all(rows, {on: table}, how)
 
 
-def lookup_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner") -> DataFrame:
+def lookup_all(
+    rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inner", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Join rows to several tables, each on columns of ``rows``; ``how`` is inner, left, semi or anti.
 
     A table that is small enough is broadcast, and skew does not matter. For the others, one sample of
     ``rows`` tells which keys are hot, and only those are salted. The sample shapes the partitioning and
-    nothing else: every row is joined.
+    nothing else: every row is joined. If ``rows`` is costly to compute, ``sample_from`` can name a stored
+    table with the same hot keys.
     """
     joined, sample = rows, None
     for key, table in tables.items():
@@ -47,7 +50,8 @@ def lookup_all(rows: DataFrame, tables: Mapping[Key, DataFrame], how: str = "inn
             continue
         if sample is None:
             key_columns = sorted({column for other in tables for column in _columns(other)})
-            sample = materialize(rows.select(*key_columns).sample(fraction=SAMPLE_FRACTION, seed=0))
+            keys = (rows if sample_from is None else sample_from).select(*key_columns)
+            sample = materialize(keys.sample(fraction=SAMPLE_FRACTION, seed=0))
         joined = _salted_join(joined, table, on, how, sample)
     return joined
 

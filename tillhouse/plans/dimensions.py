@@ -49,20 +49,21 @@ def with_parent_keys(records: DataFrame, parents: Tables) -> DataFrame:
 
 def as_columns(records: DataFrame, table: Table, *extra: str) -> DataFrame:
     """Rename raw values to the table's columns and put them in its order, leaving out the primary key."""
-    return records.selectExpr(*(f"{field.source or field.name} AS {field.name}" for field in table.fields[1:]), *extra)
+    columns = (f"{field.source or field.name} AS {field.name}" for field in table.fields[1:])
+    return records.selectExpr(*columns, *extra)
 
 
-def members(raw: DataFrame, table: Table, parents: Tables | None = None) -> DataFrame:
-    """A dimension's rows, before they are numbered. The product needs its three ``parents``."""
+def member_records(raw: DataFrame, table: Table) -> DataFrame:
+    """:func:`first_records` with every value that the dimension stores or finds its parents by."""
+    return first_records(raw, table, *(source for source in table.needed_sources if source not in table.source_key))
+
+
+def members(records: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """A dimension's rows, before they are numbered, from its :func:`member_records` and any parents it has."""
     if table is DIM_DATE:
-        days = first_records(raw, table).toDF("full_date")
         parts = calendar_parts("full_date", *table.columns[2:])
-        return days.select(date_key("full_date").alias("date_key"), "full_date", *parts)
-
-    attributes = [source for source in table.sources.values() if source not in table.source_key]
-    links = [source for link in table.links for source in link.parent.source_key]
-    firsts = first_records(raw, table, *attributes, *links)
-    return as_columns(with_parent_keys(firsts, parents or {}), table)
+        return records.toDF("full_date").select(date_key("full_date").alias("date_key"), "full_date", *parts)
+    return as_columns(with_parent_keys(records, parents), table)
 
 
 def numbered(rows: DataFrame, table: Table, after: int = 0) -> DataFrame:

@@ -27,7 +27,7 @@ _ATTRIBUTES = {
 
 def _with_parents(rows: DataFrame, table: Table, warehouse: Tables) -> DataFrame:
     parents = {link.column: _flattened(link.parent, warehouse) for link in table.links}
-    return lookup_all(rows, parents, "left").drop(*parents)
+    return lookup_all(rows, parents, "left", sample_from=warehouse[table]).drop(*parents)
 
 
 def _flattened(table: Table, warehouse: Tables) -> DataFrame:

@@ -22,6 +22,12 @@ from tillhouse.sources.store import TableStore
 DROPPED_FACTS = "quarantine_facts"
 
 
+def _incoming_members(load: Load, raw: DataFrame, table: Table) -> DataFrame:
+    """A delivery's members of a dimension, unnumbered, after its parents have gained the members they lack."""
+    records = dimensions.member_records(raw, table)
+    return materialize(dimensions.members(records, table, add_parent_members(load, raw, table)))
+
+
 def add_members(load: Load, raw: DataFrame, table: Table) -> DataFrame:
     """Append the members of a delivery that a stored dimension lacks, with keys after the highest stored one.
 
@@ -30,7 +36,7 @@ def add_members(load: Load, raw: DataFrame, table: Table) -> DataFrame:
     """
     store, primary_key = load.store, table.primary_key
     stored = store.read(table.name)
-    incoming = materialize(dimensions.members(raw, table, add_parent_members(load, raw, table)))
+    incoming = _incoming_members(load, raw, table)
     # Facts compute their date key, so a date is present only if that very key is.
     key = (primary_key,) if primary_key in incoming.columns else table.business_key
     identity = list(dict.fromkeys((primary_key, *key)))
@@ -89,7 +95,7 @@ def merge_dimension(store: TableStore, raw: DataFrame, table: Table) -> DataFram
 def upsert_dimension(store: TableStore, raw: DataFrame, table: Table) -> DataFrame:
     """Correct known members in place and add new ones; give the rows as kept, updated or inserted."""
     load = Load(store)
-    incoming = materialize(dimensions.members(raw, table, add_parent_members(load, raw, table)))
+    incoming = _incoming_members(load, raw, table)
     actions = upsert(load, table, incoming, store.highest_key(table.name))
     load.publish()
     return with_actions(store, table, actions.where("action <> 'unchanged'"))
@@ -126,8 +132,10 @@ def merge_sales(store: TableStore, raw: DataFrame) -> DataFrame:
     The delivery's rejected records replace those quarantined earlier from the same files.
     """
     load = Load(store)
-    keys = add_parent_members(load, raw, FACT_SALES)
-    incoming = materialize(sales.facts(raw, keys))
+    complete, keys = run_together(
+        store.spark, partial(materialize, sales.fact_records(raw)), partial(add_parent_members, load, raw, FACT_SALES)
+    )
+    incoming = materialize(sales.facts(complete, keys))
 
     def merge_facts() -> DataFrame:
         # Keys of dropped facts are not given out again.

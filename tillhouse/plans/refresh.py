@@ -6,6 +6,8 @@ been checked. Until then, and for good if the load fails, readers keep the last
 
 from collections.abc import Callable, Iterable
 from functools import partial
+from pathlib import PurePosixPath
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,7 @@ from tillhouse.plans.staging import MALFORMED_FILES, Delivery
 from tillhouse.schema import Table, Tables
 from tillhouse.session import run_together
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import TableFiles, TableStore
 
 REJECTED_RECORDS = "quarantine_records"
@@ -37,41 +40,42 @@ class Load:
     def __init__(self, store: TableStore, load_id: str | None = None) -> None:
         self.store = store
         self.written: dict[str, TableFiles] = {}
-        self._load_id = load_id
+        self._records = f"{store.root}/_loads/{quote(load_id, safe='')}" if load_id else None
+        if self._records:
+            for path in Location(store.spark, f"{self._records}/*.json").matches():
+                self.written[PurePosixPath(path).stem] = TableFiles(**Location(store.spark, path).read_json())
 
-    def is_written(self, name: str) -> bool:
-        """Whether this load, before or after a restart, has finished the table."""
-        if name not in self.written and self._load_id and (record := self._record(name)).exists():
-            self.written[name] = TableFiles(**record.read_json())
-        return name in self.written
+    def has_written(self, *names: str) -> bool:
+        """Whether this load, before or after a restart, has finished all the named tables."""
+        return all(name in self.written for name in names)
 
     def write(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and write a table, unless that has been done, and give the written rows."""
-        if not self.is_written(name):
+        if not self.has_written(name):
             self.written[name] = self.store.write(name, build())
-            if self._load_id:
-                self._record(name).create_json(self.written[name]._asdict())
+            if self._records:
+                Location(self.store.spark, f"{self._records}/{name}.json").create_json(self.written[name]._asdict())
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table that this load has written."""
         return self.store.open(self.written[name])
 
     def publish(self) -> None:
+        """Make all the written tables current, in one release."""
         self.store.publish(self.written)
 
-    def _record(self, name: str) -> Location:
-        return Location(self.store.spark, f"{self.store.root}/_loads/{self._load_id}/{name}.json")
-
 
 def write_raw(load: Load, lines: DataFrame) -> DataFrame:
     """Write the raw table and the file quarantine from the lines of a landing folder; give the raw table."""
-    if not all(map(load.is_written, (RAW_SALES.name, MALFORMED_FILES))):
-        delivery = Delivery(lines)
-        run_together(
-            load.store.spark,
-            partial(load.write, RAW_SALES.name, delivery.raw_rows),
-            partial(load.write, MALFORMED_FILES, delivery.files.malformed_lines),
-        )
+    if not load.has_written(RAW_SALES.name, MALFORMED_FILES):
+        with scratch_scope():
+            delivery = Delivery(lines)
+            run_together(
+                load.store.spark,
+                partial(load.write, RAW_SALES.name, delivery.raw_rows),
+                partial(load.write, MALFORMED_FILES, delivery.files.malformed_lines),
+            )
     return load.read(RAW_SALES.name)
 
 
@@ -82,18 +86,32 @@ def write_parents(load: Load, raw: DataFrame, table: Table) -> Tables:
     return dict(zip(parents, written, strict=True))
 
 
+def _prepare(load: Load, raw: DataFrame, table: Table, rows: DataFrame) -> tuple[DataFrame, Tables]:
+    """Write a table's parents and, meanwhile, store its own parsed ``rows``, which looking up keys reads twice."""
+    if not table.links:
+        return rows, {}
+    stored, parents = run_together(
+        load.store.spark, partial(materialize, rows), partial(write_parents, load, raw, table)
+    )
+    return stored, parents
+
+
 def write_dimension(load: Load, raw: DataFrame, table: Table) -> DataFrame:
     """Write a dimension, after any that it points at."""
-    parents = write_parents(load, raw, table)
-    return load.write(table.name, lambda: dimensions.numbered(dimensions.members(raw, table, parents), table))
+
+    def build() -> DataFrame:
+        firsts, parents = _prepare(load, raw, table, dimensions.member_records(raw, table))
+        return dimensions.numbered(dimensions.members(firsts, table, parents), table)
+
+    return load.write(table.name, build)
 
 
 def write_facts(load: Load, raw: DataFrame) -> None:
     """Write all dimensions, then the fact table and the quarantine of the records that yield no sale."""
-    parents = write_parents(load, raw, FACT_SALES)
-    if all(map(load.is_written, (FACT_SALES.name, REJECTED_RECORDS))):
+    if load.has_written(FACT_SALES.name, REJECTED_RECORDS):
         return
-    facts = dimensions.numbered(sales.facts(raw, parents), FACT_SALES)
+    complete, parents = _prepare(load, raw, FACT_SALES, sales.fact_records(raw))
+    facts = dimensions.numbered(sales.facts(complete, parents), FACT_SALES)
     products = parents[DIM_PRODUCT].select(*DIM_PRODUCT.business_key).toDF(*DIM_PRODUCT.source_key)
     run_together(
         load.store.spark,
@@ -130,7 +148,8 @@ def refresh_warehouse(load: Load, raw: DataFrame, *, verify: bool = False) -> Ta
     With ``verify``, the reports of :func:`tillhouse.plans.quality.verification_reports` are published too.
     """
     spark = load.store.spark
-    run_together(spark, partial(write_facts, load, raw), partial(write_invalid_values, load, raw))
+    with scratch_scope():
+        run_together(spark, partial(write_facts, load, raw), partial(write_invalid_values, load, raw))
     warehouse = {table: load.read(table.name) for table in WAREHOUSE_TABLES}
 
     def write_reports() -> None:

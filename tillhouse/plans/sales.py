@@ -36,13 +36,18 @@ def sales(raw: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(qualifying.select(*key, "raw_row_id", *columns), key, "raw_row_id")
 
 
-def facts(raw: DataFrame, dimensions: Tables) -> DataFrame:
-    """The fact table's rows before they are numbered, each with the ``raw_row_id`` it came from.
+def fact_records(raw: DataFrame) -> DataFrame:
+    """The complete records, cut down to ``raw_row_id`` and the values that the fact table needs."""
+    return complete_records(raw).select("raw_row_id", *FACT_SALES.needed_sources)
+
+
+def facts(records: DataFrame, dimensions: Tables) -> DataFrame:
+    """The fact table's rows before they are numbered, from :func:`fact_records`, each with its ``raw_row_id``.
 
     The unit price is the record's own, not the product's, and the total is copied, never recomputed.
     """
     parents = {link.parent: dimensions[link.parent] for link in FACT_SALES.links if link.parent is not DIM_DATE}
-    linked = with_parent_keys(complete_records(raw), parents).withColumn("date_key", date_key("sale_date"))
+    linked = with_parent_keys(records, parents).withColumn("date_key", date_key("sale_date"))
     qualifying = as_columns(linked.where("product_key IS NOT NULL"), FACT_SALES, "raw_row_id")
     return first_per_key(qualifying, FACT_SALES.business_key, "raw_row_id")
 

@@ -68,6 +68,12 @@ class Table:
         """The raw values behind the business key."""
         return tuple(self.sources[column] for column in self.business_key)
 
+    @property
+    def needed_sources(self) -> list[str]:
+        """The raw values that the table's own columns come from, and those that identify its parents."""
+        of_parents = (source for link in self.links for source in link.parent.source_key)
+        return list(dict.fromkeys((*self.sources.values(), *of_parents)))
+
     @property
     def links(self) -> list[Link]:
         return [Link(self, field.name, field.parent) for field in self.fields if field.parent]

@@ -2,16 +2,23 @@
 
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from tillhouse.session import run_together
+from tillhouse.sources.files import Location
 from tillhouse.sources.store import TableStore
 
 
+def _root(store: TableStore) -> str:
+    """A view may be used from another session, so it must not hold a relative path."""
+    return unquote(Location(store.spark, store.root).uri())
+
+
 def relation(store: TableStore, name: str) -> str:
     """SQL that names the published files of a table. A view over it stays on that release."""
     paths = store.tables[name].paths
     pattern = paths[0] if len(paths) == 1 else "{" + ",".join(paths) + "}"
-    location = f"{store.root}/{pattern}".replace("`", "``")
+    location = f"{_root(store)}/{pattern}".replace("`", "``")
     return f"parquet.`{location}`"
 
 
@@ -19,7 +26,7 @@ def create_views(store: TableStore, queries: Mapping[str, str]) -> None:
     """Create or replace a view for each ``namespace.name``, and any namespace that does not exist yet."""
     spark = store.spark
     for namespace in sorted({name.partition(".")[0] for name in queries}):
-        location = f"{store.root}/_catalog/{namespace}".replace("\\", "\\\\").replace("'", "\\'")
+        location = f"{_root(store)}/_catalog/{namespace}".replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
     statements = (f"CREATE OR REPLACE VIEW {name} AS {query}" for name, query in queries.items())
     run_together(spark, *(partial(spark.sql, statement) for statement in statements))
