@@ -1,5 +1,7 @@
 """The command line, from files on disk to printed tables. All files are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import rows_of
@@ -79,6 +81,11 @@ def test_a_file_that_spark_would_pass_over_is_not_lost_silently(run, tmp_path):
     run("load", write_files(tmp_path / "landing", {"_a.csv": csv_text([record()])}), tmp_path / "warehouse", status=1)
 
 
+def test_the_guide_lists_every_job_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"- `{name}`: {job.__doc__}" not in guide] == []
+
+
 def test_jobs_are_listed_and_run_by_name(run, odd_data, capsys):
     assert main(["jobs"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)

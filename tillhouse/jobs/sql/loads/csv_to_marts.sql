@@ -1,3 +1,4 @@
+-- Uses staged_records, which take the place of the raw table in a statement that names them.
 SELECT
     IF(grouping(year) = 0, 'sales_by_month', 'sales_by_category') AS mart,
     year,
@@ -15,7 +16,6 @@ FROM (
         product.pet_category,
         sale.sale_quantity,
         sale.sale_total_price
-    -- Here the raw table is made of the staged_records.
     FROM sale_records AS sale
     JOIN defining_records AS product USING (source_file, sale_product_id)
 )

@@ -34,7 +34,7 @@ def stream_stage_csv_files(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sales table current from raw records, holding back sales whose product is not defined yet."""
     root = _unused_root(spark, output_dir)
-    replay_table(raw_sales(spark, data_dir), lambda raw: loads.load_sales(raw, root))
+    replay_table(raw_sales(spark, data_dir), loads.SALES_INPUT, lambda raw: loads.load_sales(raw, root))
     return loads.SALES.read(TableStore(spark, root)).drop("raw_row_id")
 
 
@@ -42,7 +42,7 @@ def stream_load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_dim_supplier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the supplier dimension from raw records, with keys that never change once given."""
     root = _unused_root(spark, output_dir)
-    replay_table(raw_sales(spark, data_dir), lambda raw: loads.load_suppliers(raw, root))
+    replay_table(raw_sales(spark, data_dir), loads.SUPPLIERS_INPUT, lambda raw: loads.load_suppliers(raw, root))
     return loads.SUPPLIERS.read(TableStore(spark, root))
 
 
@@ -50,7 +50,9 @@ def stream_dim_supplier(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_sales_by_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the category mart live from facts that may be delivered more than once."""
     root, warehouse = _unused_root(spark, output_dir), prior_warehouse(spark, data_dir)
-    replay_table(warehouse[FACT_SALES], lambda facts: reports.category_mart(facts, warehouse, root))
+    replay_table(
+        warehouse[FACT_SALES], reports.CATEGORY_MART_INPUT, lambda facts: reports.category_mart(facts, warehouse, root)
+    )
     return TableStore(spark, root).read(reports.CATEGORY_MART)
 
 
@@ -58,7 +60,7 @@ def stream_sales_by_category(spark: SparkSession, data_dir: str, output_dir: str
 def stream_store_weekly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep weekly takings per store current from raw records, showing how much arrived late."""
     root = _unused_root(spark, output_dir)
-    replay_table(raw_sales(spark, data_dir), lambda raw: reports.weekly_sales(raw, root))
+    replay_table(raw_sales(spark, data_dir), reports.WEEKLY_SALES_INPUT, lambda raw: reports.weekly_sales(raw, root))
     return reports.WEEKLY_SALES.read(TableStore(spark, root))
 
 
@@ -66,5 +68,5 @@ def stream_store_weekly_sales(spark: SparkSession, data_dir: str, output_dir: st
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the quality of incoming raw records, per day of import."""
     root = _unused_root(spark, output_dir)
-    replay_table(raw_sales(spark, data_dir), lambda raw: reports.quality_monitor(raw, root))
+    replay_table(raw_sales(spark, data_dir), reports.QUALITY_INPUT, lambda raw: reports.quality_monitor(raw, root))
     return reports.QUALITY_BY_DAY.read(TableStore(spark, root))

@@ -5,13 +5,13 @@ been checked. Until then, and for good if the load fails, readers keep the last
 """
 
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import cache, partial
 from pathlib import PurePosixPath
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from tillhouse.model import DIM_PRODUCT, FACT_SALES, RAW_SALES, TYPED_FIELDS, WAREHOUSE_TABLES
+from tillhouse.model import DIM_PRODUCT, FACT_SALES, RAW_SALES, TYPED_FIELDS
 from tillhouse.operators.constraints import enforce
 from tillhouse.plans import dimensions, gate, marts, quality, records, sales
 from tillhouse.plans.staging import MALFORMED_FILES, Delivery
@@ -20,6 +20,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import TableFiles, TableStore
+from tillhouse.sources.tables import Warehouse
 
 REJECTED_RECORDS = "quarantine_records"
 BLOCKING_RECORDS = "quarantine_blocking_records"
@@ -40,9 +41,9 @@ class Load:
     def __init__(self, store: TableStore, load_id: str | None = None) -> None:
         self.store = store
         self.written: dict[str, TableFiles] = {}
-        self._records = f"{store.root}/_loads/{quote(load_id, safe='')}" if load_id else None
-        if self._records:
-            for path in Location(store.spark, f"{self._records}/*.json").matches():
+        self._journal = f"{store.root}/_loads/{quote(load_id, safe='')}" if load_id else None
+        if self._journal:
+            for path in Location(store.spark, f"{self._journal}/*.json").matches():
                 self.written[PurePosixPath(path).stem] = TableFiles(**Location(store.spark, path).read_json())
 
     def has_written(self, *names: str) -> bool:
@@ -53,8 +54,8 @@ class Load:
         """Build and write a table, unless that has been done, and give the written rows."""
         if not self.has_written(name):
             self.written[name] = self.store.write(name, build())
-            if self._records:
-                Location(self.store.spark, f"{self._records}/{name}.json").create_json(self.written[name]._asdict())
+            if self._journal:
+                Location(self.store.spark, f"{self._journal}/{name}.json").create_json(self.written[name]._asdict())
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -106,18 +107,10 @@ def write_dimension(load: Load, raw: DataFrame, table: Table) -> DataFrame:
     return load.write(table.name, build)
 
 
-def write_facts(load: Load, raw: DataFrame) -> None:
-    """Write all dimensions, then the fact table and the quarantine of the records that yield no sale."""
-    if load.has_written(FACT_SALES.name, REJECTED_RECORDS):
-        return
+def _numbered_facts(load: Load, raw: DataFrame) -> DataFrame:
+    """Write all dimensions, and give the facts that point at them, each with the ``raw_row_id`` it came from."""
     complete, parents = _prepare(load, raw, FACT_SALES, sales.fact_records(raw))
-    facts = dimensions.numbered(sales.facts(complete, parents), FACT_SALES)
-    products = parents[DIM_PRODUCT].select(*DIM_PRODUCT.business_key).toDF(*DIM_PRODUCT.source_key)
-    run_together(
-        load.store.spark,
-        partial(load.write, FACT_SALES.name, lambda: facts.drop("raw_row_id")),
-        partial(load.write, REJECTED_RECORDS, lambda: sales.rejected_records(raw, products, facts)),
-    )
+    return dimensions.numbered(sales.facts(complete, parents), FACT_SALES)
 
 
 def write_invalid_values(load: Load, raw: DataFrame, fields: Iterable[str] = TYPED_FIELDS) -> None:
@@ -145,17 +138,26 @@ def refresh_dimension(load: Load, raw: DataFrame, table: Table) -> DataFrame:
 def refresh_warehouse(load: Load, raw: DataFrame, *, verify: bool = False) -> Tables:
     """Rebuild all nine tables with fresh keys, check their constraints and publish them.
 
-    With ``verify``, the reports of :func:`tillhouse.plans.quality.verification_reports` are published too.
+    The quarantine of the records that yield no sale and the report of invalid values are published with them,
+    and so, with ``verify``, are the reports of :func:`tillhouse.plans.quality.verification_reports`.
     """
     spark = load.store.spark
-    with scratch_scope():
-        run_together(spark, partial(write_facts, load, raw), partial(write_invalid_values, load, raw))
-    warehouse = {table: load.read(table.name) for table in WAREHOUSE_TABLES}
+    # Computed at most once, and not at all by a resumed load that has both the tables made from it.
+    facts = cache(partial(_numbered_facts, load, raw))
+    warehouse = Warehouse(lambda table: load.read(table.name))
+
+    def rejected() -> DataFrame:
+        products = warehouse[DIM_PRODUCT].select(*DIM_PRODUCT.business_key).toDF(*DIM_PRODUCT.source_key)
+        return sales.rejected_records(raw, products, facts())
 
     def write_reports() -> None:
-        load.written.update(load.store.write_all(quality.verification_reports(raw, warehouse)))
+        if verify:
+            load.written.update(load.store.write_all(quality.verification_reports(raw, warehouse)))
 
-    run_together(spark, partial(enforce, warehouse), *([write_reports] if verify else []))
+    with scratch_scope():
+        write_facts = partial(load.write, FACT_SALES.name, lambda: facts().drop("raw_row_id"))
+        run_together(spark, write_facts, partial(write_invalid_values, load, raw))
+        run_together(spark, partial(enforce, warehouse), partial(load.write, REJECTED_RECORDS, rejected), write_reports)
     load.publish()
     return warehouse
 

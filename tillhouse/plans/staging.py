@@ -7,7 +7,7 @@ from tillhouse.functions.text import blank_to_null
 from tillhouse.model import CSV_FIELDS, RAW_SALES, TYPED_FIELDS
 from tillhouse.operators.frames import union_all
 from tillhouse.session import run_together
-from tillhouse.sources.csv_folder import CsvFiles
+from tillhouse.sources.csv_folder import CsvFiles, summarize_files
 from tillhouse.sources.store import TableStore
 
 MALFORMED_FILES = "quarantine_files"
@@ -43,7 +43,7 @@ class Delivery:
 
 def audit_landing(lines: DataFrame) -> DataFrame:
     """Per file of a landing folder, whether it would be loaded, is malformed (and where) or would be skipped."""
-    sales_files = Delivery(lines).files.summary()
+    sales_files = summarize_files(lines.where("is_csv"), len(CSV_FIELDS))
     judged = sales_files.selectExpr(
         "file_name", "IF(first_bad_record IS NULL, 'loaded', 'malformed') AS status", *sales_files.columns[1:]
     )

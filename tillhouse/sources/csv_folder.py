@@ -159,6 +159,26 @@ def _block_summaries(lines: DataFrame, field_count: int) -> DataFrame:
     )
 
 
+def _file_summaries(blocks: DataFrame) -> DataFrame:
+    if_well_formed = "FILTER (WHERE first_bad_record IS NULL)"
+    return blocks.groupBy("file_name").agg(
+        F.expr("sum(lines) AS line_count"),
+        F.expr(f"sum(records) {if_well_formed} AS record_count"),
+        F.expr(f"sum(multiline) {if_well_formed} AS multiline_records"),
+        F.expr("min(first_bad_record) AS first_bad_record"),
+    )
+
+
+def summarize_files(lines: DataFrame, field_count: int) -> DataFrame:
+    """Per file: its lines and, if it is well-formed, its records; otherwise ``first_bad_record``.
+
+    Records are numbered from 1 after the header, so 0 means bad quotes in the header. ``lines`` are as for
+    :class:`CsvFiles`, but their text is not stored.
+    """
+    shapes = materialize(_scanned(lines).drop("line_text"))
+    return _file_summaries(_block_summaries(_with_blocks(shapes), field_count))
+
+
 class CsvFiles:
     """CSV files whose records should each hold ``fields``, by position, whatever the header says.
 
@@ -172,17 +192,8 @@ class CsvFiles:
         self._blocks = materialize(_block_summaries(self._lines, len(fields)))
 
     def summary(self) -> DataFrame:
-        """Per file: its lines and, if it is well-formed, its records; otherwise ``first_bad_record``.
-
-        Records are numbered from 1 after the header, so 0 means bad quotes in the header.
-        """
-        if_well_formed = "FILTER (WHERE first_bad_record IS NULL)"
-        return self._blocks.groupBy("file_name").agg(
-            F.expr("sum(lines) AS line_count"),
-            F.expr(f"sum(records) {if_well_formed} AS record_count"),
-            F.expr(f"sum(multiline) {if_well_formed} AS multiline_records"),
-            F.expr("min(first_bad_record) AS first_bad_record"),
-        )
+        """What :func:`summarize_files` gives for the same lines."""
+        return _file_summaries(self._blocks)
 
     def records(self) -> DataFrame:
         """The records of the well-formed files, with every field as text.

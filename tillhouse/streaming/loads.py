@@ -24,6 +24,13 @@ WAITING_SALES = "live_sales_waiting"
 PRODUCTS = UpsertTable("live_products", DIM_PRODUCT.business_key, precedence="raw_row_id")
 SUPPLIERS = UpsertTable("live_dim_supplier", DIM_SUPPLIER.business_key, precedence="-record_count")
 
+# The raw columns that each stream reads.
+SALES_INPUT = (
+    "raw_row_id", "source_file", *sales.SALE_IDS, *sales.SALE_VALUES,
+    "product_price", "product_category", "pet_category", *fields_of("store"),
+)
+SUPPLIERS_INPUT = ("raw_row_id", *fields_of("supplier"))
+
 
 def stage_files(lines: DataFrame, root: str) -> DataStreamWriter:
     """Append each well-formed sales file of a watched folder to the raw table, and quarantine malformed ones."""
@@ -88,10 +95,7 @@ def load_sales(raw: DataFrame, root: str) -> DataStreamWriter:
         )
         return {SALES.name: ready, WAITING_SALES: waiting, PRODUCTS.name: products}
 
-    # A batch has all the columns of its stream, so those that are not needed are dropped beforehand.
-    fields = (*sales.SALE_IDS, *sales.SALE_VALUES, "product_price", "product_category", "pet_category")
-    needed = raw.select("raw_row_id", "source_file", *fields, *fields_of("store"))
-    return into_store(needed, root, "load_sales", write_batch)
+    return into_store(raw.select(*SALES_INPUT), root, "load_sales", write_batch)
 
 
 def load_suppliers(raw: DataFrame, root: str) -> DataStreamWriter:
@@ -99,7 +103,7 @@ def load_suppliers(raw: DataFrame, root: str) -> DataStreamWriter:
     (natural_key,) = DIM_SUPPLIER.business_key
     details = ", ".join(f"{source} AS {name}" for name, source in DIM_SUPPLIER.sources.items() if name != natural_key)
     members = (
-        with_values(raw, [natural_key])
+        with_values(raw.select(*SUPPLIERS_INPUT), [natural_key])
         .groupBy(natural_key)
         .agg(
             F.expr(f"min_by(struct({details}), raw_row_id) AS details"),

@@ -4,7 +4,7 @@ The job is started for each wave and stops when it has caught up, just as under
 after the first is a restart from the job's saved progress.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,11 +27,14 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay_table(rows: DataFrame, job: StreamJob, waves: int = WAVES) -> None:
-    """Run a job over a table's rows, dealt out in turn so that files and copies are scattered over the waves."""
+def replay_table(rows: DataFrame, columns: Sequence[str], job: StreamJob, waves: int = WAVES) -> None:
+    """Run a job over a table's rows, dealt out in turn so that files and copies are scattered over the waves.
+
+    The stream has the table's whole schema, but only the ``columns`` that the job selects are copied into it.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {waves} AS wave")
+    dealt = rows.selectExpr(*columns, f"monotonically_increasing_id() % {waves} AS wave")
     dealt.write.partitionBy("wave").parquet(f"{folder}/waiting")
 
     # An empty table still makes one batch, in which the job creates its tables.

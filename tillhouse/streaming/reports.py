@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.dates import utc_date, week_start
 from tillhouse.functions.measures import combined_measures, total
 from tillhouse.functions.text import pass_fail
-from tillhouse.model import DIM_PET_CATEGORY, DIM_PRODUCT, DIM_PRODUCT_CATEGORY, FACT_SALES, TYPED_FIELDS
+from tillhouse.model import DIM_PET_CATEGORY, DIM_PRODUCT, DIM_PRODUCT_CATEGORY, FACT_SALES, TYPED_FIELDS, fields_of
 from tillhouse.plans import marts
 from tillhouse.plans.records import inspected, is_blank, is_invalid, with_valid_values, with_values
 from tillhouse.plans.sales import SALE_IDS, SALE_VALUES
@@ -25,6 +25,11 @@ WEEKLY_SALES = UpsertTable("live_store_weekly_sales", ("store_natural_key", "wee
 QUALITY_BY_FILE = UpsertTable("live_quality_by_file", ("import_date", "source_file"), "-record_count")
 QUALITY_BY_DAY = UpsertTable("live_quality_by_day", ("import_date",), "-record_count")
 
+# The columns that each stream reads.
+CATEGORY_MART_INPUT = ("sale_key", "product_key", "sale_quantity", "sale_total_amount")
+WEEKLY_SALES_INPUT = ("imported_at", "sale_date", "sale_total_price", *fields_of("store"))
+QUALITY_INPUT = ("imported_at", "source_file", *TYPED_FIELDS)
+
 
 def category_mart(facts: DataFrame, dimensions: Tables, root: str) -> DataStreamWriter:
     """Keep ``CATEGORY_MART`` current from facts that may come more than once; each ``sale_key`` counts once.
@@ -35,7 +40,7 @@ def category_mart(facts: DataFrame, dimensions: Tables, root: str) -> DataStream
     at_rest = {table: dimensions[table] for table in (DIM_PRODUCT, DIM_PRODUCT_CATEGORY, DIM_PET_CATEGORY)}
     first_arrivals = (
         facts.selectExpr("*", "current_timestamp() AS batch_time")
-        .groupBy("sale_key", "product_key", "sale_quantity", "sale_total_amount")
+        .groupBy(*CATEGORY_MART_INPUT)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
     )
@@ -52,8 +57,9 @@ def category_mart(facts: DataFrame, dimensions: Tables, root: str) -> DataStream
 
 def weekly_sales(raw: DataFrame, root: str, late_after_days: int = 30) -> DataStreamWriter:
     """Keep ``WEEKLY_SALES`` current: takings per store and week of sale, and how much of that came in late."""
+    dated = with_valid_values(raw.select(*WEEKLY_SALES_INPUT), ["sale_date", "sale_total_price"])
     totals = (
-        with_values(with_valid_values(raw, ["sale_date", "sale_total_price"]), ["store_natural_key"])
+        with_values(dated, ["store_natural_key"])
         .withColumn("is_late", F.datediff(utc_date("imported_at"), "sale_date") > late_after_days)
         .groupBy("store_natural_key", week_start("sale_date").alias("week_start"))
         .agg(
@@ -76,7 +82,7 @@ def quality_monitor(raw: DataFrame, root: str) -> DataStreamWriter:
     The stream counts per day and file, which makes the number of files exact and shows which file is at fault.
     """
     per_file = (
-        inspected(raw)
+        inspected(raw.select(*QUALITY_INPUT))
         .groupBy(utc_date("imported_at").alias("import_date"), "source_file")
         .agg(
             F.expr("count(*) AS record_count"),
