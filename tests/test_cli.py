@@ -8,7 +8,9 @@ from tests.comparing import rows_of
 from tests.made_up import csv_text, record, write_files
 from tillhouse.cli import main
 from tillhouse.jobs import JOBS
+from tillhouse.plans import staging
 from tillhouse.plans.quality import dimension_sizes
+from tillhouse.sources.csv_folder import read_lines
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import published_warehouse
 
@@ -67,13 +69,18 @@ def test_a_strict_load_refuses_a_fault(spark, run, tmp_path, text):
     assert not TableStore(spark, str(tmp_path / "warehouse")).tables
 
 
-def test_audit_and_watch_a_landing_folder(spark, run, tmp_path):
+def test_audit_a_landing_folder_and_watch_it_without_repeating_what_was_staged(spark, run, tmp_path):
     landing = write_files(tmp_path / "landing", {"a.csv": csv_text([record()]), "b.csv": 'h\n"\n', "c.txt": "note\n"})
     assert [row[1] for row in run("audit", landing)[1:]] == ["loaded", "malformed", "skipped"]
-    for _ in range(2):
-        run("watch", landing, tmp_path / "warehouse", "--once")
     store = TableStore(spark, str(tmp_path / "warehouse"))
-    assert rows_of(store.read("raw_sales"), "raw_row_id", "source_file") == [(1, "a.csv")]
+    staging.stage(store, read_lines(spark, landing))
+    for name in ("d.csv", "e.csv"):
+        write_files(tmp_path / "landing", {name: csv_text([record()])})
+        run("watch", landing, store.root, "--once")
+
+    store.refresh()
+    row_ids, names = zip(*rows_of(store.read("raw_sales"), "raw_row_id", "source_file"), strict=True)
+    assert names == ("a.csv", "d.csv", "e.csv") and len(set(row_ids)) == 3
     assert rows_of(store.read("quarantine_files")) == [("b.csv", 1, "h", 1), ("b.csv", 2, '"', 1)]
 
 

@@ -201,6 +201,12 @@ def test_a_rerun_replaces_a_dimension_and_restarts_its_keys(spark, store):
     assert rows_of(TableStore(spark, store.root).read("dim_pet_category")) == [(1, "Fish")]
 
 
+@pytest.mark.parametrize("table", [model.DIM_SUPPLIER, model.DIM_PRODUCT], ids=repr)
+def test_a_dimension_is_not_renumbered_under_the_tables_that_hold_its_keys(raw, loaded, table):
+    with pytest.raises(refresh.LoadRefused, match=f"holds keys of {table.name}"):
+        refresh.refresh_dimension(Load(loaded), raw, table)
+
+
 def test_a_strict_load_is_blocked_by_what_would_be_cast_or_stored_and_by_nothing_else(spark):
     cases = [
         (record(1), set()),

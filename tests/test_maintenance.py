@@ -74,6 +74,14 @@ def test_merging_the_same_sales_again_changes_no_table(spark, odd_data, merged):
     assert contents(spark, merged.root) == first
 
 
+def test_adopting_a_warehouse_keeps_a_dimension_that_has_been_merged_already(spark, odd_data, store):
+    maintenance.merge_store_dimension(spark, str(odd_data), store.root)
+    store.refresh()
+    stores = store.tables["dim_store"]
+    merges.adopt_warehouse(store, prior_warehouse(spark, str(odd_data)))
+    assert store.tables["dim_store"] == stores and all(table.name in store for table in (*DIMENSIONS, FACT_SALES))
+
+
 def test_restaging_leaves_other_files_alone_and_adds_nothing_when_repeated(spark, odd_data, tmp_path):
     first = ingest.restage_redelivered_files(spark, str(odd_data), str(tmp_path))
     again = ingest.restage_redelivered_files(spark, str(odd_data), str(tmp_path))

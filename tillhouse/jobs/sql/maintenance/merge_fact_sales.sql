@@ -13,7 +13,8 @@ UNION ALL
 SELECT sale_key, incoming.*, 'updated' FROM target JOIN incoming USING (source_file, source_sale_id)
 UNION ALL
 SELECT
-    (SELECT coalesce(max(sale_key), 0) FROM prior_fact_sales) + row_number() OVER (ORDER BY source_file, source_sale_id),
+    (SELECT coalesce(max(sale_key), 0) FROM prior_fact_sales)
+    + row_number() OVER (ORDER BY source_file, source_sale_id),
     *,
     'inserted'
 FROM incoming

@@ -105,7 +105,7 @@ def adopt_warehouse(store: TableStore, warehouse: Tables) -> None:
     """Copy into the store a warehouse whose facts may have null or repeated business keys.
 
     One fact per business key is kept, the one with the lowest ``sale_key``. The others are quarantined, with
-    identical rows folded into one and counted in ``dropped_rows``.
+    identical rows folded into one and counted in ``dropped_rows``. Dimensions that the store has already stay.
     """
     key = FACT_SALES.business_key
     copies = warehouse[FACT_SALES].groupBy(*FACT_SALES.columns).count()
@@ -120,8 +120,8 @@ def adopt_warehouse(store: TableStore, warehouse: Tables) -> None:
         )
         return {FACT_SALES.name: kept, DROPPED_FACTS: store.write(DROPPED_FACTS, dropped)}
 
-    write_dimensions = partial(store.write_all, {table.name: warehouse[table] for table in DIMENSIONS})
-    facts, members = run_together(store.spark, write_facts, write_dimensions)
+    missing = {table.name: warehouse[table] for table in DIMENSIONS if table.name not in store}
+    facts, members = run_together(store.spark, write_facts, partial(store.write_all, missing))
     store.publish(facts | members)
 
 

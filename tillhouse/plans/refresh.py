@@ -11,7 +11,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from tillhouse.model import DIM_PRODUCT, FACT_SALES, RAW_SALES, TYPED_FIELDS
+from tillhouse.model import DIM_PRODUCT, FACT_SALES, LINKS, RAW_SALES, TYPED_FIELDS
 from tillhouse.operators.constraints import enforce
 from tillhouse.plans import dimensions, gate, marts, quality, records, sales
 from tillhouse.plans.staging import MALFORMED_FILES, Delivery
@@ -28,7 +28,7 @@ INVALID_VALUES = "report_invalid_values"
 
 
 class LoadRefused(Exception):
-    """A strict load met a malformed file or a blocking record, and published nothing."""
+    """A load would not go on, for the reason in the message, and has published nothing."""
 
 
 class Load:
@@ -113,10 +113,10 @@ def _numbered_facts(load: Load, raw: DataFrame) -> DataFrame:
     return dimensions.numbered(sales.facts(complete, parents), FACT_SALES)
 
 
-def write_invalid_values(load: Load, raw: DataFrame, fields: Iterable[str] = TYPED_FIELDS) -> None:
-    """Write the report of the values in the given fields that the load treats as missing."""
-    if typed := [field for field in fields if field in TYPED_FIELDS]:
-        load.write(INVALID_VALUES, lambda: records.invalid_values(raw, typed).hint("rebalance"))
+def _write_invalid_values(load: Load, name: str, raw: DataFrame, sources: Iterable[str]) -> None:
+    """Write a report of the values, in the typed fields among ``sources``, that the load treats as missing."""
+    if typed := [source for source in sources if source in TYPED_FIELDS]:
+        load.write(name, lambda: records.invalid_values(raw, typed).hint("rebalance"))
 
 
 def write_blocking_records(load: Load, raw: DataFrame) -> DataFrame:
@@ -125,11 +125,19 @@ def write_blocking_records(load: Load, raw: DataFrame) -> DataFrame:
 
 
 def refresh_dimension(load: Load, raw: DataFrame, table: Table) -> DataFrame:
-    """Rebuild and publish one dimension, with any it points at and a report of its invalid values."""
+    """Rebuild and publish one dimension, with any it points at and a report of its invalid values.
+
+    Its keys start afresh, so this is refused if a published table that is not rebuilt holds the old ones.
+    """
+    rebuilt = {table, *(link.parent for link in table.links)}
+    for link in LINKS:
+        if link.parent in rebuilt and link.child not in rebuilt and link.child.name in load.store:
+            raise LoadRefused(f"{link.child.name} holds keys of {link.parent.name}; merge, or refresh everything")
+
     written, _ = run_together(
         load.store.spark,
         partial(write_dimension, load, raw, table),
-        partial(write_invalid_values, load, raw, table.sources.values()),
+        partial(_write_invalid_values, load, f"{INVALID_VALUES}_{table.name}", raw, table.sources.values()),
     )
     load.publish()
     return written
@@ -156,7 +164,7 @@ def refresh_warehouse(load: Load, raw: DataFrame, *, verify: bool = False) -> Ta
 
     with scratch_scope():
         write_facts = partial(load.write, FACT_SALES.name, lambda: facts().drop("raw_row_id"))
-        run_together(spark, write_facts, partial(write_invalid_values, load, raw))
+        run_together(spark, write_facts, partial(_write_invalid_values, load, INVALID_VALUES, raw, TYPED_FIELDS))
         run_together(spark, partial(enforce, warehouse), partial(load.write, REJECTED_RECORDS, rejected), write_reports)
     load.publish()
     return warehouse

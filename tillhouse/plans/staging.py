@@ -8,7 +8,7 @@ from tillhouse.model import CSV_FIELDS, RAW_SALES, TYPED_FIELDS
 from tillhouse.operators.frames import union_all
 from tillhouse.session import run_together
 from tillhouse.sources.csv_folder import CsvFiles, summarize_files
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import TableFiles, TableStore
 
 MALFORMED_FILES = "quarantine_files"
 
@@ -40,6 +40,10 @@ class Delivery:
         """The ``source_file`` of each well-formed file, even one that has only a header."""
         return self.files.summary().where("first_bad_record IS NULL").selectExpr("file_name AS source_file")
 
+    def requarantined(self, store: TableStore) -> TableFiles:
+        """Write the file quarantine in which these files, mended or not, take the place of their earlier entries."""
+        return store.swap_rows(MALFORMED_FILES, self.files.summary().select("file_name"), self.files.malformed_lines())
+
 
 def audit_landing(lines: DataFrame) -> DataFrame:
     """Per file of a landing folder, whether it would be loaded, is malformed (and where) or would be skipped."""
@@ -70,11 +74,10 @@ def restage(store: TableStore, lines: DataFrame) -> DataFrame:
     """
     before, delivery = store.read(RAW_SALES.name), Delivery(lines)
     incoming = delivery.loadable_files()
-    examined = delivery.files.summary().select("file_name")
     raw, malformed = run_together(
         store.spark,
         lambda: store.swap_rows(RAW_SALES.name, incoming, delivery.raw_rows(store.highest_key(RAW_SALES.name))),
-        lambda: store.swap_rows(MALFORMED_FILES, examined, delivery.files.malformed_lines()),
+        lambda: delivery.requarantined(store),
     )
     store.publish({RAW_SALES.name: raw, MALFORMED_FILES: malformed})
 

@@ -22,7 +22,7 @@ from tillhouse.operators.ordering import with_group_totals
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import scratch_folder
 
-LINES_PER_BLOCK = 65_536
+LINES_PER_BLOCK = 8_192
 
 # The characters of a name that are percent-encoded on disk, because they would lead out of the folder, or
 # make Spark hide the file, reject its path or try to decompress it.

@@ -19,6 +19,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableFiles, TableStore
 from tillhouse.streaming.sinks import UpsertTable, into_store
 
+STAGED_BEFORE = "live_files_staged_before"
 SALES = UpsertTable("live_sales", FACT_SALES.business_key, precedence="raw_row_id")
 WAITING_SALES = "live_sales_waiting"
 PRODUCTS = UpsertTable("live_products", DIM_PRODUCT.business_key, precedence="raw_row_id")
@@ -32,25 +33,40 @@ SALES_INPUT = (
 SUPPLIERS_INPUT = ("raw_row_id", *fields_of("supplier"))
 
 
-def stage_files(lines: DataFrame, root: str) -> DataStreamWriter:
-    """Append each well-formed sales file of a watched folder to the raw table, and quarantine malformed ones."""
+def _append_delivery(store: TableStore, lines: DataFrame) -> dict[str, TableFiles]:
+    """Write the raw table and the file quarantine with one more batch of files.
 
-    def append_records(store: TableStore, delivery: Delivery) -> TableFiles:
-        """The highest id is noted with the new version, so that the next batch need not scan the table for it."""
-        after = store.highest_key(RAW_SALES.name)
-        added = store.write(RAW_SALES.name, delivery.raw_rows(after))
-        return store.extended(RAW_SALES.name, added)._replace(highest_key=max(after, highest_key(store.open(added))))
+    Each version of the raw table written here notes its highest id. One without the note comes from another
+    job, and only then is the table scanned: for that id, and for the names of the files it holds.
+    """
+    raw, delivery, versions = RAW_SALES.name, Delivery(lines), {}
+    if raw in store and store.tables[raw].highest_key is None:
+        versions[STAGED_BEFORE] = store.write(STAGED_BEFORE, store.read(raw).select("source_file").distinct())
+    staged_before = versions.get(STAGED_BEFORE, store.tables.get(STAGED_BEFORE))
 
-    def write_batch(store: TableStore, batch: DataFrame) -> dict[str, TableFiles]:
-        delivery = Delivery(batch)
-        raw, malformed = run_together(
-            store.spark,
-            lambda: append_records(store, delivery),
-            lambda: store.append(MALFORMED_FILES, delivery.files.malformed_lines()),
-        )
-        return {RAW_SALES.name: raw, MALFORMED_FILES: malformed}
+    def append_records() -> TableFiles:
+        after = store.highest_key(raw)
+        rows = delivery.raw_rows(after)
+        if staged_before:
+            rows = lookup(rows, store.open(staged_before), "source_file", "anti").select(*RAW_SALES.columns)
+        added = store.write(raw, rows)
+        return store.extended(raw, added)._replace(highest_key=max(after, highest_key(store.open(added))))
+
+    def quarantine() -> TableFiles:
+        if staged_before:
+            return delivery.requarantined(store)
+        return store.append(MALFORMED_FILES, delivery.files.malformed_lines())
+
+    versions[raw], versions[MALFORMED_FILES] = run_together(store.spark, append_records, quarantine)
+    return versions
+
+
+def stage_files(lines: DataFrame, root: str) -> DataStreamWriter:
+    """Append each well-formed sales file of a watched folder to the raw table, unless its name is there already.
 
-    return into_store(lines, root, "stage_files", write_batch)
+    Malformed files are quarantined whole.
+    """
+    return into_store(lines, root, "stage_files", _append_delivery)
 
 
 def _sale_rows(raw: DataFrame) -> DataFrame:
