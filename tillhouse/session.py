@@ -27,8 +27,6 @@ STARTUP_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 QUERY_SETTINGS = {
-    # The JVM only interprets longer methods, and the code generated for wide records can be longer.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # At the default of 4 MB, many small sales files inflate the split size until one task gets a large one whole.
     "spark.sql.files.openCostInBytes": "256k",
 }
