@@ -61,7 +61,7 @@ class Field:
 
     def marginals(self, chain: Chain) -> tuple[np.ndarray, np.ndarray]:
         """By forward-backward: the probability that each word is inside, and that both it and the next are."""
-        scores = self.weights[chain.features].sum(axis=0, dtype=float) + self.bias
+        scores = self.weights.take(chain.features).sum(axis=0, dtype=float) + self.bias
         alone = np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE))[chain.forms]
         pulls = np.where(chain.neighbours, np.exp(self.cohesion), 1.0)
         forward, backward = _odds_so_far(alone, pulls), _odds_so_far(alone[::-1], pulls[::-1])[::-1]
@@ -69,7 +69,7 @@ class Field:
         return odds / (1 + odds), both / (1 + forward[:-1] + backward[1:] + both)
 
     @classmethod
-    def fit(cls, batches: Sequence[tuple[Chain, np.ndarray]], epochs: int = 4, rate: float = 0.5) -> "Field":
+    def fit(cls, batches: Sequence[tuple[Chain, np.ndarray]], epochs: int = 2, rate: float = 0.5) -> "Field":
         """Maximise the likelihood of the words' tags with AdaGrad. Few batches are gone through more often."""
         inside, total = sum(tags.sum() for _, tags in batches), sum(len(tags) for _, tags in batches)
         bias = np.log(inside / (total - inside + 1)) if inside else -_LARGEST_SCORE
@@ -78,11 +78,11 @@ class Field:
             return field
 
         slopes, history, shared_history = np.zeros(WEIGHTS, np.float32), np.ones(WEIGHTS, np.float32), np.ones(2)
-        for step in range(max(epochs * len(batches), 100)):
+        for step in range(max(epochs * len(batches), 40)):
             chain, tags = batches[step % len(batches)]
             singles, pairs = field.marginals(chain)
             by_form = np.bincount(chain.forms, tags - singles, chain.features.shape[1]).astype(np.float32)
-            used = chain.features.ravel()
+            used = chain.features.ravel().astype(np.intp)
             np.add.at(slopes, used, np.tile(by_form, len(chain.features)))
             slope, slopes[used] = slopes[used], 0
             history[used] += slope**2

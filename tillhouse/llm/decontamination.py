@@ -53,7 +53,7 @@ def questions_and_answers(items: DataFrame) -> DataFrame:
 
     An item without one is read as a completion task, whose answer is the last third of its words.
     """
-    words = F.regexp_extract_all(readable("text"), F.lit(r"\S+"), 0).alias("words")
+    words = F.regexp_extract_all(F.coalesce(readable("text"), F.lit("")), F.lit(r"\S+"), 0).alias("words")
     marks = "transform(words, (word, i) -> IF(endswith(word, '?') AND i + 1 < size(words), i + 1, NULL))"
     asked = F.expr(f"coalesce(array_max({marks}), size(words) - size(words) div 3)").cast("int")
     return items.select("item_id", words).withColumn("asked", asked).selectExpr(

@@ -170,8 +170,8 @@ class Forest:
 
 
 def _decoded(text: str) -> str:
-    """Decode character references. One with thousands of digits is too long to be read as a number."""
+    """Decode character references. One with thousands of digits, which Python may refuse to read, stays as it is."""
     try:
         return unescape(text)
     except ValueError:
-        return unescape(re.sub(r"&#\d{99,};?", "\ufffd", text))
+        return unescape(re.sub(r"&(?=#\d{99})", "&amp;", text))

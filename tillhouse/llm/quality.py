@@ -54,9 +54,17 @@ class Rule:
 
 
 RULES = (
-    Rule("plain_words", "n_plain_words < 0.6 * n_words", "n_plain_words - n_repeat_words - n_stutters > 0.7 * n_words"),
+    Rule(
+        "plain_words",
+        bad="n_plain_words - n_stutters < 0.6 * n_words",
+        good="n_plain_words - n_stutters - n_repeat_words > 0.7 * n_words",
+    ),
     Rule("vocabulary", "n_distinct_words < pow(n_words, 0.7)", "n_distinct_words > pow(n_words, 0.9)"),
-    Rule("sentences", "n_words > 100 * (n_sentences + 1)", "n_words BETWEEN 4 * n_sentences + 1 AND 40 * n_sentences"),
+    Rule(
+        "sentences",
+        bad="n_words > 100 * (n_sentences + 1)",
+        good="n_words BETWEEN 4 * n_sentences AND 40 * n_sentences AND n_symbols + n_stutters < 0.1 * n_words",
+    ),
     Rule("grammar_words", "n_words >= 50 AND n_short_words < 0.05 * n_words"),
     Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
     Rule("symbols", "n_symbols > 0.1 * n_words"),

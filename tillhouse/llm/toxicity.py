@@ -22,8 +22,8 @@ _SPANS = "array<struct<start: bigint, stop: bigint>>"
 _SCORED = "score double, spans array<struct<start: bigint, stop: bigint, probability: double>>"
 _BATCH_BYTES = 1 << 18
 # A cue is in at least this many toxic documents, and at least this share of its uses is in toxic ones.
-_CUE_DOCUMENTS = 3
-_CUE_PRECISION = 0.8
+_CUE_DOCUMENTS = 2
+_CUE_PRECISION = 0.7
 
 
 @dataclass(frozen=True)
@@ -48,13 +48,7 @@ def fit_tagger(
     known = known.dropna(subset=["doc_id", "toxic"]).distinct()
     drawn = F.broadcast(known.orderBy(F.xxhash64(*known.columns)).limit(max_documents))
     labelled = docs.select("doc_id", readable("text").alias("text")).fillna({"text": ""}).join(drawn, "doc_id")
-    sample = training_sample(labelled.drop("doc_id"), "octet_length(text)", max_documents, max_bytes)
-
-    batches = [_Batch(sample[part]) for part in text_parts(sample["text"], _BATCH_BYTES)]
-    cues = _cues(batches)
-    field = Field.fit([(batch.chain, batch.tags(cues)) for batch in batches])
-    summaries = [_summary(field.marginals(batch.chain)[0], batch.chain) for batch in batches]
-    return Tagger(field, _calibrated(np.vstack([np.empty((0, 4)), *summaries]), np.array(sample["toxic"], float)))
+    return _fitted(training_sample(labelled.drop("doc_id"), "octet_length(text)", max_documents, max_bytes))
 
 
 def with_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -83,6 +77,14 @@ def with_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return with_fields(docs, over_texts(scored, _SCORED, readable("text")))
 
 
+def _fitted(sample: pa.Table) -> Tagger:
+    batches = [_Batch(sample[part]) for part in text_parts(sample["text"], _BATCH_BYTES)]
+    cues = _cues(batches)
+    field = Field.fit([(batch.chain, batch.tags(cues)) for batch in batches])
+    summaries = [_summary(field.marginals(batch.chain)[0], batch.chain) for batch in batches]
+    return Tagger(field, _calibrated(np.vstack([np.empty((0, 4)), *summaries]), np.array(sample["toxic"], float)))
+
+
 class _Batch:
     """Some documents of the training sample."""
 
