@@ -30,6 +30,8 @@ READINGS = {
         " .5 ": Decimal("0.50"),
         "5.": Decimal("5.00"),
         "1.25E+2": Decimal("125.00"),
+        "-0." + "0" * 200_000 + "125e200001": Decimal("-1.25"),
+        "7" + "0" * 200_000 + "e-200000": Decimal("7.00"),
         "9999999999.994": Decimal("9999999999.99"),
         **dict.fromkeys(("-0.004", "1e-400", "1e-999999999", "0e999", "0.0e99999999999"), Decimal(0)),
         **dict.fromkeys(("9999999999.995", "1e10", "1e999999999", "NaN", "Infinity", "1,5", "$1", ".", "1e"), None),

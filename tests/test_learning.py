@@ -52,6 +52,19 @@ def test_with_one_category_or_none_that_is_the_prediction(spark, known):
     assert set(rows_of(categories.propose_categories(raw), "predicted_category")) == {(known,)}
 
 
+def test_words_stay_apart_however_many_categories_there_are(spark):
+    texts = "concat('word', id) AS product_name", "'' AS product_material", "'' AS product_description"
+    labelled = spark.range(5_000).selectExpr("string(id) AS product_category", *texts)
+    predicted = categories.predict_categories(labelled, labelled)
+    assert predicted.where("predicted_category = product_category").count() == 5_000
+
+
+def test_segments_that_have_not_settled_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        segments.segment_buyers(spark.range(99).selectExpr(*(f"id AS {trait}" for trait in segments.TRAITS)))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_buyer_segments_are_compact(spark, test_data, scale):
     buyers = rows_of(learning.cluster_buyers(spark, str(test_data / scale)))
@@ -104,6 +117,14 @@ def test_the_forecast_learns_trend_and_season_but_nothing_from_the_test_months(s
     assert [row[4] for row in tampered] == pytest.approx([row[4] for row in honest])
 
 
+def test_the_oldest_of_sixty_months_still_shape_the_forecast(spark):
+    flat = [1_000] * 63
+    early_peaks = [3_000 if month in (1, 13) else 1_000 for month in range(63)]
+    assert [row[4] for row in backtest(spark, {"a": flat})] == pytest.approx([1_000] * 3)
+    january, february, march = (row[4] for row in backtest(spark, {"a": early_peaks}))
+    assert february > 1.3 * max(january, march)
+
+
 def test_a_short_history_gives_its_mean_and_none_gives_no_forecast(spark):
     assert [row[4] for row in backtest(spark, {"a": [4, 0, 8, 1, 1, 1]})] == pytest.approx([4, 4, 4])
     assert backtest(spark, {"a": [1, 1, 1]}) == []

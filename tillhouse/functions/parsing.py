@@ -12,26 +12,44 @@ from tillhouse.schema import Bounds
 
 # The accepted formats. Each may be surrounded by ASCII white space.
 _INTEGER = r"[+-]?\d++"
-_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,5})?"
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _MONTH_DAY_YEAR = r"(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})"
 
-# Decimals that are zero at any scale, but whose exponent the cast would refuse or take minutes over.
-_VANISHING = r"[+-]?(?:(?:0++\.?0*+|\.0++)[eE][+-]?\d++|(?:\d++\.?\d*+|\.\d++)[eE]-0*+\d{6,})"
+# The decimals that can be cast as they stand.
+_PLAIN_DECIMAL = r"[+-]?\d{1,19}+(?:\.\d{0,19}+)?"
+# No decimal type has this many digits, before the point or after it.
+_BEYOND_PRECISION = 40
 
 
 def _whole(pattern: str) -> str:
     return rf"r'^\s*+{pattern}\s*+\z'"
 
 
+def _normalised(column: str) -> str:
+    """SQL that respells any decimal as ``0.<digits>e<magnitude>``, which is short and casts to the same value.
+
+    The cast would refuse a long exponent or take minutes over it, even where the digits make up for it.
+    """
+
+    def part(pattern: str) -> str:
+        return f"regexp_extract({column}, r'{pattern}')"
+
+    sign, mantissa, fraction, exponent = map(part, (r"^\s*(-?)", r"([\d.]+)", r"\.(\d*)", r"[eE](\S+)"))
+    digits = f"trim(LEADING '0' FROM replace({mantissa}, '.'))"
+    magnitude = f"coalesce(try_cast({exponent} AS double), 0) + length({digits}) - length({fraction})"
+    bounded = f"IF({digits} = '', 0, int(greatest(-{_BEYOND_PRECISION}, least({magnitude}, {_BEYOND_PRECISION}))))"
+    return f"concat({sign}, '0.', left({digits}, {_BEYOND_PRECISION}), 'e', {bounded})"
+
+
 def _conversion(column: str, data_type: str) -> tuple[str, str]:
-    """The format of a type, and SQL that converts text known to be in that format."""
+    """The usual format of a type, and SQL that converts text known to be in that format."""
     if data_type == "date":
         iso_date = f"regexp_replace({column}, {_whole(_MONTH_DAY_YEAR)}, '$3-$1-$2')"
         return _MONTH_DAY_YEAR, f"try_cast({iso_date} AS date)"
     if data_type in ("smallint", "int", "bigint"):
         return _INTEGER, f"try_cast({column} AS {data_type})"
     if data_type.startswith("decimal"):
-        return _DECIMAL, f"try_cast({column} AS {data_type})"
+        return _PLAIN_DECIMAL, f"try_cast({column} AS {data_type})"
     raise ValueError(f"no text format is defined for {data_type}")
 
 
@@ -42,11 +60,10 @@ def parse(column: str, data_type: str, bounds: Bounds | None = None) -> Column:
     """
 
     def reading(pattern: str, value: str) -> str:
-        in_range = f" AND {bounds.condition(value)}" if bounds else ""
-        return f"CASE WHEN {column} RLIKE {_whole(pattern)}{in_range} THEN {value} END"
+        checked = f"CASE WHEN {bounds.condition(value)} THEN {value} END" if bounds else value
+        return f"WHEN {column} RLIKE {_whole(pattern)} THEN {checked}"
 
-    parsed = reading(*_conversion(column, data_type))
+    readings = reading(*_conversion(column, data_type))
     if data_type.startswith("decimal"):
-        zero = reading(_VANISHING, f"CAST(0 AS {data_type})")
-        parsed = f"coalesce({parsed}, {zero})"
-    return F.expr(parsed)
+        readings += " " + reading(_DECIMAL, f"try_cast({_normalised(column)} AS {data_type})")
+    return F.expr(f"CASE {readings} END")

@@ -1,49 +1,54 @@
-"""Proposing a product category from a product's name, material and description, with naive Bayes."""
+"""Proposing a product category from a product's name, material and description, with naive Bayes.
+
+The model is a table of counts per word and category, and texts are scored by a join with it. So it is the same
+model however many words and categories there are.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordering import with_position
+from tillhouse.operators.joins import lookup, tiled_join
 from tillhouse.sources.scratch import materialize
 
 TEXT_FIELDS = ("product_name", "product_material", "product_description")
-# The model is one weight per category and hashed word. More categories share this budget with fewer words each.
-MODEL_WEIGHTS = 2**20
-_MAX_WORDS, _MIN_WORDS = 2**17, 2**6
-_SMOOTHING = 0.1
+# Each category is taken to have seen each of this many possible words this many times more than it has.
+_POSSIBLE_WORDS, _SMOOTHING = 2**17, 0.1
+_TEXT_KEY = f"md5(to_json(array({', '.join(TEXT_FIELDS)}))) AS text_key"
 
 
-def _with_words(rows: DataFrame, hashed_words: int) -> DataFrame:
-    """Add ``features``: which words occur, a word counting separately in each field."""
+def _words() -> str:
+    """SQL for which words occur, a word counting separately in each field."""
     words = (
         rf"""transform(regexp_extract_all(lower(coalesce({field}, '')), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0),
             word -> concat('{index}', word))"""
         for index, field in enumerate(TEXT_FIELDS)
     )
-    hashing = HashingTF(numFeatures=hashed_words, binary=True, inputCol="words", outputCol="features")
-    return hashing.transform(rows.selectExpr("*", f"concat({', '.join(words)}) AS words"))
+    return f"array_distinct(concat({', '.join(words)})) AS words"
 
 
 def predict_categories(labelled: DataFrame, records: DataFrame) -> DataFrame:
     """Learn ``product_category`` from ``labelled`` and add ``predicted_category`` to ``records``.
 
-    Each distinct text is learned once per category, so that a bestseller does not drown out other products.
-    With nothing to learn from, the prediction is null.
+    Each distinct text is learned once per category, so that a bestseller does not drown out other products. A text
+    gets the likeliest of the categories that it shares a word with, or else the commonest. With nothing to learn
+    from, the prediction is null.
     """
-    examples = materialize(labelled.select("product_category", *TEXT_FIELDS).distinct())
-    labels = with_position(examples.select("product_category").distinct(), "label", ["product_category"], after=-1)
-    if not (category_count := labels.count()):
-        return records.selectExpr("*", "string(NULL) AS predicted_category")
-
-    hashed_words = max(_MIN_WORDS, min(_MAX_WORDS, MODEL_WEIGHTS // category_count))
-    training = _with_words(lookup(examples, labels, "product_category"), hashed_words)
-    model = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="").fit(training)
-    scored = model.transform(_with_words(records, hashed_words)).withColumn("label", F.expr("bigint(prediction)"))
-    names = labels.selectExpr("label", "product_category AS predicted_category")
-    return lookup(scored, names, "label", "left").select(*records.columns, "predicted_category")
+    distinct = labelled.selectExpr("product_category AS category", *TEXT_FIELDS).distinct()
+    examples = materialize(distinct.selectExpr("category", _words()))
+    sizes = examples.groupBy("category").agg(F.expr("count(*) AS examples"), F.expr("sum(size(words)) AS all_words"))
+    commonest = sizes.selectExpr("min_by(category, struct(-examples, category))").first()[0]
+    counts = materialize(examples.selectExpr("category", "explode(words) AS word").groupBy("word", "category").count())
+
+    texts = records.select(*TEXT_FIELDS).distinct().selectExpr(_TEXT_KEY, _words())
+    asked = materialize(texts.selectExpr("text_key", "size(words) AS length", "explode(words) AS word"))
+    evidence = tiled_join(asked, counts, ["word"]).groupBy("text_key", "length", "category")
+    evidence = materialize(evidence.agg(F.expr(f"sum(log1p(count / {_SMOOTHING}D)) AS evidence")))
+    if_all_unseen = f"length * log({_SMOOTHING}D / (all_words + {_SMOOTHING * _POSSIBLE_WORDS}D))"
+    likeliest = f"min_by(category, struct(-round(log(examples) + {if_all_unseen} + evidence, 9), category)) AS best"
+    best = materialize(lookup(evidence, sizes, "category").groupBy("text_key").agg(F.expr(likeliest)))
+
+    predicted = F.coalesce("best", F.lit(commonest)).alias("predicted_category")
+    return lookup(records.selectExpr("*", _TEXT_KEY), best, "text_key", "left").select(*records.columns, predicted)
 
 
 def propose_categories(raw: DataFrame) -> DataFrame:

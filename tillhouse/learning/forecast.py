@@ -12,7 +12,8 @@ from tillhouse.plans import star
 from tillhouse.schema import Tables
 from tillhouse.sources.scratch import pin
 
-HISTORY_MONTHS = 36
+# All history is learned from, and each year of it counts this much against the year after.
+YEAR_WEIGHT = 0.8
 # A category's own seasonal factor gets half the weight once it rests on this many sales.
 SEASON_PRIOR_SALES = 2_000
 
@@ -30,7 +31,7 @@ def monthly_sales(warehouse: Tables) -> DataFrame:
 def forecast(history: DataFrame, first_month: int, last_month: int, horizon: int) -> DataFrame:
     """``forecast_sales`` per category of ``history`` and ``month_index``, for the months after ``last_month``.
 
-    Only months from ``first_month`` to ``last_month`` are learned from; a month without a row had no sales.
+    Every month from ``first_month`` to ``last_month`` is learned from; a month without a row had no sales.
     """
     grid = history.select("product_category").distinct().selectExpr(
         "*", f"explode(sequence({first_month}, {last_month + horizon})) AS month_index"
@@ -38,21 +39,22 @@ def forecast(history: DataFrame, first_month: int, last_month: int, horizon: int
     category = "OVER (PARTITION BY product_category)"
     year_before = "OVER (PARTITION BY product_category ORDER BY month_index)"
     season = "OVER (PARTITION BY product_category, season)"
+
+    def mean(value: str) -> str:
+        return f"try_divide(sum(weight * {value}) {category}, sum(IF({value} IS NULL, 0, weight)) {category})"
+
+    weight = f"IF(month_index <= {last_month}, pow({YEAR_WEIGHT}D, ({last_month} - month_index) div 12), 0) AS weight"
     # Changes over twelve months have no season in them, so their mean gives a slope that a peak cannot tilt.
+    trend = f"{mean('sales')} + coalesce({mean('change')}, 0) * (month_index - {mean('month_index')})"
     trends = pin(
         grid.join(history, ["product_category", "month_index"], "left")
-        .selectExpr(*grid.columns, f"IF(month_index <= {last_month}, coalesce(sales, 0), NULL) AS seen")
-        .selectExpr("*", f"(seen - lag(seen, 12) {year_before}) / 12 AS change", "pmod(month_index, 12) AS season")
-        .selectExpr(
-            "*",
-            f"""greatest(0, avg(seen) {category}
-                + coalesce(avg(change) {category}, 0) * (month_index - {(first_month + last_month) / 2}D)) AS trend""",
-        )
-        .selectExpr("*", "IF(seen IS NULL, NULL, trend) AS expected")
+        .selectExpr(*grid.columns, "coalesce(sales, 0) AS sales", weight)
+        .selectExpr("*", f"(sales - lag(sales, 12) {year_before}) / 12 AS change", "pmod(month_index, 12) AS season")
+        .selectExpr("*", f"greatest(0, {trend}) AS trend")
+        .selectExpr("*", "weight * sales AS seen", "weight * trend AS expected")
     )
     pooled = trends.groupBy("season").agg(F.expr("coalesce(try_divide(sum(seen), sum(expected)), 1) AS pooled"))
-    factor = f"""(coalesce(sum(seen) {season}, 0) + {SEASON_PRIOR_SALES} * pooled)
-        / (coalesce(sum(expected) {season}, 0) + {SEASON_PRIOR_SALES})"""
+    factor = f"(sum(seen) {season} + {SEASON_PRIOR_SALES} * pooled) / (sum(expected) {season} + {SEASON_PRIOR_SALES})"
     return (
         trends.join(F.broadcast(pooled), "season")
         .selectExpr(*grid.columns, f"trend * {factor} AS forecast_sales")
@@ -65,7 +67,7 @@ def backtest(monthly: DataFrame, horizon: int = 3) -> DataFrame:
     monthly = pin(monthly)
     earliest, latest = monthly.selectExpr("coalesce(min(month_index), 0)", "coalesce(max(month_index), 0)").collect()[0]
     last_month = latest - horizon
-    first_month = min(last_month, max(earliest, last_month - HISTORY_MONTHS + 1))
+    first_month = min(last_month, earliest)
     return (
         forecast(monthly.where(f"month_index <= {last_month}"), first_month, last_month, horizon)
         .join(monthly, ["product_category", "month_index"], "left")

@@ -1,5 +1,7 @@
 """Buyer segments by recency, frequency and revenue, with k-means."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from tillhouse.sources.scratch import materialize
 TRAITS = ("recency_days", "purchase_days", "total_sales_amount")
 # A spread below this is floating-point noise on a constant.
 _LEAST_SPREAD = 1e-12
+# Clustering stops when the centres do, which takes a few dozen passes.
+MAX_PASSES = 10_000
 
 
 def buyer_traits(warehouse: Tables) -> DataFrame:
@@ -42,5 +46,7 @@ def segment_buyers(traits: DataFrame, segments: int = 5, seed: int = 7) -> DataF
     if not axes:
         return traits.selectExpr("*", "1 AS segment")
     points = traits.withColumn("features", array_to_vector(F.array(*map(F.expr, axes))))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_PASSES, tol=0.01).fit(points)
+    if model.summary.numIter >= MAX_PASSES:
+        warnings.warn(f"the segments had not settled after {MAX_PASSES} passes", RuntimeWarning, stacklevel=2)
     return model.transform(points).selectExpr(*traits.columns, "prediction + 1 AS segment")
