@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from tests.sessions import changed_settings
-from tillhouse.operators import components, similarity
+from tillhouse.operators import components, joins, similarity
 from tillhouse.operators.cooccurrence import recurring_pairs
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.frames import literal_rows
-from tillhouse.operators.joins import lookup, tiled_join
+from tillhouse.operators.joins import lookup, lookup_few, tiled_join, tiled_pairs
 from tillhouse.operators.ordering import SortedRows, with_group_totals, with_position
 from tillhouse.operators.sequences import lower_medians, missing_runs
 
@@ -23,6 +23,12 @@ UNAIDED_SHUFFLES = {
     "spark.sql.adaptive.enabled": False,
     "spark.sql.shuffle.partitions": 16,
 }
+ADAPTIVE_SHUFFLES = UNAIDED_SHUFFLES | {
+    "spark.sql.adaptive.enabled": True,
+    "spark.sql.adaptive.coalescePartitions.enabled": True,
+}
+SMALLEST = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+either_way = pytest.mark.parametrize("shuffles", [UNAIDED_SHUFFLES, ADAPTIVE_SHUFFLES], ids=["unaided", "adaptive"])
 
 
 def largest_share(rows) -> float:
@@ -75,11 +81,13 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, as_if_large, how)
     assert rows_of(lookup(rows, table, ("file", "id"), how)) == rows_of(rows.join(table, ["file", "id"], how))
 
 
+@either_way
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_a_lookup_spreads_identical_rows_of_a_hot_key(spark, hot_key):
+def test_a_lookup_spreads_identical_rows_of_a_hot_key(spark, hot_key, shuffles):
     rows = spark.range(0, 3_000_000, 1, 32).selectExpr(f"IF(id % 2 = 0, {hot_key}, id % 1001) AS key")
     table = spark.range(1001).selectExpr("id AS key", "-id AS value")
-    with changed_settings(spark, UNAIDED_SHUFFLES):
+    # These rows compress to almost nothing, so partitions are scaled down with them.
+    with changed_settings(spark, shuffles | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", SMALLEST: "1k"}):
         assert largest_share(lookup(rows, table, "key", "left")) < 0.2
 
 
@@ -89,10 +97,27 @@ def test_a_tiled_join_gives_the_rows_of_a_plain_join(spark, as_if_large):
     assert rows_of(tiled_join(left, right, ["key"])) == rows_of(left.join(right, "key"))
 
 
-def test_a_tiled_join_spreads_the_matches_of_one_key(spark):
-    side = spark.range(3_000).selectExpr("'only' AS key", "id")
-    with changed_settings(spark, UNAIDED_SHUFFLES):
+@either_way
+def test_tiles_spread_the_matches_of_one_key(spark, shuffles):
+    side = spark.range(6_000).selectExpr("'only' AS key", "id")
+    with changed_settings(spark, shuffles):
         assert largest_share(tiled_join(side, side.withColumnRenamed("id", "other"), ["key"])) < 0.2
+        assert largest_share(tiled_pairs(side, ["key"])) < 0.2
+
+
+def test_tiled_pairs_list_each_pair_once(spark, as_if_large):
+    rows = [(key, number) for number, key in enumerate([1] * 30 + [2, 3, None] * 3 + [4])]
+    expected = [(a[0], a[1:], b[1:]) for a, b in combinations(rows, 2) if a[0] == b[0] is not None]
+    assert rows_of(tiled_pairs(literal_rows(spark, rows, "key int, n int"), ["key"])) == in_order(expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("words", [2, joins.FILTER_WORDS], ids=["full filter", "empty filter"])
+def test_a_filtered_lookup_gives_the_rows_of_a_plain_join(spark, as_if_large, monkeypatch, how, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(-200, 200).selectExpr("nullif(id, 0) AS key", "id")
+    table = spark.range(-21, 300, 7).selectExpr("id AS key", "-id AS value")
+    assert rows_of(lookup_few(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
 @pytest.mark.parametrize("edges_at_once", [3, 10_000])

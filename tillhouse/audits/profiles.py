@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import distinct_sketch
+from tillhouse.functions.measures import distinct_sketch, merge_lot
 from tillhouse.model import CSV_FIELDS, NATURAL_KEYS
 from tillhouse.operators.frames import literal_rows, tabulate, union_all
 from tillhouse.operators.joins import lookup
@@ -14,7 +14,6 @@ from tillhouse.plans.records import LINEAGE, with_values
 from tillhouse.sources.scratch import pin
 
 DETERMINANTS = ("sale_customer_id", "sale_seller_id", "sale_product_id")
-_SKETCH_MERGE_TASKS = 256
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -84,10 +83,7 @@ def estimated_dimension_sizes(raw: DataFrame) -> DataFrame:
         )
         for index, table in enumerate(MEMBER_NAMES)
     )
-    # Sketches are merged in two steps, so that no task has to read one from every input partition.
-    merged = keys.groupBy("dimension", F.expr(f"spark_partition_id() % {_SKETCH_MERGE_TASKS}")).agg(
-        distinct_sketch("member").alias("sketch")
-    )
+    merged = keys.groupBy("dimension", merge_lot()).agg(distinct_sketch("member").alias("sketch"))
     estimate = "coalesce(hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE dimension = {})), 0)"
     lines = (
         {"object_name": f"'{name}'", "estimated_count": estimate.format(index)}

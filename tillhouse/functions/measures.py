@@ -31,6 +31,11 @@ def measure_totals(*names: str) -> list[Column]:
     return [total(name, MEASURE_TYPES[name]).alias(name) for name in names or MEASURE_TYPES]
 
 
+def merge_lot() -> Column:
+    """A grouping column for merging sketches in two steps, so that no task reads one from every input partition."""
+    return F.expr("spark_partition_id() % 256")
+
+
 def distinct_sketch(column: str) -> Column:
     """A HyperLogLog sketch of the column's values. Its 2^15 registers give a standard error of about 0.6%."""
     return F.hll_sketch_agg(column, 15)

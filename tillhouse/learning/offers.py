@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model import FACT_SALES
-from tillhouse.operators.joins import lookup, lookup_all
+from tillhouse.operators.joins import lookup, lookup_all, spread
 from tillhouse.operators.ordering import with_position
 from tillhouse.plans import star
 from tillhouse.schema import Tables
@@ -70,13 +70,13 @@ def offers(bought: DataFrame, count: int = 5) -> DataFrame:
     extents = lists.groupBy("audience").agg(F.expr("min(position) AS first"), F.expr("max(position) AS last"))
 
     readers = buyers.selectExpr("buyer", "products", f"explode(array(audience, {_EVERYONE})) AS audience")
-    wanted = (
+    runs = (
         lookup(readers, extents, "audience")
         .selectExpr("buyer", "first", f"least(last, first + products + {count - 1}) AS last")
         .selectExpr("buyer", "last", f"explode(sequence(first, last, {_RUN})) AS first")
-        .repartition("buyer", "first")
-        .selectExpr("buyer", f"explode(sequence(first, least(last, first + {_RUN - 1}))) AS position")
     )
+    positions = f"explode(sequence(first, least(last, first + {_RUN - 1}))) AS position"
+    wanted = spread(runs, "buyer", "first").selectExpr("buyer", positions)
     # A product on both lists keeps its place on the audience's, which always comes before the overall one.
     merit = f"IF(audience = {_EVERYONE}, position + {2**62}, position)"
     return (

@@ -9,7 +9,7 @@ basket of all lists no pairs, and the next largest lists only pairs that are in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, tiled_join
+from tillhouse.operators.joins import lookup, tiled_pairs
 from tillhouse.sources.scratch import materialize
 
 
@@ -28,13 +28,10 @@ def recurring_pairs(contents: DataFrame) -> DataFrame:
     )
     listed = materialize(lookup(contents, items, "item").where("basket <> largest.basket"))
 
-    def side(name: str) -> DataFrame:
-        return listed.selectExpr("basket", *(f"{column} AS {column}_{name}" for column in items.columns))
-
     # If either item's largest basket holds both, it is the smaller of their two largest baskets.
     pairs = materialize(
-        tiled_join(side("a"), side("b"), ["basket"])
-        .where("item_a < item_b")
+        tiled_pairs(listed.select("basket", *items.columns), ["basket"])
+        .selectExpr(*(f"{side}.{column} AS {column}_{side}" for side in "ab" for column in items.columns))
         .groupBy("item_a", "item_b", "baskets_a", "baskets_b", "largest_a", "largest_b")
         .count()
         .withColumn("basket", F.expr("least(largest_a, largest_b).basket"))

@@ -15,6 +15,8 @@ ROWS_PER_SLICE = 100_000
 # Bounds the broadcast list of hot keys. A key beyond it is joined unsalted and holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 TILE_SIDE = 512
+# The 64-bit words of a Bloom filter, which bound its broadcast. It lets 2% of other keys pass with 30 million in it.
+FILTER_WORDS = 1 << 22
 
 
 def _columns(key: Key) -> list[str]:
@@ -82,12 +84,53 @@ def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, sam
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of wide rows with unique keys to a stored table that has few of those keys.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is, and only rows that pass it are shuffled.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, on, how)
+    word = f"pmod(xxhash64({on}), {FILTER_WORDS}) AS _word"
+    bits = "(" + " | ".join(f"shiftleft(1L, hash({on}, {seed}))" for seed in range(4)) + ")"
+    words = table.groupBy(F.expr(word)).agg(F.expr(f"bit_or{bits} AS _bits"))
+    probed = rows.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.expr(f"coalesce(_bits, 0) & {bits} = {bits}")
+    joined = probed.where(passes).drop("_word", "_bits").join(table, on, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(probed.where(~passes).drop("_word", "_bits"), allowMissingColumns=True)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all shuffle partitions by their keys, ahead of a step that makes many rows of each.
+
+    With a stated number of partitions, adaptive execution does not merge them for being small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which both sides may repeat a key.
 
     The matches of a large key are cut into tiles of about ``TILE_SIDE`` rows a side, which different tasks
     produce. Each input is read twice.
     """
+    return _tiles(left, right, on, "true").drop("_left_tile", "_right_tile")
+
+
+def tiled_pairs(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each two different rows with equal keys, once: the keys, and their other columns as structs ``a`` < ``b``.
+
+    Of the tiles of :func:`tiled_join`, only those on and above the diagonal are made.
+    """
+    others = ", ".join(column for column in rows.columns if column not in on)
+    left, right = (rows.selectExpr(*on, f"struct({others}) AS {side}") for side in "ab")
+    pairs = _tiles(left, right, on, "_left_tile <= _right_tile").where("_left_tile < _right_tile OR a < b")
+    return pairs.selectExpr(*on, "least(a, b) AS a", "greatest(a, b) AS b")
+
+
+def _tiles(left: DataFrame, right: DataFrame, on: Sequence[str], wanted: str) -> DataFrame:
     sides = left.selectExpr(*on, "true AS _left").unionByName(right.selectExpr(*on, "false AS _left"))
     large = materialize(
         sides.groupBy(*on)
@@ -97,15 +140,15 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
         )
         .where("_left_tiles > 1 OR _right_tiles > 1")
     )
+    keys = [*on, "_left_tile", "_right_tile"]
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(side, large, tuple(on), "left").selectExpr(
+        placed = lookup(side, large, tuple(on), "left").selectExpr(
             *side.columns,
             f"pmod(xxhash64({', '.join(side.columns)}), greatest({own}_tiles, 1)) AS {own}_tile",
             f"explode(sequence(0L, greatest({other}_tiles, 1) - 1)) AS {other}_tile",
         )
+        return spread(placed.where(wanted), *keys)
 
-    tiles = ["_left_tile", "_right_tile"]
     # Even a small side is shuffled: it is the output that needs spreading.
-    shuffled = tiled(right, "_right", "_left").hint("merge")
-    return tiled(left, "_left", "_right").join(shuffled, [*on, *tiles]).drop(*tiles)
+    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), keys)

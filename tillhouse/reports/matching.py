@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import measure_totals, sales_measures
 from tillhouse.functions.text import any_null, folded
 from tillhouse.operators.components import linked_groups
-from tillhouse.operators.joins import lookup, tiled_join
+from tillhouse.operators.joins import lookup, tiled_join, tiled_pairs
 from tillhouse.operators.similarity import similar_texts
 from tillhouse.sources.scratch import materialize
 
@@ -56,11 +56,9 @@ def similar_suppliers(suppliers: DataFrame, max_edits: int = 2) -> DataFrame:
         .where(~any_null(*parts))
         .selectExpr("supplier_key", "struct(country, city) AS group", "supplier_name AS text")
     )
-    shared = named.groupBy("group", "text").count().where("count > 1").selectExpr("group", "text", "text", "0")
-    pairs = similar_texts(named, max_edits).union(shared)
+    pairs = similar_texts(named, max_edits)
     for side in "ab":
         bearers = named.selectExpr("group", f"text AS text_{side}", f"supplier_key AS {side}")
         pairs = tiled_join(materialize(pairs), bearers, ["group", f"text_{side}"])
-    return pairs.where("edit_distance > 0 OR a < b").selectExpr(
-        "least(a, b) AS supplier_key_a", "greatest(a, b) AS supplier_key_b", "edit_distance"
-    )
+    similar = pairs.selectExpr("least(a, b) AS supplier_key_a", "greatest(a, b) AS supplier_key_b", "edit_distance")
+    return similar.union(tiled_pairs(named, ["group", "text"]).selectExpr("a.supplier_key", "b.supplier_key", "0"))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_parts
-from tillhouse.functions.measures import distinct_sketch
+from tillhouse.functions.measures import distinct_sketch, merge_lot
 from tillhouse.model import FACT_SALES, MONEY
 from tillhouse.plans import star
 from tillhouse.schema import Tables
 
 BUYER_SKETCHES = "mart_buyers_by_month"
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 10_000
+# The size of a KLL sketch at which a percentile's rank is off by about one part in 10,000.
+PERCENTILE_SKETCH = 2**15
 
 
 def monthly_buyer_sketches(warehouse: Tables) -> DataFrame:
@@ -21,8 +21,10 @@ def monthly_buyer_sketches(warehouse: Tables) -> DataFrame:
     facts = warehouse[FACT_SALES].select("customer_key", "date_key")
     return (
         star.with_buyer_and_date(facts, warehouse)
-        .groupBy(*calendar_parts("full_date", "year", "month"))
+        .groupBy(*calendar_parts("full_date", "year", "month"), merge_lot())
         .agg(F.expr("count(*) AS sales_count"), distinct_sketch("buyer").alias("buyers"))
+        .groupBy("year", "month")
+        .agg(F.expr("sum(sales_count) AS sales_count"), F.expr("hll_union_agg(buyers) AS buyers"))
     )
 
 
@@ -42,16 +44,18 @@ def buyers_per_period(sketches: DataFrame) -> DataFrame:
 def amount_percentiles(warehouse: Tables, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Per product category and percent, a sale total that lies at about that percentile."""
     facts = warehouse[FACT_SALES].where("sale_total_amount IS NOT NULL")
-    fractions = ", ".join(str(percent / 100) for percent in percents)
-    # The summary holds doubles, which carry whole cents exactly.
+    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
     in_cents = facts.selectExpr("product_key", "bigint(sale_total_amount * 100) AS cents")
     return (
         star.with_product_category(in_cents, warehouse)
+        .groupBy("product_category", merge_lot())
+        .agg(F.expr("count(*) AS sales"), F.expr(f"kll_sketch_agg_bigint(cents, {PERCENTILE_SKETCH}) AS sketch"))
         .groupBy("product_category")
         .agg(
-            F.expr("count(*) AS sales_count"),
-            F.expr(f"percentile_approx(cents, array({fractions}), {PERCENTILE_ACCURACY}) AS found"),
+            F.expr("sum(sales) AS sales_count"),
+            F.expr(f"kll_merge_agg_bigint(sketch, {PERCENTILE_SKETCH}) AS sketch"),
         )
+        .selectExpr("*", f"kll_sketch_get_quantile_bigint(sketch, array({fractions})) AS found")
         .selectExpr("*", "posexplode(found) AS (place, cents)")
         .selectExpr(
             "product_category",
