@@ -8,15 +8,14 @@ from tillhouse.functions.text import blank_to_null, natural_key, pass_fail
 from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT, fields_of
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import dimensions, sales
-from tillhouse.plans.records import with_values
 
 
 def reconcile(raw: DataFrame) -> DataFrame:
     """Per file, the records and valid totals that came in against those that become sales."""
-    came_in = with_values(raw, ["sale_total_price"])
-    sold = sales.sales(raw, sales.defined_products(raw), "sale_total_price")
+    parsed = sales.ParsedRecords(raw, whole_rejects=False)
+    sold = parsed.sales(parsed.defined_products(), "sale_total_price")
     return (
-        came_in.selectExpr("source_file", "sale_total_price", "false AS sold")
+        parsed.rows.selectExpr("source_file", "sale_total_price", "false AS sold")
         .union(sold.selectExpr("source_file", "sale_total_price", "true"))
         .groupBy("source_file")
         .agg(

@@ -6,59 +6,67 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs import JOBS
 from tillhouse.model import RAW_SALES
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.plans import marts, merges, quality, refresh, staging
+from tillhouse.plans import daily, marts, quality, refresh, staging
 from tillhouse.session import build_session
-from tillhouse.sources.csv_folder import hidden_csv_file, read_lines, watch_lines
+from tillhouse.sources.csv_folder import hidden_csv_files, read_lines, watch_lines
 from tillhouse.sources.scratch import pin
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import published_warehouse
 from tillhouse.streaming.loads import stage_files
 from tillhouse.streaming.replay import catch_up
 
+_REPORT_SECONDS = 60
+
 
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
-def _landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    if hidden := hidden_csv_file(spark, folder):
-        raise refresh.LoadRefused(f"Spark cannot read files whose names start with _ or . such as {hidden}")
-    return read_lines(spark, folder)
-
-
-def audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Tell which files of a landing folder would load, without loading any."""
-    _show(staging.audit_landing(_landing_lines(spark, args.landing)).orderBy("file_name"), args)
+def audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Tell which files of a landing folder would load; the exit status is 1 if any is malformed."""
+    files = pin(staging.audit_landing(read_lines(spark, args.landing)))
+    files.groupBy("status").agg(F.count("*").alias("files")).orderBy("status").show()
+    _show(files.orderBy(F.col("status") != "malformed", "file_name"), args)
+    return 0 if files.where("status = 'malformed'").isEmpty() else 1
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the raw table, the warehouse and the marts from a landing folder, in place of earlier ones."""
     store = TableStore(spark, args.warehouse)
-    lines = _landing_lines(spark, args.landing)
+    lines = read_lines(spark, args.landing)
     refresh.load_landing_folder(refresh.Load(store, args.load_id), lines, strict=args.strict)
     _show(store.read(quality.QUALITY_REPORT), args)
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add a landing folder's new and corrected files to a loaded warehouse, keeping its keys."""
+    """Bring a loaded warehouse, its reports and its views up to date with new and corrected files."""
     store = TableStore(spark, args.warehouse)
-    staged_before = store.highest_key(RAW_SALES.name)
-    staging.restage(store, _landing_lines(spark, args.landing))
-    delivered = store.read(RAW_SALES.name).where(f"raw_row_id > {staged_before}")
-    _show(merges.merge_sales(store, delivered).groupBy("action").count().orderBy("action"), args)
+    daily.merge_landing_folder(store, read_lines(spark, args.landing))
+    _show(store.read(quality.QUALITY_REPORT), args)
+
+
+def watch(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Append files to the raw table as they arrive; those whose names start with _ or . are only reported."""
+    writer, reported = stage_files(watch_lines(spark, args.landing), args.warehouse), set()
 
+    def report_hidden_files() -> None:
+        for path in sorted(set(hidden_csv_files(spark, args.landing)) - reported):
+            print(f"tillhouse: {path} is not staged; rename it, or use merge", file=sys.stderr)
+            reported.add(path)
 
-def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append files to the raw table as they arrive in a landing folder."""
-    writer = stage_files(watch_lines(spark, args.landing), args.warehouse)
+    report_hidden_files()
     if args.once:
         catch_up(writer)
     else:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
+        query = writer.trigger(processingTime=args.every).start()
+        while not query.awaitTermination(_REPORT_SECONDS):
+            report_hidden_files()
+    return 1 if reported else 0
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -19,7 +19,7 @@ def stage_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which delivered files will load, which are ignored, and at which record the malformed ones break."""
-    return staging.audit_landing(landing_folder_lines(spark, data_dir))
+    return staging.audit_landing(landing_folder_lines(spark, data_dir)).drop("problem")
 
 
 @job

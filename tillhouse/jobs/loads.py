@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import model
-from tillhouse.functions.measures import MEASURE_TYPES, sales_measures
+from tillhouse.audits import round_trip
+from tillhouse.functions.measures import sales_measures
 from tillhouse.jobs.folders import landing_folder_lines, output_root, output_store
 from tillhouse.jobs.registry import job
 from tillhouse.model import FACT_SALES
-from tillhouse.operators.frames import row_counts, union_all
+from tillhouse.operators.frames import row_counts
 from tillhouse.plans import gate, marts, quality, refresh, sales
 from tillhouse.plans.records import LINEAGE
 from tillhouse.plans.refresh import Load
 from tillhouse.schema import Table
-from tillhouse.sources.scratch import materialize, pin
+from tillhouse.sources.scratch import materialize, pin, scratch_scope
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import prior_warehouse, raw_sales
 
@@ -20,9 +21,9 @@ from tillhouse.sources.tables import prior_warehouse, raw_sales
 @job
 def csv_to_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """From a folder of CSV files to a raw table, a checked warehouse and both marts; gives the marts' rows."""
-    refresh.load_landing_folder(Load(output_store(spark, output_dir)), landing_folder_lines(spark, data_dir))
-    both = union_all((spark.sql(f"SELECT '{name}' AS mart, * FROM mart.{name}") for name in marts.MARTS), pad=True)
-    return both.select("mart", "year", "month", "product_category", "pet_category", *MEASURE_TYPES)
+    with scratch_scope():
+        refresh.load_landing_folder(Load(output_store(spark, output_dir)), landing_folder_lines(spark, data_dir))
+    return marts.published_marts(spark)
 
 
 @job
@@ -42,6 +43,14 @@ def load_and_verify(spark: SparkSession, data_dir: str, output_dir: str | None =
     return load.store.read(quality.QUALITY_REPORT)
 
 
+@job
+def warehouse_round_trip_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild the warehouse, rebuild every sale's record from it, and count per field how that differs."""
+    load, raw = Load(output_store(spark, output_dir)), raw_sales(spark, data_dir)
+    warehouse = refresh.refresh_warehouse(load, raw)
+    return round_trip.compare_with_source(raw, load.read(refresh.REJECTED_RECORDS), warehouse)
+
+
 @job
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: stop a rebuild between dimensions and facts, restart it, and show what readers saw."""
@@ -54,7 +63,7 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: st
     store = TableStore(spark, root)
     store.replace({FACT_SALES.name: prior_warehouse(spark, data_dir)[FACT_SALES]})
     load_id = f"after-release-{store.release}"
-    refresh.write_parents(Load(store, load_id), raw, FACT_SALES)
+    refresh.write_parents(Load(store, load_id), refresh.Source(raw), FACT_SALES)
     stopped = seen_by_readers("stopped")
 
     # The restart shares nothing with the stopped run but what is on storage.
@@ -133,7 +142,9 @@ def load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def rejected_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine, with the reason, every record that yields no sale, so that none is lost silently."""
-    store, raw = output_store(spark, output_dir), raw_sales(spark, data_dir)
-    products = materialize(sales.defined_products(raw))
-    store.replace({refresh.REJECTED_RECORDS: sales.rejected_records(raw, products, sales.sales(raw, products))})
+    store = output_store(spark, output_dir)
+    with scratch_scope():
+        parsed = sales.ParsedRecords(raw_sales(spark, data_dir))
+        products = materialize(parsed.defined_products())
+        store.replace({refresh.REJECTED_RECORDS: parsed.rejected(products, parsed.sales(products))})
     return store.read(refresh.REJECTED_RECORDS).select(*LINEAGE, "reason")

@@ -24,7 +24,7 @@ class ConstraintViolation(Exception):
         self.failures = failures
 
 
-def _row_rules(table: Table) -> Iterable[tuple[str, str, str]]:
+def row_rules(table: Table) -> Iterable[tuple[str, str, str]]:
     """The kind, the column and the SQL condition for a violation, of each rule on single rows."""
     for field in table.fields:
         if field.required:
@@ -44,7 +44,7 @@ def row_violations(tables: Tables, kinds: Sequence[str] = ("not_null", "range"))
                 "rule": f"'{kind}'",
                 "violations": f"count_if({broken})",
             }
-            for kind, column, broken in _row_rules(table)
+            for kind, column, broken in row_rules(table)
             if kind in kinds
         ]
         if lines:
@@ -63,6 +63,10 @@ def _with_every_rule(findings: DataFrame, index: str, count: int) -> DataFrame:
     return union_all([findings, rules], pad=True)
 
 
+def _key_columns(table: Table, kind: str) -> list[str]:
+    return [table.primary_key] if kind == "primary" else list(table.business_key)
+
+
 def repeated_keys(
     tables: Tables, kinds: Sequence[str] = ("primary", "business"), *, nulls_match: bool = False
 ) -> DataFrame:
@@ -73,7 +77,7 @@ def repeated_keys(
     rules = [(table, kind) for table in tables for kind in kinds]
 
     def key_values(index: int, table: Table, kind: str) -> DataFrame:
-        key = [table.primary_key] if kind == "primary" else table.business_key
+        key = _key_columns(table, kind)
         rows = tables[table] if nulls_match else tables[table].where(~any_null(*key))
         # Named by place and type, the key columns of different tables stack without casts.
         types = {field.name: field.dataType.typeName() for field in tables[table].schema}
@@ -96,19 +100,24 @@ def repeated_keys(
 
 
 class ForeignKeys:
-    """Several foreign keys, examined together. In its frames ``link`` is a position in ``links``."""
+    """Several foreign keys, examined together. In its frames ``link`` is a position in ``links``.
+
+    The rows that are pointed at are those of ``parents``, if that is given.
+    """
 
-    def __init__(self, tables: Tables, links: Sequence[Link]) -> None:
+    def __init__(self, tables: Tables, links: Sequence[Link], parents: Tables | None = None) -> None:
         self._tables = tables
+        self._parents = parents or tables
         self._links = links
 
     def usage(self) -> DataFrame:
         """``link``, ``key_value`` and the ``count`` of child rows that hold that value, null included."""
-        return self._values((link.child, link.column) for link in self._links).groupBy("link", "key_value").count()
+        values = self._values((self._tables[link.child], link.column) for link in self._links)
+        return values.groupBy("link", "key_value").count()
 
     def members(self) -> DataFrame:
         """``link`` and ``key_value`` for every row of each parent table."""
-        return self._values((link.parent, link.parent.primary_key) for link in self._links)
+        return self._values((self._parents[link.parent], link.parent.primary_key) for link in self._links)
 
     def unmatched(self) -> DataFrame:
         """The rows of :meth:`usage` whose value is null or absent from the parent."""
@@ -143,18 +152,31 @@ class ForeignKeys:
         """The name of the child's column, for the ``link`` of a row."""
         return _label("link", (link.column for link in self._links), "column_name")
 
-    def _values(self, columns: Iterable[tuple[Table, str]]) -> DataFrame:
+    @staticmethod
+    def _values(columns: Iterable[tuple[DataFrame, str]]) -> DataFrame:
         return union_all(
-            self._tables[table].selectExpr(f"{index} AS link", f"bigint({column}) AS key_value")
-            for index, (table, column) in enumerate(columns)
+            rows.selectExpr(f"{index} AS link", f"bigint({column}) AS key_value")
+            for index, (rows, column) in enumerate(columns)
         )
 
 
-def enforce(tables: Tables) -> None:
-    """Raise :class:`ConstraintViolation` unless the tables, which must include all parents, meet every rule."""
-    checks = [(partial(row_violations, tables), "violations"), (partial(repeated_keys, tables), "duplicate_keys")]
+def enforce(tables: Tables, within: Tables | None = None, keys: Sequence[str] = ("primary", "business")) -> None:
+    """Raise :class:`ConstraintViolation` unless the tables, which must include all parents, meet every rule.
+
+    With ``within``, the tables are just the rows being written, and ``within`` is the whole of which they will be
+    part, parents included. Its other rows are then not judged; they only count for uniqueness and references.
+    ``keys`` are the kinds of key that must be unique.
+    """
+
+    def repeats_within(kind: str) -> DataFrame:
+        columns = {table: _key_columns(table, kind) for table in tables}
+        sharing = {table: within[table].join(tables[table].select(*key), key, "semi") for table, key in columns.items()}
+        return repeated_keys(sharing, [kind])
+
+    repeats = [partial(repeats_within, kind) for kind in keys] if within else [partial(repeated_keys, tables, keys)]
+    checks = [(partial(row_violations, tables), "violations"), *((report, "duplicate_keys") for report in repeats)]
     if links := [link for table in tables for link in table.links]:
-        checks.append((ForeignKeys(tables, links).violations, "violations"))
+        checks.append((ForeignKeys(tables, links, within).violations, "violations"))
 
     def failures(report, count: str) -> list[Row]:
         return report().where(f"{count} > 0").collect()

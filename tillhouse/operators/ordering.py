@@ -24,11 +24,13 @@ class SortedRows:
     Range boundaries come from a sample, so the ranges are checkpointed: every later pass, and every task
     that is retried after losing an executor, sees the same rows in the same range.
 
+    With an empty ``order`` the rows are neither moved nor sorted, and each partition is a range.
+
     The methods give columns to select from ``rows``.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[Column | str]) -> None:
-        ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
         self.rows = pin(
             ranges.selectExpr(
                 "*",
@@ -59,7 +61,7 @@ class SortedRows:
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], after: int = 0) -> DataFrame:
-    """Put in front a column that numbers the rows in ``order``, without gaps, from ``after + 1``."""
+    """Put in front a column that numbers the rows in ``order``, or as they lie, without gaps, from ``after + 1``."""
     ordered = SortedRows(rows, order)
     return ordered.rows.select((ordered.position() + after).alias(name), *rows.columns)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import calendar_parts, date_key
 from tillhouse.functions.text import non_blank
-from tillhouse.model import DIM_DATE, DIM_PET_CATEGORY, DIM_PRODUCT, DIM_PRODUCT_CATEGORY, TYPED_FIELDS
+from tillhouse.model import DIM_DATE, DIM_PET_CATEGORY, DIM_PRODUCT, DIM_PRODUCT_CATEGORY, FACT_SALES, TYPED_FIELDS
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import lookup_all
 from tillhouse.operators.ordering import with_position
@@ -67,7 +67,10 @@ def members(records: DataFrame, table: Table, parents: Tables) -> DataFrame:
 
 
 def numbered(rows: DataFrame, table: Table, after: int = 0) -> DataFrame:
-    """Give rows primary keys from ``after + 1``, in business key order. Dates bring their own."""
+    """Give rows primary keys from ``after + 1``: members in business key order, and facts, unsorted, as they lie.
+
+    Dates bring their own.
+    """
     if table is DIM_DATE:
         return rows
-    return with_position(rows, table.primary_key, table.business_key, after)
+    return with_position(rows, table.primary_key, () if table is FACT_SALES else table.business_key, after)

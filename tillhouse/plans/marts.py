@@ -6,12 +6,14 @@ before they meet a dimension, which shrinks the join and takes the skew out of i
 
 from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import MEASURE_TYPES
 from tillhouse.model import FACT_SALES, RAW_SALES, WAREHOUSE_TABLES
+from tillhouse.operators.frames import union_all
 from tillhouse.schema import Tables
-from tillhouse.sources.catalog import create_views, relation
+from tillhouse.sources.catalog import create_views, reads_from, relation
 from tillhouse.sources.store import TableStore
 
 RAW_VIEW = "raw.mock_data"
@@ -73,3 +75,15 @@ def publish_views(store: TableStore) -> None:
     if RAW_SALES.name in store:
         views[RAW_VIEW] = f"SELECT * FROM {relation(store, RAW_SALES.name)}"
     create_views(store, views)
+
+
+def keep_views_current(store: TableStore) -> None:
+    """Move the catalog's views on to the present release, if they show this store."""
+    if FACT_SALES.name in store and reads_from(store, f"dw.{FACT_SALES.name}"):
+        publish_views(store)
+
+
+def published_marts(spark: SparkSession) -> DataFrame:
+    """The rows that both mart views show at present, each with the name of its ``mart``."""
+    both = union_all((spark.sql(f"SELECT '{name}' AS mart, * FROM mart.{name}") for name in MARTS), pad=True)
+    return both.select("mart", "year", "month", "product_category", "pet_category", *MEASURE_TYPES)

@@ -2,6 +2,7 @@
 
 Stored keys never change, and applying a delivery twice gives the same tables as applying it once. A stored
 table is only scanned for matches: new rows are appended, and just the files with changed rows are rewritten.
+The rows written are checked against the constraints before they are published.
 """
 
 from functools import partial
@@ -13,7 +14,7 @@ from tillhouse.model import DIMENSIONS, FACT_SALES
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import dimensions, sales
-from tillhouse.plans.refresh import REJECTED_RECORDS, Load
+from tillhouse.plans.refresh import REJECTED_RECORDS, Load, Source
 from tillhouse.schema import Table, Tables
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -22,13 +23,13 @@ from tillhouse.sources.store import TableStore
 DROPPED_FACTS = "quarantine_facts"
 
 
-def _incoming_members(load: Load, raw: DataFrame, table: Table) -> DataFrame:
+def incoming_members(load: Load, source: Source, table: Table) -> DataFrame:
     """A delivery's members of a dimension, unnumbered, after its parents have gained the members they lack."""
-    records = dimensions.member_records(raw, table)
-    return materialize(dimensions.members(records, table, add_parent_members(load, raw, table)))
+    records = source.member_records(table)
+    return materialize(dimensions.members(records, table, add_parent_members(load, source, table)))
 
 
-def add_members(load: Load, raw: DataFrame, table: Table) -> DataFrame:
+def add_members(load: Load, source: Source, table: Table) -> DataFrame:
     """Append the members of a delivery that a stored dimension lacks, with keys after the highest stored one.
 
     Gives the primary and business key of each member of the delivery, and its ``action``: inserted or kept.
@@ -36,7 +37,7 @@ def add_members(load: Load, raw: DataFrame, table: Table) -> DataFrame:
     """
     store, primary_key = load.store, table.primary_key
     stored = store.read(table.name)
-    incoming = _incoming_members(load, raw, table)
+    incoming = incoming_members(load, source, table)
     # Facts compute their date key, so a date is present only if that very key is.
     key = (primary_key,) if primary_key in incoming.columns else table.business_key
     identity = list(dict.fromkeys((primary_key, *key)))
@@ -46,14 +47,15 @@ def add_members(load: Load, raw: DataFrame, table: Table) -> DataFrame:
     unseen = dimensions.numbered(incoming.join(known, list(key), "anti"), table, store.highest_key(table.name))
     added = store.write(table.name, unseen.to(stored.schema))
     load.written[table.name] = store.extended(table.name, added)
-    inserted = store.open(added).selectExpr(*identity, "'inserted' AS action")
+    load.changed_rows[table] = store.open(added)
+    inserted = load.changed_rows[table].selectExpr(*identity, "'inserted' AS action")
     return inserted.union(known.selectExpr(*identity, "'kept'"))
 
 
-def add_parent_members(load: Load, raw: DataFrame, table: Table) -> Tables:
+def add_parent_members(load: Load, source: Source, table: Table) -> Tables:
     """:func:`add_members` for each dimension that a table points at."""
     parents = [link.parent for link in table.links]
-    keys = run_together(load.store.spark, *(partial(add_members, load, raw, parent) for parent in parents))
+    keys = run_together(load.store.spark, *(partial(add_members, load, source, parent) for parent in parents))
     return dict(zip(parents, keys, strict=True))
 
 
@@ -74,7 +76,9 @@ def upsert(load: Load, table: Table, incoming: DataFrame, after: int) -> DataFra
     inserted = dimensions.numbered(incoming.join(matched.select(*key).distinct(), list(key), "anti"), table, after)
 
     updated = matched.where("action = 'updated'").drop("action")
-    load.written[table.name] = store.swap_rows(table.name, updated.select(primary_key), updated.unionByName(inserted))
+    changed = store.write(table.name, updated.unionByName(inserted).to(stored.schema))
+    load.written[table.name] = store.swap_rows(table.name, updated.select(primary_key), changed)
+    load.changed_rows[table] = store.open(changed)
     return matched.select(primary_key, "action").union(inserted.selectExpr(primary_key, "'inserted'"))
 
 
@@ -87,7 +91,7 @@ def with_actions(store: TableStore, table: Table, actions: DataFrame) -> DataFra
 def merge_dimension(store: TableStore, raw: DataFrame, table: Table) -> DataFrame:
     """Add a delivery's new members to a stored dimension, and give its rows as kept or inserted."""
     load = Load(store)
-    actions = add_members(load, raw, table).where("action = 'inserted'")
+    actions = add_members(load, Source(raw), table).where("action = 'inserted'")
     load.publish()
     return with_actions(store, table, actions)
 
@@ -95,7 +99,7 @@ def merge_dimension(store: TableStore, raw: DataFrame, table: Table) -> DataFram
 def upsert_dimension(store: TableStore, raw: DataFrame, table: Table) -> DataFrame:
     """Correct known members in place and add new ones; give the rows as kept, updated or inserted."""
     load = Load(store)
-    incoming = _incoming_members(load, raw, table)
+    incoming = incoming_members(load, Source(raw), table)
     actions = upsert(load, table, incoming, store.highest_key(table.name))
     load.publish()
     return with_actions(store, table, actions.where("action <> 'unchanged'"))
@@ -131,11 +135,9 @@ def merge_sales(store: TableStore, raw: DataFrame) -> DataFrame:
     Dimensions gain the members they lack. A sale that is stored already counts as updated even if it is equal.
     The delivery's rejected records replace those quarantined earlier from the same files.
     """
-    load = Load(store)
-    complete, keys = run_together(
-        store.spark, partial(materialize, sales.fact_records(raw)), partial(add_parent_members, load, raw, FACT_SALES)
-    )
-    incoming = materialize(sales.facts(complete, keys))
+    load, source = Load(store), Source(raw, sales.ParsedRecords)
+    keys = add_parent_members(load, source, FACT_SALES)
+    incoming = materialize(sales.facts(source.parsed().complete(), keys))
 
     def merge_facts() -> DataFrame:
         # Keys of dropped facts are not given out again.
@@ -143,8 +145,9 @@ def merge_sales(store: TableStore, raw: DataFrame) -> DataFrame:
         return upsert(load, FACT_SALES, incoming, used)
 
     def quarantine() -> None:
-        rejected = sales.rejected_records(raw, sales.defined_products(raw), incoming)
-        files = raw.select("source_file").distinct()
+        parsed = source.parsed()
+        rejected = parsed.rejected(materialize(parsed.defined_products()), incoming)
+        files = parsed.rows.select("source_file").distinct()
         load.written[REJECTED_RECORDS] = store.swap_rows(REJECTED_RECORDS, files, rejected)
 
     actions, _ = run_together(store.spark, merge_facts, quarantine)

@@ -15,7 +15,7 @@ from tillhouse.schema import Tables
 
 QUALITY_REPORT = "report_quality"
 
-_ROW_COUNT_CHECK = "raw_to_fact_row_count"
+ROW_COUNT_CHECK = "raw_to_fact_row_count"
 _NULL_LINK_CHECK = "fact_required_links_are_not_null"
 _ORPHAN_CHECKS = {link: f"fact_orphan_{link.column}s" for link in FACT_SALES.links}
 _ENTITIES = (model.DIM_CUSTOMER, model.DIM_SELLER, model.DIM_PRODUCT, model.DIM_STORE, model.DIM_SUPPLIER)
@@ -24,7 +24,7 @@ _DUPLICATE_CHECKS = {
     **{table: f"{table.name}_business_key_duplicates" for table in _ENTITIES},
     **dict.fromkeys((model.DIM_PRODUCT_CATEGORY, model.DIM_PET_CATEGORY), "dim_category_duplicates"),
 }
-CHECKS = frozenset({_ROW_COUNT_CHECK, _NULL_LINK_CHECK, *_ORPHAN_CHECKS.values(), *_DUPLICATE_CHECKS.values()})
+CHECKS = frozenset({ROW_COUNT_CHECK, _NULL_LINK_CHECK, *_ORPHAN_CHECKS.values(), *_DUPLICATE_CHECKS.values()})
 
 # What size reports call the members of each dimension.
 MEMBER_NAMES = {
@@ -57,7 +57,7 @@ def _row_count_check(raw: DataFrame, facts: DataFrame) -> DataFrame:
     is_raw = raw.selectExpr("true AS is_raw").union(facts.selectExpr("false"))
     sizes = is_raw.selectExpr("count_if(is_raw) AS raw", "count_if(NOT is_raw) AS fact")
     return sizes.select(
-        F.expr(f"'{_ROW_COUNT_CHECK}' AS check_name"),
+        F.expr(f"'{ROW_COUNT_CHECK}' AS check_name"),
         pass_fail(F.expr("raw = fact")),
         F.expr("concat('raw=', raw, ', fact=', fact) AS details"),
     )
@@ -85,7 +85,7 @@ def quality_report(raw: DataFrame, warehouse: Tables, checks: Collection[str] =
         raise ValueError(f"unknown checks: {sorted(unknown)}")
     facts, reports = warehouse[FACT_SALES], []
 
-    if _ROW_COUNT_CHECK in checks:
+    if ROW_COUNT_CHECK in checks:
         reports.append(_row_count_check(raw, facts))
 
     if _NULL_LINK_CHECK in checks:

@@ -92,17 +92,19 @@ def typed_records(raw: DataFrame) -> DataFrame:
     return inspected(raw).selectExpr("raw_row_id", *values, f"{_invalid_names(TYPED_FIELDS)} AS invalid_fields")
 
 
-def invalid_values(raw: DataFrame, fields: Collection[str] = TYPED_FIELDS) -> DataFrame:
-    """One row per invalid value in the given fields: its lineage, column, text and ``problem``."""
-    details = " ".join(
-        f"WHEN '{name}' THEN ({name} AS raw_value, IF({name}_read IS NULL, 'unreadable', 'out_of_range') AS problem)"
+def invalid_list(fields: Collection[str]) -> str:
+    """SQL for the ``column_name``, ``raw_value`` and ``problem`` of each invalid field; null if there is none."""
+    entries = (
+        f"""CASE WHEN {is_invalid(name)} THEN ('{name}' AS column_name, {name} AS raw_value,
+            IF({name}_read IS NULL, 'unreadable', 'out_of_range') AS problem) END"""
         for name in fields
     )
-    return (
-        inspected(raw, fields)
-        .selectExpr("*", f"explode(split(nullif({_invalid_names(fields)}, ''), ',')) AS column_name")
-        .selectExpr(*LINEAGE, "column_name", f"inline(array(CASE column_name {details} END))")
-    )
+    return f"CASE WHEN {is_invalid(*fields)} THEN array_except(array({', '.join(entries)}), array(NULL)) END"
+
+
+def invalid_values(raw: DataFrame, fields: Collection[str] = TYPED_FIELDS) -> DataFrame:
+    """One row per invalid value in the given fields: its lineage, column, text and ``problem``."""
+    return inspected(raw, fields).selectExpr(*LINEAGE, f"inline({invalid_list(fields)})")
 
 
 def cast_summary(raw: DataFrame) -> DataFrame:

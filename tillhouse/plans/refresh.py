@@ -7,11 +7,12 @@ been checked. Until then, and for good if the load fails, readers keep the last
 from collections.abc import Callable, Iterable
 from functools import cache, partial
 from pathlib import PurePosixPath
+from threading import Lock
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from tillhouse.model import DIM_PRODUCT, FACT_SALES, LINKS, RAW_SALES, TYPED_FIELDS
+from tillhouse.model import DIM_PRODUCT, FACT_SALES, LINKS, RAW_SALES, TYPED_FIELDS, WAREHOUSE_TABLES
 from tillhouse.operators.constraints import enforce
 from tillhouse.plans import dimensions, gate, marts, quality, records, sales
 from tillhouse.plans.staging import MALFORMED_FILES, Delivery
@@ -25,6 +26,8 @@ from tillhouse.sources.tables import Warehouse
 REJECTED_RECORDS = "quarantine_records"
 BLOCKING_RECORDS = "quarantine_blocking_records"
 INVALID_VALUES = "report_invalid_values"
+# Noted in the releases of a warehouse that has met every constraint as a whole.
+VALIDATED = "warehouse.validated"
 
 
 class LoadRefused(Exception):
@@ -41,6 +44,7 @@ class Load:
     def __init__(self, store: TableStore, load_id: str | None = None) -> None:
         self.store = store
         self.written: dict[str, TableFiles] = {}
+        self.changed_rows: dict[Table, DataFrame] = {}
         self._journal = f"{store.root}/_loads/{quote(load_id, safe='')}" if load_id else None
         if self._journal:
             for path in Location(store.spark, f"{self._journal}/*.json").matches():
@@ -62,9 +66,40 @@ class Load:
         """The rows of a table that this load has written."""
         return self.store.open(self.written[name])
 
-    def publish(self) -> None:
-        """Make all the written tables current, in one release."""
-        self.store.publish(self.written)
+    def outcome(self) -> dict[Table, DataFrame]:
+        """The warehouse tables as they will stand once this load is published."""
+        versions = self.store.tables | self.written
+        return {table: self.store.open(versions[table.name]) for table in WAREHOUSE_TABLES if table.name in versions}
+
+    def publish(self, *, validated: bool = False) -> None:
+        """Check the ``changed_rows``, then make all the written tables current, in one release, with their views.
+
+        Business keys are held unique once a warehouse has been ``validated`` as a whole. One that was taken over
+        unchecked may repeat them already, and its rows must still be open to correction.
+        """
+        if self.changed_rows:
+            keys = ["primary", "business"] if self.store.progress.get(VALIDATED) else ["primary"]
+            enforce(self.changed_rows, self.outcome(), keys)
+        self.store.publish(self.written, {VALIDATED: 1} if validated else None)
+        marts.keep_views_current(self.store)
+
+
+class Source:
+    """The raw records of a load. For a load of sales, they are parsed when the first table needs it, and only then."""
+
+    def __init__(self, raw: DataFrame, parse: Callable[[DataFrame], sales.ParsedRecords] | None = None) -> None:
+        self.raw, self._parse, self._parsing = raw, parse and cache(partial(parse, raw)), Lock()
+
+    def parsed(self) -> sales.ParsedRecords:
+        """The parsed records; other threads wait for the one that is making them."""
+        with self._parsing:
+            return self._parse()
+
+    def member_records(self, table: Table) -> DataFrame:
+        """:func:`tillhouse.plans.dimensions.member_records`, from the parsed records if those have them."""
+        if self._parse and table in sales.ParsedRecords.DIMENSIONS:
+            return self.parsed().member_records(table)
+        return dimensions.member_records(self.raw, table)
 
 
 def write_raw(load: Load, lines: DataFrame) -> DataFrame:
@@ -80,37 +115,32 @@ def write_raw(load: Load, lines: DataFrame) -> DataFrame:
     return load.read(RAW_SALES.name)
 
 
-def write_parents(load: Load, raw: DataFrame, table: Table) -> Tables:
+def write_parents(load: Load, source: Source, table: Table) -> Tables:
     """Write, side by side, the dimensions that a table points at, and those that they point at in turn."""
     parents = [link.parent for link in table.links]
-    written = run_together(load.store.spark, *(partial(write_dimension, load, raw, parent) for parent in parents))
+    written = run_together(load.store.spark, *(partial(write_dimension, load, source, parent) for parent in parents))
     return dict(zip(parents, written, strict=True))
 
 
-def _prepare(load: Load, raw: DataFrame, table: Table, rows: DataFrame) -> tuple[DataFrame, Tables]:
-    """Write a table's parents and, meanwhile, store its own parsed ``rows``, which looking up keys reads twice."""
-    if not table.links:
-        return rows, {}
-    stored, parents = run_together(
-        load.store.spark, partial(materialize, rows), partial(write_parents, load, raw, table)
-    )
-    return stored, parents
-
-
-def write_dimension(load: Load, raw: DataFrame, table: Table) -> DataFrame:
+def write_dimension(load: Load, source: Source, table: Table) -> DataFrame:
     """Write a dimension, after any that it points at."""
 
     def build() -> DataFrame:
-        firsts, parents = _prepare(load, raw, table, dimensions.member_records(raw, table))
+        firsts, parents = source.member_records(table), {}
+        if table.links:
+            # Looking up keys reads the rows twice, so they are stored while the parents are being written.
+            firsts, parents = run_together(
+                load.store.spark, partial(materialize, firsts), partial(write_parents, load, source, table)
+            )
         return dimensions.numbered(dimensions.members(firsts, table, parents), table)
 
     return load.write(table.name, build)
 
 
-def _numbered_facts(load: Load, raw: DataFrame) -> DataFrame:
+def _numbered_facts(load: Load, source: Source) -> DataFrame:
     """Write all dimensions, and give the facts that point at them, each with the ``raw_row_id`` it came from."""
-    complete, parents = _prepare(load, raw, FACT_SALES, sales.fact_records(raw))
-    return dimensions.numbered(sales.facts(complete, parents), FACT_SALES)
+    parents = write_parents(load, source, FACT_SALES)
+    return dimensions.numbered(sales.facts(source.parsed().complete(), parents), FACT_SALES)
 
 
 def _write_invalid_values(load: Load, name: str, raw: DataFrame, sources: Iterable[str]) -> None:
@@ -125,22 +155,24 @@ def write_blocking_records(load: Load, raw: DataFrame) -> DataFrame:
 
 
 def refresh_dimension(load: Load, raw: DataFrame, table: Table) -> DataFrame:
-    """Rebuild and publish one dimension, with any it points at and a report of its invalid values.
+    """Rebuild, check and publish one dimension, with any it points at and a report of its invalid values.
 
     Its keys start afresh, so this is refused if a published table that is not rebuilt holds the old ones.
     """
-    rebuilt = {table, *(link.parent for link in table.links)}
+    rebuilt = [table, *(link.parent for link in table.links)]
     for link in LINKS:
         if link.parent in rebuilt and link.child not in rebuilt and link.child.name in load.store:
             raise LoadRefused(f"{link.child.name} holds keys of {link.parent.name}; merge, or refresh everything")
 
-    written, _ = run_together(
-        load.store.spark,
-        partial(write_dimension, load, raw, table),
-        partial(_write_invalid_values, load, f"{INVALID_VALUES}_{table.name}", raw, table.sources.values()),
-    )
+    def write_checked() -> None:
+        write_dimension(load, Source(raw), table)
+        enforce({dimension: load.read(dimension.name) for dimension in rebuilt})
+
+    with scratch_scope():
+        report = partial(_write_invalid_values, load, f"{INVALID_VALUES}_{table.name}", raw, table.sources.values())
+        run_together(load.store.spark, write_checked, report)
     load.publish()
-    return written
+    return load.read(table.name)
 
 
 def refresh_warehouse(load: Load, raw: DataFrame, *, verify: bool = False) -> Tables:
@@ -149,14 +181,14 @@ def refresh_warehouse(load: Load, raw: DataFrame, *, verify: bool = False) -> Ta
     The quarantine of the records that yield no sale and the report of invalid values are published with them,
     and so, with ``verify``, are the reports of :func:`tillhouse.plans.quality.verification_reports`.
     """
-    spark = load.store.spark
+    spark, source = load.store.spark, Source(raw, partial(sales.ParsedRecords, reported=TYPED_FIELDS))
     # Computed at most once, and not at all by a resumed load that has both the tables made from it.
-    facts = cache(partial(_numbered_facts, load, raw))
+    facts = cache(partial(_numbered_facts, load, source))
     warehouse = Warehouse(lambda table: load.read(table.name))
 
     def rejected() -> DataFrame:
         products = warehouse[DIM_PRODUCT].select(*DIM_PRODUCT.business_key).toDF(*DIM_PRODUCT.source_key)
-        return sales.rejected_records(raw, products, facts())
+        return source.parsed().rejected(products, facts())
 
     def write_reports() -> None:
         if verify:
@@ -164,9 +196,10 @@ def refresh_warehouse(load: Load, raw: DataFrame, *, verify: bool = False) -> Ta
 
     with scratch_scope():
         write_facts = partial(load.write, FACT_SALES.name, lambda: facts().drop("raw_row_id"))
-        run_together(spark, write_facts, partial(_write_invalid_values, load, INVALID_VALUES, raw, TYPED_FIELDS))
+        write_invalid = partial(load.write, INVALID_VALUES, lambda: source.parsed().invalid_values().hint("rebalance"))
+        run_together(spark, write_facts, write_invalid)
         run_together(spark, partial(enforce, warehouse), partial(load.write, REJECTED_RECORDS, rejected), write_reports)
-    load.publish()
+    load.publish(validated=True)
     return warehouse
 
 

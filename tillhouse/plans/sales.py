@@ -4,19 +4,32 @@ A record is *complete* if its four ids, its date, its quantity and its total are
 addition, some record of its file defines its product. Per file and id, the first qualifying record is a sale.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import date_key
-from tillhouse.model import DIM_DATE, DIM_PRODUCT, FACT_SALES
+from tillhouse.model import DIM_DATE, DIM_PET_CATEGORY, DIM_PRODUCT, DIM_PRODUCT_CATEGORY, FACT_SALES
 from tillhouse.operators.dedupe import first_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup, lookup_few
 from tillhouse.plans.dimensions import as_columns, first_records, with_parent_keys
-from tillhouse.plans.records import inspected, is_blank, is_invalid, with_valid_values, with_values
-from tillhouse.schema import Tables
+from tillhouse.plans.records import (
+    LINEAGE,
+    has_both_categories,
+    inspected,
+    invalid_list,
+    is_blank,
+    is_invalid,
+    valid_value,
+    with_valid_values,
+    with_values,
+)
+from tillhouse.schema import Table, Tables
 from tillhouse.sources.scratch import materialize
 
 SALE_IDS = ("id", "sale_customer_id", "sale_seller_id", "sale_product_id")
 SALE_VALUES = ("sale_date", "sale_quantity", "sale_total_price")
+_SALE_FIELDS = (*SALE_IDS, *SALE_VALUES, "product_price")
 
 
 def complete_records(raw: DataFrame) -> DataFrame:
@@ -31,18 +44,20 @@ def defined_products(raw: DataFrame) -> DataFrame:
 
 def sales(raw: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """``source_file``, ``id`` and ``raw_row_id`` of each sale, and ``columns`` of its record or its product."""
-    key = FACT_SALES.source_key
-    qualifying = lookup(complete_records(raw), products, DIM_PRODUCT.source_key)
-    return first_per_key(qualifying.select(*key, "raw_row_id", *columns), key, "raw_row_id")
+    own = dict.fromkeys((*FACT_SALES.source_key, "raw_row_id", *columns))
+    complete = complete_records(raw).select(*DIM_PRODUCT.source_key, *(name for name in own if name not in products.columns))
+    # Without a broadcast the lookup reads its input twice, which must not mean parsing it twice.
+    return _first_qualifying(complete if fits_broadcast(products) else materialize(complete), products, *columns)
 
 
-def fact_records(raw: DataFrame) -> DataFrame:
-    """The complete records, cut down to ``raw_row_id`` and the values that the fact table needs."""
-    return complete_records(raw).select("raw_row_id", *FACT_SALES.needed_sources)
+def _first_qualifying(complete: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+    key = FACT_SALES.source_key
+    qualifying = lookup(complete, products, DIM_PRODUCT.source_key)
+    return first_per_key(qualifying.select(*key, "raw_row_id", *columns), key, "raw_row_id")
 
 
 def facts(records: DataFrame, dimensions: Tables) -> DataFrame:
-    """The fact table's rows before they are numbered, from :func:`fact_records`, each with its ``raw_row_id``.
+    """The fact table's rows before they are numbered, from :meth:`ParsedRecords.complete`, with their ``raw_row_id``.
 
     The unit price is the record's own, not the product's, and the total is copied, never recomputed.
     """
@@ -52,18 +67,67 @@ def facts(records: DataFrame, dimensions: Tables) -> DataFrame:
     return first_per_key(qualifying, FACT_SALES.business_key, "raw_row_id")
 
 
-def rejected_records(raw: DataFrame, products: DataFrame, sold: DataFrame) -> DataFrame:
-    """Every record whose ``raw_row_id`` is not in ``sold``, whole, with the first ``reason`` that applies."""
-    # The ids are singled out first, so that the wide records are shuffled only if there are very many rejects.
-    unsold = materialize(raw.select("raw_row_id").join(sold, "raw_row_id", "anti"))
-    rejected = inspected(materialize(raw.join(unsold, "raw_row_id", "semi")), (*SALE_IDS, *SALE_VALUES))
-    defined = products.selectExpr("source_file", "sale_product_id AS sale_product_id_read", "true AS defined")
-    reason = f"""CASE
-        WHEN {is_blank(*SALE_IDS)} THEN 'blank_id'
-        WHEN {is_invalid(*SALE_IDS)} THEN 'invalid_id'
-        WHEN defined IS NULL THEN 'no_product'
-        WHEN {is_blank(*SALE_VALUES)} THEN 'blank_value'
-        WHEN {is_invalid(*SALE_VALUES)} THEN 'invalid_value'
-        ELSE 'repeated_id' END"""
-    with_products = lookup(rejected, defined, ("source_file", "sale_product_id_read"), "left")
-    return with_products.selectExpr(*raw.columns, f"{reason} AS reason")
+class ParsedRecords:
+    """One reading of the raw table, kept as a narrow scratch table, for all that a load needs of each sale.
+
+    It also notes the invalid values of the typed fields in ``reported``. With ``whole_rejects``, which
+    :meth:`rejected` needs, it holds the incomplete records whole.
+    """
+
+    DIMENSIONS = (DIM_DATE, DIM_PRODUCT_CATEGORY, DIM_PET_CATEGORY)
+
+    def __init__(self, raw: DataFrame, reported: Collection[str] = (), *, whole_rejects: bool = True) -> None:
+        fault = f"""CASE
+            WHEN {is_blank(*SALE_IDS)} THEN 'blank_id' WHEN {is_invalid(*SALE_IDS)} THEN 'invalid_id'
+            WHEN {is_blank(*SALE_VALUES)} THEN 'blank_value' WHEN {is_invalid(*SALE_VALUES)} THEN 'invalid_value'
+            END AS fault"""
+        read = inspected(with_values(raw, ["store_natural_key"]), (*_SALE_FIELDS, *reported)).selectExpr("*", fault)
+        self._raw = raw
+        self.rows = materialize(
+            read.selectExpr(
+                *LINEAGE,
+                *(f"{valid_value(name)} AS {name}" for name in _SALE_FIELDS),
+                *("store_natural_key", "product_category", "pet_category", "fault"),
+                *([f"IF(fault IS NULL, NULL, struct({', '.join(raw.columns)})) AS record"] if whole_rejects else []),
+                *([f"{invalid_list(reported)} AS invalid"] if reported else []),
+            )
+        )
+
+    def complete(self) -> DataFrame:
+        """The complete records, cut down to ``raw_row_id`` and the values that the fact table needs."""
+        return self.rows.where("fault IS NULL").select("raw_row_id", *FACT_SALES.needed_sources)
+
+    def member_records(self, table: Table) -> DataFrame:
+        """What :func:`tillhouse.plans.dimensions.member_records` gives, for one of ``DIMENSIONS``."""
+        return self.rows.select("sale_date").dropna().distinct() if table is DIM_DATE else first_records(self.rows, table)
+
+    def defined_products(self) -> DataFrame:
+        """What :func:`defined_products` gives."""
+        return self.rows.where(has_both_categories()).select(*DIM_PRODUCT.source_key).dropna().distinct()
+
+    def sales(self, products: DataFrame, *columns: str) -> DataFrame:
+        """What :func:`sales` gives."""
+        return _first_qualifying(self.complete(), products, *columns)
+
+    def invalid_values(self) -> DataFrame:
+        """What :func:`tillhouse.plans.records.invalid_values` gives for the reported fields."""
+        return self.rows.selectExpr(*LINEAGE, "inline(invalid)")
+
+    def rejected(self, products: DataFrame, sold: DataFrame) -> DataFrame:
+        """Every record whose ``raw_row_id`` is not in ``sold``, whole, with the first ``reason`` that applies.
+
+        Only the complete ones among them have to be fetched from the raw table, which is not shuffled for that.
+        """
+        defined = products.selectExpr(*DIM_PRODUCT.source_key, "true AS defined")
+        reason = """CASE WHEN fault IN ('blank_id', 'invalid_id') THEN fault WHEN defined IS NULL THEN 'no_product'
+            ELSE coalesce(fault, 'repeated_id') END AS reason"""
+        identity = "raw_row_id", *DIM_PRODUCT.source_key
+        unsold = self.complete().select(*identity).join(sold, "raw_row_id", "anti")
+        incomplete = self.rows.where("fault IS NOT NULL").select(*identity, "fault", "record")
+        both = materialize(incomplete.unionByName(unsold, allowMissingColumns=True))
+
+        def explained(condition: str, column: str) -> DataFrame:
+            return lookup(both.where(condition), defined, DIM_PRODUCT.source_key, "left").selectExpr(column, reason)
+
+        fetched = lookup_few(self._raw, materialize(explained("fault IS NULL", "raw_row_id")), "raw_row_id")
+        return explained("fault IS NOT NULL", "record.*").unionByName(fetched)

@@ -7,7 +7,8 @@ from tillhouse.functions.text import blank_to_null
 from tillhouse.model import CSV_FIELDS, RAW_SALES, TYPED_FIELDS
 from tillhouse.operators.frames import union_all
 from tillhouse.session import run_together
-from tillhouse.sources.csv_folder import CsvFiles, summarize_files
+from tillhouse.sources.csv_folder import CsvFiles
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import TableFiles, TableStore
 
 MALFORMED_FILES = "quarantine_files"
@@ -46,8 +47,8 @@ class Delivery:
 
 
 def audit_landing(lines: DataFrame) -> DataFrame:
-    """Per file of a landing folder, whether it would be loaded, is malformed (and where) or would be skipped."""
-    sales_files = summarize_files(lines.where("is_csv"), len(CSV_FIELDS))
+    """Per file of a landing folder, whether it would be loaded, is malformed (where and how) or would be skipped."""
+    sales_files = Delivery(lines).files.summary()
     judged = sales_files.selectExpr(
         "file_name", "IF(first_bad_record IS NULL, 'loaded', 'malformed') AS status", *sales_files.columns[1:]
     )
@@ -57,12 +58,13 @@ def audit_landing(lines: DataFrame) -> DataFrame:
 
 def stage(store: TableStore, lines: DataFrame) -> DataFrame:
     """Replace the raw table and the file quarantine with the contents of a landing folder; give the raw table."""
-    delivery = Delivery(lines)
-    raw, malformed = run_together(
-        store.spark,
-        lambda: store.write(RAW_SALES.name, delivery.raw_rows()),
-        lambda: store.write(MALFORMED_FILES, delivery.files.malformed_lines()),
-    )
+    with scratch_scope():
+        delivery = Delivery(lines)
+        raw, malformed = run_together(
+            store.spark,
+            lambda: store.write(RAW_SALES.name, delivery.raw_rows()),
+            lambda: store.write(MALFORMED_FILES, delivery.files.malformed_lines()),
+        )
     store.publish({RAW_SALES.name: raw, MALFORMED_FILES: malformed})
     return store.read(RAW_SALES.name)
 

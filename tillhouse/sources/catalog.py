@@ -4,6 +4,8 @@ from collections.abc import Mapping
 from functools import partial
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
+
 from tillhouse.session import run_together
 from tillhouse.sources.files import Location
 from tillhouse.sources.store import TableStore
@@ -22,6 +24,14 @@ def relation(store: TableStore, name: str) -> str:
     return f"parquet.`{location}`"
 
 
+def reads_from(store: TableStore, view: str) -> bool:
+    """Whether the view exists and shows a release of this store."""
+    try:
+        return f"`{_root(store)}/" in store.spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+    except AnalysisException:
+        return False
+
+
 def create_views(store: TableStore, queries: Mapping[str, str]) -> None:
     """Create or replace a view for each ``namespace.name``, and any namespace that does not exist yet."""
     spark = store.spark

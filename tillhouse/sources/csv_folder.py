@@ -4,232 +4,286 @@ Spark's multi-line CSV mode gives each file to a single task, rewrites line brea
 misplaced quotes pass. So files are read as splittable text, and records are recovered from one fact: a line
 starts inside a quoted field exactly when an odd number of quotes precede it in the file.
 
-1. One scan notes, for each line, whether it has an odd number of quotes and how many separators it has.
-2. Totals per split show which splits start inside a field. Their leading lines are handed to the split in
-   which the record began, which gives *blocks* of whole records.
-3. Records are counted and judged block by block, without reading the text again.
-4. The records of well-formed files are put together and parsed with ``from_csv``.
+1. Each split tells from its first quotes whether it starts inside a field, and joins its lines into *pieces*:
+   whole records, and at the edges of a split or of a batch of its lines, parts of records.
+2. Totals per split show whether that was right. Any split that was wrong is cut again.
+3. Files are counted and judged from those totals, without reading the text again.
+4. Whole records are numbered and parsed where they lie. Only the parts are shuffled, to be put together.
 
 The format: records end with LF or CRLF and commas separate fields. A quoted field may hold commas, line breaks
-and doubled quotes. An unquoted empty field is null and a quoted one is ''. The first record is a header.
+and doubled quotes. An unquoted empty field is null and a quoted one is ''. The first record is a header. No other
+character has a meaning.
 """
 
-from collections.abc import Sequence
-from urllib.parse import urlsplit
+import re
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from urllib.parse import quote, urlsplit
+from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import SortedRows
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _QUOTE = '"'
-_BYTE_ORDER_MARK = "\ufeff"
-# A quoted field in its proper place: from the start of a line or a comma, to a comma or the end of the line.
-_QUOTED_FIELD = r'"(?<![^,]")(?>[^"]*)(?:""(?>[^"]*))*+"(?=,|\r?\z)'
-# Left alone, the parser reads both kinds of empty field as null and takes NUL for an escape. Both roles are given
-# to a Unicode noncharacter, which text does not contain.
-_CSV_OPTIONS = {"escape": _QUOTE, "nullValue": "\uffff", "charToEscapeQuoteEscaping": "\uffff"}
-# Spark cannot hold a longer string, so a quote that stays open over this distance counts as never closed.
-_MAX_RECORD_BYTES = 2**31
+_REST_OF_QUOTED = r'[^"]*+(?:""[^"]*+)*+"'
+# A quoted field in its proper place: from the start of a record or a comma, to a comma or the end of the record.
+_QUOTED_FIELD = rf'"(?<![^,]"){_REST_OF_QUOTED}(?=,|\r?\z)'
+# A row of Spark's holds under 2 GiB, and parsing a record needs room for its text twice.
+_MAX_RECORD_BYTES = 10**9
+# What is known of each split is broadcast up to this size, which is about two million splits, and else joined.
+_BROADCAST_BYTES = 128 << 20
 
-_EARLIER_IN_FILE = "(PARTITION BY file_name ORDER BY {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-_SO_FAR_IN_BLOCK = "(PARTITION BY file_name, block ORDER BY split_start, line_id ROWS UNBOUNDED PRECEDING)"
-_BLOCK = ["file_name", "block"]
+_SPLIT = ["file_name", "split_start"]
+_EARLIER_IN_FILE = "(PARTITION BY file_name ORDER BY split_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_WHOLE = "NOT (starts_inside OR ends_inside)"
 
 
 def read_lines(spark: SparkSession, folder: str, *, escaped_names: bool = False) -> DataFrame:
     """Every line under a folder: ``file_name`` (its path in the folder), ``split_start`` and ``line_text``.
 
     ``is_csv`` is true for the files at the top level whose names end in ``.csv``, in any case. A filter on it
-    keeps the other files from being opened.
+    keeps the other files from being opened. Of the names that start with ``_`` or ``.``, only those are read.
 
-    Spark passes over names that start with ``_`` or ``.``. Set ``escaped_names`` for a folder written by
-    :func:`tillhouse.sources.line_archive.restore_files`, which spells such names so that they are read.
+    Set ``escaped_names`` for a folder written by :func:`tillhouse.sources.line_archive.restore_files`.
     """
-    return _located(spark.read.options(**_TEXT_OPTIONS).text(folder), folder, escaped_names)
+    lines = _located(spark.read.options(**_TEXT_OPTIONS).text(folder), folder, escaped_names)
+    if escaped_names or not (hidden := hidden_csv_files(spark, folder)):
+        return lines
+
+    # Spark passes over such names. Hadoop's view file system shows the same files under names that it reads.
+    view = f"v{uuid4().hex}"
+    names = {path: path.rpartition("/")[2] for path in hidden}
+    shown = {f"/%{ord(name[0]):02X}{quote(name[1:])}": Location(spark, path).uri() for path, name in names.items()}
+    links = {f"fs.viewfs.mounttable.{view}.link.{name}": uri for name, uri in shown.items()}
+    text = spark.read.options(**_TEXT_OPTIONS, **links).text([f"viewfs://{view}{name}" for name in shown])
+    return lines.union(_located(text, "/", escaped_names=True))
 
 
 def watch_lines(spark: SparkSession, folder: str, *, escaped_names: bool = False) -> DataFrame:
-    """:func:`read_lines` as a stream in which each file appears once, whole, however old it is on arrival."""
+    """:func:`read_lines` as a stream in which each file appears once, whole, however old it is on arrival.
+
+    It does not see :func:`hidden_csv_files`.
+    """
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d", maxFilesPerTrigger=100_000)
     return _located(reader.text(folder), folder, escaped_names)
 
 
-def hidden_csv_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of a CSV file at the top of the folder that Spark would pass over for its name, if there is one."""
-    return Location(spark, f"{folder}/[_.]*.[cC][sS][vV]").last_match()
+def hidden_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the CSV files at the top of the folder that Spark would pass over for their names."""
+    return list(Location(spark, f"{folder}/{{_*.,.*.,.}}[cC][sS][vV]").matches(files_only=True))
 
 
 def _located(text: DataFrame, folder: str, escaped_names: bool) -> DataFrame:
     """Spark gives each file's path as a URI, so a name is decoded once, or twice if it is escaped on disk too."""
     depth = urlsplit(Location(text.sparkSession, folder).uri()).path.count("/")
     within_folder = f"regexp_extract(_metadata.file_path, '(?s)^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)')"
-    decoded = "path"
+    is_csv, decoded = r"^[^/]*\.csv\z", "path"
+    if escaped_names:
+        within_folder = f"regexp_replace({within_folder}, '^file=-([^/]*)/part-[^/]*$', '$1')"
+        is_csv = r"^(?!.*%252F)[^/]*(?:\.|^%252E)csv\z"
     for _ in range(2 if escaped_names else 1):
         decoded = f"url_decode(replace({decoded}, '+', '%2B'))"
-    dot = r"(?:\.|^%252E)" if escaped_names else r"\."
     lines = text.selectExpr(f"{within_folder} AS path", "_metadata.file_block_start", "value")
     return lines.selectExpr(
         f"IF(contains(path, '%'), {decoded}, path) AS file_name",
-        rf"path RLIKE r'(?i)^[^/]*{dot}csv\z' AS is_csv",
+        f"path RLIKE r'(?is){is_csv}' AS is_csv",
         "file_block_start AS split_start",
         "value AS line_text",
     )
 
 
-def _scanned(lines: DataFrame) -> DataFrame:
-    """The lines with their order in a split, and ``flips``: whether they have an odd number of quotes.
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Join lines, which come split by split and in order, into pieces. ``inside`` is null where it is not known.
 
-    It is not known yet whether a line starts outside or inside quotes, so its separators are counted for both
-    cases. The count is null if, in that case, a quote is misplaced.
+    A piece belongs to the ``record`` counted from 1 in its split, or 0 if that began in an earlier one. It has
+    ``lines`` lines after the split's first ``skipped``, and its ``separators`` are null if a quote is misplaced.
     """
 
+    def seems_inside(texts: pa.Array) -> bool:
+        """In a well-formed file, an ordinary character stands beside a quote only inside a field."""
+        text = b"\n".join(texts.cast(pa.large_binary()).to_pylist())
+        beside = re.search(rb'"(?<=[^,"\n]")|(?<=")[^,"\r\n]', text)
+        return bool(beside) and text.count(b'"', 0, beside.start()) % 2 == 0
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, inside, records, skipped = None, False, 0, 0
+        for batch in filter(len, batches):
+            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _SPLIT))
+            for first, after in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
+                run = batch[first:after]
+                texts = run["line_text"]
+                *where, known = (run[name][0].as_py() for name in (*_SPLIT, "inside"))
+                if where != split:
+                    split, records, skipped = where, 0, 0
+                    inside = (where[1] > 0 and seems_inside(texts)) if known is None else known
+                states = np.logical_xor.accumulate(np.append(inside, run["flips"]))
+                starts = np.union1d(0, np.flatnonzero(~states[:-1]))
+                bounds, begun = np.append(starts, len(run)), records + np.cumsum(~states[starts])
+                yield pa.record_batch(
+                    {name: run[name][: len(starts)] for name in _SPLIT}
+                    | {"record": begun, "skipped": skipped + starts, "lines": np.diff(bounds)}
+                    | {"starts_inside": states[starts], "ends_inside": states[bounds[1:]]}
+                    | {"text": pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar("\n", texts.type))}
+                )
+                inside, records, skipped = states[-1], begun[-1], skipped + len(run)
+
     def occurrences(text: str, character: str) -> str:
         return f"(octet_length({text}) - octet_length(replace({text}, '{character}')))"
 
-    stripped, counts = [], []
-    for start, opening, unclosed in (("outside", "", "flips"), ("inside", _QUOTE, "NOT flips")):
-        completed = f"concat('{opening}', line_text, IF({unclosed}, '{_QUOTE}', ''))"
-        stripped.append(f"regexp_replace({completed}, r'{_QUOTED_FIELD}', '') AS {start}")
-        counts.append(f"IF(contains({start}, '{_QUOTE}'), NULL, {occurrences(start, ',')}) AS separators_if_{start}")
-
-    numbered = lines.selectExpr(
-        "file_name",
-        "split_start",
-        "monotonically_increasing_id() AS line_id",
-        "line_text",
-        f"{occurrences('line_text', _QUOTE)} % 2 = 1 AS flips",
+    pieces = lines.selectExpr(*_SPLIT, "inside", "line_text", f"{occurrences('line_text', _QUOTE)} % 2 = 1 AS flips")
+    pieces = pieces.mapInArrow(
+        join,
+        "file_name string, split_start bigint, record bigint, skipped bigint, lines bigint, "
+        "starts_inside boolean, ends_inside boolean, text string",
     )
-    return numbered.selectExpr("*", *stripped).selectExpr(*numbered.columns, *counts)
-
-
-def _with_blocks(lines: DataFrame) -> DataFrame:
-    """Add ``block``: the start of the split in which the line's record begins."""
-    earlier = _EARLIER_IN_FILE.format("split_start")
-    continuing = materialize(
-        lines.groupBy("file_name", "split_start")
-        .agg(F.expr("count_if(flips) AS flips"), F.expr("min(line_id) FILTER (WHERE flips) AS closing_line"))
-        .selectExpr("*", f"coalesce(sum(flips) OVER {earlier}, 0) % 2 = 1 AS inside")
-        .selectExpr("*", f"max(IF(inside AND flips = 0, NULL, split_start)) OVER {earlier} AS opened_in")
-        .where(f"inside AND split_start - opened_in <= {_MAX_RECORD_BYTES}")
-        .select("file_name", "split_start", "opened_in", "closing_line")
+    completed = f"concat(IF(starts_inside, '{_QUOTE}', ''), text, IF(ends_inside, '{_QUOTE}', ''))"
+    return pieces.selectExpr("*", f"regexp_replace({completed}, r'{_QUOTED_FIELD}', '') AS bare").selectExpr(
+        *pieces.columns,
+        f"IF(contains(bare, '{_QUOTE}'), NULL, {occurrences('bare', ',')}) AS separators",
+        "octet_length(text) AS bytes",
     )
-    block = "IF(opened_in IS NULL OR line_id > closing_line, split_start, opened_in) AS block"
-    return lines.join(continuing, ["file_name", "split_start"], "left").selectExpr(*lines.columns, block)
 
 
-def _with_records(lines: DataFrame) -> DataFrame:
-    """Add ``inside``, true if the line starts within quotes, and ``record``, counted from 1 in each block."""
-    placed = lines.selectExpr("*", f"(count_if(flips) OVER {_SO_FAR_IN_BLOCK} % 2 = 1) <> flips AS inside")
-    return placed.selectExpr("*", f"count_if(NOT inside) OVER {_SO_FAR_IN_BLOCK} AS record")
+def _problem(is_header: str, field_count: int, unclosed: str = "false") -> str:
+    """SQL for what is wrong with a record of so many ``separators`` and ``bytes``; null if nothing is."""
+    return f"""CASE WHEN separators IS NULL THEN 'misplaced_quote' WHEN {unclosed} THEN 'unclosed_quote'
+        WHEN {is_header} THEN NULL WHEN separators <> {field_count - 1} THEN 'field_count'
+        WHEN bytes > {_MAX_RECORD_BYTES} THEN 'record_too_long' END"""
 
 
-def _block_summaries(lines: DataFrame, field_count: int) -> DataFrame:
-    """Per block: its lines and records, how many of each precede it, and its file's first bad record."""
-    separators = "IF(inside, separators_if_inside, separators_if_outside)"
-    records = (
-        _with_records(lines)
-        .groupBy(*_BLOCK, "record")
-        .agg(
-            F.expr("count(*) AS lines"),
-            F.expr(f"sum({separators}) + 1 AS fields"),
-            F.expr(f"count({separators}) < count(*) OR count_if(flips) % 2 = 1 AS misquoted"),
-        )
-        .selectExpr("*", "record - int(block = 0) AS after_header")
-    )
-    bad = f"misquoted OR (after_header > 0 AND fields <> {field_count})"
-    earlier = _EARLIER_IN_FILE.format("block")
+def _split_totals(pieces: DataFrame, field_count: int) -> DataFrame:
+    """Per split: its lines and records, how many of each precede it, its first bad whole record and its ``parts``."""
+    is_header = "split_start = 0 AND record = 1"
+    part = "struct(record, lines, separators, bytes, flips)"
     return (
-        records.groupBy(*_BLOCK)
+        pieces.selectExpr("*", f"{_problem(is_header, field_count)} AS problem", "starts_inside <> ends_inside AS flips")
+        .groupBy(*_SPLIT)
         .agg(
             F.expr("sum(lines) AS lines"),
-            F.expr("max(after_header) AS records"),
-            F.expr("count_if(after_header > 0 AND lines > 1) AS multiline"),
-            F.expr(f"min(after_header) FILTER (WHERE {bad}) AS first_bad"),
+            F.expr("max(record) AS records"),
+            F.expr("min(record) = 0 AS assumed_inside"),
+            F.expr("count_if(flips) AS flips"),
+            F.expr(f"count_if({_WHOLE} AND lines > 1 AND NOT ({is_header})) AS multiline"),
+            F.expr(f"min(struct(record, problem)) FILTER (WHERE {_WHOLE} AND problem IS NOT NULL) AS bad"),
+            F.expr(f"collect_list({part}) FILTER (WHERE NOT {_WHOLE}) AS parts"),
         )
         .selectExpr(
             "*",
-            f"coalesce(sum(lines) OVER {earlier}, 0) AS lines_before",
-            f"coalesce(sum(records) OVER {earlier}, 0) AS records_before",
+            f"coalesce(sum(flips) OVER {_EARLIER_IN_FILE}, 0) % 2 = 1 AS inside",
+            f"coalesce(sum(lines) OVER {_EARLIER_IN_FILE}, 0) AS lines_before",
+            f"coalesce(sum(records) OVER {_EARLIER_IN_FILE}, 0) - 1 AS records_before",
         )
-        .selectExpr("*", "min(records_before + first_bad) OVER (PARTITION BY file_name) AS first_bad_record")
     )
 
 
-def _file_summaries(blocks: DataFrame) -> DataFrame:
-    if_well_formed = "FILTER (WHERE first_bad_record IS NULL)"
-    return blocks.groupBy("file_name").agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr(f"sum(records) {if_well_formed} AS record_count"),
-        F.expr(f"sum(multiline) {if_well_formed} AS multiline_records"),
-        F.expr("min(first_bad_record) AS first_bad_record"),
+def _file_summaries(splits: DataFrame, field_count: int) -> DataFrame:
+    problem = _problem("record_no = 0", field_count, "unclosed")
+    from_parts = (
+        splits.selectExpr("file_name", "records_before", "inline(parts)")
+        .groupBy("file_name", F.expr("records_before + record AS record_no"))
+        .agg(
+            F.expr("IF(count(separators) = count(*), sum(separators), NULL) AS separators"),
+            F.expr("sum(bytes) AS bytes"),
+            F.expr("count_if(flips) % 2 = 1 AS unclosed"),
+        )
+        .selectExpr("file_name", "0", "0", "int(record_no > 0)", "record_no", problem)
+    )
+    columns = "file_name", "lines", "records", "multiline", "records_before + bad.record AS record_no", "bad.problem"
+    return (
+        splits.selectExpr(*columns)
+        .union(from_parts)
+        .groupBy("file_name")
+        .agg(
+            F.expr("sum(lines) AS line_count"),
+            F.expr("IF(count(problem) = 0, sum(records) - 1, NULL) AS record_count"),
+            F.expr("IF(count(problem) = 0, sum(multiline), NULL) AS multiline_records"),
+            F.expr("min(record_no) FILTER (WHERE problem IS NOT NULL) AS first_bad_record"),
+            F.expr("min_by(problem, record_no) FILTER (WHERE problem IS NOT NULL) AS problem"),
+        )
     )
-
-
-def summarize_files(lines: DataFrame, field_count: int) -> DataFrame:
-    """Per file: its lines and, if it is well-formed, its records; otherwise ``first_bad_record``.
-
-    Records are numbered from 1 after the header, so 0 means bad quotes in the header. ``lines`` are as for
-    :class:`CsvFiles`, but their text is not stored.
-    """
-    shapes = materialize(_scanned(lines).drop("line_text"))
-    return _file_summaries(_block_summaries(_with_blocks(shapes), field_count))
 
 
 class CsvFiles:
     """CSV files whose records should each hold ``fields``, by position, whatever the header says.
 
     ``lines`` must come from :func:`read_lines`, or be a batch of :func:`watch_lines`, and may only have been
-    filtered by file: the order of the scan is all that tells the order of the lines.
+    filtered by file: the order of the scan is all that tells the order of the lines. They are read once, into
+    scratch space, since another scan might cut other splits.
     """
 
     def __init__(self, lines: DataFrame, fields: Sequence[str]) -> None:
         self._fields = fields
-        self._lines = _with_blocks(materialize(_scanned(lines)))
-        self._blocks = materialize(_block_summaries(self._lines, len(fields)))
+        self._pieces = materialize(_pieces(lines.selectExpr("*", "boolean(NULL) AS inside")))
+        self._splits = materialize(_split_totals(self._pieces, len(fields)))
+        sizing = "count_if(inside <> assumed_inside)", "coalesce(sum(octet_length(file_name) + 40), 0)"
+        misread, size = self._splits.selectExpr(*sizing).first()
+        self._few_splits = size <= _BROADCAST_BYTES
+        if misread:
+            self._pieces = self._cut_again(self._splits.where("inside <> assumed_inside").select(*_SPLIT, "inside"))
+            self._splits = materialize(_split_totals(self._pieces, len(fields)))
+        self._files = materialize(_file_summaries(self._splits, len(fields)))
 
     def summary(self) -> DataFrame:
-        """What :func:`summarize_files` gives for the same lines."""
-        return _file_summaries(self._blocks)
+        """Per file: its lines and, if it is well-formed, its records; otherwise ``first_bad_record`` and ``problem``.
+
+        Records are numbered from 1 after the header, so 0 means bad quotes in the header.
+        """
+        return self._files
 
     def records(self) -> DataFrame:
         """The records of the well-formed files, with every field as text.
 
         ``record_no`` counts from 1 in each ``file_name``, and ``position`` across all files in name order.
         """
-        blocks = SortedRows(self._blocks.where("first_bad_record IS NULL"), _BLOCK)
-        all_before = blocks.running_total(F.col("records")) - F.col("records")
-        offsets = blocks.rows.select(*_BLOCK, "records_before", all_before.alias("all_before"))
-
-        pieces = "sort_array(collect_list(struct(split_start, line_id, line_text))).line_text"
-        texts = (
-            _with_records(self._lines.join(offsets, _BLOCK))
-            .groupBy(*_BLOCK, "record", "records_before", "all_before")
-            .agg(F.expr(rf"array_join({pieces}, '\n') AS text"))
-            .selectExpr("*", "record - int(block = 0) AS after_header")
-            .where("after_header > 0")
-        )
-        texts = texts.withColumn("text", F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
-        # The parser may drop a byte order mark that starts a record. Inside quotes it is safe.
-        quoted = f"""regexp_replace(text, '^[^,]+', '"$0"')"""
-        text = F.expr(f"IF(startswith(text, '{_BYTE_ORDER_MARK}'), {quoted}, text)")
-        schema = ", ".join(f"{field} string" for field in self._fields)
-        return texts.withColumn("parsed", F.from_csv(text, schema, _CSV_OPTIONS)).selectExpr(
-            "all_before + after_header AS position",
+        files = SortedRows(self._files.where("problem IS NULL"), ["file_name"])
+        all_before = files.running_total(F.col("record_count")) - F.col("record_count")
+        offsets = lookup(
+            self._splits.select(*_SPLIT, "records_before"),
+            files.rows.select("file_name", all_before.alias("all_before")),
             "file_name",
-            "records_before + after_header AS record_no",
-            *(f"parsed.{field}" for field in self._fields),
+        )
+        place = ["position", "file_name", "record_no"]
+        pieces = self._beside(offsets).selectExpr("*", "records_before + record AS record_no").where("record_no > 0")
+        pieces = pieces.selectExpr("*", "all_before + record_no AS position")
+
+        in_order = "sort_array(collect_list(struct(split_start, skipped, text))).text"
+        rejoined = pieces.where(f"NOT {_WHOLE}").groupBy(*place).agg(F.expr(rf"array_join({in_order}, '\n')"))
+        text = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
+        spelled = f"""regexp_extract_all(',' || {text}, r',("{_REST_OF_QUOTED}|[^,]*+)')"""
+        unquoted = """CASE WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+            WHEN field <> '' THEN field END"""
+        return (
+            pieces.where(_WHOLE)
+            .select(*place, "text")
+            .union(rejoined)
+            .selectExpr(*place, f"transform({spelled}, field -> {unquoted}) AS fields")
+            .selectExpr(*place, *(f"fields[{index}] AS {field}" for index, field in enumerate(self._fields)))
         )
 
     def malformed_lines(self) -> DataFrame:
-        """All lines of the malformed files, numbered from 1, with each file's ``first_bad_record``."""
-        malformed = self._blocks.where("first_bad_record IS NOT NULL")
-        return self._lines.join(malformed, _BLOCK).selectExpr(
-            "file_name",
-            f"lines_before + row_number() OVER {_SO_FAR_IN_BLOCK} AS line_no",
-            "line_text",
-            "first_bad_record",
-        )
+        """All lines of the malformed files, numbered from 1, with each file's ``first_bad_record`` and ``problem``."""
+        malformed = self._files.where("problem IS NOT NULL").select("file_name", "first_bad_record", "problem")
+        lines = self._lines_of(lookup(self._splits.select(*_SPLIT, "lines_before"), malformed, "file_name"))
+        return lines.selectExpr("file_name", "lines_before + line AS line_no", "line_text", *malformed.columns[1:])
+
+    def _beside(self, splits: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the pieces to a table with at most one row per split."""
+        return self._pieces.join(F.broadcast(splits) if self._few_splits else splits, _SPLIT, how)
+
+    def _lines_of(self, splits: DataFrame) -> DataFrame:
+        """The lines of some splits, each with its number in its split as ``line``."""
+        lines = self._beside(splits).selectExpr("*", r"posexplode(split(text, '\n')) AS (line, line_text)")
+        return lines.selectExpr(*splits.columns, "skipped + line + 1 AS line", "line_text")
+
+    def _cut_again(self, misread: DataFrame) -> DataFrame:
+        in_order = self._lines_of(misread).repartition(*_SPLIT).sortWithinPartitions(*_SPLIT, "line")
+        return self._beside(misread, "anti").unionByName(materialize(_pieces(in_order)))

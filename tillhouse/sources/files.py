@@ -1,8 +1,10 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 import json
+import os
 from collections.abc import Iterator
 from typing import Any
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,9 +26,15 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def matches(self) -> Iterator[str]:
+    def local_path(self) -> str | None:
+        """The path as the operating system knows it, if it is on a local or mounted disk."""
+        uri = urlsplit(self.uri())
+        return unquote(uri.path) if uri.scheme == "file" else None
+
+    def matches(self, *, files_only: bool = False) -> Iterator[str]:
         """Read the path as a glob and give its matches in name order."""
-        return (status.getPath().toString() for status in self._system.globStatus(self._path) or ())
+        found = self._system.globStatus(self._path) or ()
+        return (status.getPath().toString() for status in found if not files_only or status.isFile())
 
     def last_match(self) -> str | None:
         """The last of :meth:`matches`, if there is one."""
@@ -42,7 +50,7 @@ class Location:
         if target.exists():
             raise FileExistsError(path)
         if not self._system.rename(self._path, target._path):
-            raise OSError(f"could not move {self._text} to {path}")
+            raise FileExistsError(path) if target.exists() else OSError(f"could not move {self._text} to {path}")
 
     def read_json(self) -> Any:
         stream = self._system.open(self._path)
@@ -52,14 +60,33 @@ class Location:
             stream.close()
 
     def create_json(self, content: Any) -> None:
-        """Create a file that readers see whole or not at all. An existing file is never replaced."""
+        """Create a file that readers see whole or not at all. An existing file is never replaced.
+
+        Of two writers at the same moment only one succeeds on HDFS, and on disks that have hard links. On an
+        object store, looking for the file and renaming are two steps, so both may.
+        """
         draft = Location(self._spark, f"{self._text}.{uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
         finally:
             stream.close()
-        draft.move_to(self._text)
+        if self._link_to(draft):
+            draft.remove()
+        else:
+            draft.move_to(self._text)
+
+    def _link_to(self, existing: "Location") -> bool:
+        """Become a hard link to a file, if the file system has those. Unlike a rename, that cannot replace one."""
+        if not (path := self.local_path()):
+            return False
+        try:
+            os.link(existing.local_path(), path)
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        return True
 
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._path)

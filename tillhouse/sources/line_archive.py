@@ -5,12 +5,11 @@ form, and malformed files are quarantined in it, so that they can be restored, m
 """
 
 import os
-import posixpath
 import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from urllib.parse import unquote, urlsplit
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -20,40 +19,49 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import with_group_totals
 from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import scratch_folder
 
 LINES_PER_BLOCK = 8_192
 
 # The characters of a name that are percent-encoded on disk, because they would lead out of the folder, or
-# make Spark hide the file, reject its path or try to decompress it.
+# make Spark hide the file, reject its path, try to decompress it or take it for a partition.
 _RESERVED = re.compile(
-    r"[%:\x00-\x1f]|(?<![^/])[_./]|/\Z|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)(?![^/]))"
+    r"[%:=\x00-\x1f]|(?<![^/])[_./]|/\Z|\.(?=(?i:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)(?![^/]))"
 )
 # Unlike a named function, this is sent to executors by value, so they need not have the package installed.
 _name_on_disk = partial(_RESERVED.sub, lambda match: f"%{ord(match[0]):02X}")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write each file of the archive under ``folder``: its lines in order, each ended by LF, in UTF-8."""
+    """Write each file of the archive under ``folder``: its lines in order, each ended by LF, in UTF-8.
+
+    Unless that is on a mounted disk, each file lies alone in a subfolder that is named for it.
+    """
     location = Location(lines.sparkSession, folder)
     location.make_folder()
-    uri = urlsplit(location.uri())
-    if uri.scheme == "file":
-        _write_in_parts(lines, unquote(uri.path))
-    else:
-        _write_and_move(lines, folder)
-
-
-def _write_in_parts(lines: DataFrame, folder: str) -> None:
+    if not (mounted := location.local_path()):
+        _write_in_subfolders(lines, folder)
+        return
+    proof = os.path.join(mounted, f"_shared-{uuid4().hex}")
+    os.mkdir(proof)
+    try:
+        _write_in_parts(lines, mounted, proof)
+    finally:
+        os.rmdir(proof)
+
+
+def _write_in_parts(lines: DataFrame, folder: str, proof: str) -> None:
     """On a file system that every executor has mounted, many tasks write parts of one file at once.
 
-    Each part goes to its own byte offset, so a task that is retried writes the same bytes to the same place.
+    Each part goes to its own byte offset, so a task that is retried writes the same bytes to the same place. A task
+    that cannot see the path ``proof`` would be writing to a disk of its own, and refuses.
     """
     size = F.expr("octet_length(line_text) + 1")
     totals = with_group_totals(lines, size, "file_name", F.expr(f"line_no div {LINES_PER_BLOCK}"), ["line_no"])
     placed = totals.withColumnsRenamed({"running_total": "end", "group_total": "file_size"})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not os.path.exists(proof):
+            raise OSError(f"{folder} is not shared with this executor")
         for batch in filter(len, batches):
             same_file = pc.equal(batch["file_name"][1:], batch["file_name"][:-1])
             adjoining = pc.and_(same_file, pc.equal(batch["start"][1:], batch["end"][:-1]))
@@ -72,19 +80,9 @@ def _write_in_parts(lines: DataFrame, folder: str) -> None:
     placed.withColumn("start", F.col("end") - size).mapInArrow(write, "file_name string").collect()
 
 
-def _write_and_move(lines: DataFrame, folder: str) -> None:
-    """HDFS and object stores take one writer per file, so a task streams each, and it is then moved into place.
-
-    The folder must be on the same file system as the shared folder.
-    """
-    spark = lines.sparkSession
-    staging = scratch_folder(spark, "restore")
-    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    writer = in_order.select("file_name", "line_text").write.mode("append").partitionBy("file_name")
-    writer.option("maxRecordsPerFile", 0).text(staging, compression="none")
-
-    for part in Location(spark, f"{staging}/file_name=*/part-*").matches():
-        name = unquote(posixpath.basename(posixpath.dirname(part)).partition("=")[2])
-        target = f"{folder}/{_name_on_disk(name)}"
-        Location(spark, posixpath.dirname(target)).make_folder()
-        Location(spark, part).move_to(target)
+def _write_in_subfolders(lines: DataFrame, folder: str) -> None:
+    """HDFS and object stores take one writer per file, so a task streams each. It stays where Spark puts it."""
+    # The hyphen keeps even an empty name from being taken for a null.
+    named = lines.selectExpr("'-' || file_name AS file", "line_no", "line_text")
+    in_order = named.repartition("file").sortWithinPartitions("file", "line_no").drop("line_no")
+    in_order.write.mode("append").partitionBy("file").option("maxRecordsPerFile", 0).text(folder, compression="none")

@@ -42,15 +42,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     path = new_folder(spark, label)
     folder = Location(spark, path)
     folder.make_folder()
+    _remove_later(folder)
+    return path
+
+
+def _remove_later(folder: Location) -> None:
     folder.remove_on_exit()
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    return path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends. No DataFrame on them may leave it."""
+    """Remove the scratch folders and checkpoints made inside the block when it ends. No DataFrame on them may leave it."""
     made: list[Location] = []
     token = _made_in_scope.set(made)
     try:
@@ -73,6 +77,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a reliable checkpoint: cheaper than a table if all columns are read back."""
+    """Compute the rows once, into a reliable checkpoint: cheaper than a table if all columns are read back.
+
+    The checkpoint lasts as long as a :func:`scratch_folder` would.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    _remove_later(Location(rows.sparkSession, pinned._jdf.queryExecution().logical().rdd().getCheckpointFile().get()))
+    return pinned

@@ -26,11 +26,16 @@ from tillhouse.operators.joins import lookup
 from tillhouse.session import run_together
 from tillhouse.sources.files import Location
 
+# A swap that would leave a table in more folders than this also rewrites the smallest ones.
+MAX_FOLDERS = 32
+# The files of a folder fall into *lots* by this many digits of their part numbers, and a lot is rewritten whole.
+LOT_DIGITS = 3
+
 
 class TableFiles(NamedTuple):
-    """One version of a table: its schema as DDL, and its folders or files relative to the root.
+    """One version of a table: its schema as DDL, and per folder under the root, its path or a glob of its files.
 
-    ``highest_key`` is the greatest value of the first column, where the writer has noted it.
+    ``highest_key`` is the greatest value that the first column has had, where the writer has noted it.
     """
 
     schema: str
@@ -96,26 +101,40 @@ class TableStore:
         published = self.tables[name].paths if name in self else []
         return TableFiles(added.schema, [*published, *added.paths])
 
-    def swap_rows(self, name: str, keys: DataFrame, rows: DataFrame) -> TableFiles:
+    def swap_rows(self, name: str, keys: DataFrame, rows: DataFrame | TableFiles) -> TableFiles:
         """Write a version in which ``rows`` take the place of all rows that match one of the distinct ``keys``.
 
-        Only data files that hold a match are rewritten; finding them collects one row per data file.
+        Only the lots that hold a match are rewritten. What is collected, and what the release lists, is one entry
+        per folder, however many files the table has.
         """
+        added = rows if isinstance(rows, TableFiles) else self.write(name, self._conformed(name, rows))
         if name not in self:
-            return self.write(name, rows)
-        on, schema = tuple(keys.columns), self.tables[name].schema
-        located = self.read(name).selectExpr(*on, "substring_index(_metadata.file_path, '/', -3) AS _file")
-        files = (
+            return added
+        on, schema, skipped = tuple(keys.columns), self.tables[name].schema, 5 - LOT_DIGITS
+        located = self.read(name).selectExpr(
+            *on,
+            "regexp_extract(_metadata.file_path, '([^/]+/[^/]+)/[^/]+$') AS _folder",
+            f"substr(_metadata.file_name, {len('part-') + skipped + 1}, {LOT_DIGITS}) AS _lot",
+        )
+        folders = (
             lookup(located, keys.withColumn("_match", F.lit(True)), on, "left")
-            .groupBy("_file")
-            .agg(F.bool_or("_match"))
+            .groupBy("_folder", "_lot")
+            .agg(F.expr("count(*) AS size"), F.expr("count(_match) > 0 AS matched"))
+            .groupBy("_folder")
+            .agg(F.expr("sum(size) AS size"), F.expr("map_from_entries(collect_list((_lot, matched))) AS lots"))
             .collect()
         )
-        rows = self._conformed(name, rows)
-        if touched := [path for path, matched in files if matched]:
-            rows = rows.unionByName(lookup(self.open(TableFiles(schema, touched)), keys, on, "anti"))
-        untouched = sorted(path for path, matched in files if not matched)
-        return TableFiles(schema, [*untouched, *self.write(name, rows).paths])
+        kept, rewritten = [], []
+        for place, (folder, _, lots) in enumerate(sorted(folders, key=lambda row: -row.size)):
+            crowded = len(folders) + 2 > MAX_FOLDERS and place >= MAX_FOLDERS // 2
+            for paths, moves in ((kept, False), (rewritten, True)):
+                if chosen := sorted(lot for lot, matched in lots.items() if (matched or crowded) == moves):
+                    whole = len(chosen) == len(lots) and folder in self.tables[name].paths
+                    paths.append(folder if whole else f"{folder}/part-{'?' * skipped}{{{','.join(chosen)}}}*")
+        if rewritten:
+            remaining = lookup(self.open(TableFiles(schema, rewritten)), keys, on, "anti")
+            kept += self.write(name, self._conformed(name, remaining)).paths
+        return TableFiles(schema, [*kept, *added.paths], added.highest_key)
 
     def publish(self, tables: Mapping[str, TableFiles], progress: Mapping[str, int] | None = None) -> None:
         """Make the given versions current, all at once, together with counters that record a job's progress."""

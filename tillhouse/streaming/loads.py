@@ -17,14 +17,17 @@ from tillhouse.plans.staging import MALFORMED_FILES, Delivery
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import TableFiles, TableStore
-from tillhouse.streaming.sinks import UpsertTable, into_store
+from tillhouse.streaming.sinks import BucketedTable, UpsertTable, into_store
 
 STAGED_BEFORE = "live_files_staged_before"
-SALES = UpsertTable("live_sales", FACT_SALES.business_key, precedence="raw_row_id")
-WAITING_SALES = "live_sales_waiting"
-PRODUCTS = UpsertTable("live_products", DIM_PRODUCT.business_key, precedence="raw_row_id")
+SALES = BucketedTable("live_sales", FACT_SALES.business_key, precedence="raw_row_id")
+WAITING_SALES = BucketedTable("live_sales_waiting", ["raw_row_id"], precedence="raw_row_id")
+PRODUCTS = BucketedTable("live_products", DIM_PRODUCT.business_key, precedence="raw_row_id")
 SUPPLIERS = UpsertTable("live_dim_supplier", DIM_SUPPLIER.business_key, precedence="-record_count")
 
+# The ids of a file share a bucket in runs of this length, so a batch touches few and a huge file fills many.
+_IDS_TOGETHER = 1 << 20
+
 # The raw columns that each stream reads.
 SALES_INPUT = (
     "raw_row_id", "source_file", *sales.SALE_IDS, *sales.SALE_VALUES,
@@ -88,30 +91,40 @@ def _sale_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_sales(raw: DataFrame, root: str) -> DataStreamWriter:
-    """Keep ``SALES`` current. A sale waits in a stored table until some record defines its product."""
+def load_sales(raw: DataFrame, root: str, buckets: int = 1_024) -> DataStreamWriter:
+    """Keep ``SALES`` current. A sale waits in a stored table until some record defines its product.
+
+    Sales, products and waiting sales lie in ``buckets`` buckets by file and id, and a batch touches only those of its
+    own files. That number must stay the same for the life of a store.
+    """
     key = DIM_PRODUCT.business_key
 
+    def placed(rows: DataFrame, id_column: str = key[-1]) -> DataFrame:
+        return rows.withColumn("bucket", F.expr(f"pmod(xxhash64(source_file, {id_column} div {_IDS_TOGETHER}), {buckets})"))
+
     def write_batch(store: TableStore, batch: DataFrame) -> dict[str, TableFiles]:
-        arrived = _sale_rows(batch)
-        if WAITING_SALES in store:
-            arrived = arrived.unionByName(store.read(WAITING_SALES))
-        definitions = dimensions.candidates(batch, DIM_PRODUCT).groupBy(*DIM_PRODUCT.source_key).min("raw_row_id")
-        candidates, products = run_together(
+        firsts = dimensions.candidates(batch, DIM_PRODUCT).groupBy(*DIM_PRODUCT.source_key).min("raw_row_id")
+        candidates, definitions = run_together(
             store.spark,
-            lambda: materialize(arrived, store.spark),
-            lambda: PRODUCTS.upsert(store, definitions.toDF(*key, "raw_row_id")),
+            lambda: materialize(_sale_rows(batch), store.spark),
+            lambda: materialize(firsts.toDF(*key, "raw_row_id"), store.spark),
         )
-        # The stored products are only scanned, for those that this batch asks about.
-        defined = lookup(store.open(products).select(*key), candidates.select(*key).distinct(), key, "semi").distinct()
-        ready, waiting = run_together(
+        named = placed(candidates.select(*key).union(definitions.select(*key)))
+        touched = {bucket for (bucket,) in named.select("bucket").distinct().collect()}
+        if WAITING_SALES.name in store:
+            candidates = candidates.unionByName(WAITING_SALES.open(store, store.tables[WAITING_SALES.name], touched))
+
+        products = PRODUCTS.upsert(store, placed(definitions))
+        defined = materialize(PRODUCTS.open(store, products, touched).select(*key).distinct())
+        ready, unready = (lookup(candidates, defined, key, how).select(*candidates.columns) for how in ("semi", "anti"))
+        sold, waiting = run_together(
             store.spark,
-            lambda: SALES.upsert(store, lookup(candidates, defined, key, "semi").select(*arrived.columns)),
-            lambda: store.write(WAITING_SALES, lookup(candidates, defined, key, "anti")),
+            lambda: SALES.upsert(store, placed(ready, "source_sale_id")),
+            lambda: WAITING_SALES.replace(store, touched, placed(unready)),
         )
-        return {SALES.name: ready, WAITING_SALES: waiting, PRODUCTS.name: products}
+        return {SALES.name: sold, WAITING_SALES.name: waiting, PRODUCTS.name: products}
 
-    return into_store(raw.select(*SALES_INPUT), root, "load_sales", write_batch)
+    return into_store(raw.select(*SALES_INPUT), root, "load_sales", write_batch, fixed={"buckets": buckets})
 
 
 def load_suppliers(raw: DataFrame, root: str) -> DataStreamWriter:

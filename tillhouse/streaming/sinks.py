@@ -1,6 +1,7 @@
 """Exactly-once writing from a stream to a :class:`~tillhouse.sources.store.TableStore`."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.frames import literal_rows
+from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import TableFiles, TableStore
 
@@ -15,14 +18,20 @@ from tillhouse.sources.store import TableFiles, TableStore
 BatchWriter = Callable[[TableStore, DataFrame], Mapping[str, TableFiles]]
 
 
-def into_store(stream: DataFrame, root: str, job: str, write_batch: BatchWriter) -> DataStreamWriter:
+def into_store(
+    stream: DataFrame, root: str, job: str, write_batch: BatchWriter, fixed: Mapping[str, int] | None = None
+) -> DataStreamWriter:
     """A writer, ready to be given a trigger and started, that publishes each batch in one release.
 
     The release also records the batch's number. If the job dies between publishing and Spark's own commit,
     Spark offers the batch again after the restart, and it is recognised and not applied twice. The stream's
-    checkpoint lies in the store, at ``_streams/<job>``, since neither is of use without the other.
+    checkpoint lies in the store, at ``_streams/<job>``, since neither is of use without the other. ``fixed`` are
+    settings that shape the stored tables: they are recorded too, and a restart with others is refused.
     """
     store, last_batch = TableStore(stream.sparkSession, root), f"{job}.batch"
+    settings = {f"{job}.{name}": value for name, value in (fixed or {}).items()}
+    if last_batch in store.progress and not settings.items() <= store.progress.items():
+        raise ValueError(f"{job} was started in {root} with other settings than {fixed}")
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
@@ -34,7 +43,7 @@ def into_store(stream: DataFrame, root: str, job: str, write_batch: BatchWriter)
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            store.publish(write_batch(store, batch), {last_batch: batch_id})
+            store.publish(write_batch(store, batch), {last_batch: batch_id, **settings})
 
     checkpoint = f"{root}/_streams/{job}"
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish_once)
@@ -67,3 +76,45 @@ class UpsertTable:
     def current(self, versions: DataFrame) -> DataFrame:
         """Of all the rows ever stored for each key, the one that stands."""
         return first_per_key(versions, self.key, F.expr(self.precedence))
+
+
+@dataclass(frozen=True)
+class BucketedTable(UpsertTable):
+    """An upsert table in folders by ``bucket``, of which a batch reads, folds and replaces only those that it needs.
+
+    Rows to be written have that column, which must depend on their key alone and have a bounded number of values.
+    """
+
+    max_folders: int = 16
+
+    def upsert(self, store: TableStore, rows: DataFrame) -> TableFiles:
+        """Write the version of the table that includes ``rows``, without publishing it."""
+        files = self.replace(store, (), rows)
+        full = {bucket for bucket, count in Counter(map(_bucket_of, files.paths)).items() if count > self.max_folders}
+        if not full:
+            return files
+        located = F.expr("int(regexp_extract(_metadata.file_path, '=([0-9]+)/[^/]*$'))")
+        return self._replaced(store, files, full, self.current(self.open(store, files, full).withColumn("bucket", located)))
+
+    def replace(self, store: TableStore, buckets: Collection[int], rows: DataFrame) -> TableFiles:
+        """Write the version in which ``rows`` take the place of the given buckets, without publishing it."""
+        published = store.tables.get(self.name) or store.write(self.name, rows.drop("bucket").limit(0))
+        return self._replaced(store, published, buckets, rows)
+
+    @staticmethod
+    def open(store: TableStore, files: TableFiles, buckets: Collection[int]) -> DataFrame:
+        """The stored rows of some buckets of one version."""
+        paths = [path for path in files.paths if _bucket_of(path) in buckets]
+        return store.open(files._replace(paths=paths)) if paths else literal_rows(store.spark, [], files.schema)
+
+    def _replaced(self, store: TableStore, files: TableFiles, buckets: Collection[int], rows: DataFrame) -> TableFiles:
+        (folder,) = store.write(self.name, rows.hint("rebalance", "bucket"), partition_by=["bucket"]).paths
+        written = Location(store.spark, f"{store.root}/{folder}/bucket=*").matches()
+        kept = [path for path in files.paths if _bucket_of(path) not in buckets]
+        return files._replace(paths=kept + [f"{folder}/bucket={_bucket_of(path)}" for path in written])
+
+
+def _bucket_of(path: str) -> int | None:
+    """None for the empty folder with which a table starts."""
+    _, found, number = path.rpartition("/bucket=")
+    return int(number) if found else None
