@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from unittest.mock import patch
+from uuid import uuid4
 
 from tillhouse.operators import joins
 
@@ -34,3 +35,33 @@ def plans_of_large_tables(spark):
     small_limits = patch.multiple(joins, SAMPLE_FRACTION=0.5, ROWS_PER_SLICE=10, TILE_SIDE=4)
     with changed_settings(spark, settings), small_limits:
         yield
+
+
+@contextmanager
+def recorded_stages(spark):
+    """Gives a list that, when the block ends, holds Spark's record of every attempt at a stage run inside it."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, no_quantiles = context.statusTracker(), context._gateway.new_array(context._jvm.double, 0)
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        attempts = context._jsc.sc().statusStore().stageData(stage, False, None, False, no_quantiles)
+        stages += [attempts.apply(index) for index in range(attempts.size())]
+
+
+@contextmanager
+def recorded_plans(spark):
+    """Gives a list that, when the block ends, holds the physical plan of every query run meanwhile."""
+    bus, history, plans = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        bus.waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = latest()
+    yield plans
+    plans += [history.execution(number).get().physicalPlanDescription() for number in range(before + 1, latest() + 1)]

@@ -54,8 +54,10 @@ def test_load_verify_merge_and_query_a_clean_delivery(spark, run, tmp_path):
 
     corrected = clean_file(3).replace("4.00", "5.00")
     more = {"late.csv": csv_text([record(sale_date="2/1/2021")]), "sales (3).csv": corrected}
-    actions = run("merge", write_files(tmp_path / "more", more), warehouse)
-    assert actions[1:] == [("inserted", "1"), ("kept", "9000"), ("updated", "1000")]
+    report = run("merge", write_files(tmp_path / "more", more), warehouse)
+    assert [status for _, status, _ in report[1:]] == ["PASS"] * 14
+    assert report[-1][2] == "raw=10001, fact=10001"
+    assert rows_of(spark.table("dw.fact_sales").groupBy("sale_total_amount").count()) == [(4, 9_001), (5, 1_000)]
     assert ("sales (3).csv", "1000") in run("verify", warehouse)
 
     months = "SELECT month, sales_count, total_sales_amount FROM mart.sales_by_month"
@@ -71,7 +73,9 @@ def test_a_strict_load_refuses_a_fault(spark, run, tmp_path, text):
 
 def test_audit_a_landing_folder_and_watch_it_without_repeating_what_was_staged(spark, run, tmp_path):
     landing = write_files(tmp_path / "landing", {"a.csv": csv_text([record()]), "b.csv": 'h\n"\n', "c.txt": "note\n"})
-    assert [row[1] for row in run("audit", landing)[1:]] == ["loaded", "malformed", "skipped"]
+    printed = [row[:2] for row in run("--rows", 1, "audit", landing, status=1)]
+    assert printed[1:4] == [("loaded", "1"), ("malformed", "1"), ("skipped", "1")]
+    assert printed[5:] == [("b.csv", "malformed")]
     store = TableStore(spark, str(tmp_path / "warehouse"))
     staging.stage(store, read_lines(spark, landing))
     for name in ("d.csv", "e.csv"):
@@ -81,11 +85,21 @@ def test_audit_a_landing_folder_and_watch_it_without_repeating_what_was_staged(s
     store.refresh()
     row_ids, names = zip(*rows_of(store.read("raw_sales"), "raw_row_id", "source_file"), strict=True)
     assert names == ("a.csv", "d.csv", "e.csv") and len(set(row_ids)) == 3
-    assert rows_of(store.read("quarantine_files")) == [("b.csv", 1, "h", 1), ("b.csv", 2, '"', 1)]
+    assert rows_of(store.read("quarantine_files")) == [
+        ("b.csv", 1, "h", 1, "unclosed_quote"),
+        ("b.csv", 2, '"', 1, "unclosed_quote"),
+    ]
+
+
+def test_a_file_that_spark_would_pass_over_is_read_in_a_batch_and_reported_by_the_watch(run, tmp_path, capsys):
+    landing = write_files(tmp_path / "landing", {"_a.csv": csv_text([record()]), "_folder.csv/b.csv": "header\n"})
+    assert run("audit", landing)[-1][:4] == ("_a.csv", "loaded", "2", "1")
+    assert main(["watch", landing, str(tmp_path / "warehouse"), "--once"]) == 1
+    assert "_a.csv is not staged" in capsys.readouterr().err
 
 
-def test_a_file_that_spark_would_pass_over_is_not_lost_silently(run, tmp_path):
-    run("load", write_files(tmp_path / "landing", {"_a.csv": csv_text([record()])}), tmp_path / "warehouse", status=1)
+def test_a_merge_needs_a_loaded_warehouse(run, tmp_path):
+    run("merge", write_files(tmp_path / "landing", {"a.csv": "header\n"}), tmp_path / "warehouse", status=1)
 
 
 def test_the_guide_lists_every_job_with_its_purpose():

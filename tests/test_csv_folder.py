@@ -3,17 +3,19 @@
 import random
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.comparing import in_order, rows_of
 from tests.made_up import archived, csv_line, write_files
-from tests.sessions import changed_settings
+from tests.sessions import changed_settings, recorded_stages
 from tillhouse.operators.frames import literal_rows
-from tillhouse.sources import csv_folder, line_archive, scratch
+from tillhouse.sources import csv_folder, line_archive
 from tillhouse.sources.csv_folder import CsvFiles, read_lines
+from tillhouse.sources.files import Location
 from tillhouse.sources.tables import LINES_DDL
 
 FIELDS = ("a", "b", "c")
-PIECES = ("x", "é😀", " ", ",", '"', "\n", "\r\n", "\r", "\\", "#", "\ufeff", "\0", "null", "long " * 9)
+PIECES = ("x", "é😀", " ", ",", '"', "\n", "\r\n", "\r", "\\", "#", "\ufeff", "\uffff", "\0", "null", "long " * 9)
 
 
 def splits_of(size: int) -> dict:
@@ -54,11 +56,12 @@ def first_bad_record(text: str) -> int | None:
 @pytest.mark.parametrize("split_bytes", [23, 500, 10**8])
 def test_records_survive_being_written_and_read_at_any_split_size(spark, tmp_path, split_bytes):
     chance = random.Random(split_bytes)
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}
     contents = {"b.csv": random_records(chance, 200), "a.csv": random_records(chance, 3), "header.csv": []}
     contents["tall.csv"] = [("line\n" * 400, None, "")]
     folder = write_files(tmp_path, {name: as_file(chance, records) for name, records in contents.items()})
     numbered = ((name, n, *values) for name in sorted(contents) for n, values in enumerate(contents[name], 1))
-    with changed_settings(spark, splits_of(split_bytes)):
+    with changed_settings(spark, splits_of(split_bytes) | small_batches):
         records = rows_of(CsvFiles(read_lines(spark, folder), FIELDS).records())
     assert records == [(position, *row) for position, row in enumerate(numbered, 1)]
 
@@ -79,15 +82,37 @@ def test_damaged_files_are_judged_as_by_a_character_reader_and_kept_whole(spark,
     summary = rows_of(files.summary(), "file_name", "line_count", "first_bad_record")
     assert summary == sorted((name, text.count("\n"), verdicts[name]) for name, text in contents.items())
     malformed = archived({name: text for name, text in contents.items() if verdicts[name] is not None})
-    assert rows_of(files.malformed_lines().drop("first_bad_record")) == in_order(row.values() for row in malformed)
+    assert rows_of(files.malformed_lines(), *malformed[0]) == in_order(row.values() for row in malformed)
     assert all(verdicts[name] is None for (name,) in rows_of(files.records(), "file_name"))
 
 
-def test_a_quote_that_never_closes_is_found_without_gathering_the_file(spark, tmp_path, monkeypatch):
+def test_each_kind_of_damage_has_its_own_reason_even_across_many_splits(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_folder, "_MAX_RECORD_BYTES", 200)
-    folder = write_files(tmp_path, {"open.csv": 'h\n1,2,3\n1,2,"3\n' + "1,2,3\n" * 500})
+    opened = 'h\n1,2,3\n1,2,"3\n' + "1,2,3\n" * 100
+    endings = {"unclosed_quote": "\n", "record_too_long": '"\n', "field_count": '",4\n', "misplaced_quote": '"x\n'}
+    folder = write_files(tmp_path, {problem: opened + ending for problem, ending in endings.items()})
     with changed_settings(spark, splits_of(100)):
-        assert rows_of(CsvFiles(read_lines(spark, folder), FIELDS).summary()) == [("open.csv", 503, None, None, 2)]
+        summary = rows_of(CsvFiles(read_lines(spark, folder), FIELDS).summary())
+    assert summary == [(problem, 104, None, None, 2, problem) for problem in sorted(endings)]
+
+
+def test_no_character_is_reserved(spark, tmp_path):
+    fields = {"a\uffffb": "a\uffffb", "\uffff": "\uffff", '"a\uffff"': "a\uffff", '"a\uffffb"': "a\uffffb"}
+    every = "".join(chr(code) for code in range(0x11000) if not 0xD800 <= code < 0xE000)
+    fields[csv_line([every])] = every
+    folder = write_files(tmp_path, {"f.csv": "header\n" + "".join(f"1,{spelled},3\n" for spelled in fields)})
+    records = rows_of(CsvFiles(read_lines(spark, folder), FIELDS).records(), *FIELDS)
+    assert records == sorted(("1", value, "3") for value in fields.values())
+
+
+def test_only_records_that_cross_an_edge_are_shuffled(spark, tmp_path):
+    chance = random.Random(7)
+    records = [(str(number), f"{chance.randbytes(300).hex()}\n{chance.randbytes(300).hex()}", "") for number in range(3_000)]
+    folder = write_files(tmp_path, {"tall.csv": as_file(chance, records)})
+    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 499}
+    with changed_settings(spark, splits_of(500_000) | settings), recorded_stages(spark) as stages:
+        assert rows_of(CsvFiles(read_lines(spark, folder), FIELDS).records(), *FIELDS) == sorted(records)
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 0.02 * (tmp_path / "tall.csv").stat().st_size
 
 
 def test_byte_order_mark_long_fields_and_a_missing_last_newline(spark, tmp_path):
@@ -97,7 +122,7 @@ def test_byte_order_mark_long_fields_and_a_missing_last_newline(spark, tmp_path)
 
 
 def test_names_are_exact_and_only_top_level_csv_files_count(spark, tmp_path):
-    wanted = ("b (1).csv", "a+b.csv", "UP.CSV", "100%25.csv", "é😀.csv", "[x].csv")
+    wanted = ("b (1).csv", "a+b.csv", "UP.CSV", "100%25.csv", "é😀.csv", "[x].csv", "_a [1]+%41é.csv", ".b.CSV", ".csv")
     others = ("n.txt", "a.csv.bak", "old/a.csv", "day=1/a.csv")
     folder = write_files(tmp_path / "landing zone+é", dict.fromkeys((*wanted, *others), "header\n"))
     found = dict(rows_of(read_lines(spark, folder + "/"), "file_name", "is_csv"))
@@ -126,13 +151,22 @@ def test_an_archive_is_restored_byte_for_byte_over_a_failed_attempt(spark, tmp_p
     assert {name: (tmp_path / name).read_bytes().decode() for name in contents} == contents
 
 
-def test_an_archive_is_restored_on_a_file_system_that_only_hadoop_knows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(scratch, "shared_folder", lambda _: "viewfs://archive/disk")
-    contents, archive = shuffled_archive(spark, ("a=[b] +.csv", "old/é.csv"))
+def test_an_archive_is_restored_and_read_in_place_on_a_file_system_that_only_hadoop_knows(spark, tmp_path, monkeypatch):
+    for listing_or_moving in ("matches", "move_to"):
+        monkeypatch.delattr(Location, listing_or_moving)
+    contents, archive = shuffled_archive(spark, ("a=[b] +%41.csv", "old/é.csv", "_a.csv", "b.gz", ""))
     with changed_settings(spark, {"fs.viewfs.mounttable.archive.link./disk": tmp_path.as_uri()}):
         line_archive.restore_files(archive, "viewfs://archive/disk/landing")
-        names = set(rows_of(read_lines(spark, "viewfs://archive/disk/landing"), "file_name"))
-    assert {name: (tmp_path / "landing" / name).read_bytes().decode() for (name,) in names} == contents
+        lines = read_lines(spark, "viewfs://archive/disk/landing", escaped_names=True)
+        names = dict(rows_of(lines, "file_name", "is_csv"))
+    assert names == {name: name.endswith(".csv") and "/" not in name for name in contents}
+    assert sorted(path.read_bytes().decode() for path in tmp_path.glob("landing/*/part-*")) == sorted(contents.values())
+
+
+def test_an_executor_does_not_restore_files_to_a_disk_of_its_own(spark, tmp_path):
+    with pytest.raises(PythonException, match="not shared"):
+        line_archive._write_in_parts(shuffled_archive(spark, ["a.csv"])[1], str(tmp_path), str(tmp_path / "unseen"))
+    assert not list(tmp_path.iterdir())
 
 
 def test_restored_names_stay_inside_the_folder_and_read_back_exactly(spark, tmp_path):

@@ -1,15 +1,19 @@
 """What merges, repairs and exports leave in the store."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from tests.made_up import raw_table, record, with_lineage, write_data_folder
 from tillhouse.jobs import ingest, loads, maintenance
-from tillhouse.model import DIMENSIONS, FACT_SALES, LINKS
-from tillhouse.operators.constraints import ForeignKeys, repeated_keys
-from tillhouse.plans import merges, refresh, sales
+from tillhouse.model import DIM_CUSTOMER, DIMENSIONS, FACT_SALES, LINKS, WAREHOUSE_TABLES
+from tillhouse.operators.constraints import ConstraintViolation, ForeignKeys, repeated_keys
+from tillhouse.plans import admission, dimensions, marts, merges, refresh, sales
 from tillhouse.sources.store import TableStore
 from tillhouse.sources.tables import prior_warehouse, published_warehouse, raw_sales
 
@@ -117,3 +121,86 @@ def test_a_refused_strict_load_writes_the_blocking_records_and_publishes_nothing
     (folder,) = Path(tmp_path, refresh.BLOCKING_RECORDS).iterdir()
     written = spark.read.parquet(str(folder)).groupBy("table_name").count()
     assert rows_of(written) == rows_of(verdicts, "table_name", "blocking_records")
+
+
+def test_a_merge_checks_the_rows_that_it_writes_even_into_an_unchecked_table(spark, odd_data, store, monkeypatch):
+    store.replace({DIM_CUSTOMER.name: prior_warehouse(spark, str(odd_data))[DIM_CUSTOMER]})
+    sound = dimensions.members
+    monkeypatch.setattr(dimensions, "members", lambda *inputs: sound(*inputs).withColumn("age", F.lit(-1)))
+    for merge in (merges.merge_dimension, merges.upsert_dimension):
+        with pytest.raises(ConstraintViolation) as raised:
+            merge(store, raw_table(spark, record()), DIM_CUSTOMER)
+        assert raised.value.failures == [("dim_customer", "age", "range", 1)]
+    with pytest.raises(ConstraintViolation):
+        refresh.refresh_dimension(refresh.Load(store), raw_table(spark, record()), DIM_CUSTOMER)
+    assert TableStore(spark, store.root).release == 1
+
+
+@pytest.fixture(scope="module")
+def imported(spark, test_data, tmp_path_factory) -> TableStore:
+    root = str(tmp_path_factory.mktemp("imported"))
+    maintenance.import_under_constraints(spark, str(test_data / "sf0.001"), root)
+    return TableStore(spark, root)
+
+
+def test_every_imported_row_is_admitted_or_quarantined_and_a_second_import_refuses_none(spark, test_data, imported, store):
+    for table in WAREHOUSE_TABLES:
+        refused = Counter({row[:-2]: row[-1] for row in rows_of(imported.read(admission.quarantine_of(table)))})
+        given = prior_warehouse(spark, str(test_data / "sf0.001"))[table]
+        assert Counter(rows_of(imported.read(table.name))) + refused == Counter(rows_of(given))
+    assert admission.import_warehouse(store, published_warehouse(imported)).isEmpty()
+
+
+def test_later_writes_must_keep_the_constraints_and_the_views_follow_them(spark, imported):
+    store = TableStore(spark, imported.root)
+    marts.publish_views(store)
+    facts = store.read(FACT_SALES.name)
+    sale, fresh = facts.where(F.col("sale_key") == facts.first().sale_key), {"sale_key": -1, "source_sale_id": -1}
+
+    def append(changes: dict) -> None:
+        admission.append_rows(store, {FACT_SALES: sale.withColumns({name: F.lit(new) for name, new in changes.items()})})
+
+    for changes in ({"sale_key": -1}, {"source_sale_id": -1}, fresh | {"store_key": -9}, fresh | {"date_key": None}):
+        with pytest.raises(ConstraintViolation):
+            append(changes)
+    append(fresh)
+    assert store.release == 2
+    assert rows_of(spark.table("mart.sales_by_month").agg(F.sum("sales_count"))) == [(facts.count() + 1,)]
+
+
+def test_placeholders_cover_every_fact_and_repairing_again_adds_none(spark, tmp_path):
+    days = [20200229, 20210229, 10101, 100000101, -1, None]
+    facts = [{"sale_key": number, "date_key": day, "product_key": 5} for number, day in enumerate(days)]
+    data = str(write_data_folder(tmp_path / "data", prior_fact_sales=facts, prior_dim_date=[{"date_key": -2}]))
+    added = maintenance.backfill_missing_members(spark, data, str(tmp_path / "out"))
+    assert rows_of(added.where("table_name = 'prior_dim_date'"), "member_key", "full_date") == [
+        (-3, None),
+        (-1, None),
+        (10101, date(1, 1, 1)),
+        (20200229, date(2020, 2, 29)),
+        (20210229, None),
+        (100000101, None),
+    ]
+    assert rows_of(added.where("table_name = 'prior_dim_supplier'")) == [("prior_dim_supplier", None, -1, None, 6, 0)]
+    assert rows_of(spark.table("mart.sales_by_month"), "year", "month", "sales_count") == [
+        (None, None, 4),
+        (1, 1, 1),
+        (2020, 2, 1),
+    ]
+    assert maintenance.backfill_missing_members(spark, data, str(tmp_path / "out")).isEmpty()
+
+
+def test_erasing_leaves_no_copy_of_the_details_and_changes_nothing_when_repeated(spark, tmp_path):
+    sold = {"gone@x": "6/30/2021", "stays@x": "7/1/2021", " STAYS@x ": "bad", "": "7/1/2021", " ": None}
+    records = with_lineage(record(customer_email=email, sale_date=day) for email, day in sold.items())
+    customers = [{"customer_key": 1, "email": "Stays@X"}, {"customer_key": 2, "email": "gone@x", "country": "Peru"}]
+    data = str(write_data_folder(tmp_path / "data", raw_sales=records, prior_dim_customer=customers))
+    erased = maintenance.erase_lapsed_buyers(spark, data, str(tmp_path / "out"))
+    emails = [email for *_, email in rows_of(erased, "table_name", "row_key", "email")]
+    assert emails == ["Stays@X", None, None, "stays@x", " STAYS@x ", "", None]
+    written = str([pq.read_table(path).to_pylist() for path in (tmp_path / "out").rglob("part-*.parquet")])
+    assert "gone@x" not in written and "Peru" in written
+
+    first = contents(spark, tmp_path / "out")
+    maintenance.erase_lapsed_buyers(spark, data, str(tmp_path / "out"))
+    assert contents(spark, tmp_path / "out") == first

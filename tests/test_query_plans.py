@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from tests.sessions import changed_settings, recorded_plans, recorded_stages
 from tillhouse.jobs import JOBS
 from tillhouse.model import DIM_PRODUCT_CATEGORY, DIM_STORE
-from tillhouse.plans import dimensions, sales
+from tillhouse.plans import dimensions, refresh, sales
 from tillhouse.sources.tables import raw_sales
 
 
@@ -53,6 +55,24 @@ def test_a_filtered_field_is_parsed_once(spark, data, explain):
     assert plan.count("RLIKE(sale_date") == 1
 
 
+def test_a_full_load_parses_once_moves_no_wide_rows_sorts_no_facts_and_leaves_no_scratch(spark, data, store, tmp_path):
+    # A made-up column that only the quarantine reads, and that would dwarf all else in any shuffle.
+    ballast = "concat_ws('', transform(sequence(1, 100), n -> sha2(string(raw_row_id * 100 + n), 256))) AS ballast"
+    raw_sales(spark, data).selectExpr("*", ballast).write.parquet(str(tmp_path / "wide"))
+    raw, shared = spark.read.parquet(str(tmp_path / "wide")), Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch = set(shared.glob("*/*"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with recorded_plans(spark) as plans, recorded_stages(spark) as stages:
+            refresh.refresh_warehouse(refresh.Load(store), raw)
+
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 0.25 * 6_400 * raw.count()
+    assert not any(re.search(r"rangepartitioning\([^)]*source_sale_id", plan) for plan in plans)
+    for field in ("id", *sales.SALE_VALUES):
+        assert sum(f"RLIKE({field}#" in plan for plan in plans) == 1
+    assert sum("/wide]" in plan for plan in plans) <= 7
+    assert set(shared.glob("*/*")) <= scratch
+
+
 @pytest.mark.parametrize("name", ["top_products_per_category", "top_sellers_per_country"])
 def test_rankings_keep_only_each_tasks_leaders_before_shuffling(spark, data, explain, name):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", explain(JOBS[name](spark, data)))

@@ -6,22 +6,28 @@ from threading import Event, Thread
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.sessions import recorded_stages
 from tillhouse.jobs import JOBS
 from tillhouse.jobs.plain_sql import plain_sql
 
 
 @contextmanager
-def losing_shuffle_output(spark, times: int = 3, every_seconds: float = 1.5):
-    """Have Spark forget all shuffle output a few times. It gives up on a stage that fails four times in a row."""
-    environment, finished = spark.sparkContext._jsc.env(), Event()
-
-    def forget() -> None:
-        for _ in range(times):
-            if finished.wait(every_seconds):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = Thread(target=forget)
+def losing_shuffle_output(spark):
+    """Have Spark forget the output of each new shuffle once, as soon as it has any."""
+    context, finished = spark.sparkContext._jsc.sc(), Event()
+    tracker, pending = context.env().mapOutputTracker(), set()
+
+    def forget(newest: int) -> None:
+        while not finished.wait(0.002):
+            pending.update(fresh := [number for number in range(newest + 1, newest + 9) if tracker.containsShuffle(number)])
+            newest = max([newest, *fresh])
+            for number in sorted(pending):
+                status = tracker.shuffleStatuses().get(number)
+                if status.isDefined() and status.get().numAvailableMapOutputs():
+                    status.get().removeOutputsOnExecutor(context.env().executorId())
+                    pending.remove(number)
+
+    saboteur = Thread(target=forget, args=[context.newShuffleId()])
     saboteur.start()
     try:
         yield
@@ -32,7 +38,8 @@ def losing_shuffle_output(spark, times: int = 3, every_seconds: float = 1.5):
 
 @pytest.mark.parametrize("name", ["stage_csv_folder", "load_dim_product", "export_flat_sales"])
 def test_results_survive_lost_shuffle_output(spark, odd_data, as_if_large, name):
-    with losing_shuffle_output(spark):
+    with recorded_stages(spark) as stages, losing_shuffle_output(spark):
         result = JOBS[name](spark, str(odd_data))
         rows = result.collect()
+    assert any(stage.attemptId() > 0 for stage in stages), "no stage had to be run again"
     assert_matches_sql(result.dtypes, rows, odd_data, plain_sql(name))

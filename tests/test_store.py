@@ -4,13 +4,17 @@ from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlsplit
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import rows_of
 from tillhouse.session import QUERY_SETTINGS, run_together, tune
+from tillhouse.sources import store as stores
 from tillhouse.sources.catalog import relation
+from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize, pin, scratch_scope, shared_folder
-from tillhouse.sources.store import TableStore
+from tillhouse.sources.store import TableFiles, TableStore
 
 
 def ids(rows) -> list[int]:
@@ -54,6 +58,41 @@ def test_swapping_rows_rewrites_only_the_files_that_hold_them(spark, store):
     assert ids(spark.sql(f"SELECT * FROM {relation(store, 'a')}")) == expected
 
 
+def test_releases_and_views_do_not_grow_with_the_number_of_files(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "LOT_DIGITS", 2)
+    folder = Path(store.root, "a", "0" * 32)
+    folder.mkdir(parents=True)
+    for number in range(2_000):
+        pq.write_table(pa.table({"id": [number]}), folder / f"part-{number:05}-made-up.parquet")
+    store.publish({"a": TableFiles("id bigint", [f"a/{folder.name}"])})
+
+    frame, sizes = type(spark.range(1)), []
+    collect = frame.collect
+    with monkeypatch.context() as patched:
+        patched.setattr(frame, "collect", lambda rows: sizes.append(len(found := collect(rows))) or found)
+        store.publish({"a": store.swap_rows("a", spark.range(7, 9), spark.range(-1, 0))})
+    assert max(sizes) == 1 and len(relation(store, "a")) < 1_000
+    assert max(path.stat().st_size for path in Path(store.root, "_releases").iterdir()) < 1_000
+    assert ids(store.read("a")) == [*range(-1, 7), *range(9, 2_000)]
+
+
+def test_swaps_keep_a_table_in_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 4)
+    for number in range(7):
+        store.publish({"a": store.swap_rows("a", spark.range(-1, 0), spark.range(number, number + 1))})
+        assert len(store.tables["a"].paths) <= 4
+    assert ids(store.read("a")) == list(range(7))
+
+
+def test_a_release_is_not_replaced_even_by_a_writer_that_saw_none(spark, store, monkeypatch):
+    rival = TableStore(spark, store.root)
+    store.publish({}, {"writer": 1})
+    monkeypatch.setattr(Location, "exists", lambda _: False)
+    with pytest.raises(FileExistsError):
+        rival.publish({}, {"writer": 2})
+    assert TableStore(spark, store.root).progress == {"writer": 1}
+
+
 def test_a_folder_is_unused_only_when_no_kept_release_needs_any_of_its_files(spark, store):
     store.replace({"a": spark.range(1)})
     (superseded,) = store.tables["a"].paths

@@ -47,6 +47,23 @@ def test_a_sale_waits_for_its_product_and_yields_to_an_earlier_record(spark, tmp
     assert totals_after(earlier, record(1, raw_row_id=40)) == [(1, Decimal(10))]
 
 
+def test_a_batch_of_sales_reads_writes_and_folds_only_the_buckets_of_its_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "SALES", replace(loads.SALES, max_folders=1))
+    feed, pair = Feed(spark, tmp_path, loads.load_sales), [record(1), record(2, pet_category=None)]
+    before = feed.deliver(raw_table(spark, *({**row, "source_file": name} for name in "abcdef" for row in pair)))
+
+    open_files, opened = TableStore.open, set()
+    monkeypatch.setattr(TableStore, "open", lambda store, files: opened.update(files.paths) or open_files(store, files))
+    after = feed.deliver(raw_table(spark, record(2, id="3", source_file="c", raw_row_id=99)))
+    changed = {path for name, files in after.tables.items() for path in {*files.paths} ^ {*before.tables[name].paths}}
+    assert opened and len({path.rpartition("/")[2] for path in opened | changed}) == 1
+    sold = rows_of(after.read(loads.SALES.name), "source_file", "source_sale_id")
+    assert sold == sorted([(name, 1) for name in "abcdef"] + [("c", 2), ("c", 3)])
+    assert rows_of(after.read(loads.WAITING_SALES.name), "source_file") == list(zip("abdef"))
+    with pytest.raises(ValueError, match="other settings"):
+        loads.load_sales(feed.stream, feed.root, buckets=7)
+
+
 def test_a_supplier_keeps_its_key_when_an_earlier_record_changes_its_details(spark, tmp_path):
     feed = Feed(spark, tmp_path, loads.load_suppliers)
     shown = ("supplier_key", "supplier_name", "city", "first_raw_row_id", "record_count")
