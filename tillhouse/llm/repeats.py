@@ -63,8 +63,9 @@ def _per_bucket(packets: DataFrame, function: Callable, schema: str) -> DataFram
 
 class _Search:
     def __init__(self, texts: DataFrame, expected: int, later_only: bool) -> None:
-        partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.lot, self.buckets, self.later_only = LOT, max(3 * partitions, expected // LOT), later_only
+        # Any bucket may answer any other, so more buckets than the corpus and the cores call for only make rows small.
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        self.lot, self.buckets, self.later_only = LOT, max(2 * cores, expected // LOT), later_only
         self.place = {"owner": "bigint", "start": "int"} | ({"tag": "int"} if later_only else {})
         self.content = {"key": "int"} | ({"check": "bigint"} if later_only else {})
 
