@@ -25,7 +25,8 @@ WITH firsts AS (
     JOIN firsts AS own USING (raw_row_id)
     JOIN firsts AS defining ON defining.raw_row_id = own.product
 ), compared AS (
-    SELECT origins.raw_row_id, origins.column_name, origins.value AS given, IF(stored.invalid, NULL, stored.value) AS rebuilt
+    SELECT origins.raw_row_id, origins.column_name, IF(origins.invalid, 'invalid', origins.value) AS given,
+        IF(stored.invalid, NULL, stored.value) AS rebuilt
     FROM origins JOIN readings AS stored ON stored.raw_row_id = origin AND stored.column_name = origins.column_name
 )
 SELECT

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import any_null
 from tillhouse.operators.frames import literal_rows
 from tillhouse.sources.scratch import materialize
 
@@ -23,10 +24,15 @@ def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """The planner's estimate, which for a stored table is the size of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``, so Spark broadcasts it."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return size_in_bytes(table) <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Key, how: str = "inner") -> DataFrame:
@@ -143,12 +149,15 @@ def _tiles(left: DataFrame, right: DataFrame, on: Sequence[str], wanted: str) ->
     keys = [*on, "_left_tile", "_right_tile"]
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = lookup(side, large, tuple(on), "left").selectExpr(
+        placed = lookup(side.where(~any_null(*on)), large, tuple(on), "left").selectExpr(
             *side.columns,
             f"pmod(xxhash64({', '.join(side.columns)}), greatest({own}_tiles, 1)) AS {own}_tile",
             f"explode(sequence(0L, greatest({other}_tiles, 1) - 1)) AS {other}_tile",
         )
-        return spread(placed.where(wanted), *keys)
+        # Packed in one column, the keys cannot be simplified into others for which Spark would deal the rows anew.
+        packed = F.struct(*keys).cast(placed.select(*keys).schema.toNullable())
+        return spread(placed.where(wanted).withColumn("_tile", packed), "_tile")
 
     # Even a small side is shuffled: it is the output that needs spreading.
-    return tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), keys)
+    shuffled = tiled(right, "_right", "_left").drop(*keys).hint("merge")
+    return tiled(left, "_left", "_right").join(shuffled, "_tile").drop("_tile")
