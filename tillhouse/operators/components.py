@@ -8,11 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup_all
+from tillhouse.operators.joins import lookup_all, size_in_bytes
 from tillhouse.sources.scratch import materialize
 
 # A task looks at this many Arrow batches of edges at a time, which is a million edges by default.
 BATCHES_AT_ONCE = 100
+# A task is given at least this much of the stored edges: the more it sees at once, the fewer passes are needed.
+_BYTES_PER_TASK = 4 << 20
 
 
 def _relabelled(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -45,7 +47,8 @@ def _choices(edges: DataFrame, seed: int) -> DataFrame:
                     root = root[root]
             yield pa.record_batch({"node": nodes, "choice": nodes[root], "rank": ranks[root]})
 
-    ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
+    gathered = edges.coalesce(size_in_bytes(edges) // _BYTES_PER_TASK + 1)
+    ranked = gathered.selectExpr("a", "b", f"xxhash64(a, {seed})", f"xxhash64(b, {seed})")
     return ranked.mapInArrow(choose, "node bigint, choice bigint, rank bigint")
 
 
