@@ -103,7 +103,7 @@ class Forest:
         nodes.append([0, path[0], 0, 0, 0, 0, 0, 0])
         texts.append("")
         pieces = _MARKUP.split(html.removeprefix("\ufeff"))
-        pending, linked, hinted, in_link, hiding, hidden_depth = [pieces[0]], 0, 0, False, "", 0
+        pending, linked, hinted, in_link, hiding, hidden_depth = [_decoded(pieces[0])], 0, 0, False, "", 0
 
         def end_block() -> None:
             nonlocal linked, hinted
