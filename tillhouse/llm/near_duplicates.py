@@ -108,7 +108,8 @@ def _hopeful(crowded: DataFrame, candidates: DataFrame, similarity: Similarity)
     divided = crowded.groupBy("hub").agg(F.expr("min(label) < max(label) AS divided")).where("divided")
     crowded = materialize(lookup(crowded, divided, "hub", "semi"))
     shingles = crowded.select("node", "n_shingles").distinct().agg(F.sum("n_shingles")).first()[0] or 0
-    runs = shared_runs(candidates.join(crowded, "node", "semi"), similarity.occurrences, shingles)
+    texts = candidates.join(crowded, "node", "semi").withColumnRenamed("node", "owner")
+    runs = shared_runs(texts, similarity.occurrences, shingles)
     counts = runs.selectExpr("owner AS node", "aggregate(runs, 0L, (sum, run) -> sum + run.stop - run.start) AS shared")
 
     shared, size = F.col("shared"), F.col("n_shingles")

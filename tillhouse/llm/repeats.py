@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.llm.words import lists, mix, run_bounds, structs, text_parts
 
@@ -26,8 +27,8 @@ Occurrences = Callable[[pa.RecordBatch], pa.RecordBatch]
 def shared_runs(texts: DataFrame, occurrences: Occurrences, expected: int) -> DataFrame:
     """Per ``owner``, the ``runs`` of positions whose key occurs twice or more, and about 1 in 10,000 of the others.
 
-    ``occurrences`` turns rows that have a ``text`` into rows of ``key``, ``owner`` and ``start``; ``expected`` is
-    about how many it makes in all.
+    ``occurrences`` turns rows of ``owner`` and ``text`` into rows of ``key``, ``owner`` and ``start``; ``expected``
+    is about how many it makes in all.
     """
     return _Search(texts, expected, later_only=False).runs(texts, occurrences)
 
@@ -72,7 +73,9 @@ class _Search:
     def runs(self, texts: DataFrame, occurrences: Occurrences) -> DataFrame:
         arrays = ", ".join(f"{name} array<{kind}>" for name, kind in (self.content | self.place).items())
         packets = f"bucket bigint, settled boolean, {arrays}"
-        sent = texts.mapInArrow(lambda batches: self._send(batches, occurrences), packets)
+        # Which occurrence stands for its key depends on the order of the rows, so a retried task must see the same.
+        in_order = texts.sortWithinPartitions("owner", F.hash("text"))
+        sent = in_order.mapInArrow(lambda batches: self._send(batches, occurrences), packets)
         return _per_bucket(_per_bucket(sent, self._compare, packets), self._gather, RUNS)
 
     def _send(self, batches: Iterator[pa.RecordBatch], occurrences: Occurrences) -> Iterator[pa.RecordBatch]:

@@ -93,10 +93,10 @@ class Similarity:
         )
 
     def occurrences(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """The shingles of rows of ``node`` and ``text``, for :mod:`~tillhouse.llm.repeats`."""
+        """The shingles of rows of ``owner`` and ``text``, for :mod:`~tillhouse.llm.repeats`."""
         sets = self.sets(rows["text"])
         sizes = np.array([len(shingles) for shingles in sets])
-        owners, starts = np.repeat(rows["node"].to_numpy(), sizes), ranges(0 * sizes, sizes).astype(np.int32)
+        owners, starts = np.repeat(rows["owner"].to_numpy(), sizes), ranges(0 * sizes, sizes).astype(np.int32)
         return pa.record_batch({"key": np.concatenate(sets), "owner": owners, "start": starts})
 
     def links(self, block: pa.Table) -> pa.Table:
