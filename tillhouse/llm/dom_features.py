@@ -28,11 +28,12 @@ def node_features(forest: Forest) -> np.ndarray:
 
     headlines = forest.subtree_sum(marks["headline"] & leaf & (forest.linked < own))
     articles = forest.subtree_sum(marks["article"] & ~leaf)
-    # A form or a misleading class may wrap a whole page, which shows in the headline or article that it holds.
-    wrapper = (headlines > 0) & (2 * size > size[root]) | (headlines > 0) & (articles > 0) | (size == size[root])
+    welcome = (marks["article"] | marks["content"]) & ~leaf
+    # A form or a misleading class may wrap most of a page, which shows in the headline or content that it holds.
+    holds_page = (headlines > 0) | (marks["form"] | marks["furniture"]) & (forest.subtree_sum(welcome) > 0)
+    wrapper = holds_page & (2 * size > size[root]) | (headlines > 0) & (articles > 0) | (size == size[root])
     declared = ("margin", "form", "control", "comments", "advert", "notice", "furniture", "credit")
     clutter = np.logical_or.reduce([marks[name] for name in declared]) & ~wrapper & ~(leaf & (forest.hints == 0))
-    welcome = (marks["article"] | marks["content"]) & ~leaf
     around_clutter, around_welcome = forest.nearest(clutter), forest.nearest(welcome)
     in_clutter = clutter[around_clutter]
     features += [headlines > 0, articles > 0, articles[root] > 0, in_clutter, welcome[around_welcome]]
@@ -50,6 +51,12 @@ def node_features(forest: Forest) -> np.ndarray:
     seen = np.cumsum(marks["headline"] & ~leaf & ~in_clutter)
     features += [_share(prose, size), _share(prose, prose[root]), in_core, holds_core, nodes < core]
     features += [forest.depth[core] - forest.depth[meeting], forest.depth - forest.depth[meeting]]
+    like_core = forest.nearest((forest.look == forest.look[core]) & (parent == parent[core]))
+    features += [forest.depth[like_core] > 0, headlines[meeting] > headlines[core], headlines[core] > 0]
+    for between in (np.cumsum(forest.linked), np.cumsum(own * in_clutter)):
+        features.append(np.abs(between[core] - between))
+    under_headline = forest.nearest((headlines > 0) & (blocks > 2))
+    features += [link_density[under_headline], _share(size[under_headline], size[root]), holds_core[under_headline]]
     features += [seen - seen[root], seen[forest.stop[root] - 1] - seen, welcome[meeting], link_density[meeting]]
 
     _, group, alike = np.unique(parent * len(forest) + forest.look, return_inverse=True, return_counts=True)

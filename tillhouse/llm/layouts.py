@@ -22,6 +22,7 @@ class _Page:
     def __init__(self, seed: int) -> None:
         self.random, self.main = Random(seed), []
         self.semantic, self.named = self.random.choice([0, 0.6, 1]), self.random.choice([0, 0.7, 1, 1])
+        self.looks, self.unmarked_content = self.random.choice([1, 99, 99]), self.chance(0.2)
         self.wordiness = self.random.choice([6, 25, 60, 60, 150, 600])
 
     def chance(self, probability: float) -> bool:
@@ -48,10 +49,12 @@ class _Page:
     def box(self, hint: str, inner: str, tag: str | None = None) -> str:
         tag = (tag or _SEMANTIC_TAGS[hint]) if self.chance(self.semantic) else "div"
         name = self.random.choice(HINTS[hint].split()) if hint and self.chance(self.named) else self.opaque()
+        if hint == "content" and self.unmarked_content:
+            tag, name = "div", self.opaque()
         return f'<{tag} class="{name}">{self.nested(inner, 0.15) if tag != "p" else inner}</{tag}>'
 
     def opaque(self) -> str:
-        return f"x{self.random.randrange(99)}"
+        return f"x{self.random.randrange(self.looks)}"
 
     def nested(self, inner: str, probability: float) -> str:
         while self.chance(probability):
@@ -59,7 +62,8 @@ class _Page:
         return inner
 
     def links(self, longest: int = 2) -> str:
-        style, around = self.random.choice([("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}"), ("<p>{}</p>", "{}")])
+        styles = [("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}"), ("<p>{}</p>", "{}")]
+        style, around = self.random.choice(styles)
         return around.format(self.some(lambda: style.format(f'<a href="/x">{self.words(1, longest)}</a>'), 2, 7))
 
     def title(self) -> str:
@@ -121,20 +125,22 @@ class _Page:
         return self.random.choice([self.related, self.form] + [self.advert, self.notice] * 2 * (self.named == 1))()
 
     def article(self) -> str:
-        level = self.random.choice([1, 1, 1, 1, 2])
-        top = self.maybe(0.92, lambda: f"<h{level}>{self.kept(1, 14, 0.2)}</h{level}>")
+        level = self.random.choice([1, 1, 1, 2])
+        top = self.maybe(0.85, lambda: f"<h{level}>{self.kept(1, 14, 0.2)}</h{level}>")
         top += self.maybe(0.4 * (self.named == 1), lambda: self.box("credit", self.words(2, 8)))
         top = self.box("", top, "header") if self.chance(0.25) else top
         paragraph = self.random.choice(["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "{}<br><br>"])
 
-        def section() -> str:
-            return self.box("", self.some(lambda: self.block(paragraph), 1, 5), "section")
+        def blocks(most: int) -> str:
+            opening = paragraph.format(self.kept(1, self.wordiness, 0.85))
+            return opening + self.some(lambda: self.block(paragraph), 0, most)
 
-        body = paragraph.format(self.kept(1, self.wordiness, 0.85))
-        if self.chance(0.15):
-            body += self.some(section, 2, 4)
+        if self.chance(0.25):
+            section, gap = self.box("", "{}", "section"), self.maybe(0.6 * (self.named == 1), self.advert)
+            body = self.maybe(0.4, lambda: blocks(0))
+            body += gap.join(section.format(blocks(5)) for _ in range(self.random.randint(2, 4)))
         else:
-            body += self.some(lambda: self.block(paragraph), 0, self.random.choice([1, 5, 12, 30]))
+            body = blocks(self.random.choice([1, 5, 12, 30]))
         body = self.box("content", body, "div") if self.chance(0.35) else body
         body += self.maybe(0.25, self.related) + self.maybe(0.15, self.comments)
         body += self.maybe(0.2 * (self.semantic == 1), lambda: f"<footer>{self.blurb()}</footer>")
@@ -145,20 +151,24 @@ class _Page:
         logo = self.random.choice(['<h1><a href="/">{}</a></h1>', '<a href="/">{}</a>', "<div>{}</div>", "<h1>{}</h1>"])
         menu = self.box("furniture", self.links(), "nav")
         brand = logo.format(self.words(1, 3)) + self.maybe(0.3, lambda: self.blurb(10))
-        top = self.maybe(0.95, lambda: self.box("", brand + menu, "header") if self.chance(0.6) else menu)
+        tops = self.box("", brand + menu, "header"), self.box("", brand, "header") + menu, menu
+        top = self.maybe(0.95, lambda: self.random.choice(tops))
         top = self.maybe(0.25, self.notice) + top + self.maybe(0.4, self.advert)
 
         middle = self.maybe(0.15, self.related) + self.maybe(0.96, self.article)
         middle += self.maybe(0.2, self.advert) + self.maybe(0.4, self.comments) + self.maybe(0.25, self.related)
         middle = self.box("content", middle, "main") if self.chance(0.4) else middle
         columns = [self.maybe(0.2, self.sidebar), middle, self.maybe(0.45, self.sidebar)]
-        if not self.semantic and self.chance(0.25):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        elif self.chance(0.1) and "<h1>" in middle:
+        if not self.semantic and self.chance(0.3):
+            cells = (f"<td>{column or self.random.choice([self.links, self.blurb, str])()}</td>" for column in columns)
+            above, below = (self.maybe(0.5, lambda: f"<tr><td>{self.blurb(15)}</td></tr>") for _ in range(2))
+            columns = [f"<table>{above}<tr>", *cells, f"</tr>{below}</table>"]
+        elif self.chance(0.1):
             columns = ['<div class="layout with-sidebar">', *columns, "</div>"]
 
         foot = self.maybe(0.9, lambda: self.box("furniture", self.maybe(0.5, self.links) + self.blurb(), "footer"))
-        body = top + self.nested("".join(columns), 0.35) + self.maybe(0.15, self.form) + foot
+        body = top + self.nested("".join(columns), 0.35)
+        body = (f"<form>{body}</form>" if self.chance(0.06) else body + self.maybe(0.15, self.form)) + foot
         body = self.nested(body + self.maybe(0.2, self.notice), 0.3)
         if self.chance(0.05):
             self.main.clear()

@@ -21,7 +21,7 @@ from tillhouse.llm.frames import over_texts, readable
 from tillhouse.llm.layouts import practice_page
 from tillhouse.llm.sampling import training_sample
 
-PRACTICE_PAGES = 1_200
+PRACTICE_PAGES = 2_000
 _PAGES_AT_ONCE = 100
 
 
@@ -96,5 +96,6 @@ def _fitted(examples: Sequence[tuple[str, str]]) -> BoostedTrees:
         wanted = [{" ".join(block.split()) for block in text.split("\n")} - {""} for text in texts]
         page = np.cumsum(forest.depth == 0) - 1
         features.append(node_features(forest))
-        labels.append(forest.subtree_sum([block in wanted[at] for block, at in zip(forest.text, page, strict=True)]) > 0)
+        is_main = [block in wanted[at] for block, at in zip(forest.text, page, strict=True)]
+        labels.append(forest.subtree_sum(is_main) > 0)
     return BoostedTrees.fit(np.hstack(features), np.concatenate(labels)) if examples else BoostedTrees([])
