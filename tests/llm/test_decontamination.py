@@ -76,8 +76,9 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_items_are_split_after_the_question_or_else_before_the_last_third(spark):
-    items = literal_rows(spark, enumerate(["Who? Why?\nBecause, no?", "a b c d e f?", None]), "item_id int, text string")
-    assert rows_of(questions_and_answers(items)) == [(0, "Who? Why?", "Because, no?"), (1, "a b c d", "e f?"), (2, "", "")]
+    texts = enumerate(["Who? Why?\nBecause, no?", "a b c d e f?", None])
+    split = rows_of(questions_and_answers(literal_rows(spark, texts, "item_id int, text string")))
+    assert split == [(0, "Who? Why?", "Because, no?"), (1, "a b c d", "e f?"), (2, "", "")]
 
 
 def test_on_sample_data_just_the_documents_that_spell_out_an_item_are_flagged(spark, test_data):

@@ -27,7 +27,8 @@ LAYOUTS = {
         <aside><h3>About</h3><p>{OTHER}</aside><footer><p>© The Daily</footer>""",
     "named boxes": f"""<div id=cookie-bar>{OTHER}<button>OK</button></div><div class="page has-sidebar"><ul class=menu>
         {MENU}</ul><div class=post><h1>Title</h1><div class=entryContent><p>{A}</p><div class=ad-slot>{OTHER}</div>
-        <p>{B}</p><p>{C}</p></div></div><div class=sidebar><p>{prose(6, 90)}</p></div></div><div id=footer>{OTHER}</div>""",
+        <p>{B}</p><p>{C}</p></div></div><div class=sidebar><p>{prose(6, 90)}</p></div></div>
+        <div id=footer>{OTHER}</div>""",
     "nameless boxes": f"""<div class=k1><ul>{MENU}</ul></div><div class=k2><div class=k3><h1>Title</h1><div>{A}</div>
         <div>{B}</div><div>{C}</div></div><div class=k4><h4>More</h4><ul>{MENU}</ul></div></div><div>{OTHER}</div>""",
     "table in a form": f"""<form><table><tr><td><ul>{MENU}</ul><td><h1>Title</h1>{A}<br><br>{B}<br><br>{C}

@@ -5,12 +5,14 @@ import pytest
 import corpus_pipeline
 from tests.comparing import in_order, rows_of
 from tests.llm.made_up import ODD_TEXTS, assert_passed_through, edited, prose, with_clashing_columns
+from tests.sessions import losing_shuffle_output, recorded_stages
 from tillhouse.llm import pieces, queries
 from tillhouse.operators.frames import literal_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM, PASSAGE = prose("item", 18), prose("passage", 60)
-CLEAN = {number: prose(number, 150) for number in range(30)} | {30: f"{prose(30, 150)}\n{PASSAGE}", 31: prose(31, 60_000)}
+CLEAN = {number: prose(number, 150) for number in range(30)}
+CLEAN |= {30: f"{prose(30, 150)}\n{PASSAGE}", 31: prose(31, 60_000)}
 FAULTY = {
     40: prose(40, 90).replace(" ", "### "),
     41: CLEAN[1],
@@ -30,7 +32,8 @@ def as_documents(spark, rows):
 def data(spark, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("corpus"))
     as_documents(spark, ROWS).write.parquet(f"{folder}/documents.parquet")
-    literal_rows(spark, [(1, ITEM), (2, None)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    items = literal_rows(spark, [(1, ITEM), (2, None)], "item_id bigint, text string")
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
 
@@ -50,8 +53,10 @@ def test_a_stage_drops_just_its_own_cases_and_keeps_the_columns(spark, data, nam
     assert_passed_through(rows)
 
 
-def test_the_pipeline_encodes_what_is_clean_once(spark, data):
-    decoded = pieces.decode(corpus_pipeline.run(spark, data), queries.vocabulary())
+def test_the_pipeline_encodes_what_is_clean_once_even_while_shuffle_output_gets_lost(spark, data, as_if_large):
+    with recorded_stages(spark) as stages, losing_shuffle_output(spark):
+        decoded = pieces.decode(corpus_pipeline.run(spark, data), queries.vocabulary())
+    assert any(stage.attemptId() > 0 for stage in stages), "no stage had to be run again"
     assert rows_of(decoded, "doc_id", "text") == in_order([*CLEAN.items(), (43, prose(43, 150) + "\n"), ROWS[-1]])
 
 

@@ -72,5 +72,6 @@ def test_held_out_documents_are_told_apart(spark, test_data):
 
 @pytest.mark.parametrize(("max_rows", "max_bytes", "size"), [(5, 999, 5), (99, 75, 7), (99, 39, 0)])
 def test_a_training_sample_keeps_both_bounds_however_rows_are_split(spark, max_rows, max_bytes, size):
-    samples = [training_sample(spark.range(0, 50, 1, n).selectExpr("id div 2"), "10", max_rows, max_bytes) for n in (1, 4)]
+    tables = (spark.range(0, 50, 1, partitions).selectExpr("id div 2") for partitions in (1, 4))
+    samples = [training_sample(rows, "10", max_rows, max_bytes) for rows in tables]
     assert samples[0] == samples[1] and len(samples[0]) == size

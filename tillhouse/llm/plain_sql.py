@@ -46,7 +46,7 @@ windows AS (
     SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING) AS run
     FROM placed
 ), judged AS (
-    SELECT doc_id, place, word, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS later
+    SELECT *, len(run) = 20 AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS later
     FROM windows
 ), cut AS (SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM judged)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,

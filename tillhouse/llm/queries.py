@@ -1,6 +1,6 @@
 """The corpus operators as ready-made jobs over a data folder: functions of ``(spark, data_dir)``.
 
-The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``.
+The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
 """
 
 import os
@@ -81,7 +81,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     tagger = toxicity.fit_tagger(docs, table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return toxicity.with_toxicity(docs, tagger).select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
+    scored = toxicity.with_toxicity(docs, tagger)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "spans")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document is contaminated, and the benchmark items that it holds."""
-    return decontamination.with_benchmark_matches(_texts(spark, data_dir), benchmark_items(spark, data_dir)).drop("text")
+    items = benchmark_items(spark, data_dir)
+    return decontamination.with_benchmark_matches(_texts(spark, data_dir), items).drop("text")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
