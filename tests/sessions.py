@@ -1,6 +1,7 @@
 """Temporary changes to the shared Spark session."""
 
 from contextlib import contextmanager
+from threading import Event, Thread
 from unittest.mock import patch
 from uuid import uuid4
 
@@ -56,7 +57,8 @@ def recorded_stages(spark):
 @contextmanager
 def recorded_plans(spark):
     """Gives a list that, when the block ends, holds the physical plan of every query run meanwhile."""
-    bus, history, plans = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore(), []
+    bus, history = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+    plans = []
 
     def latest() -> int:
         bus.waitUntilEmpty()
@@ -65,3 +67,28 @@ def recorded_plans(spark):
     before = latest()
     yield plans
     plans += [history.execution(number).get().physicalPlanDescription() for number in range(before + 1, latest() + 1)]
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Have Spark forget the output of each new shuffle once, as soon as it has any."""
+    context, finished = spark.sparkContext._jsc.sc(), Event()
+    tracker, pending = context.env().mapOutputTracker(), set()
+
+    def forget(newest: int) -> None:
+        while not finished.wait(0.002):
+            pending.update(fresh := list(filter(tracker.containsShuffle, range(newest + 1, newest + 20))))
+            newest = max([newest, *fresh])
+            for number in sorted(pending):
+                status = tracker.shuffleStatuses().get(number)
+                if status.isDefined() and status.get().numAvailableMapOutputs():
+                    status.get().removeOutputsOnExecutor(context.env().executorId())
+                    pending.remove(number)
+
+    saboteur = Thread(target=forget, args=[context.newShuffleId()])
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()

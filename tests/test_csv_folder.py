@@ -107,7 +107,7 @@ def test_no_character_is_reserved(spark, tmp_path):
 
 def test_only_records_that_cross_an_edge_are_shuffled(spark, tmp_path):
     chance = random.Random(7)
-    records = [(str(number), f"{chance.randbytes(300).hex()}\n{chance.randbytes(300).hex()}", "") for number in range(3_000)]
+    records = [(str(number), chance.randbytes(600).hex("\n", 300), "") for number in range(3_000)]
     folder = write_files(tmp_path, {"tall.csv": as_file(chance, records)})
     settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 499}
     with changed_settings(spark, splits_of(500_000) | settings), recorded_stages(spark) as stages:

@@ -143,7 +143,7 @@ def imported(spark, test_data, tmp_path_factory) -> TableStore:
     return TableStore(spark, root)
 
 
-def test_every_imported_row_is_admitted_or_quarantined_and_a_second_import_refuses_none(spark, test_data, imported, store):
+def test_every_row_is_admitted_or_quarantined_and_a_second_import_refuses_none(spark, test_data, imported, store):
     for table in WAREHOUSE_TABLES:
         refused = Counter({row[:-2]: row[-1] for row in rows_of(imported.read(admission.quarantine_of(table)))})
         given = prior_warehouse(spark, str(test_data / "sf0.001"))[table]
@@ -158,7 +158,8 @@ def test_later_writes_must_keep_the_constraints_and_the_views_follow_them(spark,
     sale, fresh = facts.where(F.col("sale_key") == facts.first().sale_key), {"sale_key": -1, "source_sale_id": -1}
 
     def append(changes: dict) -> None:
-        admission.append_rows(store, {FACT_SALES: sale.withColumns({name: F.lit(new) for name, new in changes.items()})})
+        changed = sale.withColumns({name: F.lit(new) for name, new in changes.items()})
+        admission.append_rows(store, {FACT_SALES: changed})
 
     for changes in ({"sale_key": -1}, {"source_sale_id": -1}, fresh | {"store_key": -9}, fresh | {"date_key": None}):
         with pytest.raises(ConstraintViolation):

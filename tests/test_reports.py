@@ -37,7 +37,8 @@ def run(spark, tmp_path):
 
     def job(name: str, *records: dict, **tables: list[dict]) -> list[tuple]:
         stored = {f"prior_{name}": rows for name, rows in tables.items()}
-        return rows_of(JOBS[name](spark, str(write_data_folder(tmp_path / name, raw_sales=with_lineage(records), **stored))))
+        data = write_data_folder(tmp_path / name, raw_sales=with_lineage(records), **stored)
+        return rows_of(JOBS[name](spark, str(data)))
 
     return job
 
@@ -56,7 +57,9 @@ def test_supplier_scorecard(run):
     assert run(
         "supplier_scorecard",
         dim_supplier=table("supplier_key supplier_name", (1, "busy"), (2, "idle")),
-        dim_product=table("product_key supplier_key rating expiry_date", (1, 1, 5, expiry), (2, 1, 0, None), (3, 1, 6, None)),
+        dim_product=table(
+            "product_key supplier_key rating expiry_date", (1, 1, 5, expiry), (2, 1, 0, None), (3, 1, 6, None)
+        ),
         dim_date=days(expiry, date(2020, 1, 2)),
         fact_sales=facts("product_key date_key sale_total_amount", (1, 1, 3), (1, 2, -1), (1, 9, None), (2, 2, 5)),
     ) == [(1, "busy", 3, 2.5, 4, 7, 1), (2, "idle", 0, None, 0, 0, 0)]
@@ -104,7 +107,9 @@ def test_category_month_growth_with_missing_months(run):
         dim_product_category=table("product_category_key category_name", (1, "Toy")),
         dim_product=table("product_key product_category_key", (1, 1)),
         dim_date=days(date(2019, 1, 9), date(2019, 3, 9), date(2019, 12, 9), date(2020, 1, 9), date(2020, 3, 9)),
-        fact_sales=facts("product_key date_key sale_total_amount", (1, 1, 4), (1, 2, None), (1, 3, 1), (1, 4, 6), (1, 5, 2)),
+        fact_sales=facts(
+            "product_key date_key sale_total_amount", (1, 1, 4), (1, 2, None), (1, 3, 1), (1, 4, 6), (1, 5, 2)
+        ),
     ) == [
         ("Toy", 2019, 1, 4, None, None, None, 4),
         ("Toy", 2019, 3, 0, None, None, None, 4),
@@ -155,8 +160,16 @@ def test_sellers_who_tie_for_third_place_are_all_listed(run):
         "top_sellers_per_country",
         dim_store=table("store_key country", (1, "Peru"), (2, "")),
         dim_seller=table("seller_key email", *enumerate(["a", " A", "b", "c", "d", "e", ""])),
-        fact_sales=facts("store_key seller_key sale_total_amount", (2, 5, 99), *((1, *row) for row in enumerate([4, 4, 5, 3, 3, 1, 9]))),
-    ) == [("Peru", "a", 1, 2, 8, 0.4), ("Peru", "b", 2, 1, 5, 0.25), ("Peru", "c", 3, 1, 3, 0.15), ("Peru", "d", 3, 1, 3, 0.15)]
+        fact_sales=facts(
+            "store_key seller_key sale_total_amount",
+            *[(1, 0, 4), (1, 1, 4), (1, 2, 5), (1, 3, 3), (1, 4, 3), (1, 5, 1), (1, 6, 9), (2, 5, 99)],
+        ),
+    ) == [
+        ("Peru", "a", 1, 2, 8, 0.4),
+        ("Peru", "b", 2, 1, 5, 0.25),
+        ("Peru", "c", 3, 1, 3, 0.15),
+        ("Peru", "d", 3, 1, 3, 0.15),
+    ]
 
 
 def test_products_that_tie_are_ranked_by_code_point(run):
@@ -165,15 +178,20 @@ def test_products_that_tie_are_ranked_by_code_point(run):
         "top_products_per_category",
         dim_product_category=table("product_category_key category_name", (1, "Toy")),
         dim_pet_category=table("pet_category_key category_name", (1, "")),
-        dim_product=table("product_category_key pet_category_key product_key product_name", *((1, 1, *row) for row in enumerate(names))),
+        dim_product=table(
+            "product_category_key pet_category_key product_key product_name",
+            *((1, 1, key, name) for key, name in enumerate(names)),
+        ),
         fact_sales=facts("product_key sale_quantity sale_total_amount", *((key, 2, 3) for key in range(8))),
     )
-    assert found == [("Toy", "", 1, "z", 2, 4, 6), *(("Toy", "", rank, name, 1, 2, 3) for rank, name in enumerate("Babc", 2))]
+    tied = [("Toy", "", rank, name, 1, 2, 3) for rank, name in enumerate("Babc", 2)]
+    assert found == [("Toy", "", 1, "z", 2, 4, 6), *tied]
 
 
 def test_category_reassignment(run):
     own = ["", "Toy", "Toy", "toy", None]
-    found = run("category_reassignment", *(record(1, id=str(number), product_category=kind) for number, kind in enumerate(own)))
+    records = (record(1, id=str(number), product_category=kind) for number, kind in enumerate(own))
+    found = run("category_reassignment", *records)
     assert found == [(None, "Cats", "Toy", "Cats", 2, 8), ("toy", "Cats", "Toy", "Cats", 1, 4)]
 
 
@@ -232,7 +250,8 @@ def test_returning_to_an_address_starts_a_new_version(run):
 
 def test_a_key_with_exactly_one_percent_is_a_heavy_hitter(run):
     records = [record(number, source_file=str(number)) for number in range(196)]
-    records += [record(500, source_file="x", **NO_STORE), record(501, source_file="y", **NO_STORE), record(502), record(503)]
+    records += [record(500, source_file="x", **NO_STORE), record(501, source_file="y", **NO_STORE)]
+    records += [record(502), record(503)]
     assert run("heavy_hitter_keys", *records) == [("file", "a.csv", 2), ("store", md5(b"||||||").hexdigest(), 2)]
 
 
@@ -251,7 +270,8 @@ def test_orphans_and_unused_members(run):
     tables["dim_supplier"] = table("supplier_key", [1], [2])
     columns = "sale_key product_key " + " ".join(f"{party}_key" for party in parties)
     tables["fact_sales"] = table(columns, *[(7, 1, 1, None, 9, 1)] * 2)
-    assert run("fact_orphan_rows", **tables) == [(7, "customer_key", None, "null_key"), (7, "seller_key", 9, "unknown_key")]
+    orphans = run("fact_orphan_rows", **tables)
+    assert orphans == [(7, "customer_key", None, "null_key"), (7, "seller_key", 9, "unknown_key")]
     unused = {"customer": 1, "product": 2, "seller": 1, "supplier": 2}
     assert run("unused_dimension_members", **tables) == [(f"prior_dim_{name}", key) for name, key in unused.items()]
 
@@ -277,14 +297,16 @@ def test_preview_delivery_changes(run):
 
 def test_misdescribed_dates(run):
     sunday, columns = date(2021, 1, 3), "date_key full_date year quarter month day day_of_week"
-    stored = table(columns, (20210103, sunday, 2021, 1, 1, 3, 7), (5, sunday, 2021, None, 1, 3, 0), (6, None, 1, 1, 1, 1, 1))
+    right, wrong = (20210103, sunday, 2021, 1, 1, 3, 7), (5, sunday, 2021, None, 1, 3, 0)
+    stored = table(columns, right, wrong, (6, None, 1, 1, 1, 1, 1))
     found = [row[2:] for row in run("misdescribed_dates", dim_date=stored)]
     assert found == [("date_key", 5, 20210103), ("day_of_week", 0, 7), ("quarter", None, 1)]
 
 
 def test_stale_natural_keys(run):
     key, blank = md5(b"A||||||").hexdigest(), md5(b"||||||").hexdigest()
-    stores = table("store_key store_natural_key store_name city", (1, key, "A", None), (2, key, "A", ""), (3, key, "", ""))
+    columns = "store_key store_natural_key store_name city"
+    stores = table(columns, (1, key, "A", None), (2, key, "A", ""), (3, key, "", ""))
     found = run("stale_natural_keys", dim_store=stores, dim_supplier=table("supplier_key", [4]))
     assert found == [("prior_dim_store", 3, key, blank), ("prior_dim_supplier", 4, None, blank)]
 

@@ -46,7 +46,7 @@ def compare_with_source(raw: DataFrame, rejected: DataFrame, warehouse: Tables)
 def _fields(table: Table, warehouse: Tables, *key: str) -> DataFrame:
     """A table's ``key``, and the hash of each CSV field that it or its parents hold; null where that is blank."""
     # A sale has its own price, which takes the place of its product's.
-    held = (field for field in table.fields if field.source in CSV_FIELDS and (table, field.name) != (DIM_PRODUCT, "price"))
+    held = (field for field in table.fields if field.source in CSV_FIELDS and field.name != "price")
     hashes = (f"IF(string({field.name}) <> '', xxhash64({field.name}), NULL) AS {field.source}" for field in held)
     rows = warehouse[table].selectExpr(*key, *(link.column for link in table.links), *hashes)
     parents = {link.column: _fields(link.parent, warehouse, link.column) for link in table.links}

@@ -75,7 +75,9 @@ def _placeholders(keys: DataFrame, table: Table) -> DataFrame:
         return dated.select("*", *calendar_parts("full_date", *table.columns[2:]))
     name, *number = table.business_key
     values = {name: f"'(missing ' || {table.primary_key} || ')'", **dict.fromkeys(number, "0")}
-    attributes = (f"CAST({values.get(field.name, 'NULL')} AS {field.type}) AS {field.name}" for field in table.fields[1:])
+    attributes = (
+        f"CAST({values.get(field.name, 'NULL')} AS {field.type}) AS {field.name}" for field in table.fields[1:]
+    )
     return keys.selectExpr("*", *attributes)
 
 

@@ -37,7 +37,8 @@ def erase_lapsed_buyers(store: TableStore, raw: DataFrame, warehouse: Tables, cu
         lapsed = load.write(ERASED_ROWS, lambda: _lapsed_rows(raw, warehouse, cut_off))
 
     def marked(table: Table, rows: DataFrame) -> DataFrame:
-        own = lapsed.where(f"table_name = '{table.name}'").selectExpr(f"row_key AS {table.primary_key}", "true AS erased")
+        own = lapsed.where(f"table_name = '{table.name}'")
+        own = own.selectExpr(f"row_key AS {table.primary_key}", "true AS erased")
         return lookup_few(rows, own, table.primary_key, "left").fillna(False, "erased")
 
     def erased(table: Table) -> DataFrame:
@@ -65,10 +66,8 @@ def _lapsed_rows(raw: DataFrame, warehouse: Tables, cut_off: date) -> DataFrame:
     recent_days = star.dates(warehouse).where(F.col("full_date") >= cut_off)
     recent_facts = lookup(warehouse[FACT_SALES].select("date_key", "customer_key"), recent_days, "date_key", "semi")
     active = recent_facts.selectExpr("customer_key", "true AS recent").distinct()
-    seen = materialize(
-        sightings(RAW_SALES, with_values(raw, ["sale_date"]), "customer_email", F.col("sale_date") >= cut_off).union(
-            sightings(DIM_CUSTOMER, warehouse[DIM_CUSTOMER].join(active, "customer_key", "left"), "email", active.recent)
-        )
-    )
+    in_records = sightings(RAW_SALES, with_values(raw, ["sale_date"]), "customer_email", F.col("sale_date") >= cut_off)
+    customers = warehouse[DIM_CUSTOMER].join(active, "customer_key", "left")
+    seen = materialize(in_records.union(sightings(DIM_CUSTOMER, customers, "email", F.col("recent"))))
     still_buying = seen.where("recent").select("buyer").distinct()
     return lookup(seen.where("NOT recent"), still_buying, "buyer", "anti").select("table_name", "row_key")

@@ -44,8 +44,8 @@ def defined_products(raw: DataFrame) -> DataFrame:
 
 def sales(raw: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """``source_file``, ``id`` and ``raw_row_id`` of each sale, and ``columns`` of its record or its product."""
-    own = dict.fromkeys((*FACT_SALES.source_key, "raw_row_id", *columns))
-    complete = complete_records(raw).select(*DIM_PRODUCT.source_key, *(name for name in own if name not in products.columns))
+    own = (name for name in (*FACT_SALES.source_key, "raw_row_id", *columns) if name not in products.columns)
+    complete = complete_records(raw).select(*DIM_PRODUCT.source_key, *own)
     # Without a broadcast the lookup reads its input twice, which must not mean parsing it twice.
     return _first_qualifying(complete if fits_broadcast(products) else materialize(complete), products, *columns)
 
@@ -99,7 +99,9 @@ class ParsedRecords:
 
     def member_records(self, table: Table) -> DataFrame:
         """What :func:`tillhouse.plans.dimensions.member_records` gives, for one of ``DIMENSIONS``."""
-        return self.rows.select("sale_date").dropna().distinct() if table is DIM_DATE else first_records(self.rows, table)
+        if table is DIM_DATE:
+            return self.rows.select("sale_date").dropna().distinct()
+        return first_records(self.rows, table)
 
     def defined_products(self) -> DataFrame:
         """What :func:`defined_products` gives."""

@@ -18,7 +18,8 @@ def monthly_stock(raw: DataFrame) -> DataFrame:
     Stock is the last level reported, carried through months without one. Cover is that level over the mean units
     of the month and the two before. Sales are summed by month first, so a bestseller has no more rows than others.
     """
-    sold = sales.sales(raw, sales.defined_products(raw), "product_name", "product_quantity", "sale_date", "sale_quantity")
+    columns = "product_name", "product_quantity", "sale_date", "sale_quantity"
+    sold = sales.sales(raw, sales.defined_products(raw), *columns)
     level = "max(struct(sale_date, raw_row_id, product_quantity)) FILTER (WHERE product_quantity IS NOT NULL) AS level"
     months = materialize(
         with_values(sold.where(non_blank("product_name")), ["product_quantity"])

@@ -165,7 +165,8 @@ def _split_totals(pieces: DataFrame, field_count: int) -> DataFrame:
     is_header = "split_start = 0 AND record = 1"
     part = "struct(record, lines, separators, bytes, flips)"
     return (
-        pieces.selectExpr("*", f"{_problem(is_header, field_count)} AS problem", "starts_inside <> ends_inside AS flips")
+        pieces.withColumn("problem", F.expr(_problem(is_header, field_count)))
+        .withColumn("flips", F.expr("starts_inside <> ends_inside"))
         .groupBy(*_SPLIT)
         .agg(
             F.expr("sum(lines) AS lines"),

@@ -54,7 +54,7 @@ def _remove_later(folder: Location) -> None:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders and checkpoints made inside the block when it ends. No DataFrame on them may leave it."""
+    """At its end, remove the scratch folders and checkpoints made in the block. No DataFrame on them may leave it."""
     made: list[Location] = []
     token = _made_in_scope.set(made)
     try:

@@ -100,7 +100,8 @@ def load_sales(raw: DataFrame, root: str, buckets: int = 1_024) -> DataStreamWri
     key = DIM_PRODUCT.business_key
 
     def placed(rows: DataFrame, id_column: str = key[-1]) -> DataFrame:
-        return rows.withColumn("bucket", F.expr(f"pmod(xxhash64(source_file, {id_column} div {_IDS_TOGETHER}), {buckets})"))
+        bucket = f"pmod(xxhash64(source_file, {id_column} div {_IDS_TOGETHER}), {buckets})"
+        return rows.withColumn("bucket", F.expr(bucket))
 
     def write_batch(store: TableStore, batch: DataFrame) -> dict[str, TableFiles]:
         firsts = dimensions.candidates(batch, DIM_PRODUCT).groupBy(*DIM_PRODUCT.source_key).min("raw_row_id")

@@ -94,7 +94,8 @@ class BucketedTable(UpsertTable):
         if not full:
             return files
         located = F.expr("int(regexp_extract(_metadata.file_path, '=([0-9]+)/[^/]*$'))")
-        return self._replaced(store, files, full, self.current(self.open(store, files, full).withColumn("bucket", located)))
+        folded = self.current(self.open(store, files, full).withColumn("bucket", located))
+        return self._replaced(store, files, full, folded)
 
     def replace(self, store: TableStore, buckets: Collection[int], rows: DataFrame) -> TableFiles:
         """Write the version in which ``rows`` take the place of the given buckets, without publishing it."""
