@@ -58,6 +58,7 @@ def test_load_verify_merge_and_query_a_clean_delivery(spark, run, tmp_path):
     assert [status for _, status, _ in report[1:]] == ["PASS"] * 14
     assert report[-1][2] == "raw=10001, fact=10001"
     assert rows_of(spark.table("dw.fact_sales").groupBy("sale_total_amount").count()) == [(4, 9_001), (5, 1_000)]
+    run("watch", tmp_path / "more", warehouse, "--once")
     assert ("sales (3).csv", "1000") in run("verify", warehouse)
 
     months = "SELECT month, sales_count, total_sales_amount FROM mart.sales_by_month"

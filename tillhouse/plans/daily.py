@@ -44,8 +44,7 @@ class _Merge:
     def __init__(self, load: Load, delivery: Delivery) -> None:
         self._load, self._store, self._delivery = load, load.store, delivery
         self._files = delivery.loadable_files()
-        after = self._store.highest_key(RAW_SALES.name)
-        self._staged = self._written(RAW_SALES, delivery.raw_rows(after), after)
+        self._staged = self._store.write(RAW_SALES.name, delivery.raw_rows(self._store.highest_key(RAW_SALES.name)))
         self._source = Source(self._store.open(self._staged), partial(sales.ParsedRecords, reported=TYPED_FIELDS))
 
     def write_tables(self) -> None:
@@ -84,15 +83,11 @@ class _Merge:
         matched = materialize(incoming.join(earlier, key, "left"))
         known = matched[table.primary_key].isNotNull()
         new = dimensions.numbered(matched.where(~known).drop(table.primary_key), table, after)
-        written = self._written(table, matched.where(known).unionByName(new), after)
-        self._swap(table.name, written)
-        self._load.changed_rows[table] = self._store.open(written)
-        return self._load.changed_rows[table]
-
-    def _written(self, table: Table, rows: DataFrame, after: int) -> TableFiles:
-        """The highest key so far is noted, so that those of withdrawn rows are never given out again."""
-        written = self._store.write(table.name, rows.to(self._store.read(table.name).schema))
-        return written._replace(highest_key=max(after, highest_key(self._store.open(written))))
+        written = self._store.write(table.name, matched.where(known).unionByName(new).to(stored.schema))
+        rows = self._load.changed_rows[table] = self._store.open(written)
+        # The highest key so far is noted, so that those of withdrawn rows are not given out again.
+        self._swap(table.name, written._replace(highest_key=max(after, highest_key(rows))))
+        return rows
 
     def _swap(self, name: str, rows: DataFrame | TableFiles) -> None:
         self._load.written[name] = self._store.swap_rows(name, self._files, rows)

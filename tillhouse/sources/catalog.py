@@ -26,9 +26,12 @@ def relation(store: TableStore, name: str) -> str:
 
 def reads_from(store: TableStore, view: str) -> bool:
     """Whether the view exists and shows a release of this store."""
+    spark = store.spark
     try:
-        return f"`{_root(store)}/" in store.spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
+        definition = spark.sql(f"SHOW CREATE TABLE {view}").first()[0] if spark.catalog.tableExists(view) else ""
+        return f"`{_root(store)}/" in definition
     except AnalysisException:
+        # Another job is replacing it at this moment.
         return False
 
 
