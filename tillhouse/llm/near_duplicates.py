@@ -24,7 +24,7 @@ from tillhouse.sources.scratch import materialize
 
 # A block holds about this many shingles or this many nodes, whichever is less.
 BLOCK_SHINGLES = 400_000
-BLOCK_NODES = 2_000
+BLOCK_NODES = 128
 
 _DOCUMENT = ["doc_id", "text_hash"]
 
@@ -79,9 +79,9 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     candidates = materialize(texts.join(wanted, _DOCUMENT).dropDuplicates(_DOCUMENT).select("node", "text"))
 
     large = materialize(stars.groupBy("hub").agg(F.expr(f"{_blocks('true')} AS blocks")).where("blocks > 1"))
-    own_blocks = "IF(node = hub, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    placed = lookup(stars, large, "hub", "left").fillna({"blocks": 1})
-    placed = placed.selectExpr("node", "node AS label", "hub", f"explode({own_blocks}) AS block")
+    block = "pmod(xxhash64(node), coalesce(blocks, 1)) AS block"
+    leaves = lookup(stars, large, "hub", "left").where("node <> hub").selectExpr("node", "hub", block)
+    placed = leaves.union(leaves.selectExpr("hub AS node", "hub", "block").distinct()).selectExpr("*", "node AS label")
     components = connected_components(_confirmed(placed, candidates, similarity))
     if large.isEmpty():
         return components
@@ -123,7 +123,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     """Place members so that every stray, which is outside its star's largest group, meets every other member."""
     main = members.groupBy("hub", "label").count().groupBy("hub").agg(F.expr("max_by(label, count) AS main"))
     marked = materialize(lookup(members, main, "hub").withColumn("stray", F.expr("label <> main")))
-    sizes = marked.groupBy("hub").agg(F.expr(f"{_blocks('stray')} AS strays"), F.expr(f"{_blocks('NOT stray')} AS rest"))
+    needed = F.expr(f"{_blocks('stray')} AS strays"), F.expr(f"{_blocks('NOT stray')} AS rest")
+    sizes = marked.groupBy("hub").agg(*needed)
     own = "IF(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), rest)) AS own"
     other = "explode(sequence(0L, strays + IF(stray, rest, 0) - 1)) AS other"
     paired = lookup(marked, sizes.where("strays > 0"), "hub").selectExpr("node", "label", "hub", own, other)
