@@ -43,7 +43,8 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, monkeypatch, library
 
 def test_a_literal_space_mark_survives_and_bytes_that_are_no_text_are_replaced(spark, vocabulary):
     docs = spark.sql("SELECT explode(array('a\u2581b \u2581', string(X'61FF'))) AS text")
-    assert rows_of(pieces.decode(pieces.encode(docs, vocabulary), vocabulary), "text") == [("a\u2581b \u2581",), ("a\ufffd",)]
+    decoded = pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
+    assert rows_of(decoded, "text") == [("a\u2581b \u2581",), ("a\ufffd",)]
 
 
 def test_odd_ids_are_decoded(spark, library, vocabulary):
@@ -81,10 +82,10 @@ def test_a_unigram_model_gets_the_best_of_all_segmentations(unigrams):
 def test_each_node_of_the_trie_is_scored_once(unigrams, monkeypatch):
     extend, scored = unigrams._extend_by_score, []
 
-    def noting(word, end, forward):
-        scored.append(word[:end])
-        return extend(word, end, forward)
+    def noting(ending, forward):
+        scored.append(f"{len(forward)}{ending[-1]}")
+        return extend(ending, forward)
 
     monkeypatch.setattr(unigrams, "_extend_by_score", noting)
     list(unigrams.segment(["aab", "aaba", "aabb", "ab", "b"]))
-    assert scored == ["a", "aa", "aab", "aaba", "aabb", "ab", "b"]
+    assert scored == ["1a", "2a", "3b", "4a", "4b", "2b", "1b"]

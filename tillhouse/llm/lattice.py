@@ -7,13 +7,15 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 from math import inf
+from operator import itemgetter
 
 import sentencepiece
 
 SPACE_MARK = "\u2581"
 # How far a character that is no piece scores below the worst piece of a unigram model.
 _UNKNOWN_PENALTY = 10
-_REMEMBERED_PAIRS = 300_000
+# The entries at which each of the two memos is emptied.
+_MEMO_SIZE = 300_000
 
 
 @dataclass
@@ -36,8 +38,9 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if any(" " in piece.lstrip(" ") for piece in self.ids):
             raise ValueError("pieces that reach from one word into the next are not supported")
-        self._longest = max(map(len, self.ids), default=1)
+        self._openings = {piece[:length] for piece in self.ids for length in range(1, len(piece))}
         self._unknown_score = min(self.scores.values(), default=0) - _UNKNOWN_PENALTY
+        self._steps: dict[str, tuple[str, list[str]]] = {}
         self._may_follow: dict[tuple[str, str], bool] = {}
 
     @classmethod
@@ -79,19 +82,29 @@ class Vocabulary:
         """
         extend = self._extend_by_rank if self.merges else self._extend_by_score
         forward: list[tuple[float, str]] = [(0.0, "")]
-        previous = ""
+        previous, tails, steps = "", [""], self._steps
         for word in words:
             shared = 0
             for old, new in zip(previous, word, strict=False):
                 if old != new:
                     break
                 shared += 1
-            del forward[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                forward.append(extend(word, end, forward))
+            del forward[shared + 1 :], tails[shared + 1 :]
+            for character in word[shared:]:
+                tail, ending = steps.get(text := tails[-1] + character) or self._step(text)
+                tails.append(tail)
+                forward.append(extend(ending, forward))
             yield self._traced(forward)
             previous = word
 
+    def _step(self, text: str) -> tuple[str, list[str]]:
+        """The longest end of the text that a piece could go on from; and the pieces that end it, longest first."""
+        if len(self._steps) >= _MEMO_SIZE:
+            self._steps.clear()
+        ends = [text[start:] for start in range(len(text))]
+        tail = next((end for end in ends if end in self._openings), "")
+        return self._steps.setdefault(text, (tail, [end for end in ends if end in self.ids or len(end) == 1]))
+
     def _traced(self, forward: list[tuple[float, str]]) -> list[int]:
         found, end = [], len(forward) - 1
         while end:
@@ -105,33 +118,29 @@ class Vocabulary:
             end -= len(piece)
         return found[::-1]
 
-    def _extend_by_score(self, word: str, end: int, forward: list[tuple[float, str]]) -> tuple[float, str]:
+    def _extend_by_score(self, ending: list[str], forward: list[tuple[float, str]]) -> tuple[float, str]:
         """The path with the highest sum of scores; in a tie, the one with the longer last piece."""
-        best = -inf, ""
-        for start in range(max(0, end - self._longest), end):
-            piece = word[start:end]
-            total = forward[start][0] + self.scores.get(piece, self._unknown_score if len(piece) == 1 else -inf)
-            if total > best[0]:
-                best = total, piece
-        return best
-
-    def _extend_by_rank(self, word: str, end: int, forward: list[tuple[float, str]]) -> tuple[float, str]:
+        paths = ((forward[-len(piece)][0] + self.scores.get(piece, self._unknown_score), piece) for piece in ending)
+        return max(paths, key=itemgetter(0))
+
+    def _extend_by_rank(self, ending: list[str], forward: list[tuple[float, str]]) -> tuple[float, str]:
         """The path that merging would take, which adding up ranks would not find.
 
         Pieces are the outcome of merging if and only if every two neighbours are the outcome for their own text.
         With all other transitions forbidden, exactly one path reaches each prefix.
         """
-        scores, known = self.scores, self._may_follow
-        for start in range(max(0, end - self._longest), end - 1):
-            if (piece := word[start:end]) in scores:
-                total, before = forward[start]
-                if (allowed := known.get((before, piece))) is None:
-                    if len(known) >= _REMEMBERED_PAIRS:
-                        known.clear()
-                    allowed = known[before, piece] = self._last_after_merging(before + piece) == piece
-                if allowed:
-                    return total + scores[piece], piece
-        return forward[end - 1][0] + scores.get(word[end - 1], self._unknown_score), word[end - 1]
+        known = self._may_follow
+        for piece in ending:
+            total, before = forward[-len(piece)]
+            if len(piece) == 1:
+                break
+            if (allowed := known.get((before, piece))) is None:
+                if len(known) >= _MEMO_SIZE:
+                    known.clear()
+                allowed = known[before, piece] = self._last_after_merging(before + piece) == piece
+            if allowed:
+                break
+        return total + self.scores.get(piece, self._unknown_score), piece
 
     def _last_after_merging(self, text: str) -> str:
         symbols, score = list(text), self.scores.get

@@ -18,7 +18,7 @@ from tillhouse.llm.words import bounds_of, lists, parts, structs
 
 # The text whose new words go into one trie, the words that a task remembers, and the ids that it decodes at once.
 TRIE_BYTES = 4 << 20
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 _IDS_AT_ONCE = 1 << 20
 
 
