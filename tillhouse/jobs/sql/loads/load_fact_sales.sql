@@ -1,6 +1,6 @@
+-- The job hands out the same sale keys, but in any order.
 WITH places AS (
-    -- The job hands out the same sale keys, but in any order.
-SELECT
+    SELECT
         raw_row_id,
         dense_rank() OVER (ORDER BY sale_customer_id IS NULL, source_file, sale_customer_id) AS customer_key,
         dense_rank() OVER (ORDER BY sale_seller_id IS NULL, source_file, sale_seller_id) AS seller_key,

@@ -1,3 +1,4 @@
+-- The job hands out the same keys to inserted sales, but in any order.
 WITH target AS (
     SELECT sale_key, source_file, source_sale_id, date_key, sale_quantity, unit_price, sale_total_amount
     FROM prior_fact_sales
