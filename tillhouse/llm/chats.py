@@ -77,7 +77,8 @@ def _places(rows: DataFrame) -> DataFrame:
     numbered = materialize(numbered.withColumn("conversation", F.struct("conv_id")))
 
     before = numbered.selectExpr("id + 1 AS id", "conversation AS conversation_before")
-    parent = "coalesce(quoted, IF(conversation = conversation_before, id - 1, NULL)) AS parent"
+    # An opening message gets a parent of its own that does not exist, since nulls would all meet in one task.
+    parent = "coalesce(quoted, IF(conversation = conversation_before, id - 1, -id)) AS parent"
     linked = numbered.join(_quoted(numbered), "id", "left").join(before, "id", "left")
     replies = materialize(linked.selectExpr("id", "message", "quote_level", parent))
 
