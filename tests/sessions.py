@@ -49,7 +49,9 @@ def recorded_stages(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, no_quantiles = context.statusTracker(), context._gateway.new_array(context._jvm.double, 0)
-    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    planned = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session Spark soon forgets the stages that it skipped.
+    for stage in filter(tracker.getStageInfo, planned):
         attempts = context._jsc.sc().statusStore().stageData(stage, False, None, False, no_quantiles)
         stages += [attempts.apply(index) for index in range(attempts.size())]
 

@@ -34,7 +34,8 @@ def stream_stage_csv_files(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_load_fact_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sales table current from raw records, holding back sales whose product is not defined yet."""
     root = _unused_root(spark, output_dir)
-    replay_table(raw_sales(spark, data_dir), loads.SALES_INPUT, lambda raw: loads.load_sales(raw, root))
+    buckets = min(loads.BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    replay_table(raw_sales(spark, data_dir), loads.SALES_INPUT, lambda raw: loads.load_sales(raw, root, buckets))
     return loads.SALES.read(TableStore(spark, root)).drop("raw_row_id")
 
 

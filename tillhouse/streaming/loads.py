@@ -25,6 +25,7 @@ WAITING_SALES = BucketedTable("live_sales_waiting", ["raw_row_id"], precedence="
 PRODUCTS = BucketedTable("live_products", DIM_PRODUCT.business_key, precedence="raw_row_id")
 SUPPLIERS = UpsertTable("live_dim_supplier", DIM_SUPPLIER.business_key, precedence="-record_count")
 
+BUCKETS = 1_024
 # The ids of a file share a bucket in runs of this length, so a batch touches few and a huge file fills many.
 _IDS_TOGETHER = 1 << 20
 
@@ -91,7 +92,7 @@ def _sale_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_sales(raw: DataFrame, root: str, buckets: int = 1_024) -> DataStreamWriter:
+def load_sales(raw: DataFrame, root: str, buckets: int = BUCKETS) -> DataStreamWriter:
     """Keep ``SALES`` current. A sale waits in a stored table until some record defines its product.
 
     Sales, products and waiting sales lie in ``buckets`` buckets by file and id, and a batch touches only those of its
