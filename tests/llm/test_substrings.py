@@ -73,10 +73,10 @@ def test_a_full_bucket_is_settled_in_lots_and_equal_keys_with_other_checks_stay_
     monkeypatch.setattr(repeats, "LOT", 2)
 
     def occurrences(rows: pa.RecordBatch) -> pa.RecordBatch:
-        owners, zeros = rows["id"].to_numpy(), np.zeros(len(rows), np.int32)
+        owners, zeros = rows["owner"].to_numpy(), np.zeros(len(rows), np.int32)
         columns = {"key": zeros.astype(np.uint64), "check": owners % 3, "owner": owners, "start": zeros, "tag": zeros}
         return pa.record_batch(columns)
 
     with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
-        later = repeats.later_runs(spark.range(60, 0, -1, 3).selectExpr("id", "'' AS text"), occurrences, 60)
+        later = repeats.later_runs(spark.range(60, 0, -1, 3).selectExpr("id AS owner", "'' AS text"), occurrences, 60)
         assert rows_of(later) == [(owner, [(0, 0, 1)]) for owner in range(4, 61)]
