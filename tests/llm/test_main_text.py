@@ -14,6 +14,7 @@ from tests.comparing import in_order, rows_of
 from tests.llm.made_up import assert_passed_through, prose, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.dom import Forest
+from tillhouse.llm.dom_features import node_features
 from tillhouse.llm.layouts import practice_page
 from tillhouse.llm.main_text import PRACTICE_PAGES, decode, fit_extractor, main_texts, stock_extractor, with_main_text
 from tillhouse.operators.frames import literal_rows
@@ -33,6 +34,19 @@ LAYOUTS = {
         <div>{B}</div><div>{C}</div></div><div class=k4><h4>More</h4><ul>{MENU}</ul></div></div><div>{OTHER}</div>""",
     "table in a form": f"""<form><table><tr><td><ul>{MENU}</ul><td><h1>Title</h1>{A}<br><br>{B}<br><br>{C}
         <tr><td colspan=2><a href=/i>Imprint</a> | <a href=/p>Privacy</a></table></form>""",
+    "long nameless comments": f"""<div><ul>{MENU}</ul></div><div><h1>Title</h1><p>{A}<p>{B}<p>{C}</div>
+        <div><h3>Have your say</h3><ul>{f"<li><b>Kim</b>: {prose(7, 72)}" * 10}</ul></div>""",
+    "comments beside paragraphs": f"""<nav><ul>{MENU}</ul></nav><div class=col-md-8><h1>Title</h1><p>{A}<p>{B}<p>{C}
+        <hr><div class=card><h5>Leave a comment</h5><form><button>Send</button></form></div>
+        {f"<div class=media><div class=media-body><h5>Kim</h5>{OTHER}</div></div>" * 3}</div>""",
+    "plugs between paragraphs": f"""<article><h1>Title</h1><p>{A}</p><p><b>Read more:</b> <a href=/x>{prose(8, 9)}</a>
+        <p>{B}</p><div class=q7><span>Advertisement</span> <a href=/y>{prose(9, 7)}</a></div><p>{C}</p></article>""",
+    "classes that tell a state": f"""<nav><ul>{MENU}</ul></nav><h1>Title</h1>
+        <div class="article-body has-ads comments-open"><p>{A}<p>{B}<p>{C}</div><aside>{prose(10, 200)}</aside>""",
+    "no boxes": f"""<a href=/>Home</a> | <a href=/n>News</a><hr><h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p><hr>
+        <p><small>Copyright 2003 The Daily. <a href=/c>Contact</a></small></p>""",
+    "headline below the site's name": f"""<title>Title</title><div class=header><h1>The Daily</h1><p>{prose(11, 12)}
+        </div><ul>{MENU}</ul><div><h2>Title</h2><p>{A}<p>{B}<p>{C}</div><div><p>{OTHER}</div>""",
 }
 
 
@@ -52,6 +66,11 @@ def test_blocks_are_read_as_a_browser_shows_them(html, blocks):
     assert [text for text in Forest([html]).text if text] == blocks
 
 
+def test_the_features_of_a_page_do_not_depend_on_the_pages_read_with_it():
+    pages = [None, "<title>a &amp; b</title><h1>a & b</h1>", *LAYOUTS.values(), "", f"<p>{A}", "<h2>Last"]
+    assert np.array_equal(node_features(Forest(pages)), np.hstack([node_features(Forest([page])) for page in pages]))
+
+
 def test_decoding_finds_the_best_choice_without_contradictions():
     forest = Forest(["<div><p>a<br>b</p><p></p></div><ul><li>c<li>d</ul>"])
     children = [np.flatnonzero((forest.parent == node) & (forest.depth > 0)) for node in range(len(forest))]

@@ -25,7 +25,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 160, depth: int = 6, rate: float = 0.2
+        cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 200, depth: int = 6, rate: float = 0.15
     ) -> "BoostedTrees":
         """Newton boosting of the logistic loss.
 

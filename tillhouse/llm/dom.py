@@ -29,15 +29,22 @@ KINDS = {
 }
 # Words that web authors commonly put in class, id and role attributes, by what they suggest.
 HINTS = {
-    "content": "article articlebody body content entry main post prose story text",
-    "comments": "comment commentlist comments discussion disqus replies reply respond responses reviews",
-    "advert": "ad ads adsbygoogle advert advertisement advertising adverts banner promo promoted sponsor sponsored",
+    "content": "article articlebody artikel body contenido content contenu entry inhalt main post prose story text",
+    "comments": (
+        "comentario comentarios comment commentaire commentaires commentlist comments discussion disqus kommentar "
+        "kommentare replies reply respond responses reviews"
+    ),
+    "advert": (
+        "ad ads adsbygoogle advert advertisement advertising adverts anzeige banner promo promoted publicidad "
+        "publicite sponsor sponsored werbung"
+    ),
     "notice": "alert consent cookie cookies disclaimer gdpr modal newsletter notice overlay popup signup subscribe",
     "furniture": (
         "breadcrumb breadcrumbs complementary contentinfo copyright foot footer masthead menu nav navbar navigation "
         "pager pagination rail recommended related search share sharing side sidebar social tags toolbar widget"
     ),
     "credit": "author byline date dateline meta",
+    "top": "brand head header logo top topbar",
 }
 
 _KIND_OF = {tag: kind for kind, tags in enumerate(KINDS.values()) for tag in tags.split()}
@@ -62,6 +69,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as has-ads, text-center and comments-open tell how an element looks or behaves, not what it is.
+_MODIFIER = re.compile(
+    r"(?<![\w-])(?:(?:has|is|no|with|text|tag|category|justify|align)-[\w-]*|[\w-]*-(?:open|closed|enabled)\b)"
+)
+_TITLE = re.compile(r"<title(?:\s[^<>]*)?>([^<]*)", re.IGNORECASE)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,11 +82,13 @@ class Forest:
 
     Every attribute has one value per node. ``parent`` is the node itself for a page's root, ``stop`` is the node after
     its last descendant, and ``look`` is equal for the nodes of a page with the same tag and class. A leaf has the
-    ``kind`` of its parent, and alone has ``text``, ``linked`` characters and ``inline`` tags.
+    ``kind`` of its parent, and alone has ``text``, ``linked`` characters and ``inline`` tags. The exception is
+    ``titles``, which has the ``<title>`` of each page under its root.
     """
 
     def __init__(self, pages: Iterable[str | None]) -> None:
         self.text: list[str] = []
+        self.titles: dict[int, str] = {}
         self._nodes: list[list[int]] = []
         self._attributes: dict[str, tuple[int, str, bool]] = {"": (0, "", False)}
         for html in pages:
@@ -102,6 +116,7 @@ class Forest:
         tags, path, is_open, looks = [""], [len(nodes)], Counter(), {}
         nodes.append([0, path[0], 0, 0, 0, 0, 0, 0])
         texts.append("")
+        self.titles[path[0]] = " ".join(_decoded(title[1]).split()) if (title := _TITLE.search(html)) else ""
         pieces = _MARKUP.split(html.removeprefix("\ufeff"))
         pending, linked, hinted, in_link, hiding, hidden_depth = [_decoded(pieces[0])], 0, 0, False, "", 0
 
@@ -163,7 +178,7 @@ class Forest:
         if attributes not in self._attributes:
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
             names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop", "aria-label"))
-            hints = sum({_HINT_BIT.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
+            hints = sum({_HINT_BIT.get(word.lower(), 0) for word in _NAME_WORD.findall(_MODIFIER.sub("", names))})
             hidden = "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
             self._attributes[attributes] = hints, values.get("class", ""), hidden
         return self._attributes[attributes]

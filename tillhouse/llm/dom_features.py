@@ -1,15 +1,28 @@
 """What tells main text from the rest of a page, as numbers for each node."""
 
+import re
+
 import numpy as np
 
 from tillhouse.llm.dom import HINTS, KINDS, Forest
 
+# Stock phrases with which pages label what is no article, by what they label.
+PHRASES = {
+    "legal": "©, copyright, all rights reserved, privacy, cookies, datenschutz, droits réservés, derechos reservados",
+    "promotion": "advertisement, sponsor, read more, read also, see also, related, anzeige, publicité, publicidad",
+    "discussion": "comment, reply, replies, responses, days ago, hours ago, says:, wrote:, kommentar, comentario",
+}
+# In a block longer than this, such a phrase is part of a sentence rather than a label.
+_LABEL_CHARS = 160
+_LABELS = [re.compile(phrases.replace(", ", "|")) for phrases in PHRASES.values()]
+
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row for each feature, and one column for each node. No value depends on any other page.
 
     *Clutter* is what its markup declares to be no main text, and *prose* is unlinked text outside clutter. The
-    *core* of a page is the node whose own paragraphs have the most prose.
+    *core* of a page is the node whose own paragraphs have the most prose. Its *story* is the smallest node that holds
+    both the headline and the *lead*, the first paragraph after it; that finds a short article above long comments.
     """
     nodes, parent = np.arange(len(forest)), forest.parent
     root = np.maximum.accumulate(np.where(forest.depth == 0, nodes, 0))
@@ -68,8 +81,62 @@ def node_features(forest: Forest) -> np.ndarray:
         earlier = _share(before[family] - before[parent[family]], size[parent[family]])
         features += [siblings[family], alike[group][family], _share(size[family], size[parent[family]]), earlier]
     features += [series[forest.nearest(series)], link_density[box], _share(prose[box], prose[root]), blocks[box]]
+
+    heading = leaf & ~in_clutter & (marks["headline"] | marks["heading"])
+    titled = _share_of_title(forest, root, heading)
+    standing = 4 * titled + 1.5 * marks["headline"] + welcome[around_welcome] - link_density
+    headline, lead = _headline_and_lead(forest, root, np.where(heading, standing, -np.inf), own_prose * ~heading)
+    story = forest.nearest((nodes <= headline) & (headline < forest.stop))[lead]
+    features += [titled, titled[headline], heading[headline], forest.stop <= headline, forest.stop <= lead]
+    features += [(story <= nodes) & (nodes < forest.stop[story]), _share(size[story], size[root]), in_core[lead]]
+    features += [(nodes <= landmark) & (landmark < forest.stop) for landmark in (headline, lead)]
+    features += [forest.look[family] == forest.look[family[lead]] for family in (element, box)]
+    features += [box == box[lead], forest.depth - forest.depth[lead], link_density[story], link_density[element]]
+    features += [_since(heading, lead), _since(own * in_clutter, lead), _since(leaf & (link_density > 0.9), lead)]
+    for name in ("form", "control"):
+        inside = forest.subtree_sum(marks[name])
+        features += [_share(inside, blocks), _share(inside[box], blocks[box])]
+
+    short = [text.lower() if len(text) <= _LABEL_CHARS else "" for text in forest.text]
+    for label in _LABELS:
+        labelled = np.array([bool(text and label.search(text)) for text in short], bool)
+        density = _share(forest.subtree_sum(labelled), blocks)
+        features += [density, density[box], density[parent[box]], _since(labelled, lead)]
     return np.array(features, np.float32)
 
 
+def _share_of_title(forest: Forest, root: np.ndarray, heading: np.ndarray) -> np.ndarray:
+    """For each heading that makes up a third or more of its page's title, that share; for other nodes, 0."""
+    shares = np.zeros(len(forest))
+    for node in np.flatnonzero(heading):
+        text, title = forest.text[node], forest.titles[root[node]]
+        if 3 * len(text) >= len(title) and text in title:
+            shares[node] = len(text) / len(title)
+    return shares
+
+
+def _headline_and_lead(
+    forest: Forest, root: np.ndarray, standing: np.ndarray, prose: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node, the heading of its page that most looks like the headline, and the first paragraph after that.
+
+    Headings are ranked by their ``standing`` and by the ``prose`` that follows at once. Where a page has no heading
+    its root stands in, and where it has no such paragraph the headline does.
+    """
+    nodes, end = np.arange(len(forest)), forest.stop[root]
+    so_far = np.cumsum(prose)
+    following = so_far[np.minimum(nodes + 8, end - 1)] - so_far
+    headline = np.lexsort((-standing - np.minimum(following / 100, 2), root))[root]
+    paragraphs = np.append(np.flatnonzero(prose >= 30), len(forest))
+    lead = paragraphs[np.searchsorted(paragraphs, headline)]
+    return headline, np.where(lead < end, lead, headline)
+
+
+def _since(values: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each node, the sum of the values from its ``start`` to itself; negative for a node before the start."""
+    so_far = np.cumsum(values)
+    return so_far - so_far[start]
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)

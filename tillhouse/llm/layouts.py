@@ -1,12 +1,13 @@
 """Made-up pages whose main text is known: the training set of the extractor for those who have no labelled pages.
 
-The words mean nothing, since no feature reads them. What varies is what varies on the web: whether parts are marked
-by semantic tags, telling class names or neither, where they stand, how they nest, and how long they are.
+Apart from a few stock phrases, the words mean nothing. What varies is what varies on the web: whether parts are marked
+by semantic tags, telling class names, labels or nothing, where they stand, how they nest, and how long they are.
 """
 
 from random import Random
 
 from tillhouse.llm.dom import HINTS
+from tillhouse.llm.dom_features import PHRASES
 
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
 _SEMANTIC_TAGS = {"content": "article", "comments": "section", "advert": "aside", "notice": "div", "credit": "p"}
@@ -22,8 +23,10 @@ class _Page:
     def __init__(self, seed: int) -> None:
         self.random, self.main = Random(seed), []
         self.semantic, self.named = self.random.choice([0, 0.6, 1]), self.random.choice([0, 0.7, 1, 1])
-        self.looks, self.unmarked_content = self.random.choice([1, 99, 99]), self.chance(0.2)
-        self.wordiness = self.random.choice([6, 25, 60, 60, 150, 600])
+        self.looks, self.unmarked_content = self.random.choice([1, 99, 99]), self.chance(0.4)
+        self.wordiness = self.random.choice([6, 25, 40, 60, 60, 90, 150, 500])
+        self.labelled, self.link_rate = self.random.choice([0, 0.7, 1]), self.random.choice([0] * 8 + [0.2, 0.4])
+        self.site, self.headline, self.above_columns, self.flat = self.words(1, 3), "", "", self.chance(0.25)
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -37,10 +40,17 @@ class _Page:
     def words(self, least: int, most: int, stop: float = 0.0) -> str:
         return " ".join(self.random.choices(_FILLER, k=self.random.randint(least, most))) + "." * self.chance(stop)
 
+    def phrase(self, kind: str) -> str:
+        return self.random.choice(PHRASES[kind].split(", "))
+
+    def label(self, kind: str, shape: str = "{} ") -> str:
+        return self.maybe(self.labelled, lambda: shape.format(self.phrase(kind)))
+
     def kept(self, least: int, most: int, stop: float = 0.0) -> str:
         """A block of the main text. The capital keeps it from equalling any other block."""
-        self.main.append(self.words(least, most, stop).capitalize())
-        words = self.main[-1].split()
+        mention = self.maybe(0.04, lambda: f"{self.words(1, 2)} {self.phrase(self.random.choice(list(PHRASES)))} ")
+        self.main.append((mention + self.words(least, most, stop)).capitalize())
+        words = [f'<a href="/x">{word}</a>' if self.chance(self.link_rate) else word for word in self.main[-1].split()]
         for _ in range(self.random.choice([0, 0, 0, 1, 3]) * (len(words) > 4)):
             at = self.random.randrange(len(words))
             words[at] = self.random.choice(["<b>{}</b>", "<em>{}</em>", '<a href="/x">{}</a>']).format(words[at])
@@ -62,48 +72,77 @@ class _Page:
         return inner
 
     def links(self, longest: int = 2) -> str:
-        styles = [("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}"), ("<p>{}</p>", "{}")]
+        styles = [("<li>{}</li>", "<ul>{}</ul>")] * 2 + [("{} | ", "{}"), ("<p>{}</p>", "{}"), ("{}<br>", "{}")]
         style, around = self.random.choice(styles)
         return around.format(self.some(lambda: style.format(f'<a href="/x">{self.words(1, longest)}</a>'), 2, 7))
 
     def title(self) -> str:
         return self.maybe(0.7, lambda: "<h{0}>{1}</h{0}>".format(self.random.randint(2, 4), self.words(1, 3)))
 
-    def blurb(self, most: int = 30) -> str:
+    def blurb(self, most: int = 30, label: str = "") -> str:
         link = self.maybe(0.4, lambda: f' <a href="/x">{self.words(1, 3)}</a>')
-        return self.random.choice(["<p>{}</p>", "{}"]).format(self.words(3, most, 0.8) + link)
+        return self.random.choice(["<p>{}</p>", "{}"]).format(label + self.words(3, most, 0.8) + link)
+
+    def inner_box(self) -> str:
+        """The shape of the inside of a panel or comment, whose class often sounds like that of an article."""
+        return self.random.choice(["{}", "{}", f'<div class="{self.opaque()}-body">{{}}</div>'])
+
+    def plug(self) -> str:
+        """An advert or a pointer to another article, which only its label and its link give away."""
+        shapes = "<p><b>{}:</b> {}</p>", '<div class="x"><span>{}</span> {}</div>', "<div><p>{}</p><p>{}</p></div>"
+        return self.random.choice(shapes).format(self.phrase("promotion"), f'<a href="/x">{self.words(3, 12)}</a>')
+
+    def teasers(self) -> str:
+        shapes = '<h3><a href="/x">{}</a></h3><p>{}</p>', '<a href="/x"><h3>{}</h3><p>{}</p></a>'
+        teaser = self.box("", self.random.choice(shapes), "article")
+        listed = self.some(lambda: teaser.format(self.words(3, 9), self.words(6, 35, 0.8)), 2, 5)
+        return self.box(self.random.choice(["", "furniture"]), self.title() + listed, "section")
 
     def advert(self) -> str:
         return self.box("advert", self.blurb(18), self.random.choice(["aside", "div", "div"]))
 
     def notice(self) -> str:
-        return self.box("notice", self.blurb(45) + self.some(lambda: f"<button>{self.words(1, 2)}</button>", 0, 2))
+        buttons = self.some(lambda: f"<button>{self.words(1, 2)}</button>", 0, 2)
+        return self.box("notice", self.blurb(45, self.label("legal")) + buttons)
 
     def form(self) -> str:
         fields = self.some(lambda: f"<label>{self.words(1, 3)}</label><input>", 0, 2)
-        return f"<form>{self.title()}{self.maybe(0.6, self.blurb)}{fields}<button>{self.words(1, 2)}</button></form>"
+        shape = self.random.choice(["<form>{}{}</form>", self.box("", "{}<form>{}</form>", "section")])
+        return shape.format(self.title() + self.maybe(0.6, self.blurb), f"{fields}<button>{self.words(1, 2)}</button>")
 
     def related(self) -> str:
-        return self.box("furniture", self.title() + self.links(9), self.random.choice(["aside", "nav", "div"]))
+        caption = self.title() if self.chance(0.7) else f"{self.words(1, 2)}: "
+        listed = caption + self.links(self.random.choice([1, 2, 9, 9]))
+        return self.box("furniture" * self.chance(0.7), listed, self.random.choice(["aside", "nav", "div", "div"]))
 
     def sidebar(self) -> str:
         def panel() -> str:
-            return self.nested(self.title() + (self.links(6) if self.chance(0.6) else self.blurb(70)), 0.4)
+            inside = self.inner_box().format(self.links(6) if self.chance(0.6) else self.blurb(70))
+            return self.nested(self.title() + inside, 0.4)
 
         return self.box("furniture", self.some(panel, 1, 3) + self.maybe(0.3, self.advert), "aside")
 
     def comments(self) -> str:
-        tag = self.random.choice(["div", "div", "li", "article" if self.semantic else "div"])
-        name = "comment" if self.chance(self.named) else self.opaque()
-        author = self.random.choice(["<b>{}</b>", '<div><a href="/x">{}</a></div>', "<h4>{}</h4>", "<p>{}</p>"])
-        longest = self.random.choice([20, 60, 150])
+        tag = self.random.choice(["div", "div", "li", "dl", "article" if self.semantic else "div"])
+        name = "comment" if self.chance(0.7 * self.named) else self.opaque()
+        line = "dt" if tag == "dl" else self.random.choice(["span", "span", "div", "h4", "p", "header"])
+        author = f"<{line}>{{}}</{line}>".format(self.random.choice(["<b>{}</b> {}", '<a href="/x">{}</a> {}']))
+        longest, paragraph = self.random.choice([20, 60, 150]), self.random.choice(["<p>{}</p>", "<p>{}</p>", " {}"])
+        signed = self.random.choice(["", self.label("discussion"), self.words(1, 4, 0.3)])
+        inside = self.inner_box() + self.maybe(0.3, lambda: self.label("discussion", '<a href="#x">{}</a>'))
 
         def comment() -> str:
-            body = self.some(lambda: f"<p>{self.words(3, longest, 0.8)}</p>", 1, 2)
-            return f'<{tag} class="{name}">{author.format(self.words(1, 4))}{body}</{tag}>'
-
-        listed = ("<ol>{}</ol>" if tag == "li" else "{}").format(self.some(comment, 1, 6))
-        return self.box("comments", self.title() + listed + self.maybe(0.3, self.form))
+            body = self.some(lambda: paragraph.format(self.words(3, longest, 0.8)), 1, 2)
+            byline = author.format(self.words(1, 3), signed)
+            if tag == "dl":
+                return f"{byline}<dd>{body}</dd>"
+            return f'<{tag} class="{name}">{inside.format(byline + body)}{self.maybe(0.1, comment)}</{tag}>'
+
+        around = {"li": "<ol>{}</ol>", "dl": "<dl>{}</dl>"}.get(tag, "{}")
+        listed = around.format(self.some(comment, 1, self.random.choice([4, 4, 12])))
+        heading = self.label("discussion", self.random.choice(["<h2>3 {}</h2>", "<h4>{}</h4>"])) or self.title()
+        whole = self.nested(heading + self.maybe(0.2, self.form), 0.2) + listed + self.maybe(0.2, self.form)
+        return whole if self.chance(0.15) else self.box("comments" * self.chance(0.7), whole, "section")
 
     def block(self, paragraph: str) -> str:
         kind = self.random.choices(["text", "heading", "list", "inset", "table", "clutter"], [24, 3, 1, 1.5, 0.6, 2])[0]
@@ -111,7 +150,8 @@ class _Page:
             lines = [self.kept(1, self.wordiness, 0.85) for _ in range(1 + self.chance(0.1))]
             return paragraph.format("<br>".join(lines))
         if kind == "heading":
-            return f"<h2>{self.kept(1, 8, 0.1)}</h2>" + paragraph.format(self.kept(1, self.wordiness, 0.85))
+            part = f"<h2>{self.kept(1, 8, 0.1)}</h2>" + paragraph.format(self.kept(1, self.wordiness, 0.85))
+            return f"<section>{part}</section>" if self.chance(0.3) else part
         if kind == "list":
             return "<ul>" + self.some(lambda: f"<li>{self.kept(1, 18, 0.4)}</li>", 2, 5) + "</ul>"
         if kind == "inset":
@@ -122,14 +162,17 @@ class _Page:
             rows = self.some(lambda: "<tr>" + self.some(lambda: f"<td>{self.kept(1, 6)}</td>", 2, 3), 1, 3)
             return f"<table>{rows}</table>"
         # Among paragraphs, an advert that nothing marks could not be told from one of them.
-        return self.random.choice([self.related, self.form] + [self.advert, self.notice] * 2 * (self.named == 1))()
+        marked = [self.advert, self.notice] * 2 * (self.named == 1)
+        return self.random.choice([self.related, self.form, self.plug, self.plug, *marked])()
 
     def article(self) -> str:
         level = self.random.choice([1, 1, 1, 2])
-        top = self.maybe(0.85, lambda: f"<h{level}>{self.kept(1, 14, 0.2)}</h{level}>")
+        top = self.maybe(0.8, lambda: f"<h{level}>{self.kept(1, 14, 0.2)}</h{level}>")
+        self.headline = "".join(self.main)
         top += self.maybe(0.4 * (self.named == 1), lambda: self.box("credit", self.words(2, 8)))
-        top = self.box("", top, "header") if self.chance(0.25) else top
-        paragraph = self.random.choice(["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "{}<br><br>"])
+        top = self.box(self.random.choice(["", "top"]), top, "header") if self.chance(0.25) else top
+        boxed = self.nested(self.box("", "<p>{}</p>", "div"), 0.5)
+        paragraph = self.random.choice(["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "{}<br><br>", boxed])
 
         def blocks(most: int) -> str:
             opening = paragraph.format(self.kept(1, self.wordiness, 0.85))
@@ -140,37 +183,49 @@ class _Page:
             body = self.maybe(0.4, lambda: blocks(0))
             body += gap.join(section.format(blocks(5)) for _ in range(self.random.randint(2, 4)))
         else:
-            body = blocks(self.random.choice([1, 5, 12, 30]))
+            body = blocks(self.random.choice([0, 1, 3, 5, 12, 30]))
+        body += self.maybe(0.2, self.related)
         body = self.box("content", body, "div") if self.chance(0.35) else body
-        body += self.maybe(0.25, self.related) + self.maybe(0.15, self.comments)
+        body += self.maybe(0.25, self.related) + self.maybe(0.2, self.comments)
         body += self.maybe(0.2 * (self.semantic == 1), lambda: f"<footer>{self.blurb()}</footer>")
+        if self.unmarked_content and self.flat:
+            return f"<br>{top}{body}<hr>"
         whole = self.random.choice(["article", "article", "article", "main"])
+        if self.chance(0.12):
+            self.above_columns, top = self.box("", top, "section"), ""
         return top + self.box("content", body, whole) if self.chance(0.1) else self.box("content", top + body, whole)
 
     def html(self) -> str:
         logo = self.random.choice(['<h1><a href="/">{}</a></h1>', '<a href="/">{}</a>', "<div>{}</div>", "<h1>{}</h1>"])
-        menu = self.box("furniture", self.links(), "nav")
-        brand = logo.format(self.words(1, 3)) + self.maybe(0.3, lambda: self.blurb(10))
-        tops = self.box("", brand + menu, "header"), self.box("", brand, "header") + menu, menu
+        menu = self.box("furniture", self.links(), "nav") if self.chance(0.9) else self.links() + "<hr>"
+        brand = logo.format(self.site) + self.maybe(0.3, lambda: self.blurb(14))
+        tops = self.box("top", brand + menu, "header"), self.box("top", brand, "header") + menu, menu
         top = self.maybe(0.95, lambda: self.random.choice(tops))
         top = self.maybe(0.25, self.notice) + top + self.maybe(0.4, self.advert)
 
-        middle = self.maybe(0.15, self.related) + self.maybe(0.96, self.article)
+        article = self.maybe(0.96, self.article)
+        middle = self.maybe(0.15, self.related) + article
         middle += self.maybe(0.2, self.advert) + self.maybe(0.4, self.comments) + self.maybe(0.25, self.related)
+        middle += self.maybe(0.15, self.teasers)
         middle = self.box("content", middle, "main") if self.chance(0.4) else middle
         columns = [self.maybe(0.2, self.sidebar), middle, self.maybe(0.45, self.sidebar)]
-        if not self.semantic and self.chance(0.3):
-            cells = (f"<td>{column or self.random.choice([self.links, self.blurb, str])()}</td>" for column in columns)
+        if self.chance(0.05 if self.semantic else 0.3):
+            filled = (column or f"{self.maybe(0.5, self.blurb)}<br>{self.maybe(0.5, self.links)}" for column in columns)
+            cells = (f"<td>{column}</td>" for column in filled)
             above, below = (self.maybe(0.5, lambda: f"<tr><td>{self.blurb(15)}</td></tr>") for _ in range(2))
             columns = [f"<table>{above}<tr>", *cells, f"</tr>{below}</table>"]
         elif self.chance(0.1):
             columns = ['<div class="layout with-sidebar">', *columns, "</div>"]
 
-        foot = self.maybe(0.9, lambda: self.box("furniture", self.maybe(0.5, self.links) + self.blurb(), "footer"))
-        body = top + self.nested("".join(columns), 0.35)
+        small_print = self.maybe(0.5, self.links) + self.blurb(self.random.choice([12, 30, 70]), self.label("legal"))
+        bare = f'<hr><p>{self.phrase("legal")} {self.words(1, 6, 0.5)} <a href="/x">{self.words(1, 2)}</a></p>'
+        foot = self.maybe(0.9, lambda: self.box("furniture", small_print, "footer") if self.chance(0.85) else bare)
+        body = top + self.above_columns + self.nested("".join(columns), 0.35) + self.maybe(0.08, self.comments)
         body = (f"<form>{body}</form>" if self.chance(0.06) else body + self.maybe(0.15, self.form)) + foot
         body = self.nested(body + self.maybe(0.2, self.notice), 0.3)
+        body = menu + article + bare if self.unmarked_content and self.flat and self.chance(0.4) else body
         if self.chance(0.05):
             self.main.clear()
             body = self.some(lambda: self.random.choice(["<p>{}</p>", "{}<br>"]).format(self.kept(1, 40, 0.6)), 1, 3)
-        return f"<html><head><title>{self.words(2, 8)}</title></head><body>{body}</body></html>"
+        titles = [self.headline, f"{self.headline} - {self.site}"] * 2 + [self.site, self.words(2, 8)]
+        return f"<html><head><title>{self.random.choice(titles)}</title></head><body>{body}</body></html>"

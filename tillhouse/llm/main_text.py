@@ -21,7 +21,7 @@ from tillhouse.llm.frames import over_texts, readable
 from tillhouse.llm.layouts import practice_page
 from tillhouse.llm.sampling import training_sample
 
-PRACTICE_PAGES = 2_000
+PRACTICE_PAGES = 3_000
 _PAGES_AT_ONCE = 100
 
 
