@@ -15,8 +15,9 @@ from tillhouse.operators.frames import literal_rows
 ITEMS = "item_id bigint, question string, answer string"
 
 
+@pytest.mark.parametrize("deferred", [0, 0.25, 1.0])
 @pytest.mark.parametrize("threshold", [0.2, 0.6, 1.0])
-def test_every_entry_above_the_threshold_is_retrieved_with_its_score(monkeypatch, threshold):
+def test_every_entry_above_the_threshold_is_retrieved_with_its_score(monkeypatch, threshold, deferred):
     monkeypatch.setattr(bm25, "_BOUNDS_AT_ONCE", 2_000)
     chance = np.random.default_rng(6)
     entries = [chance.zipf(1.4, chance.integers(1, 25)).astype(np.uint64) for _ in range(90)]
@@ -36,11 +37,23 @@ def test_every_entry_above_the_threshold_is_retrieved_with_its_score(monkeypatch
             score = sum(weights[term] for term in weights.keys() & set(text[start:stop])) / sum(weights.values())
             if score >= threshold - 1e-9:
                 expected[query, number] = score
-    index = bm25.Index(np.concatenate(entries), np.array([*map(len, entries)]))
+    index = bm25.Index(np.concatenate(entries), np.array([*map(len, entries)]), deferred)
     found = {(query, entry): score for query, entry, score in index.search(text, starts, stops, threshold)}
     assert expected and found == pytest.approx(expected)
 
 
+def test_an_entry_is_retrieved_even_if_its_deferred_terms_decide():
+    common, rare = np.arange(30), np.arange(100, 140).reshape(20, 2)
+    entries = [np.append(common, own) if number < 17 else own for number, own in enumerate(rare)]
+    index = bm25.Index(np.concatenate(entries).astype(np.uint64), np.array([*map(len, entries)]), deferred=0.55)
+
+    def retrieved(*terms: np.ndarray) -> list[int]:
+        text = np.concatenate(terms).astype(np.uint64)
+        return [entry for _, entry, _ in index.search(text, np.array([0]), np.array([len(text)]), 0.9)]
+
+    assert (retrieved(common), retrieved(rare[9]), retrieved(common, rare[9])) == ([], [], [9])
+
+
 @pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 5_000], ids=["one index", "several"])
 def test_leaks_are_found_in_odd_rows_and_clean_documents_left_alone(spark, monkeypatch, index_bytes):
     monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)

@@ -2,6 +2,9 @@
 
 A posting's *impact* is its BM25 weight as a share of all the weights of its entry. So an entry scores 1 for a query
 that holds all its terms, and one threshold suits long and short entries alike.
+
+Common terms have the longest lists and the least impact. So the commonest terms of each entry are *deferred*: a query
+is first taken to hold them all, and their lists are read only in blocks that could then reach the threshold.
 """
 
 from collections.abc import Iterator
@@ -20,9 +23,13 @@ _TOLERANCE = 1e-9
 
 
 class Index:
-    """Entries are runs of 64-bit term hashes, numbered from 0. A *cell* is one block of one term's postings."""
+    """Entries are runs of 64-bit term hashes, numbered from 0. A *cell* is one block of one term's postings.
+
+    Each entry defers impacts of at most ``deferred`` in all. That changes no result, and saves most work when it is
+    about half the threshold of the searches.
+    """
 
-    def __init__(self, hashes: np.ndarray, lengths: np.ndarray) -> None:
+    def __init__(self, hashes: np.ndarray, lengths: np.ndarray, deferred: float = 0.25) -> None:
         size = len(lengths)
         terms, self._vocabulary = pd.Index(hashes).factorize()
         postings, frequencies = np.unique(terms * size + np.repeat(np.arange(size), lengths), return_counts=True)
@@ -36,9 +43,17 @@ class Index:
         self._blocks = size // BLOCK_ENTRIES + 1
         self._cell_bounds = run_bounds(terms, self._entries // BLOCK_ENTRIES)
         heads = self._cell_bounds[:-1]
-        self._cell_block = self._entries[heads] // BLOCK_ENTRIES
+        self._cell_keys = terms[heads] * self._blocks + self._entries[heads] // BLOCK_ENTRIES
         self._cell_max = np.maximum.reduceat(self._impacts, heads)
-        self._term_bounds = run_bounds(terms[heads])
+
+        waits = _commonest_first_totals(self._entries, holders, self._impacts) <= deferred
+        unread = np.bincount(self._entries[waits], self._impacts[waits], self._blocks * BLOCK_ENTRIES)
+        self._block_deferred = unread.reshape(-1, BLOCK_ENTRIES).max(axis=1)
+        # The *leads* are the cells again, without the deferred postings.
+        lead_max = np.maximum.reduceat(np.where(waits, 0, self._impacts), heads)
+        lead_terms, self._lead_block = np.divmod(self._cell_keys[lead_max > 0], self._blocks)
+        self._lead_max = lead_max[lead_max > 0]
+        self._lead_bounds = np.searchsorted(lead_terms, np.arange(len(self._vocabulary) + 1))
 
     def search(
         self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, threshold: float
@@ -50,17 +65,32 @@ class Index:
         """
         threshold -= _TOLERANCE
         queries, terms = self._query_terms(hashes, starts, stops)
-        n_cells = self._term_bounds[terms + 1] - self._term_bounds[terms]
         query_bounds = np.searchsorted(queries, np.arange(len(starts) + 1))
-        work = np.diff(bounds_of(n_cells)[query_bounds]) + self._blocks
+        for visitors, blocks in self._visits(queries, terms, query_bounds, threshold):
+            n_terms = query_bounds[visitors + 1] - query_bounds[visitors]
+            for part in parts(n_terms, _BOUNDS_AT_ONCE):
+                visits = np.repeat(np.arange(part.start, part.stop), n_terms[part])
+                keys = terms[ranges(query_bounds[visitors[part]], n_terms[part])] * self._blocks + blocks[visits]
+                cells = np.searchsorted(self._cell_keys, keys, side="right") - 1
+                exists = self._cell_keys[cells] == keys
+                visits, cells = visits[exists], cells[exists]
+                promising = (np.bincount(visits, self._cell_max[cells]) >= threshold)[visits]
+                for visit, entry, score in self._walk(visits[promising], cells[promising], threshold):
+                    yield int(visitors[visit]), entry, score
+
+    def _visits(
+        self, queries: np.ndarray, terms: np.ndarray, query_bounds: np.ndarray, threshold: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a query and a block in which its leads and all that is deferred add up to the threshold."""
+        n_leads = self._lead_bounds[terms + 1] - self._lead_bounds[terms]
+        work = np.diff(bounds_of(n_leads)[query_bounds]) + self._blocks
         for part in parts(work, _BOUNDS_AT_ONCE):
             own = slice(query_bounds[part.start], query_bounds[part.stop])
-            cells = ranges(self._term_bounds[terms[own]], n_cells[own])
-            visits = np.repeat((queries[own] - part.start) * self._blocks, n_cells[own]) + self._cell_block[cells]
-            promising = np.flatnonzero((np.bincount(visits, self._cell_max[cells]) >= threshold)[visits])
-            promising = promising[np.argsort(visits[promising], kind="stable")]
-            for visit, entry, score in self._walk(visits[promising], cells[promising], threshold):
-                yield part.start + visit // self._blocks, entry, score
+            leads = ranges(self._lead_bounds[terms[own]], n_leads[own])
+            pairs = np.repeat((queries[own] - part.start) * self._blocks, n_leads[own]) + self._lead_block[leads]
+            bounds = np.bincount(pairs, self._lead_max[leads], (part.stop - part.start) * self._blocks)
+            passed = np.flatnonzero(bounds.reshape(-1, self._blocks) >= threshold - self._block_deferred)
+            yield part.start + passed // self._blocks, passed % self._blocks
 
     def _query_terms(self, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
         """The distinct pairs of a query and an indexed term, in query order."""
@@ -84,6 +114,14 @@ class Index:
                 yield int(visits[first]), entry, score
 
 
+def _commonest_first_totals(entries: np.ndarray, holders: np.ndarray, impacts: np.ndarray) -> np.ndarray:
+    """For each posting, its impact and those of the terms of its entry that have more ``holders``."""
+    order = np.lexsort((-holders, entries))
+    totals = np.empty_like(impacts)
+    totals[order] = pd.Series(impacts[order]).groupby(entries[order]).cumsum()
+    return totals
+
+
 def _wand(
     cursors: list[tuple[int, int, int, float]], entries: list[int], impacts: list[float], threshold: float
 ) -> Iterator[tuple[int, float]]:

@@ -122,7 +122,7 @@ class _Matcher:
         item = self._item_of_entry = np.repeat(np.arange(len(items)), n_entries)
         place = ranges(0 * n_entries, n_entries)
         starts, stops = (words.bounds[item] + words.counts[item] * at // n_entries[item] for at in (place, place + 1))
-        self._index = Index(self._hashes[ranges(starts, stops - starts)], stops - starts)
+        self._index = Index(self._hashes[ranges(starts, stops - starts)], stops - starts, criteria.min_score / 2)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = Words.terms(texts)
