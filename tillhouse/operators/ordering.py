@@ -50,7 +50,7 @@ class SortedRows:
 
     def _in_earlier_ranges(self, value: Column) -> Column:
         """The sum of ``value`` over the ranges before a row's own. Collects one number per range."""
-        if self.rows.rdd.getNumPartitions() <= 1:
+        if self.rows.where("_range > 0").isEmpty():
             return F.lit(0)
         per_range = self.rows.groupBy("_range").agg(F.sum(value))
         totals = dict(per_range.collect())
