@@ -36,6 +36,19 @@ def test_applying_a_delivery_again_changes_nothing(spark, odd_data, tmp_path, jo
     assert again.where(changed).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "job", [maintenance.merge_store_dimension, maintenance.upsert_customer_dimension, maintenance.merge_fact_sales]
+)
+def test_a_merge_leaves_only_its_list_of_actions_in_the_shared_folder(spark, odd_data, tmp_path, job):
+    def scratch() -> set[Path]:
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        return {*shared.glob("tillhouse/*"), *shared.glob("*/rdd-*")}
+
+    before = scratch()
+    assert not job(spark, str(odd_data), str(tmp_path)).where("action = 'inserted'").isEmpty()
+    assert [folder.name.split("-")[0] for folder in scratch() - before] == ["result"]
+
+
 @pytest.fixture(scope="module")
 def merged(spark, odd_data, tmp_path_factory) -> TableStore:
     root = str(tmp_path_factory.mktemp("merged"))

@@ -17,7 +17,7 @@ from tillhouse.plans import dimensions, sales
 from tillhouse.plans.refresh import REJECTED_RECORDS, Load, Source
 from tillhouse.schema import Table, Tables
 from tillhouse.session import run_together
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, result_of
 from tillhouse.sources.store import TableStore
 
 DROPPED_FACTS = "quarantine_facts"
@@ -91,7 +91,7 @@ def with_actions(store: TableStore, table: Table, actions: DataFrame) -> DataFra
 def merge_dimension(store: TableStore, raw: DataFrame, table: Table) -> DataFrame:
     """Add a delivery's new members to a stored dimension, and give its rows as kept or inserted."""
     load = Load(store)
-    actions = add_members(load, Source(raw), table).where("action = 'inserted'")
+    actions = result_of(store.spark, lambda: add_members(load, Source(raw), table).where("action = 'inserted'"))
     load.publish()
     return with_actions(store, table, actions)
 
@@ -99,10 +99,14 @@ def merge_dimension(store: TableStore, raw: DataFrame, table: Table) -> DataFram
 def upsert_dimension(store: TableStore, raw: DataFrame, table: Table) -> DataFrame:
     """Correct known members in place and add new ones; give the rows as kept, updated or inserted."""
     load = Load(store)
-    incoming = incoming_members(load, Source(raw), table)
-    actions = upsert(load, table, incoming, store.highest_key(table.name))
+
+    def changes() -> DataFrame:
+        incoming = incoming_members(load, Source(raw), table)
+        return upsert(load, table, incoming, store.highest_key(table.name)).where("action <> 'unchanged'")
+
+    actions = result_of(store.spark, changes)
     load.publish()
-    return with_actions(store, table, actions.where("action <> 'unchanged'"))
+    return with_actions(store, table, actions)
 
 
 def adopt_warehouse(store: TableStore, warehouse: Tables) -> None:
@@ -135,8 +139,15 @@ def merge_sales(store: TableStore, raw: DataFrame) -> DataFrame:
     Dimensions gain the members they lack. A sale that is stored already counts as updated even if it is equal.
     The delivery's rejected records replace those quarantined earlier from the same files.
     """
-    load, source = Load(store), Source(raw, sales.ParsedRecords)
-    keys = add_parent_members(load, source, FACT_SALES)
+    load = Load(store)
+    actions = result_of(store.spark, partial(_write_sales, load, Source(raw, sales.ParsedRecords)))
+    load.publish()
+    return with_actions(store, FACT_SALES, actions.replace("unchanged", "updated", ["action"]))
+
+
+def _write_sales(load: Load, source: Source) -> DataFrame:
+    """Write the members, facts and quarantine of a delivery; give the key and ``action`` of each of its sales."""
+    store, keys = load.store, add_parent_members(load, source, FACT_SALES)
     incoming = materialize(sales.facts(source.parsed().complete(), keys))
 
     def merge_facts() -> DataFrame:
@@ -151,5 +162,4 @@ def merge_sales(store: TableStore, raw: DataFrame) -> DataFrame:
         load.written[REJECTED_RECORDS] = store.swap_rows(REJECTED_RECORDS, files, rejected)
 
     actions, _ = run_together(store.spark, merge_facts, quarantine)
-    load.publish()
-    return with_actions(store, FACT_SALES, actions.replace("unchanged", "updated", ["action"]))
+    return actions

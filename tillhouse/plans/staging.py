@@ -8,7 +8,7 @@ from tillhouse.model import CSV_FIELDS, RAW_SALES, TYPED_FIELDS
 from tillhouse.operators.frames import union_all
 from tillhouse.session import run_together
 from tillhouse.sources.csv_folder import CsvFiles
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import result_of, scratch_scope
 from tillhouse.sources.store import TableFiles, TableStore
 
 MALFORMED_FILES = "quarantine_files"
@@ -74,15 +74,20 @@ def restage(store: TableStore, lines: DataFrame) -> DataFrame:
 
     Gives, per file, whether it was kept, added or replaced, and its rows before and after.
     """
-    before, delivery = store.read(RAW_SALES.name), Delivery(lines)
-    incoming = delivery.loadable_files()
-    raw, malformed = run_together(
-        store.spark,
-        lambda: store.swap_rows(RAW_SALES.name, incoming, delivery.raw_rows(store.highest_key(RAW_SALES.name))),
-        lambda: delivery.requarantined(store),
-    )
-    store.publish({RAW_SALES.name: raw, MALFORMED_FILES: malformed})
 
+    def replace_files() -> DataFrame:
+        delivery = Delivery(lines)
+        files = delivery.loadable_files()
+        raw, malformed = run_together(
+            store.spark,
+            lambda: store.swap_rows(RAW_SALES.name, files, delivery.raw_rows(store.highest_key(RAW_SALES.name))),
+            lambda: delivery.requarantined(store),
+        )
+        store.publish({RAW_SALES.name: raw, MALFORMED_FILES: malformed})
+        return files
+
+    before = store.read(RAW_SALES.name)
+    incoming = result_of(store.spark, replace_files)
     sightings = {"before": before, "after": store.read(RAW_SALES.name), "incoming": incoming}
     counts = (
         union_all(rows.selectExpr("source_file", f"'{place}' AS place") for place, rows in sightings.items())

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -71,7 +71,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Later steps read only the columns they need, and the planner learns the true size of the rows.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _written(spark, rows, scratch_folder(spark, "step"))
+
+
+def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run a computation in a :func:`scratch_scope` of its own, and keep only its result, as a scratch table."""
+    folder = scratch_folder(spark, "result")
+    with scratch_scope():
+        return _written(spark, steps(), folder)
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
