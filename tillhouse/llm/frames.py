@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.words import PART_BYTES, text_parts
-from tillhouse.sources.scratch import scratch_folder, scratch_scope
+from tillhouse.sources.scratch import result_of
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -57,12 +57,9 @@ def stored_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFr
 
     The shuffle files of each step are released when it ends, and the scratch tables when the last one does.
     """
-    folder, before = scratch_folder(spark, "result"), spark.conf.get(_RELEASE_SHUFFLES)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
-        with scratch_scope():
-            result = steps()
-            result.write.mode("append").parquet(folder)
+        return result_of(spark, steps)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(result.schema).parquet(folder)
