@@ -7,7 +7,8 @@ import pytest
 
 from tests.sessions import changed_settings, recorded_plans, recorded_stages
 from tillhouse.jobs import JOBS
-from tillhouse.model import DIM_PRODUCT_CATEGORY, DIM_STORE
+from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT_CATEGORY, DIM_STORE
+from tillhouse.operators.constraints import enforce
 from tillhouse.plans import dimensions, refresh, sales
 from tillhouse.sources.tables import raw_sales
 
@@ -55,6 +56,14 @@ def test_a_filtered_field_is_parsed_once(spark, data, explain):
     assert plan.count("RLIKE(sale_date") == 1
 
 
+def test_nulls_and_ranges_are_checked_in_the_scan_of_a_sound_table(spark, data):
+    customers = JOBS["load_dim_customer"](spark, data)
+    with recorded_plans(spark) as plans:
+        enforce({DIM_CUSTOMER: customers})
+    assert len(plans) == 2
+    assert any(re.search(r"PushedFilters: .*IsNull\(customer_key\).*LessThan\(age,0\)", plan) for plan in plans)
+
+
 def test_a_full_load_parses_once_moves_no_wide_rows_sorts_no_facts_and_leaves_no_scratch(spark, data, store, tmp_path):
     # A made-up column that only the quarantine reads, and that would dwarf all else in any shuffle.
     ballast = "concat_ws('', transform(sequence(1, 100), n -> sha2(string(raw_row_id * 100 + n), 256))) AS ballast"

@@ -6,6 +6,7 @@ joined, so a key that fills a third of a table costs no more than any other.
 
 from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -52,6 +53,15 @@ def row_violations(tables: Tables, kinds: Sequence[str] = ("not_null", "range"))
     return union_all(reports)
 
 
+def _offending_rows(tables: Tables) -> DataFrame:
+    """A row without columns for each row that breaks a rule of :func:`row_rules`.
+
+    The conditions reach the Parquet reader, whose statistics clear a sound row group without reading its values.
+    """
+    broken = {table: " OR ".join(condition for _, _, condition in row_rules(table)) for table in tables}
+    return union_all(tables[table].where(broken[table] or "false").select() for table in tables)
+
+
 def _label(index: str, texts: Iterable[str], name: str) -> Column:
     """The text that a numbered rule stands for. Only the number travels through shuffles."""
     return F.expr(f"array({', '.join(map(repr, texts))})[{index}] AS {name}")
@@ -67,14 +77,8 @@ def _key_columns(table: Table, kind: str) -> list[str]:
     return [table.primary_key] if kind == "primary" else list(table.business_key)
 
 
-def repeated_keys(
-    tables: Tables, kinds: Sequence[str] = ("primary", "business"), *, nulls_match: bool = False
-) -> DataFrame:
-    """Per table and kind of key, the key values that several rows hold and the rows beyond one per value.
-
-    As under a UNIQUE constraint, keys with a null in them are ignored, unless ``nulls_match``.
-    """
-    rules = [(table, kind) for table in tables for kind in kinds]
+def _repeats(tables: Tables, kinds: Sequence[str], nulls_match: bool = False) -> DataFrame:
+    """For each key value that several rows hold: their ``count``, and the ``rule``, numbered by table and kind."""
 
     def key_values(index: int, table: Table, kind: str) -> DataFrame:
         key = _key_columns(table, kind)
@@ -84,8 +88,18 @@ def repeated_keys(
         slots = (f"{column} AS {types[column]}_{place}" for place, column in enumerate(key))
         return rows.selectExpr(f"{index} AS rule", *slots)
 
-    keys = union_all((key_values(index, *rule) for index, rule in enumerate(rules)), pad=True)
-    repeats = keys.groupBy(*keys.columns).count().where("count > 1").select("rule", "count")
+    keys = union_all((key_values(index, *rule) for index, rule in enumerate(product(tables, kinds))), pad=True)
+    return keys.groupBy(*keys.columns).count().where("count > 1").select("rule", "count")
+
+
+def repeated_keys(
+    tables: Tables, kinds: Sequence[str] = ("primary", "business"), *, nulls_match: bool = False
+) -> DataFrame:
+    """Per table and kind of key, the key values that several rows hold and the rows beyond one per value.
+
+    As under a UNIQUE constraint, keys with a null in them are ignored, unless ``nulls_match``.
+    """
+    rules, repeats = list(product(tables, kinds)), _repeats(tables, kinds, nulls_match)
     return (
         _with_every_rule(repeats, "rule", len(rules))
         .groupBy("rule")
@@ -165,23 +179,26 @@ def enforce(tables: Tables, within: Tables | None = None, keys: Sequence[str] =
 
     With ``within``, the tables are just the rows being written, and ``within`` is the whole of which they will be
     part, parents included. Its other rows are then not judged; they only count for uniqueness and references.
-    ``keys`` are the kinds of key that must be unique.
+    ``keys`` are the kinds of key that must be unique. Offences are only counted, and sorted by rule if there are any.
     """
 
-    def repeats_within(kind: str) -> DataFrame:
+    def row_failures() -> list[Row]:
+        return row_violations(tables).where("violations > 0").collect() if _offending_rows(tables).count() else []
+
+    def key_failures(rows: Tables, kinds: Sequence[str]) -> list[Row]:
+        return repeated_keys(rows, kinds).where("duplicate_keys > 0").collect() if _repeats(rows, kinds).count() else []
+
+    def key_failures_within(kind: str) -> list[Row]:
         columns = {table: _key_columns(table, kind) for table in tables}
         sharing = {table: within[table].join(tables[table].select(*key), key, "semi") for table, key in columns.items()}
-        return repeated_keys(sharing, [kind])
+        return key_failures(sharing, [kind])
 
-    repeats = [partial(repeats_within, kind) for kind in keys] if within else [partial(repeated_keys, tables, keys)]
-    checks = [(partial(row_violations, tables), "violations"), *((report, "duplicate_keys") for report in repeats)]
-    if links := [link for table in tables for link in table.links]:
-        checks.append((ForeignKeys(tables, links, within).violations, "violations"))
-
-    def failures(report, count: str) -> list[Row]:
-        return report().where(f"{count} > 0").collect()
+    def link_failures(links: ForeignKeys) -> list[Row]:
+        return links.violations().where("violations > 0").collect() if links.unmatched().dropna().count() else []
 
-    spark = next(iter(tables.values())).sparkSession
-    found = run_together(spark, *(partial(failures, *check) for check in checks))
+    checks = [partial(key_failures_within, kind) for kind in keys] if within else [partial(key_failures, tables, keys)]
+    if links := [link for table in tables for link in table.links]:
+        checks.append(partial(link_failures, ForeignKeys(tables, links, within)))
+    found = run_together(next(iter(tables.values())).sparkSession, row_failures, *checks)
     if broken := [row for rows in found for row in rows]:
         raise ConstraintViolation(broken)
