@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import in_order, rows_of
 from tests.llm.made_up import assert_passed_through, with_clashing_columns
+from tillhouse.llm import url_filter
 from tillhouse.llm.url_filter import judge_urls, page_links, url_rules
 from tillhouse.operators.frames import literal_rows
 
@@ -78,3 +79,25 @@ def test_links_are_read_and_resolved_as_a_browser_would(spark):
     expected = [(base, urljoin(base, target)) for target in (*targets, "/moved", "/too")]
     found = rows_of(page_links(literal_rows(spark, pages, "url string, html string")))
     assert found == sorted([*expected, ("http://a.com", "http://a.com/p")])
+
+
+@pytest.mark.parametrize("listed_rules", [0, 12])
+def test_the_rules_of_crowded_hosts_decide_as_a_search_of_all_rules_does(spark, monkeypatch, as_if_large, listed_rules):
+    monkeypatch.setattr(url_filter, "LISTED_RULES", listed_rules)
+    chance, hosts = random.Random(8), ["test", "a.test", "b.a.test", "c.test"]
+
+    def path() -> str:
+        return ("/" + "".join(chance.choices("xé/", k=5)))[: chance.randrange(7)]
+
+    rules = [(host, path(), chance.choice(["allow", "block"])) for host in chance.choices(hosts, [1, 20, 6, 1], k=150)]
+    places = [(chance.choice([*hosts, "d.b.a.test", "other"]), path()) for _ in range(300)]
+
+    def decided(host: str, path: str) -> tuple:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
+        best = max(((len(h + p), v == "allow", h + p, v) for h, p, v in fitting), default=(None, "allow"))
+        return host, path, *best[-2:]
+
+    pages = literal_rows(spark, [(f"http://{host}{path}",) for host, path in places], "url string")
+    table = literal_rows(spark, rules, "host string, path string, verdict string")
+    judged = judge_urls(pages, table, literal_rows(spark, [], "source string, target string"))
+    assert rows_of(judged, "host", "path", "rule", "verdict") == in_order(decided(*place) for place in places)

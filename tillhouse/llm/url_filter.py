@@ -16,6 +16,9 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.operators.joins import lookup, lookup_all
 from tillhouse.sources.scratch import materialize
 
+# A host with up to this many rules has them in one list, which each of its URLs reads through.
+LISTED_RULES = 128
+
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
 # Comments and scripts are matched too, so that tags inside them are passed over.
 _LINK_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^>]*))"
@@ -70,14 +73,25 @@ def judge_urls(
 
 
 class _RuleBook:
-    """Rules by host. A URL is looked up once for each number of labels that the hosts of rules have."""
+    """Rules by host. A URL is looked up once for each number of labels that the hosts of rules have.
+
+    The rules of a *crowded* host, such as one that serves the pages of millions of users, are not gathered. Its URLs
+    are cut at each length that the paths of its rules have, and those beginnings are looked up.
+    """
 
     def __init__(self, rules: DataFrame) -> None:
         usable = rules.select(_lower(F.col("host")).alias("host"), "path", "verdict").dropna().where("host <> ''")
-        entry = "struct(length(host || path) AS size, verdict = 'allow' AS allows, host || path AS rule, path)"
-        by_host = usable.groupBy("host").agg(F.expr(f"collect_set({entry}) AS rules"))
-        self._by_host = materialize(by_host.withColumn("labels", F.size(F.split("host", r"\."))))
-        self._depths = sorted(row.labels for row in self._by_host.select("labels").distinct().collect()) or [1]
+        entry = "struct(length(host || path) AS size, bool_or(verdict = 'allow') AS allows, host || path AS rule, path)"
+        entries = materialize(usable.groupBy("host", "path").agg(F.expr(f"{entry} AS entry")))
+        hosts = entries.groupBy("host").agg(F.expr("count(*) AS count"), F.expr("collect_set(length(path)) AS lengths"))
+        self._crowded = materialize(hosts.where(f"count > {LISTED_RULES}").drop("count"))
+        self._entries = entries.toDF("domain", "beginning", "entry")
+
+        listed = lookup(entries, self._crowded, "host", "anti")
+        by_host = listed.groupBy("host").agg(F.collect_list("entry").alias("rules"))
+        self._by_host = materialize(by_host.withColumn("labels", _labels()))
+        depths = self._by_host.select("labels").union(self._crowded.select(_labels())).distinct()
+        self._depths = sorted(row.labels for row in depths.collect()) or [1]
 
     def applied(self, urls: DataFrame) -> DataFrame:
         """Add ``rule`` and ``verdict`` to rows of ``host`` and ``path``; both are null where no rule fits."""
@@ -86,12 +100,25 @@ class _RuleBook:
             f"domain_{n}": self._by_host.where(f"labels = {n}").selectExpr(f"host domain_{n}", f"rules rules_{n}")
             for n in self._depths
         }
-        listed = ", ".join(f"coalesce(rules_{n}, array())" for n in self._depths)
+        if not self._crowded.isEmpty():
+            tables["host", "path"] = self._among_crowded(domains.select("host", "path", F.explode(F.array(*tables))))
+        listed = ", ".join(f"coalesce({table.columns[-1]}, array())" for table in tables.values())
         best = f"array_max(filter(concat({listed}), entry -> startswith(path, entry.path))) AS best"
         verdict = "CASE best.allows WHEN true THEN 'allow' WHEN false THEN 'block' END AS verdict"
         matched = lookup_all(domains, tables, "left").selectExpr(*urls.columns, best)
         return matched.selectExpr(*urls.columns, "best.rule", verdict)
 
+    def _among_crowded(self, urls: DataFrame) -> DataFrame:
+        """From rows of a host, a path and a domain of that host: the best of the crowded ``rules`` for each URL."""
+        known = lookup(urls.toDF("host", "path", "domain"), self._crowded.toDF("domain", "lengths"), "domain")
+        beginnings = "explode(transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))) AS beginning"
+        fits = lookup(known.selectExpr("host", "path", "domain", beginnings), self._entries, ("domain", "beginning"))
+        return materialize(fits.groupBy("host", "path").agg(F.expr("array(max(entry)) AS rules")))
+
+
+def _labels() -> Column:
+    return F.size(F.split("host", r"\."))
+
 
 def _blocked_aliases(links: DataFrame, book: _RuleBook, allow_covers_aliases: bool) -> DataFrame:
     """``address`` and ``blocked_alias`` for each URL of a class through which a block spreads."""
