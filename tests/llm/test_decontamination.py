@@ -15,6 +15,11 @@ from tillhouse.operators.frames import literal_rows
 ITEMS = "item_id bigint, question string, answer string"
 
 
+def matches_of(spark, texts, items) -> list[list]:
+    found = with_benchmark_matches(documents(spark, enumerate(texts)), literal_rows(spark, items, ITEMS))
+    return [row.matches for row in sorted(found.select("doc_id", "matches").collect())]
+
+
 @pytest.mark.parametrize("deferred", [0, 0.25, 1.0])
 @pytest.mark.parametrize("threshold", [0.2, 0.6, 1.0])
 def test_every_entry_above_the_threshold_is_retrieved_with_its_score(monkeypatch, threshold, deferred):
@@ -40,6 +45,8 @@ def test_every_entry_above_the_threshold_is_retrieved_with_its_score(monkeypatch
     index = bm25.Index(np.concatenate(entries), np.array([*map(len, entries)]), deferred)
     found = {(query, entry): score for query, entry, score in index.search(text, starts, stops, threshold)}
     assert expected and found == pytest.approx(expected)
+    direct = {(at, entry): index.best(text[starts[at] : stops[at]], range(entry, entry + 1)) for at, entry in expected}
+    assert direct == pytest.approx(expected)
 
 
 def test_an_entry_is_retrieved_even_if_its_deferred_terms_decide():
@@ -82,6 +89,35 @@ def test_leaks_are_found_in_odd_rows_and_clean_documents_left_alone(spark, monke
     assert_passed_through(found)
 
 
+def test_a_question_or_an_answer_is_found_without_the_other(spark):
+    items = [(1, prose("q1", 15), prose("a1", 45)), (2, prose("q2", 50), prose("a2", 8))]
+    # Made up for the test: a changed word in the middle leaves no run of more than seven.
+    reworded = " ".join("changed" if place == 7 else word for place, word in enumerate(items[0][1].split()))
+    texts = [f"{prose('before', 100)} {leak} {prose('after', 100)}" for leak in (items[0][1], items[1][2], reworded)]
+    found = matches_of(spark, texts, items)
+    assert found[:2] == [[(1, 1, 1, 0)], [(2, 1, 0, 1)]]
+    assert [(match.item_id, match.question, match.answer) for match in found[2]] == [(1, 14 / 15, 0)]
+
+
+@pytest.mark.parametrize(("length", "expected"), [(12, []), (13, [1]), (20, [1]), (110, [1])])
+def test_thirteen_words_in_a_row_are_a_leak_wherever_they_stand(spark, length, expected):
+    question, answer = prose("q", 200), prose("a", 40)
+    words = f"{question} {answer}".split()
+    excerpts = [" ".join(words[start : start + length]) for start in range(len(words) - length + 1)]
+    texts = [f"{prose(at, at)} quote {text} unquote {prose(~at, at % 3 * 70)}" for at, text in enumerate(excerpts)]
+    found = matches_of(spark, texts, [(0, prose("other", 20), ""), (1, question, answer)])
+    assert [[match.item_id for match in matches] for matches in found] == [expected] * len(texts)
+    assert all(0 < match.score <= 1 for matches in found for match in matches)
+
+
+def test_an_excerpt_of_common_words_is_found_in_every_item_but_not_across_documents(spark):
+    common = prose("common", 13).split()
+    items = [(number, f"{prose(number, 40)} {' '.join(common)}", "") for number in range(20)]
+    whole, *halves = matches_of(spark, [" ".join(part) for part in (common, common[:9], common[9:])], items)
+    assert [match.item_id for match in whole] == list(range(20)) and halves == [[], []]
+    assert all(0 < match.score < 0.1 for match in whole)
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, [(1, prose(1, 20))]), literal_rows(spark, [(1, prose(1, 20), "")], ITEMS)
     assert drop_contaminated(docs, items.limit(0)).collect() == docs.collect()

@@ -78,6 +78,16 @@ class Index:
                 for visit, entry, score in self._walk(visits[promising], cells[promising], threshold):
                     yield int(visitors[visit]), entry, score
 
+    def best(self, hashes: np.ndarray, entries: range) -> float:
+        """The highest score that one query gives any of the entries, however low."""
+        _, terms = self._query_terms(hashes, np.array([0]), np.array([len(hashes)]))
+        keys = terms * self._blocks
+        first = self._cell_bounds[np.searchsorted(self._cell_keys, keys + entries[0] // BLOCK_ENTRIES)]
+        after = self._cell_bounds[np.searchsorted(self._cell_keys, keys + entries[-1] // BLOCK_ENTRIES, "right")]
+        postings = ranges(first, after - first)
+        postings = postings[(self._entries[postings] >= entries.start) & (self._entries[postings] < entries.stop)]
+        return float(np.bincount(self._entries[postings] - entries.start, self._impacts[postings], 1).max())
+
     def _visits(
         self, queries: np.ndarray, terms: np.ndarray, query_bounds: np.ndarray, threshold: float
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,15 +1,18 @@
 """Finding the documents that hold items of a benchmark.
 
-The items are indexed (:mod:`~tillhouse.llm.bm25`), and every passage of every document is a query. Retrieval ignores
-word order, so each item retrieved is then verified: its question and its answer are each looked for as runs of words
+Questions and answers are indexed apart (:mod:`~tillhouse.llm.bm25`), and every passage of every document is a query.
+An excerpt can weigh too little for any threshold, so a passage also retrieves the items with which it shares an exact
+run of words. Each item retrieved is then verified: its question and its answer are each looked for as runs of words
 around the passages that retrieved it. Case and punctuation do not matter.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.bm25 import Index
 from tillhouse.llm.frames import over_texts, readable, stored_result, unwrapped, wrapped
-from tillhouse.llm.words import Words, covered, ranges, window_hashes
+from tillhouse.llm.words import Words, ranges, run_bounds, window_hashes
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
@@ -36,16 +39,21 @@ _MATCHES = "array<struct<item_id: bigint, score: double, question: double, answe
 class Criteria:
     """When a document holds an item.
 
-    A passage must score ``min_score`` of what the item's own words would. The *overlap* of a question or an answer
-    is the share of its words in runs of ``run_words`` that are found near such a passage; a shorter one must be
-    found whole. The question or the answer must reach ``min_overlap``, with ``min_words`` words in what does. An
-    item with fewer words than that could be anywhere by chance, and matches nothing.
+    Any ``verbatim_words`` consecutive words of the item, read as its question and then its answer, are enough.
+
+    Failing that, a passage must score ``min_score`` of what the words of the question or the answer would, or have
+    ``min_words`` consecutive words of the item. The *overlap* of a question or an answer is the share of its words
+    in runs of ``run_words`` that are found near such a passage; a shorter one must be found whole. The question or
+    the answer must reach ``min_overlap``, with ``min_words`` words in what does.
+
+    An item with fewer words than that could be anywhere by chance, and matches nothing.
     """
 
     min_score: float = 0.5
     run_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 8
+    verbatim_words: int = 13
 
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
@@ -108,21 +116,63 @@ def _in_passes(keyed: DataFrame, items: DataFrame, passes: int, criteria: Criter
     return found.groupBy("digest").agg(F.flatten(F.collect_list("matches")).alias("matches"))
 
 
+class _Items:
+    """The word ``hashes`` of some items within ``bounds``: each one's question, and from ``middles`` on its answer."""
+
+    def __init__(self, questions: pa.Array, answers: pa.Array) -> None:
+        questions, answers = questions.cast(pa.string()), answers.cast(pa.string())
+        words = Words.terms(pc.binary_join_element_wise(questions, answers, " "))
+        self.hashes, self.bounds, self.counts = words.hashes(), words.bounds, words.counts
+        self.middles = words.bounds[:-1] + Words.terms(questions).counts
+
+    def entries(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item of each index entry, in ascending order, then the words of all entries and their lengths.
+
+        A question or an answer that is too short to count by itself is indexed as part of the whole item.
+        """
+        firsts = np.column_stack([self.bounds[:-1], self.middles, self.bounds[:-1]])
+        sizes = np.column_stack([self.middles, self.bounds[1:], self.bounds[1:]]) - firsts
+        indexed, shorter = sizes >= min_words, sizes.min(axis=1)
+        indexed[:, 2] &= (shorter > 0) & (shorter < min_words)
+        items, firsts, sizes = np.nonzero(indexed)[0], firsts[indexed], sizes[indexed]
+
+        n_entries = -(-sizes // STRIDE)
+        part, place = np.repeat(np.arange(len(sizes)), n_entries), ranges(0 * n_entries, n_entries)
+        starts, stops = (firsts[part] + sizes[part] * at // n_entries[part] for at in (place, place + 1))
+        return items[part], self.hashes[ranges(starts, stops - starts)], stops - starts
+
+
+class _Runs:
+    """Every run of ``length`` consecutive words in the ``chosen`` items, none of which is shorter."""
+
+    def __init__(self, items: _Items, chosen: np.ndarray, length: int) -> None:
+        n_runs = items.counts[chosen] - length + 1
+        runs = window_hashes(items.hashes, length)[ranges(items.bounds[chosen], n_runs)]
+        order = np.argsort(runs, kind="stable")
+        runs, holders = runs[order], np.repeat(chosen, n_runs)[order]
+        distinct = run_bounds(runs, holders)[:-1]
+        self._length, self._holders, self._bounds = length, holders[distinct], run_bounds(runs[distinct])
+        self._runs = pd.Index(runs[distinct][self._bounds[:-1]])
+
+    def search(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The pairs of a word at which a run begins, wholly within its text, and an item that has the run."""
+        runs = self._runs.get_indexer(window_hashes(hashes, self._length))
+        found = np.flatnonzero(runs >= 0)
+        for word in found[found + self._length <= words.bounds[words.owners[found] + 1]]:
+            for item in self._holders[self._bounds[runs[word]] : self._bounds[runs[word] + 1]]:
+                yield word, item
+
+
 class _Matcher:
-    """The index of some items, and their words for verification."""
+    """The indexes of some items, and their words for verification."""
 
     def __init__(self, items: pa.Table, criteria: Criteria) -> None:
-        questions, answers = (items[name].combine_chunks().cast(pa.string()) for name in ("question", "answer"))
-        words = Words.terms(pc.binary_join_element_wise(questions, answers, " "))
         self._criteria, self._ids = criteria, items["item_id"].to_pylist()
-        self._hashes, self._bounds = words.hashes(), words.bounds
-        self._answer_starts = words.bounds[:-1] + Words.terms(questions).counts
-
-        n_entries = np.where(words.counts >= criteria.min_words, -(-words.counts // STRIDE), 0)
-        item = self._item_of_entry = np.repeat(np.arange(len(items)), n_entries)
-        place = ranges(0 * n_entries, n_entries)
-        starts, stops = (words.bounds[item] + words.counts[item] * at // n_entries[item] for at in (place, place + 1))
-        self._index = Index(self._hashes[ranges(starts, stops - starts)], stops - starts, criteria.min_score / 2)
+        self._items = _Items(items["question"].combine_chunks(), items["answer"].combine_chunks())
+        self._item_of_entry, hashes, lengths = self._items.entries(criteria.min_words)
+        self._index = Index(hashes, lengths, criteria.min_score / 2)
+        searched = np.flatnonzero(self._items.counts >= criteria.min_words)
+        self._runs = _Runs(self._items, searched, min(criteria.min_words, criteria.verbatim_words))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = Words.terms(texts)
@@ -132,27 +182,48 @@ class _Matcher:
         starts = words.bounds[owners] + STRIDE * ranges(0 * n_passages, n_passages)
         stops = np.minimum(starts + 2 * STRIDE, words.bounds[owners + 1])
 
-        retrieved = defaultdict(list)
+        retrieved, scores = defaultdict(set), defaultdict(list)
         for passage, entry, score in self._index.search(hashes, starts, stops, self._criteria.min_score):
-            retrieved[owners[passage], self._item_of_entry[entry]].append((passage, score))
+            pair = owners[passage], self._item_of_entry[entry]
+            retrieved[pair].add(passage)
+            scores[pair].append(score)
+        for word, item in self._runs.search(words, hashes):
+            retrieved[words.owners[word], item].add(starts.searchsorted(word, "right") - 1)
+
         matches = [[] for _ in range(len(texts))]
-        for (text, item), hits in retrieved.items():
-            passages, scores = (np.array(values) for values in zip(*hits, strict=True))
-            near = np.unique(starts[passages, None] + np.arange(-STRIDE, 3 * STRIDE))
+        for (text, item), passages in retrieved.items():
+            near = np.unique(starts[list(passages), None] + np.arange(-STRIDE, 3 * STRIDE))
             near = near[(near >= words.bounds[text]) & (near < words.bounds[text + 1])]
-            if overlaps := self._verified(item, hashes[near]):
-                matches[text].append((self._ids[item], round(scores.max(), 9), *overlaps))
+            stretches = [stretch.tolist() for stretch in np.split(hashes[near], np.flatnonzero(np.diff(near) > 1) + 1)]
+            if overlaps := self._verified(item, stretches):
+                if (text, item) not in scores:
+                    entries = range(*self._item_of_entry.searchsorted([item, item + 1]))
+                    around = np.unique(starts.searchsorted(near, "right") - 1)
+                    scores[text, item] = [self._index.best(hashes[starts[at] : stops[at]], entries) for at in around]
+                matches[text].append((self._ids[item], round(max(scores[text, item]), 9), *overlaps))
         return pa.array(matches, pa.list_(pa.struct(_MATCH)))
 
-    def _verified(self, item: int, near: np.ndarray) -> list[float] | None:
-        """The overlaps of the item's question and answer with these words, if they make a match."""
-        first, middle, after = self._bounds[item], self._answer_starts[item], self._bounds[item + 1]
+    def _verified(self, item: int, stretches: list[list[int]]) -> list[float] | None:
+        """The overlaps of the item's question and answer with these stretches of words, if they make a match."""
+        whole = self._items.hashes[self._items.bounds[item] : self._items.bounds[item + 1]].tolist()
+        asked = self._items.middles[item] - self._items.bounds[item]
         overlaps, evidence = [], 0
-        for part in (self._hashes[first:middle], self._hashes[middle:after]):
-            run = min(self._criteria.run_words, len(part))
-            wanted, present = (window_hashes(side, run)[: max(len(side) - run + 1, 0)] for side in (part, near))
-            found = np.flatnonzero(np.isin(wanted, present))
-            shared = int(covered(found, found + run, len(part)).sum())
+        for part in (whole[:asked], whole[asked:]):
+            shared = _shared_words(part, self._criteria.run_words, stretches)
             overlaps.append(shared / max(len(part), 1))
             evidence += shared if overlaps[-1] >= self._criteria.min_overlap else 0
-        return overlaps if evidence >= self._criteria.min_words else None
+        if evidence >= self._criteria.min_words or _shared_words(whole, self._criteria.verbatim_words, stretches):
+            return overlaps
+        return None
+
+
+def _shared_words(part: list[int], run: int, stretches: list[list[int]]) -> int:
+    """How many words of ``part`` lie in runs of ``run`` that some stretch has. A shorter part must be found whole."""
+    run = min(run, len(part))
+
+    def runs_of(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[skipped:] for skipped in range(run)), strict=False)
+
+    wanted = set(runs_of(part))
+    found = {words for stretch in stretches for words in wanted.intersection(runs_of(stretch))}
+    return len({start + step for start, words in enumerate(runs_of(part)) if words in found for step in range(run)})
