@@ -118,6 +118,21 @@ def test_an_excerpt_of_common_words_is_found_in_every_item_but_not_across_docume
     assert all(0 < match.score < 0.1 for match in whole)
 
 
+def test_scores_are_the_same_in_one_pass_and_in_several(spark, monkeypatch):
+    items = [(at, f"{prose('stock', 6)} own{at} {prose(at, 15 + at)}", prose(f"a{at}", at % 12)) for at in range(30)]
+    # Made up for the test: each question without the word that only it has, so that no score is 1.
+    texts = [question.replace(f"own{at}", "changed") for at, question, _ in items]
+    at_once = matches_of(spark, texts, items)
+    assert all(at_once) and all(match.score < 1 for matches in at_once for match in matches)
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 3_000)
+    assert matches_of(spark, texts, items) == at_once
+
+
+def test_a_pass_may_have_no_items(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 100)
+    assert matches_of(spark, [prose(1, 20)], [(1, prose(1, 20), "")]) == [[(1, 1, 1, 0)]]
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, [(1, prose(1, 20))]), literal_rows(spark, [(1, prose(1, 20), "")], ITEMS)
     assert drop_contaminated(docs, items.limit(0)).collect() == docs.collect()

@@ -9,6 +9,7 @@ is first taken to hold them all, and their lists are read only in blocks that co
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,22 +23,36 @@ _BOUNDS_AT_ONCE = 1 << 20
 _TOLERANCE = 1e-9
 
 
+class Statistics(NamedTuple):
+    """Of a whole collection: how many entries and words it has, and by term hash, how many entries hold the term."""
+
+    entries: int
+    words: int
+    holders: pd.Series
+
+
 class Index:
     """Entries are runs of 64-bit term hashes, numbered from 0. A *cell* is one block of one term's postings.
 
     Each entry defers impacts of at most ``deferred`` in all. That changes no result, and saves most work when it is
-    about half the threshold of the searches.
+    about half the threshold of the searches. Entries that are a share of a collection are given the statistics of
+    the ``whole``, and then score as they would in one index of it.
     """
 
-    def __init__(self, hashes: np.ndarray, lengths: np.ndarray, deferred: float = 0.25) -> None:
+    def __init__(
+        self, hashes: np.ndarray, lengths: np.ndarray, deferred: float = 0.25, whole: Statistics | None = None
+    ) -> None:
         size = len(lengths)
-        terms, self._vocabulary = pd.Index(hashes).factorize()
+        # With sorted terms, an entry's weights are added in the same order in any index, and so round alike.
+        terms, self._vocabulary = pd.Index(hashes).factorize(sort=True)
         postings, frequencies = np.unique(terms * size + np.repeat(np.arange(size), lengths), return_counts=True)
         terms, self._entries = np.divmod(postings, max(size, 1))
 
-        holders = np.bincount(terms)[terms]
-        damping = K1 * (1 - B + B * lengths[self._entries] * size / max(len(hashes), 1))
-        weights = np.log1p((size - holders + 0.5) / (holders + 0.5)) * frequencies * (K1 + 1) / (frequencies + damping)
+        whole = whole or Statistics(size, len(hashes), pd.Series(np.bincount(terms), self._vocabulary))
+        holders = whole.holders.loc[self._vocabulary].to_numpy()[terms]
+        damping = K1 * (1 - B + B * lengths[self._entries] * whole.entries / max(whole.words, 1))
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        weights = rarity * frequencies * (K1 + 1) / (frequencies + damping)
         self._impacts = weights / np.bincount(self._entries, weights)[self._entries]
 
         self._blocks = size // BLOCK_ENTRIES + 1

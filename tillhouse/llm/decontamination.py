@@ -7,7 +7,7 @@ around the passages that retrieved it. Case and punctuation do not matter.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bm25 import Index
+from tillhouse.llm.bm25 import Index, Statistics
 from tillhouse.llm.frames import over_texts, readable, stored_result, unwrapped, wrapped
-from tillhouse.llm.words import Words, ranges, run_bounds, window_hashes
+from tillhouse.llm.words import Words, bounds_of, lists, ranges, run_bounds, window_hashes
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
@@ -78,7 +78,8 @@ def with_benchmark_matches(docs: DataFrame, items: DataFrame, criteria: Criteria
     ``score`` of a passage, and the overlap of the ``question`` and of the ``answer`` (0 if there is none). All
     matches are listed, ties included, in the order of their ids. Null texts, questions and answers are empty; an
     item with a null id is matched like any other; repeated items count once; and equal texts get the same matches.
-    Up to ``INDEX_BYTES`` of items, the documents are read once and not shuffled.
+    Up to ``INDEX_BYTES`` of items, the documents are read once and not shuffled. More items take several passes,
+    which changes no match and no score.
     """
     texts = (readable(name).alias(name) for name in ("question", "answer"))
     items = items.select(F.col("item_id").cast("bigint"), *texts).fillna("").distinct()
@@ -99,23 +100,49 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Cr
     return unwrapped(with_benchmark_matches(wrapped(docs, "text"), items, criteria).where("NOT contaminated"))
 
 
-def _matches(items: DataFrame, criteria: Criteria) -> Column:
+def _matches(items: DataFrame, criteria: Criteria, whole: Statistics | None = None) -> Column:
     in_order = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
-    return over_texts(_Matcher(in_order, criteria), _MATCHES, F.col("text"))
+    return over_texts(_Matcher(in_order, criteria, whole), _MATCHES, F.col("text"))
 
 
 def _in_passes(keyed: DataFrame, items: DataFrame, passes: int, criteria: Criteria) -> DataFrame:
     """``digest`` and ``matches`` of the texts that have any, with one share of the items in memory at a time."""
+    share = F.expr(f"pmod(xxhash64(item_id, question, answer), {passes})")
+    statistics = _statistics(items.withColumn("share", share), criteria)
 
     def one_pass(number: int) -> DataFrame:
-        share = items.where(f"pmod(xxhash64(item_id, question, answer), {passes}) = {number}")
-        found = keyed.select("digest", _matches(share, criteria).alias("matches"))
+        matches = _matches(items.where(share == number), criteria, statistics(number))
+        found = keyed.select("digest", matches.alias("matches"))
         return materialize(found.where("size(matches) > 0").dropDuplicates(["digest"]))
 
     found = union_all(one_pass(number) for number in range(passes))
     return found.groupBy("digest").agg(F.flatten(F.collect_list("matches")).alias("matches"))
 
 
+def _statistics(items: DataFrame, criteria: Criteria) -> Callable[[int], Statistics]:
+    """Count over all the items once. The result gives those counts for just the terms of one ``share``."""
+
+    def entries_of(questions: pa.Array, answers: pa.Array) -> pa.Array:
+        item_of_entry, hashes, lengths = _Items(questions, answers).entries(criteria.min_words)
+        bounds = item_of_entry.searchsorted(np.arange(len(questions) + 1))
+        return lists(bounds, lists(bounds_of(lengths), hashes.view(np.int64)))
+
+    listed = over_texts(entries_of, "array<array<bigint>>", F.col("question"), F.col("answer"))
+    entries = materialize(items.withColumn("entries", listed).selectExpr("share", "explode(entries) AS terms"))
+    totals = entries.selectExpr("count(*)", "coalesce(sum(size(terms)), 0)").first()
+    terms = materialize(
+        entries.selectExpr("share", "explode(array_distinct(terms)) AS term")
+        .groupBy("term")
+        .agg(F.expr("count(*) AS holders"), F.expr("collect_set(share) AS shares"))
+    )
+
+    def of_share(number: int) -> Statistics:
+        own = terms.where(F.array_contains("shares", number)).select("term", "holders").toArrow()
+        return Statistics(*totals, pd.Series(own["holders"].to_numpy(), own["term"].to_numpy().view(np.uint64)))
+
+    return of_share
+
+
 class _Items:
     """The word ``hashes`` of some items within ``bounds``: each one's question, and from ``middles`` on its answer."""
 
@@ -166,11 +193,11 @@ class _Runs:
 class _Matcher:
     """The indexes of some items, and their words for verification."""
 
-    def __init__(self, items: pa.Table, criteria: Criteria) -> None:
+    def __init__(self, items: pa.Table, criteria: Criteria, whole: Statistics | None = None) -> None:
         self._criteria, self._ids = criteria, items["item_id"].to_pylist()
         self._items = _Items(items["question"].combine_chunks(), items["answer"].combine_chunks())
         self._item_of_entry, hashes, lengths = self._items.entries(criteria.min_words)
-        self._index = Index(hashes, lengths, criteria.min_score / 2)
+        self._index = Index(hashes, lengths, criteria.min_score / 2, whole)
         searched = np.flatnonzero(self._items.counts >= criteria.min_words)
         self._runs = _Runs(self._items, searched, min(criteria.min_words, criteria.verbatim_words))
 
