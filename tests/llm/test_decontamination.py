@@ -133,6 +133,27 @@ def test_a_pass_may_have_no_items(spark, monkeypatch):
     assert matches_of(spark, [prose(1, 20)], [(1, prose(1, 20), "")]) == [[(1, 1, 1, 0)]]
 
 
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 60], ids=["one index", "several"])
+def test_a_short_item_is_found_as_one_run_of_question_and_answer(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", index_bytes)
+    # The quiz items and the texts are made up for the test.
+    items = [(1, "Who wrote Middlemarch?", "George Eliot"), (2, "Au?", "Gold"), (3, "Name the longest river", None)]
+    expected = {
+        f"{prose(1, 126)} WHO wrote “Middlemarch”?\nGeorge Eliot. {prose(2, 200)}": [(1, 1, 1, 1)],
+        "Au: gold": [(2, 1, 1, 1)],
+        "Name the longest river. Au? Gold!": [(2, 1, 1, 1), (3, 1, 1, 0)],
+        "George Eliot, who wrote Middlemarch": [],
+        "Who wrote Middlemarch?": [],
+        "George Eliot": [],
+    }
+    assert matches_of(spark, expected, items) == list(expected.values())
+
+
+def test_items_without_a_run_of_words_are_named_in_a_warning(spark):
+    with pytest.warns(UserWarning, match=r"not searched: \[1, 2\]"):
+        assert matches_of(spark, ["ba ke"], [(1, "ba", None), (2, None, "?"), (3, "ba", "li")]) == [[]]
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, [(1, prose(1, 20))]), literal_rows(spark, [(1, prose(1, 20), "")], ITEMS)
     assert drop_contaminated(docs, items.limit(0)).collect() == docs.collect()

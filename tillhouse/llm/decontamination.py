@@ -6,6 +6,7 @@ run of words. Each item retrieved is then verified: its question and its answer
 around the passages that retrieved it. Case and punctuation do not matter.
 """
 
+import warnings
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -46,7 +47,8 @@ class Criteria:
     in runs of ``run_words`` that are found near such a passage; a shorter one must be found whole. The question or
     the answer must reach ``min_overlap``, with ``min_words`` words in what does.
 
-    An item with fewer words than that could be anywhere by chance, and matches nothing.
+    An item with fewer words than that must be found whole, its answer straight after its question. One of a single
+    word or none has no run to look for: it is not searched, and a warning names it.
     """
 
     min_score: float = 0.5
@@ -198,8 +200,11 @@ class _Matcher:
         self._items = _Items(items["question"].combine_chunks(), items["answer"].combine_chunks())
         self._item_of_entry, hashes, lengths = self._items.entries(criteria.min_words)
         self._index = Index(hashes, lengths, criteria.min_score / 2, whole)
-        searched = np.flatnonzero(self._items.counts >= criteria.min_words)
-        self._runs = _Runs(self._items, searched, min(criteria.min_words, criteria.verbatim_words))
+        run = np.minimum(self._items.counts, min(criteria.min_words, criteria.verbatim_words))
+        searched = self._items.counts >= min(criteria.min_words, 2)
+        self._runs = [_Runs(self._items, np.flatnonzero(searched & (run == n)), n) for n in np.unique(run[searched])]
+        if skipped := [self._ids[item] for item in np.flatnonzero(~searched)]:
+            warnings.warn(f"items of fewer than two words are not searched: {skipped}", stacklevel=2)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = Words.terms(texts)
@@ -214,8 +219,9 @@ class _Matcher:
             pair = owners[passage], self._item_of_entry[entry]
             retrieved[pair].add(passage)
             scores[pair].append(score)
-        for word, item in self._runs.search(words, hashes):
-            retrieved[words.owners[word], item].add(starts.searchsorted(word, "right") - 1)
+        for runs in self._runs:
+            for word, item in runs.search(words, hashes):
+                retrieved[words.owners[word], item].add(starts.searchsorted(word, "right") - 1)
 
         matches = [[] for _ in range(len(texts))]
         for (text, item), passages in retrieved.items():
@@ -223,7 +229,10 @@ class _Matcher:
             near = near[(near >= words.bounds[text]) & (near < words.bounds[text + 1])]
             stretches = [stretch.tolist() for stretch in np.split(hashes[near], np.flatnonzero(np.diff(near) > 1) + 1)]
             if overlaps := self._verified(item, stretches):
-                if (text, item) not in scores:
+                if self._items.counts[item] < self._criteria.min_words:
+                    # A short item has no entry, and is found only with all its words.
+                    scores[text, item] = [1.0]
+                elif (text, item) not in scores:
                     entries = range(*self._item_of_entry.searchsorted([item, item + 1]))
                     around = np.unique(starts.searchsorted(near, "right") - 1)
                     scores[text, item] = [self._index.best(hashes[starts[at] : stops[at]], entries) for at in around]
