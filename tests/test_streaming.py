@@ -48,7 +48,6 @@ def test_a_sale_waits_for_its_product_and_yields_to_an_earlier_record(spark, tmp
 
 
 def test_a_batch_of_sales_reads_writes_and_folds_only_the_buckets_of_its_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(loads, "SALES", replace(loads.SALES, max_folders=1))
     feed, pair = Feed(spark, tmp_path, loads.load_sales), [record(1), record(2, pet_category=None)]
     before = feed.deliver(raw_table(spark, *({**row, "source_file": name} for name in "abcdef" for row in pair)))
 
@@ -64,6 +63,22 @@ def test_a_batch_of_sales_reads_writes_and_folds_only_the_buckets_of_its_files(s
         loads.load_sales(feed.stream, feed.root, buckets=7)
 
 
+def test_a_bucket_is_stored_as_one_folder_with_the_earliest_row_of_each_key(spark, store):
+    table = replace(loads.SALES, key=["id"])
+    for first, row_id in ((0, 20), (1, 30), (2, 10)):
+        rows = spark.range(first, first + 2).selectExpr("id", f"{row_id} AS raw_row_id", "id % 3 AS bucket")
+        store.publish({table.name: table.upsert(store, rows.union(rows))})
+    assert rows_of(store.read(table.name)) == [(0, 20), (1, 20), (2, 10), (3, 10)]
+    assert sum("bucket=" in path for path in store.tables[table.name].paths) == 3
+
+
+def test_a_sales_store_that_may_hold_several_rows_per_key_is_not_continued(spark, tmp_path):
+    feed = Feed(spark, tmp_path, loads.load_sales)
+    TableStore(spark, feed.root).publish({}, {"load_sales.batch": 0, "load_sales.buckets": loads.BUCKETS})
+    with pytest.raises(ValueError, match="other settings"):
+        loads.load_sales(feed.stream, feed.root)
+
+
 def test_a_supplier_keeps_its_key_when_an_earlier_record_changes_its_details(spark, tmp_path):
     feed = Feed(spark, tmp_path, loads.load_suppliers)
     shown = ("supplier_key", "supplier_name", "city", "first_raw_row_id", "record_count")

@@ -126,7 +126,9 @@ def load_sales(raw: DataFrame, root: str, buckets: int = BUCKETS) -> DataStreamW
         )
         return {SALES.name: sold, WAITING_SALES.name: waiting, PRODUCTS.name: products}
 
-    return into_store(raw.select(*SALES_INPUT), root, "load_sales", write_batch, fixed={"buckets": buckets})
+    # A store without the second mark may hold several rows per key, and must not be continued.
+    fixed = {"buckets": buckets, "rows_per_key": 1}
+    return into_store(raw.select(*SALES_INPUT), root, "load_sales", write_batch, fixed)
 
 
 def load_suppliers(raw: DataFrame, root: str) -> DataStreamWriter:

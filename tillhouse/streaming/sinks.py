@@ -1,6 +1,5 @@
 """Exactly-once writing from a stream to a :class:`~tillhouse.sources.store.TableStore`."""
 
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -79,28 +78,37 @@ class UpsertTable:
 
 
 @dataclass(frozen=True)
-class BucketedTable(UpsertTable):
-    """An upsert table in folders by ``bucket``, of which a batch reads, folds and replaces only those that it needs.
+class BucketedTable:
+    """A table with one folder per ``bucket``, of which a batch reads and writes anew only those that it needs.
 
     Rows to be written have that column, which must depend on their key alone and have a bounded number of values.
+    An upsert stores, per ``key``, only the row on which the SQL expression ``precedence`` is lowest.
     """
 
-    max_folders: int = 16
+    name: str
+    key: Sequence[str]
+    precedence: str
 
     def upsert(self, store: TableStore, rows: DataFrame) -> TableFiles:
         """Write the version of the table that includes ``rows``, without publishing it."""
-        files = self.replace(store, (), rows)
-        full = {bucket for bucket, count in Counter(map(_bucket_of, files.paths)).items() if count > self.max_folders}
-        if not full:
-            return files
-        located = F.expr("int(regexp_extract(_metadata.file_path, '=([0-9]+)/[^/]*$'))")
-        folded = self.current(self.open(store, files, full).withColumn("bucket", located))
-        return self._replaced(store, files, full, folded)
+        touched = {bucket for (bucket,) in rows.select("bucket").distinct().collect()}
+        files = store.tables.get(self.name)
+        if files and touched.intersection(map(_bucket_of, files.paths)):
+            located = F.expr("int(regexp_extract(_metadata.file_path, '=([0-9]+)/[^/]*$'))")
+            rows = rows.unionByName(self.open(store, files, touched).withColumn("bucket", located))
+        return self.replace(store, touched, first_per_key(rows, self.key, F.expr(self.precedence)))
 
     def replace(self, store: TableStore, buckets: Collection[int], rows: DataFrame) -> TableFiles:
         """Write the version in which ``rows`` take the place of the given buckets, without publishing it."""
-        published = store.tables.get(self.name) or store.write(self.name, rows.drop("bucket").limit(0))
-        return self._replaced(store, published, buckets, rows)
+        files = store.tables.get(self.name) or store.write(self.name, rows.drop("bucket").limit(0))
+        (folder,) = store.write(self.name, rows.hint("rebalance", "bucket"), partition_by=["bucket"]).paths
+        written = Location(store.spark, f"{store.root}/{folder}/bucket=*").matches()
+        kept = [path for path in files.paths if _bucket_of(path) not in buckets]
+        return files._replace(paths=kept + [f"{folder}/bucket={_bucket_of(path)}" for path in written])
+
+    def read(self, store: TableStore) -> DataFrame:
+        """The published rows."""
+        return store.read(self.name)
 
     @staticmethod
     def open(store: TableStore, files: TableFiles, buckets: Collection[int]) -> DataFrame:
@@ -108,12 +116,6 @@ class BucketedTable(UpsertTable):
         paths = [path for path in files.paths if _bucket_of(path) in buckets]
         return store.open(files._replace(paths=paths)) if paths else literal_rows(store.spark, [], files.schema)
 
-    def _replaced(self, store: TableStore, files: TableFiles, buckets: Collection[int], rows: DataFrame) -> TableFiles:
-        (folder,) = store.write(self.name, rows.hint("rebalance", "bucket"), partition_by=["bucket"]).paths
-        written = Location(store.spark, f"{store.root}/{folder}/bucket=*").matches()
-        kept = [path for path in files.paths if _bucket_of(path) not in buckets]
-        return files._replace(paths=kept + [f"{folder}/bucket={_bucket_of(path)}" for path in written])
-
 
 def _bucket_of(path: str) -> int | None:
     """None for the empty folder with which a table starts."""
