@@ -1,16 +1,28 @@
 """What the split into dimensions preserves: each sale's record, rebuilt from the warehouse, against the original.
 
-Both sides are cut down to a 64-bit hash per field before they are joined, so no long text is shuffled.
+Both sides are cut down to a 64-bit hash per field. A record has six *parts*: the fields that its fact holds, and those
+behind each of the fact's links. A sale is shuffled once, with one digest per part. Sales that point at the same member
+and gave the same text for it are one *variant*, whose fields are moved and compared once for all of them.
 """
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.model import CSV_FIELDS, DIM_PRODUCT, FACT_SALES, TYPED_FIELDS
-from tillhouse.operators.frames import tabulate
-from tillhouse.operators.joins import lookup_all
+from tillhouse.model import CSV_FIELDS, FACT_SALES, TYPED_FIELDS
+from tillhouse.operators.frames import tabulate, union_all
+from tillhouse.operators.joins import lookup_all, lookup_few
 from tillhouse.plans.records import inspected, is_blank, valid_value
 from tillhouse.schema import Table, Tables
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, result_of
+
+# The CSV fields of each part, the fact's own first.
+Parts = Sequence[Sequence[str]]
+
+# Stands for the hash of a blank field.
+_BLANK = "0L"
+_DIFFERENCES = ("lost_values", "filled_values", "replaced_values")
 
 
 def compare_with_source(raw: DataFrame, rejected: DataFrame, warehouse: Tables) -> DataFrame:
@@ -20,35 +32,112 @@ def compare_with_source(raw: DataFrame, rejected: DataFrame, warehouse: Tables)
     compared by value, and an invalid one equals nothing.
     """
 
-    def given(name: str) -> str:
-        # An invalid value is null, whose hash is that of no value.
-        return f"IF({is_blank(name)}, NULL, xxhash64({valid_value(name) if name in TYPED_FIELDS else name}))"
+    def report() -> DataFrame:
+        parents = {link.column: _fields(link.parent, warehouse) for link in FACT_SALES.links}
+        parts = [list(_held(FACT_SALES)), *(rows.drop(key).columns for key, rows in parents.items())]
+        members = union_all(
+            rows.selectExpr(f"{part} AS part", f"bigint({key}) AS member", f"array({', '.join(parts[part])}) AS held")
+            for part, (key, rows) in enumerate(parents.items(), 1)
+        )
+        variants = materialize(_variants(raw, rejected, warehouse[FACT_SALES], parts))
+        given = lookup_few(_record_parts(raw, parts), variants, "origin")
+        # The planner takes an array for one value, and would broadcast dimensions that are far too large.
+        pairs = lookup_all(given, {("part", "member"): members.hint("merge")}, "left", sample_from=variants)
+        return _per_field(variants.where("part = 0"), _differences(pairs, parts))
+
+    return result_of(raw.sparkSession, report)
 
-    originals = inspected(raw).selectExpr(
-        "raw_row_id", "source_file", "id_read AS source_sale_id", f"array({', '.join(map(given, CSV_FIELDS))}) AS given"
-    )
-    rebuilt = _fields(FACT_SALES, warehouse, *FACT_SALES.business_key)
-    pairs = originals.join(rejected, "raw_row_id", "anti").join(rebuilt, list(FACT_SALES.business_key))
-    lines = (
-        {
-            "column_name": f"'{name}'",
-            "same_values": f"count_if(given[{place}] <=> {name})",
-            "lost_values": f"count_if(given[{place}] IS NOT NULL AND {name} IS NULL)",
-            "filled_values": f"count_if(given[{place}] IS NULL AND {name} IS NOT NULL)",
-            "replaced_values": f"count_if(given[{place}] <> {name})",
-            "first_differing_row_id": f"min(IF(given[{place}] <=> {name}, NULL, raw_row_id))",
-        }
-        for place, name in enumerate(CSV_FIELDS)
-    )
-    return tabulate(pairs, lines)
 
+def _given(names: Sequence[str], typed: Collection[str] = TYPED_FIELDS) -> str:
+    """SQL that lists the hashes of an inspected record's fields: of the value if it is ``typed``, else of the text."""
+    # An invalid value is null, whose hash is that of no value.
+    values = {name: valid_value(name) if name in typed else name for name in names}
+    return ", ".join(f"IF({is_blank(name)}, {_BLANK}, xxhash64({value}))" for name, value in values.items())
 
-def _fields(table: Table, warehouse: Tables, *key: str) -> DataFrame:
-    """A table's ``key``, and the hash of each CSV field that it or its parents hold; null where that is blank."""
+
+def _held(table: Table) -> dict[str, str]:
+    """SQL for the hash of each CSV field that a table holds itself."""
     # A sale has its own price, which takes the place of its product's.
     held = (field for field in table.fields if field.source in CSV_FIELDS and field.name != "price")
-    hashes = (f"IF(string({field.name}) <> '', xxhash64({field.name}), NULL) AS {field.source}" for field in held)
-    rows = warehouse[table].selectExpr(*key, *(link.column for link in table.links), *hashes)
-    parents = {link.column: _fields(link.parent, warehouse, link.column) for link in table.links}
+    return {field.source: f"IF(string({field.name}) <> '', xxhash64({field.name}), {_BLANK})" for field in held}
+
+
+def _fields(table: Table, warehouse: Tables) -> DataFrame:
+    """A dimension's primary key, and the hash of each CSV field that it or its parents hold."""
+    hashes = (f"{sql} AS {name}" for name, sql in _held(table).items())
+    rows = warehouse[table].selectExpr(table.primary_key, *(link.column for link in table.links), *hashes)
+    parents = {link.column: _fields(link.parent, warehouse) for link in table.links}
     joined = lookup_all(rows, parents, "left").drop(*parents)
-    return materialize(joined) if table is DIM_PRODUCT else joined
+    return joined.selectExpr(*(f"coalesce({name}, {_BLANK}) AS {name}" for name in joined.columns))
+
+
+def _variants(raw: DataFrame, rejected: DataFrame, facts: DataFrame, parts: Parts) -> DataFrame:
+    """Each variant's ``part``, ``member``, number of ``sales`` and ``origin``, which is that part of its first record.
+
+    The fact's part has its hashes in ``own`` instead of a member. They are null where it came back the same, so that
+    all such sales are one variant.
+    """
+    originals = inspected(raw).selectExpr(
+        "raw_row_id",
+        "source_file",
+        "id_read AS source_sale_id",
+        f"xxhash64({_given(parts[0])}) AS digest_0",
+        *(f"xxhash64({_given(names, typed=())}) AS digest_{part}" for part, names in enumerate(parts[1:], 1)),
+    )
+    # Both sides have a row per sale, so neither is broadcast, however well its files are compressed.
+    sales = originals.join(rejected, "raw_row_id", "anti").join(facts.hint("merge"), list(FACT_SALES.business_key))
+    stacked = [
+        "0, NULL, nullif(digest_0, xxhash64(hashes)), IF(digest_0 = xxhash64(hashes), NULL, hashes)",
+        *(f"{part}, bigint({link.column}), digest_{part}, NULL" for part, link in enumerate(FACT_SALES.links, 1)),
+    ]
+    return (
+        sales.selectExpr("*", f"array({', '.join(_held(FACT_SALES).values())}) AS hashes")
+        .selectExpr("raw_row_id", f"stack({len(stacked)}, {', '.join(stacked)}) AS (part, member, digest, own)")
+        .groupBy("part", "member", "digest", "own")
+        .agg(F.expr("count(*) AS sales"), F.expr("struct(min(raw_row_id) AS raw_row_id, part) AS origin"))
+        .drop("digest")
+    )
+
+
+def _record_parts(raw: DataFrame, parts: Parts) -> DataFrame:
+    """Each part of each record, as its ``origin`` and the hashes of the fields ``given`` in it."""
+    stacked = ", ".join(f"{part}, array({_given(names)})" for part, names in enumerate(parts))
+    rows = inspected(raw).selectExpr("raw_row_id", f"stack({len(parts)}, {stacked}) AS (part, given)")
+    return rows.selectExpr("struct(raw_row_id, part) AS origin", "given")
+
+
+def _differences(pairs: DataFrame, parts: Parts) -> DataFrame:
+    """A row for each field in which a variant differs from what was rebuilt, with its sales under that outcome."""
+    places = ", ".join(f"array({', '.join(str(CSV_FIELDS.index(name)) for name in names)})" for names in parts)
+    return (
+        pairs.where("part > 0 OR own IS NOT NULL")
+        .selectExpr("part", "sales", "origin.raw_row_id", "own", "held", "posexplode(given) AS (index, given)")
+        .withColumn("rebuilt", F.expr(f"coalesce(own[index], held[index], {_BLANK})"))
+        .where("given <> rebuilt")
+        .selectExpr(
+            f"array({places})[part][index] AS place",
+            f"IF(rebuilt = {_BLANK}, sales, 0) AS lost_values",
+            f"IF(given = {_BLANK}, sales, 0) AS filled_values",
+            f"IF({_BLANK} IN (given, rebuilt), 0, sales) AS replaced_values",
+            "raw_row_id",
+        )
+    )
+
+
+def _per_field(sales: DataFrame, differences: DataFrame) -> DataFrame:
+    """The report, in record order. Of all the ``sales``, those in which a field does not differ have it the same."""
+    lines = ({"place": str(place), "sales": "coalesce(sum(sales), 0)"} for place in range(len(CSV_FIELDS)))
+    counts = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("sales", *_DIFFERENCES))
+    return (
+        union_all([tabulate(sales, lines), differences], pad=True)
+        .groupBy("place")
+        .agg(*counts, F.expr("min(raw_row_id) AS first_differing_row_id"))
+        .repartition(1)
+        .sortWithinPartitions("place")
+        .selectExpr(
+            f"array({', '.join(map(repr, CSV_FIELDS))})[place] AS column_name",
+            f"sales - {' - '.join(_DIFFERENCES)} AS same_values",
+            *_DIFFERENCES,
+            "first_differing_row_id",
+        )
+    )
