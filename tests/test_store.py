@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import rows_of
+from tests.sessions import recorded_plans
 from tillhouse.session import QUERY_SETTINGS, run_together, tune
 from tillhouse.sources import store as stores
 from tillhouse.sources.catalog import relation
@@ -58,6 +59,20 @@ def test_swapping_rows_rewrites_only_the_files_that_hold_them(spark, store):
     assert ids(spark.sql(f"SELECT * FROM {relation(store, 'a')}")) == expected
 
 
+def test_a_swap_finds_the_folders_of_rows_without_running_a_pattern_over_their_paths(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "a" / ("long name " * 20) / "store"))
+    store.replace({"a": spark.range(5)})
+    store.publish({"a": store.append("a", spark.range(5, 10))})
+    untouched, touched = store.tables["a"].paths
+    with recorded_plans(spark) as plans:
+        swapped = store.swap_rows("a", spark.range(9, 10), spark.range(100, 101))
+
+    assert ids(store.open(swapped)) == [*range(9), 100]
+    assert untouched in swapped.paths and touched not in swapped.paths
+    (locating,) = (plan for plan in plans if "file_path" in plan)
+    assert "regexp" not in locating and "RLIKE" not in locating
+
+
 def test_releases_and_views_do_not_grow_with_the_number_of_files(spark, store, monkeypatch):
     monkeypatch.setattr(stores, "LOT_DIGITS", 2)
     folder = Path(store.root, "a", "0" * 32)
